@@ -1,0 +1,20 @@
+"""Warehouse tables in scratch space, on which a load can be rehearsed without risk."""
+
+from pyspark.sql import SparkSession
+
+from airstats.schemas import WAREHOUSE_SCHEMA
+from airstats.sinks.tables import FolderTable, Partitioning
+from airstats.sources.snapshot import read_table
+from airstats.workspace import scratch_path
+
+
+def absent_warehouse(spark: SparkSession, partitioning: Partitioning | None = None) -> FolderTable:
+    """A warehouse table that doesn't exist yet."""
+    return FolderTable(spark, scratch_path(spark, "warehouse"), WAREHOUSE_SCHEMA, partitioning)
+
+
+def copy_of_warehouse(spark: SparkSession, sf_dir: str, partitioning: Partitioning | None = None) -> FolderTable:
+    """A table that starts with the rows of a snapshot's warehouse table."""
+    table = absent_warehouse(spark, partitioning)
+    table.write(read_table(spark, sf_dir, "warehouse_stats"), "error")
+    return table
