@@ -32,9 +32,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return _path(spark, system.makeQualified(location).toString()).toUri().toString().rstrip("/")
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` itself or lies anywhere below it."""
-    return f"{uri(spark, path)}/".startswith(f"{uri(spark, folder)}/")
+def keep_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an ``output`` folder that is one of the inputs or holds one, as replacing it destroys that."""
+    prefix = f"{uri(spark, output)}/"
+    for path in inputs:
+        if f"{uri(spark, path)}/".startswith(prefix):
+            raise ValueError(f"replacing the output {output} would destroy the input {path}")
 
 
 def literal_pattern(path: str) -> str:

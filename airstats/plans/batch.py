@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from airstats import filesystem
 from airstats.plans.load import DEFAULT_MODE, LoadReport, load_files
-from airstats.plans.transform import TransformReport, read_output, transform_folder, write_daily_stats
+from airstats.plans.transform import TransformReport, read_output, transform_files, write_daily_stats
 from airstats.sinks.tables import Table
 from airstats.warehouse.keyed_loads import append_missing_keys
 from airstats.warehouse.rules import screen
@@ -22,7 +22,7 @@ def transform_then_load(
 
     A failing transform raises before the load starts, and so leaves the target untouched.
     """
-    transformed = transform_folder(target.spark, folder, f"{work}/handover")
+    transformed = transform_files(target.spark, folder, f"{work}/handover")
     return transformed, load_files(transformed.path, target, f"{work}/rejects", mode)
 
 
@@ -57,7 +57,7 @@ class RestartableBatch:
             raise RuntimeError(f"{self.handover} is not the output of a finished transform")
         # In a hand-over file an empty cell means null, so an empty code is rejected like a missing one.
         stats = read_output(self.target.spark, self.handover).replace("", None, "airport")
-        rows = screen(stats, self.rejects)
+        rows = screen(stats, self.rejects, load_name="batch")
         added = append_missing_keys(rows.fitting, self.target)
         log.info("%s: added %d of %d airport-days", self.target.name, added, rows.rows_fitting)
 

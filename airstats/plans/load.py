@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from airstats import filesystem
 from airstats.previews import log_rows
 from airstats.quality.stats_files import read_strictly
 from airstats.sinks.tables import SAVE_MODES, Table
@@ -84,7 +83,5 @@ def load_files(
     path: str, target: Table, rejects: str, mode: str = DEFAULT_MODE, *, strict: bool = False
 ) -> LoadReport:
     """Load a hand-over folder or file. With ``strict``, any malformed file fails the load beforehand."""
-    if filesystem.contains(target.spark, rejects, path):
-        raise ValueError(f"replacing the rejects folder {rejects} would destroy the input {path}")
     read = read_strictly if strict else read_stats_files
     return load_rows(read(target.spark, path), target, rejects, mode)

@@ -91,7 +91,7 @@ def scan_stats_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def transform_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sorted CSV folder that the transform makes of the input folder."""
-    report = transform.transform_folder(spark, _flight_folder(spark, sf_dir), scratch_path(spark, "stats"))
+    report = transform.transform_files(spark, _flight_folder(spark, sf_dir), scratch_path(spark, "stats"))
     return transform.read_output(spark, report.path)
 
 

@@ -57,21 +57,16 @@ def write_daily_stats(flights: DataFrame, output: str, *, single_file: bool = Fa
     return report
 
 
-def _keep_apart(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    for path in inputs:
-        if filesystem.contains(spark, output, path):
-            raise ValueError(f"replacing the output folder {output} would destroy the input {path}")
-
-
-def transform_folder(spark: SparkSession, folder: str, output: str) -> TransformReport:
-    """Turn the CSV files directly in ``folder`` into a sorted CSV folder. Fails if there are none."""
-    _keep_apart(spark, [folder], output)
-    return write_daily_stats(read_flight_files(spark, folder), output)
+def transform_files(
+    spark: SparkSession, source: str | Sequence[str], output: str, *, single_file: bool = False
+) -> TransformReport:
+    """Turn the CSV files directly in a folder, or a list of files, into sorted CSV. Fails without files."""
+    filesystem.keep_apart(spark, output, *([source] if isinstance(source, str) else source))
+    return write_daily_stats(read_flight_files(spark, source), output, single_file=single_file)
 
 
 def transform_to_single_file(spark: SparkSession, source: str | Sequence[str], output: str) -> TransformReport:
-    """Turn a list of files, or those listed from a folder, into one sorted CSV file inside ``output``."""
+    """Log a list of files, or list a folder's first, and turn them into one CSV file inside ``output``."""
     paths = list_csv_files(spark, source) if isinstance(source, str) else list(source)
-    _keep_apart(spark, [source] if isinstance(source, str) else paths, output)
-    log.info("reading %d flight files\n%s", len(paths), "\n".join(paths))
-    return write_daily_stats(read_flight_files(spark, paths), output, single_file=True)
+    log.info("found %d flight files\n%s", len(paths), "\n".join(paths))
+    return transform_files(spark, paths, output, single_file=True)

@@ -3,12 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def log_rows(log: logging.Logger, title: str, frame: DataFrame, count: int) -> None:
     """Log the first ``count`` rows as an aligned table, without shortening any cell."""
-    rows = frame.limit(count).select([F.col(name).cast("string") for name in frame.columns]).collect()
+    rows = frame.limit(count).selectExpr(*(f"string(`{name}`)" for name in frame.columns)).collect()
     table = [frame.columns, *(["NULL" if cell is None else cell for cell in row] for row in rows)]
     widths = [max(map(len, cells)) for cells in zip(*table)]
     lines = ("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in table)

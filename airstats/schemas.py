@@ -1,4 +1,4 @@
-"""Column names and types of the daily airport statistics on their way to the warehouse."""
+"""Column names and types of the inputs, and of the statistics on their way to the warehouse."""
 
 from pyspark.sql.types import (
     DataType,
@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 # Header names of the flight file columns that the statistics are computed from.
@@ -25,24 +26,12 @@ STATS_COLUMNS = KEY + MEASURES
 # The count that each percentage relates to total_flights.
 COUNT_OF_PERCENTAGE = dict(zip(PERCENTAGES, COUNTS[1:]))
 
-# What the warehouse table's columns can hold.
+# The characters that the warehouse table's airport column can hold.
 AIRPORT_WIDTH = 3
-WAREHOUSE_COUNT = IntegerType()
-WAREHOUSE_PERCENTAGE = DecimalType(5, 2)
 
 DATE_FORMAT = "yyyy-MM-dd"
 
 
-def _stats_schema(count_type: DataType, percentage_type: DataType) -> StructType:
-    types = [StringType(), DateType()] + [count_type] * len(COUNTS) + [percentage_type] * len(PERCENTAGES)
-    return StructType([StructField(name, kind) for name, kind in zip(STATS_COLUMNS, types)])
-
-
-COMPUTED_SCHEMA = _stats_schema(LongType(), DoubleType())
-HANDOVER_SCHEMA = _stats_schema(IntegerType(), DoubleType())
-WAREHOUSE_SCHEMA = _stats_schema(WAREHOUSE_COUNT, WAREHOUSE_PERCENTAGE)
-
-
 def schema_of(**columns: DataType) -> StructType:
     """A schema with the given nullable columns."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -51,3 +40,46 @@ def schema_of(**columns: DataType) -> StructType:
 def extended(schema: StructType, **columns: DataType) -> StructType:
     """A copy of ``schema`` with further columns at its end."""
     return StructType(schema.fields + schema_of(**columns).fields)
+
+
+def _stats_schema(count_type: DataType, percentage_type: DataType) -> StructType:
+    measures = dict.fromkeys(COUNTS, count_type) | dict.fromkeys(PERCENTAGES, percentage_type)
+    return schema_of(airport=StringType(), date=DateType(), **measures)
+
+
+# The statistics as computed, as the load reads them from CSV, as the warehouse holds them, and as staged.
+COMPUTED_SCHEMA = _stats_schema(LongType(), DoubleType())
+HANDOVER_SCHEMA = _stats_schema(IntegerType(), DoubleType())
+WAREHOUSE_SCHEMA = _stats_schema(IntegerType(), DecimalType(5, 2))
+STAGED_SCHEMA = extended(COMPUTED_SCHEMA, run_id=LongType())
+
+# A flight record as received. Rows with one record_id are copies, and the flags are text of any spelling.
+FLIGHT_SCHEMA = schema_of(
+    record_id=LongType(),
+    flightdate=DateType(),
+    airline=StringType(),
+    flight_number=LongType(),
+    tail_number=StringType(),
+    origin=StringType(),
+    dest=StringType(),
+    sched_dep=TimestampNTZType(),
+    sched_arr=TimestampNTZType(),
+    distance=IntegerType(),
+    dep_delay=IntegerType(),
+    arr_delay=IntegerType(),
+    cancelled=StringType(),
+    diverted=StringType(),
+    depdel15=DoubleType(),
+    remark=StringType(),
+    reported_at=TimestampNTZType(),
+)
+
+# A message of the status feed. Rows with one message_id are copies, and the payload should be JSON.
+MESSAGE_SCHEMA = schema_of(
+    message_id=LongType(),
+    flight_id=LongType(),
+    event_type=StringType(),
+    event_time=TimestampNTZType(),
+    published_at=TimestampNTZType(),
+    payload=StringType(),
+)

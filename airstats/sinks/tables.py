@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType, DateType, LongType, StructType
 from airstats import filesystem
 from airstats.filesystem import OwnFolder, literal_pattern
 from airstats.schemas import extended
+from airstats.session import using_settings
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,9 @@ _MISSING_TABLE = re.compile(
     r"(PATH|TABLE_OR_VIEW)_NOT_FOUND|does(n't| not) exist|no such table|invalid object name", re.IGNORECASE
 )
 
+# A small write to many partitions spends its time opening files, which Spark would leave to one task.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 # Takes a table's rows and the changes to them, and gives the rows that the table should hold.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -85,14 +89,15 @@ class Table(ABC):
         self._save(rows, "overwrite")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema])
+        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
+        return rows.selectExpr(*casts).toDF(*self.schema.names)
 
     def read(self) -> DataFrame:
         """All rows; none while the table doesn't exist."""
         if self.exists():
             return self._conform(self._load())
-        nulls = [F.lit(None).alias(name) for name in self.schema.names]
-        return self._conform(self.spark.range(0).select(nulls)).limit(0)
+        nulls = (f"NULL AS `{name}`" for name in self.schema.names)
+        return self._conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
 
     def read_near(self, changes: DataFrame) -> DataFrame:
         """The rows that a merge of ``changes`` has to look at and write again."""
@@ -211,7 +216,8 @@ class FolderTable(Table):
             # Rebalancing gathers each partition's rows into few files, yet splits a large one over tasks.
             rows = rows.select("*", self._partition()).hint("rebalance", *self._levels)
         writer = rows.write.format(self.file_format).mode(mode).option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(*self._levels).save(self.path)
+        with using_settings(self.spark, _SPREAD_SMALL_WRITES if self.partitioning else {}):
+            writer.partitionBy(*self._levels).save(self.path)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         if mode == "append":

@@ -102,7 +102,7 @@ class StatsToWarehouse(StreamJob):
         self.target = FolderTable(spark, f"{output}/warehouse", schema, by_month("date"))
 
     def apply(self, batch: Stored, batch_id: int) -> None:
-        fitting = screen(batch.frame, f"{self.output}/rejects/batch={batch_id}").fitting
+        fitting = screen(batch.frame, f"{self.output}/rejects", load_name=f"batch-{batch_id}").fitting
         self.target.merge(fitting, lambda stored, arrived: newest_per_key(stored.unionByName(arrived)))
 
     def read(self) -> DataFrame:

@@ -3,56 +3,57 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from airstats.functions.flags import holds
-from airstats.schemas import AIRPORT_WIDTH, COUNTS, PERCENTAGES, WAREHOUSE_COUNT, WAREHOUSE_PERCENTAGE
+from airstats.schemas import AIRPORT_WIDTH, COUNTS, MEASURES, PERCENTAGES, WAREHOUSE_SCHEMA
 
 log = logging.getLogger(__name__)
 
 
-def _overflows(names: Sequence[str], kind: DataType) -> Column:
-    return reduce(or_, (F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull() for name in names))
+def _typed(name: str) -> str:
+    return f"try_cast({name} AS {WAREHOUSE_SCHEMA[name].dataType.simpleString()})"
 
 
-def broken_rules() -> dict[str, Column]:
-    """For each not-null, width and range rule, whether a row breaks it. Null measures break none."""
-    return {
-        "null_airport": F.col("airport").isNull(),
-        "null_date": F.col("date").isNull(),
-        "long_airport": holds(F.length("airport") > AIRPORT_WIDTH),
-        "count_overflow": _overflows(COUNTS, WAREHOUSE_COUNT),
-        "percentage_overflow": _overflows(PERCENTAGES, WAREHOUSE_PERCENTAGE),
-    }
+def _overflows(names: Sequence[str]) -> str:
+    return " OR ".join(f"({name} IS NOT NULL AND {_typed(name)} IS NULL)" for name in names)
+
+
+# Each not-null, width and range rule, with the condition under which a row breaks it. None is ever null.
+RULES = {
+    "null_airport": "airport IS NULL",
+    "null_date": "date IS NULL",
+    "long_airport": f"(airport IS NOT NULL AND length(airport) > {AIRPORT_WIDTH})",
+    "count_overflow": _overflows(COUNTS),
+    "percentage_overflow": _overflows(PERCENTAGES),
+}
 
 
 def _is_unfit() -> Column:
-    return reduce(or_, broken_rules().values())
+    return F.expr(" OR ".join(RULES.values()))
 
 
 def count_violations(stats: DataFrame, *by: str) -> DataFrame:
     """Per group, the number of rows, of those breaking each rule, and of those breaking any."""
     return stats.groupBy(*by).agg(
         F.count(F.lit(1)).alias("row_count"),
-        *(F.count_if(broken).alias(rule) for rule, broken in broken_rules().items()),
+        *(F.count_if(F.expr(broken)).alias(rule) for rule, broken in RULES.items()),
         F.count_if(_is_unfit()).alias("bad_rows"),
     )
 
 
 def fitting_rows(stats: DataFrame) -> DataFrame:
     """The rows that break no rule, in the warehouse's types. Percentages are rounded, not recomputed."""
-    types = dict.fromkeys(COUNTS, WAREHOUSE_COUNT) | dict.fromkeys(PERCENTAGES, WAREHOUSE_PERCENTAGE)
-    return stats.where(~_is_unfit()).withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
+    return stats.where(~_is_unfit()).withColumns({name: F.expr(_typed(name)) for name in MEASURES})
 
 
 def unfit_rows(stats: DataFrame) -> DataFrame:
     """The other rows, unchanged, with the names of the rules they break in ``reason``."""
-    reason = F.concat_ws(",", *(F.when(broken, rule) for rule, broken in broken_rules().items()))
+    reason = F.concat_ws(",", *(F.when(F.expr(broken), rule) for rule, broken in RULES.items()))
     return stats.where(_is_unfit()).withColumn("reason", reason)
 
 
@@ -65,12 +66,18 @@ class Screened:
     rows_rejected: int
 
 
-def screen(stats: DataFrame, rejects: str) -> Screened:
-    """Write the unfit rows to the Parquet folder ``rejects``, counting both kinds in the same pass."""
+def screen(stats: DataFrame, rejects: str, load_name: str | None = None) -> Screened:
+    """Set the unfit rows aside as Parquet, counting both kinds of rows in the same pass.
+
+    Every load gets its own subfolder ``rejects``/load=NAME, so earlier rejects are kept. The name is made
+    from the time, unless a load that may be repeated gives a ``load_name`` to replace its own rejects.
+    """
+    name = load_name or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
+    folder = f"{rejects}/load={name}"
     seen = Observation()
     counted = stats.observe(seen, F.count(F.lit(1)).alias("all"), F.count_if(_is_unfit()).alias("unfit"))
-    unfit_rows(counted).write.mode("overwrite").parquet(rejects)
+    unfit_rows(counted).write.mode("overwrite" if load_name else "error").parquet(folder)
     counts = seen.get
     if counts["unfit"]:
-        log.info("set %d of %d rows aside in %s", counts["unfit"], counts["all"], rejects)
+        log.info("set %d of %d rows aside in %s", counts["unfit"], counts["all"], folder)
     return Screened(fitting_rows(stats), counts["all"] - counts["unfit"], counts["unfit"])
