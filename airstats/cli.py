@@ -17,35 +17,31 @@ from airstats.plans.corrections import CurrentFlights
 from airstats.plans.refresh import StoredStats
 from airstats.previews import log_rows
 from airstats.quality import flight_files
-from airstats.schemas import FLIGHT_SCHEMA, MESSAGE_SCHEMA, STAGED_SCHEMA, WAREHOUSE_SCHEMA
 from airstats.session import get_session
-from airstats.sinks.tables import SAVE_MODES, ConnectorTable, FolderTable, Table, by_day, by_month
+from airstats.sinks.tables import SAVE_MODES, Table
 from airstats.sources import streams
 from airstats.sources.flight_files import read_flight_files
 from airstats.sources.line_tables import pack_folder
 from airstats.streaming import disruptions, feed, stats
-from airstats.warehouse import export, keyed_loads
+from airstats.warehouse import export, keyed_loads, targets
 
 log = logging.getLogger("airstats")
 
-FOLDER_FORMATS = ("parquet", "orc")
-LAYOUTS = {"day": by_day("date"), "month": by_month("date")}
 MERGE_STRATEGIES = {
     "new-keys": keyed_loads.load_new_keys,
     "upsert": keyed_loads.upsert,
     "replace-days": keyed_loads.replace_days,
 }
 
-# Each streaming job and the schema of the Parquet files that it reads; None stands for flight CSV files.
 STREAMS = {
-    "files-to-stats": (stats.FilesToDailyStats, None),
-    "corrected-stats": (stats.CorrectedDailyStats, FLIGHT_SCHEMA),
-    "stats-to-warehouse": (stats.StatsToWarehouse, STAGED_SCHEMA),
-    "message-ingest": (feed.MessageIngest, MESSAGE_SCHEMA),
-    "flight-status": (feed.FlightStatus, MESSAGE_SCHEMA),
-    "landing-match": (feed.DepartureLandingMatch, MESSAGE_SCHEMA),
-    "delay-alerts": (disruptions.DelayAlerts, FLIGHT_SCHEMA),
-    "cancellation-waves": (disruptions.CancellationWaves, FLIGHT_SCHEMA),
+    "files-to-stats": stats.FilesToDailyStats,
+    "corrected-stats": stats.CorrectedDailyStats,
+    "stats-to-warehouse": stats.StatsToWarehouse,
+    "message-ingest": feed.MessageIngest,
+    "flight-status": feed.FlightStatus,
+    "landing-match": feed.DepartureLandingMatch,
+    "delay-alerts": disruptions.DelayAlerts,
+    "cancellation-waves": disruptions.CancellationWaves,
 }
 
 ROWS_SHOWN = 20
@@ -53,13 +49,9 @@ ROWS_SHOWN = 20
 
 def _target(spark: SparkSession, args: Namespace) -> Table:
     options = (json.loads(args.options_file.read_text()) if args.options_file else {}) | dict(args.option)
-    if args.format not in FOLDER_FORMATS:
-        if args.divide_by:
-            raise ValueError("--divide-by applies only to a folder table")
-        return ConnectorTable(spark, args.target, WAREHOUSE_SCHEMA, args.format, options, args.journal)
-    if options or args.journal:
-        raise ValueError("connection options and --journal need a connector as --format")
-    return FolderTable(spark, args.target, WAREHOUSE_SCHEMA, LAYOUTS.get(args.divide_by), file_format=args.format)
+    return targets.open_warehouse(
+        spark, args.target, args.format, options=options, divide_by=args.divide_by, journal=args.journal
+    )
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -140,13 +132,8 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that land in a folder, resuming where it stopped."""
-    job_type, schema = STREAMS[args.job]
-    if schema is None:
-        stream = streams.csv_file_stream(spark, args.input, args.files_per_batch)
-    else:
-        stream = streams.parquet_stream(spark, args.input, schema, args.files_per_batch)
-    job = job_type(spark, args.output)
-    job.start(stream, args.interval).awaitTermination()
+    job = STREAMS[args.job](spark, args.output)
+    job.start(job.watch(args.input, args.files_per_batch), args.interval).awaitTermination()
     log_rows(log, "some rows of the result", job.read(), ROWS_SHOWN)
 
 
@@ -169,11 +156,11 @@ def _key_value(text: str) -> tuple[str, str]:
 def _add_target(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("warehouse table").add_argument
     add("--target", required=True, help="the table's folder, or its name for a connector")
-    add("--format", default="parquet", help="parquet (default), orc, or a connector such as jdbc")
-    add("--divide-by", choices=LAYOUTS, help="how a folder table is divided into subfolders")
+    add("--format", default="parquet", help="parquet (default), orc, jdbc, or another Spark data source")
+    add("--divide-by", choices=targets.LAYOUTS, help="how a folder table is divided into subfolders")
     add("--option", type=_key_value, action="append", default=[], metavar="KEY=VALUE", help="connection option")
     add("--options-file", type=Path, help="JSON object of connection options; the place for credentials")
-    add("--journal", help="folder that makes rewriting a connector's table safe; needed for merges")
+    add("--journal", help="folder that makes merges into another data source safe")
 
 
 def build_parser() -> ArgumentParser:

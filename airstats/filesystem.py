@@ -1,16 +1,21 @@
 """File operations through the session's Hadoop configuration, so any path that Spark can read works."""
 
+import posixpath
+from collections.abc import Iterator, Mapping
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from airstats.session import listing_settings, using_settings
 
-def _path(spark: SparkSession, path: str):
-    return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
 
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
 
-def _resolve(spark: SparkSession, path: str):
-    location = _path(spark, path)
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -20,16 +25,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of the file at ``path``, or of all files below it."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as the absolute, percent-encoded URI that Spark reports in ``_metadata.file_path``."""
     system, location = _resolve(spark, path)
-    return _path(spark, system.makeQualified(location).toString()).toUri().toString().rstrip("/")
+    return _path_class(spark)(system.makeQualified(location).toString()).toUri().toString().rstrip("/")
 
 
 def keep_apart(spark: SparkSession, output: str, *inputs: str) -> None:
@@ -45,6 +44,12 @@ def literal_pattern(path: str) -> str:
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
 
 
+def load(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame:
+    """Open files or folders with ``reader``, taking their paths literally."""
+    with using_settings(spark, listing_settings(spark)):
+        return reader.load([literal_pattern(path) for path in paths])
+
+
 def names(spark: SparkSession, folder: str, *, files_only: bool = False) -> list[str]:
     """The sorted names in ``folder``, without those that Spark hides (a leading ``_`` or ``.``)."""
     system, location = _resolve(spark, folder)
@@ -55,24 +60,38 @@ def names(spark: SparkSession, folder: str, *, files_only: bool = False) -> list
     return sorted(name for name in found if not name.startswith(("_", ".")))
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths below ``folder`` that match the glob ``pattern``."""
+    system, location = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
+    return (entry.getPath().toString() for entry in system.globStatus(location) or ())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it exists."""
     system, location = _resolve(spark, path)
     system.createNewFile(location)
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a file a new path, never replacing another file."""
-    system, location = _resolve(spark, destination)
-    if system.exists(location):
-        raise FileExistsError(destination)
-    system.mkdirs(location.getParent())
-    if not system.rename(_path(spark, source), location):
-        raise OSError(f"could not move {source} to {destination}")
+def move(spark: SparkSession, destinations: Mapping[str, str]) -> None:
+    """Give files or folders new paths on the same file system, never replacing anything."""
+    if not destinations:
+        return
+    path, (system, _) = _path_class(spark), _resolve(spark, next(iter(destinations)))
+    for parent in set(map(posixpath.dirname, destinations.values())):
+        system.mkdirs(path(parent))
+    for source, destination in destinations.items():
+        location = path(destination)
+        if system.exists(location):
+            raise FileExistsError(destination)
+        if not system.rename(path(source), location):
+            raise OSError(f"could not move {source} to {destination}")
 
 
 class OwnFolder:
-    """A new folder with a unique name. Such folders are the only thing that the library ever removes."""
+    """A new folder with a unique name. Such folders are the only thing that the library ever removes.
+
+    As a context manager it gives its path, and is removed when the block ends.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid4().hex}"
@@ -81,6 +100,12 @@ class OwnFolder:
         if not self._system.mkdirs(self._location):
             raise OSError(f"could not create {self.path}")
 
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder and its content now."""
         self._system.delete(self._location, True)

@@ -27,7 +27,7 @@ def strip(text: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only white space."""
-    return strip(line) == ""
+    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstats.workspace import Stored
+from airstats.workspace import FIELD_BYTES, Stored, may_broadcast
 
 # A key is hot if it holds more than one of this many equal shares of its table.
 SHARES = 256
@@ -61,7 +61,7 @@ def thin_out(rows: DataFrame, wanted: Stored, keys: Sequence[str]) -> DataFrame:
 
     This only lightens a later shuffle. Rows with other keys may remain, and all do if ``wanted`` is large.
     """
-    if not wanted.small:
+    if not may_broadcast(rows.sparkSession, wanted.rows * FIELD_BYTES):
         return rows
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hashes = F.broadcast(wanted.frame.select(key_hash))

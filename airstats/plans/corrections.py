@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from airstats.operators.records import FLIGHT_IDENTITY, VERSION_ORDER, with_flight_identity
+from airstats.operators.records import (
+    FLIGHT_IDENTITY,
+    FLIGHT_NAME,
+    VERSION_ORDER,
+    with_flight_identity,
+    without_repeats,
+)
 from airstats.schemas import extended
 from airstats.sinks.tables import FolderTable, by_month
 
@@ -15,14 +21,15 @@ def _settle(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     The winners are chosen from the few columns that name and order versions. They return to the whole
     records by record_id, which is unique by then, so a much-corrected flight is no hot key.
     """
-    records = stored.select(*arrived.columns).unionByName(arrived).distinct()
-    winners = with_flight_identity(records).groupBy(*FLIGHT_IDENTITY).agg(
+    records = stored.select(*arrived.columns).unionByName(arrived)
+    versions = with_flight_identity(without_repeats(records, *FLIGHT_NAME, "reported_at"))
+    winners = versions.groupBy(*FLIGHT_IDENTITY).agg(
         F.max(F.struct(*VERSION_ORDER))["record_id"].alias("record_id"),
         F.count(F.lit(1)).alias("versions"),
         F.min("reported_at").alias("first_reported_at"),
-        F.lit("current").alias("state"),
     )
-    return records.join(winners.drop(*FLIGHT_IDENTITY), "record_id", "left").fillna({"state": "superseded"})
+    settled = records.dropDuplicates(["record_id"]).join(winners.drop(*FLIGHT_IDENTITY), "record_id", "left")
+    return settled.withColumn("state", F.when(F.isnull("versions"), "superseded").otherwise("current"))
 
 
 class CurrentFlights:

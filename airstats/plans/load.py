@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from airstats.previews import log_rows
 from airstats.quality.stats_files import read_strictly
-from airstats.sinks.tables import SAVE_MODES, Table
+from airstats.sinks.tables import Table, check_mode
 from airstats.sources.stats_files import read_stats_files
 from airstats.warehouse.export import OLDEST_FIRST
 from airstats.warehouse.rules import Screened, screen
@@ -52,10 +52,10 @@ def load_screened(rows: Screened, target: Table, mode: str) -> LoadReport:
     """Write the fitting rows in ``mode`` and reconcile the counts. A mismatch warns but doesn't fail."""
     target.recover()
     outcome = {"error": "refused", "ignore": "skipped"}.get(mode, "loaded") if target.exists() else "loaded"
-    before = target.read().count()
+    before = target.count()
     if outcome == "loaded":
         target.write(rows.fitting, mode)
-    report = LoadReport(mode, outcome, rows.rows_fitting, rows.rows_rejected, before, target.read().count())
+    report = LoadReport(mode, outcome, rows.rows_fitting, rows.rows_rejected, before, target.count())
 
     log.info("%s: %s", target.name, report)
     if outcome == "refused":
@@ -71,8 +71,7 @@ def load_rows(stats: DataFrame, target: Table, rejects: str, mode: str = DEFAULT
     ``append`` adds them and ``overwrite`` replaces the table's content. ``error`` and ``ignore`` only
     create the table; if it exists, the first fails and the second does nothing.
     """
-    if mode not in SAVE_MODES:
-        raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
+    check_mode(mode)
     log_rows(log, "first rows to load", stats, ROWS_LOGGED)
     report = load_screened(screen(stats, rejects), target, mode)
     log_rows(log, f"oldest rows of {target.name}", target.read().orderBy(*OLDEST_FIRST), ROWS_LOGGED)

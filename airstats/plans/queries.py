@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstats.filesystem import OwnFolder
 from airstats.operators.daily_stats import daily_stats, flight_indicators, newest_first
 from airstats.operators.ranking import first_rows
 from airstats.operators.records import FLIGHT_NAME
@@ -20,19 +21,19 @@ from airstats.sources.flight_files import read_flight_files
 from airstats.sources.line_tables import original_path, unpack_lines
 from airstats.sources.snapshot import read_flights, read_table
 from airstats.sources.stats_files import read_stats_files
-from airstats.warehouse.copies import absent_warehouse, copy_of_warehouse
 from airstats.warehouse.rules import screen
+from airstats.warehouse.targets import absent_warehouse, copy_of_warehouse
 from airstats.workspace import scratch_path
 
 RERUN_MODES = ("append", "append", "overwrite", "overwrite")
 FIRST_STATS_BEFORE = datetime(2020, 12, 15)
 
 
-def _flight_folder(spark: SparkSession, sf_dir: str) -> str:
+def _flight_folder(spark: SparkSession, sf_dir: str) -> OwnFolder:
     return unpack_lines(read_table(spark, sf_dir, "flight_file_lines"))
 
 
-def _handover_folder(spark: SparkSession, sf_dir: str) -> str:
+def _handover_folder(spark: SparkSession, sf_dir: str) -> OwnFolder:
     return unpack_lines(read_table(spark, sf_dir, "stats_file_lines"))
 
 
@@ -79,32 +80,34 @@ def run_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_flight_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five typed columns of every flight in the input folder, whatever its file's layout."""
-    folder = _flight_folder(spark, sf_dir)
+    folder = _flight_folder(spark, sf_dir).path
     file_path = original_path(spark, folder, F.col("file")).alias("file_path")
     return read_flight_files(spark, folder).select(file_path, "*").drop("file")
 
 
 def scan_stats_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hand-over folder as the load reads it: by position, in the declared types."""
-    return read_stats_files(spark, _handover_folder(spark, sf_dir))
+    return read_stats_files(spark, _handover_folder(spark, sf_dir).path)
 
 
 def transform_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sorted CSV folder that the transform makes of the input folder."""
-    report = transform.transform_files(spark, _flight_folder(spark, sf_dir), scratch_path(spark, "stats"))
+    with _flight_folder(spark, sf_dir) as folder:
+        report = transform.transform_files(spark, folder, scratch_path(spark, "stats"))
     return transform.read_output(spark, report.path)
 
 
 def transform_job_single_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one sorted CSV file that the transform makes of the listed input files."""
-    folder = _flight_folder(spark, sf_dir)
-    report = transform.transform_to_single_file(spark, folder, scratch_path(spark, "stats"))
+    with _flight_folder(spark, sf_dir) as folder:
+        report = transform.transform_to_single_file(spark, folder, scratch_path(spark, "stats"))
     return transform.read_output(spark, report.path)
 
 
 def _warehouse_after_load(spark: SparkSession, sf_dir: str, mode: str) -> DataFrame:
     target = copy_of_warehouse(spark, sf_dir)
-    load.load_files(_handover_folder(spark, sf_dir), target, scratch_path(spark, "rejects"), mode)
+    with _handover_folder(spark, sf_dir) as folder:
+        load.load_files(folder, target, scratch_path(spark, "rejects"), mode)
     return target.read()
 
 
@@ -119,13 +122,13 @@ def load_job_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _first_load_outcomes(spark: SparkSession, sf_dir: str, mode: str) -> DataFrame:
-    folder = _handover_folder(spark, sf_dir)
-    reports = {}
-    for name, target in (("absent", absent_warehouse(spark)), ("existing", copy_of_warehouse(spark, sf_dir))):
-        try:
-            reports[name] = load.load_files(folder, target, scratch_path(spark, "rejects"), mode)
-        except load.TargetExistsError as refusal:
-            reports[name] = refusal.report
+    targets, reports = {"absent": absent_warehouse(spark), "existing": copy_of_warehouse(spark, sf_dir)}, {}
+    with _handover_folder(spark, sf_dir) as folder:
+        for name, target in targets.items():
+            try:
+                reports[name] = load.load_files(folder, target, scratch_path(spark, "rejects"), mode)
+            except load.TargetExistsError as refusal:
+                reports[name] = refusal.report
     outcomes = _report_rows(spark, "target", reports)
     return outcomes.select("target", "outcome", "rows_source", "rows_before", "rows_after", "counts_match")
 
@@ -163,7 +166,8 @@ def load_rerun_reconciliation(spark: SparkSession, sf_dir: str, modes: Sequence[
 def batch_transform_then_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse table after the input folder was transformed and the result appended."""
     target = copy_of_warehouse(spark, sf_dir)
-    batch.transform_then_load(_flight_folder(spark, sf_dir), scratch_path(spark, "batch"), target)
+    with _flight_folder(spark, sf_dir) as folder:
+        batch.transform_then_load(folder, scratch_path(spark, "batch"), target)
     return target.read()
 
 

@@ -63,17 +63,15 @@ class StoredStats:
             flights = flights.where(F.col("reported_at") > zoneless(mark))
         if before is not None:
             flights = flights.where(F.col("reported_at") < zoneless(before))
-        arrived = store(
-            flights.groupBy(*airport_day()).agg(
-                *count_outcomes(flights),
-                F.count(F.lit(1)).alias("added_flights"),
-                F.lit(refreshes + 1).cast("long").alias("refresh_no"),
-                F.max("reported_at").alias("applied_through"),
-            )
+        counts = flights.groupBy(*airport_day()).agg(
+            *count_outcomes(flights),
+            F.count(F.lit(1)).alias("added_flights"),
+            F.lit(refreshes + 1).cast("long").alias("refresh_no"),
+            F.max("reported_at").alias("applied_through"),
         )
-        if arrived.rows:
-            self.table.merge(arrived.frame, _add_up, change_id=arrived.folder.name)
-        arrived.discard()
+        with store(counts) as arrived:
+            if arrived.rows:
+                self.table.replace(_add_up(self.table.read_near(arrived.frame), arrived.frame))
         log.info("%s: refreshed %d airport-days", self.table.name, arrived.rows)
         return arrived.rows
 

@@ -42,6 +42,11 @@ def extended(schema: StructType, **columns: DataType) -> StructType:
     return StructType(schema.fields + schema_of(**columns).fields)
 
 
+def narrowed(schema: StructType, *names: str) -> StructType:
+    """The named columns of ``schema``."""
+    return StructType([schema[name] for name in names])
+
+
 def _stats_schema(count_type: DataType, percentage_type: DataType) -> StructType:
     measures = dict.fromkeys(COUNTS, count_type) | dict.fromkeys(PERCENTAGES, percentage_type)
     return schema_of(airport=StringType(), date=DateType(), **measures)
@@ -53,6 +58,15 @@ HANDOVER_SCHEMA = _stats_schema(IntegerType(), DoubleType())
 WAREHOUSE_SCHEMA = _stats_schema(IntegerType(), DecimalType(5, 2))
 STAGED_SCHEMA = extended(COMPUTED_SCHEMA, run_id=LongType())
 
+# The warehouse table's columns as an SQL database declares them. The key isn't enforced, so that an
+# append can repeat it.
+WAREHOUSE_SQL_TYPES = {
+    "airport": f"VARCHAR({AIRPORT_WIDTH}) NOT NULL",
+    "date": "DATE NOT NULL",
+    **dict.fromkeys(COUNTS, "INTEGER"),
+    **dict.fromkeys(PERCENTAGES, "DECIMAL(5,2)"),
+}
+
 # A flight record as received. Rows with one record_id are copies, and the flags are text of any spelling.
 FLIGHT_SCHEMA = schema_of(
     record_id=LongType(),

@@ -10,6 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A small write to many subfolders spends its time opening files, which Spark would leave to one task.
+SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` on which neither the cluster nor the user has decided."""
@@ -29,6 +32,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings with which Spark lists many paths in one task per core, and not in one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return unset_among(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` within the block and put the earlier values back afterwards."""

@@ -22,5 +22,5 @@ def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:
     write_csv_folder(rows.coalesce(1), folder)
     (part,) = filesystem.names(spark, folder)
     path = f"{folder.rstrip('/')}/{name}"
-    filesystem.move(spark, f"{folder}/{part}", path)
+    filesystem.move(spark, {f"{folder}/{part}": path})
     return path

@@ -1,96 +1,92 @@
-"""The tables that jobs write to: a folder of columnar files, or a table behind a Spark connector.
+"""What a job needs of the table that it writes to, and the plainest such table: a folder of files."""
 
-Neither can replace rows in one step, so a merge is made safe by writing ahead. Its outcome goes to a
-journal folder first and is published from there. A job that stops in between leaves the journal entry
-behind, and the next write to the table publishes it before doing anything else. A table has one writer
-at a time.
-"""
-
-import logging
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StructType
 
 from airstats import filesystem
-from airstats.filesystem import OwnFolder, literal_pattern
 from airstats.schemas import extended
-from airstats.session import using_settings
-
-log = logging.getLogger(__name__)
+from airstats.session import SPREAD_SMALL_WRITES, using_settings
+from airstats.sinks.journal import Journal
 
 SAVE_MODES = ("append", "overwrite", "error", "ignore")
 
-# How connectors word a missing table. Any other failure, such as a refused login, is passed on.
-_MISSING_TABLE = re.compile(
-    r"(PATH|TABLE_OR_VIEW)_NOT_FOUND|does(n't| not) exist|no such table|invalid object name", re.IGNORECASE
-)
-
-# A small write to many partitions spends its time opening files, which Spark would leave to one task.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-
 # Takes a table's rows and the changes to them, and gives the rows that the table should hold.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a folder table is divided into subfolders: by the SQL ``expression``, stored as ``name``."""
+    """The parts in which a table is read and replaced: by the SQL ``expression``, which is called ``name``."""
 
     name: str
     expression: str
     kind: DataType
 
+    def column(self) -> Column:
+        """The partition of a row."""
+        return F.expr(self.expression).alias(self.name)
+
 
 def by_day(column: str) -> Partitioning:
-    """One subfolder per value of a date column."""
+    """One partition per value of a date column."""
     return Partitioning("day", column, DateType())
 
 
 def by_month(column: str) -> Partitioning:
-    """One subfolder per month of a date or timestamp column."""
+    """One partition per month of a date or timestamp column."""
     return Partitioning("month", f"trunc(CAST({column} AS DATE), 'month')", DateType())
 
 
-def by_id_range(column: str, width: int = 1 << 20, folders: int = 1024) -> Partitioning:
-    """Ranges of ids dealt over a fixed number of subfolders, so that recent ids lie together."""
-    return Partitioning("id_range", f"pmod({column} div {width}, {folders})", LongType())
+def by_id_range(column: str, width: int = 1 << 20, partitions: int = 1024) -> Partitioning:
+    """Ranges of ids dealt over a fixed number of partitions, so that recent ids lie together."""
+    return Partitioning("id_range", f"pmod({column} div {width}, {partitions})", LongType())
+
+
+def check_mode(mode: str) -> None:
+    """Fail unless ``mode`` is one of the save modes."""
+    if mode not in SAVE_MODES:
+        raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
 
 
 class Table(ABC):
-    """A table with a fixed schema that can be read, written in any save mode, and merged into."""
+    """A table with a fixed schema and one writer at a time."""
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType, journal: str | None):
+    def __init__(self, spark: SparkSession, name: str, schema: StructType, partitioning: Partitioning | None = None):
         self.spark = spark
         self.name = name
         self.schema = schema
-        self.journal = journal
+        self.partitioning = partitioning
 
     @abstractmethod
     def exists(self) -> bool:
         """Whether the table is there, be it empty."""
 
+    @abstractmethod
+    def recover(self) -> None:
+        """Complete a replacement that a stopped job left half done."""
+
     @abstractmethod
     def _load(self) -> DataFrame:
-        """The rows of the existing table."""
+        """The rows of the existing table, each with its partition."""
 
     @abstractmethod
     def _save(self, rows: DataFrame, mode: str) -> None:
-        """Write rows that have the table's schema."""
+        """Do the work of :meth:`write` for rows that have the table's schema."""
 
-    def _publish(self, rows: DataFrame) -> None:
-        """Replace the rows that :meth:`read_near` gives for ``rows`` by ``rows``."""
-        self._save(rows, "overwrite")
+    @abstractmethod
+    def _replace(self, rows: DataFrame) -> None:
+        """Do the work of :meth:`replace` for rows that have the table's schema."""
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
-        return rows.selectExpr(*casts).toDF(*self.schema.names)
+        return rows.selectExpr(
+            *(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
+        )
 
     def read(self) -> DataFrame:
         """All rows; none while the table doesn't exist."""
@@ -99,64 +95,58 @@ class Table(ABC):
         nulls = (f"NULL AS `{name}`" for name in self.schema.names)
         return self._conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
 
+    def count(self) -> int:
+        """The number of rows, taken from the table itself."""
+        return self._load().count() if self.exists() else 0
+
+    def read_partitions(self, values: Sequence[object]) -> DataFrame:
+        """The rows of some partitions, without fetching the others. ``None`` names the null partition."""
+        if not self.exists():
+            return self.read()
+        partition = F.col(self.partitioning.name)
+        wanted = partition.isin([value for value in values if value is not None])
+        return self._conform(self._load().where(wanted | partition.isNull() if None in values else wanted))
+
     def read_near(self, changes: DataFrame) -> DataFrame:
-        """The rows that a merge of ``changes`` has to look at and write again."""
-        return self.read()
+        """The rows of the partitions in which ``changes`` fall; all rows if the table isn't partitioned."""
+        if self.partitioning is None or not self.exists():
+            return self.read()
+        # One value per partition, of which the calendar or the partitioning allows only so many.
+        touched = changes.select(self.partitioning.column().cast("string")).distinct().collect()
+        return self.read_partitions([value for (value,) in touched])
 
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write ``rows`` in one of Spark's four save modes."""
-        if mode not in SAVE_MODES:
-            raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
+        check_mode(mode)
         self.recover()
         self._save(self._conform(rows), mode)
 
-    def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> None:
-        """Replace the rows near ``changes`` by ``combine(those rows, changes)``.
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the rows near ``rows`` by ``rows``, which may be computed from the table itself.
 
-        Without a ``change_id``, merging the same changes twice must be harmless, as with an upsert. With
-        one, the merge takes effect once however often it is called, which suits adding up counts.
+        A stop at any point loses nothing: the old rows remain, or the next write completes the change.
         """
         self.recover()
-        if change_id is None and not self.exists():
-            self._save(self._conform(combine(self.read(), changes)), "append")
-        elif change_id is None or not self._is_published(change_id):
-            self.replace(combine(self.read_near(changes), changes), change_id)
-
-    def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Replace the rows near ``rows`` by ``rows``, which may be computed from the table itself."""
-        if self.journal is None:
-            raise ValueError(f"replacing rows of {self.name} needs a journal folder")
-        self.recover()
-        entry = OwnFolder(self.spark, f"{self.journal}/entries", change_id or "merge")
-        self._conform(rows).write.parquet(f"{entry.path}/rows")
-        filesystem.touch(self.spark, f"{entry.path}/ready/{change_id or entry.name}")
-        self._finish(entry.path)
-        entry.remove()
-
-    def recover(self) -> None:
-        """Publish what a stopped job had completely written to the journal."""
-        if self.journal is not None:
-            for entry in filesystem.names(self.spark, f"{self.journal}/entries"):
-                if self._finish(f"{self.journal}/entries/{entry}"):
-                    log.warning("completed the interrupted change %s of %s", entry, self.name)
+        self._replace(self._conform(rows))
 
-    def _is_published(self, change_id: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.journal}/published/{change_id}")
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
+        """Replace the rows near ``changes`` by ``combine(those rows, changes)``.
 
-    def _finish(self, entry: str) -> bool:
-        ready = filesystem.names(self.spark, f"{entry}/ready")
-        if not ready or self._is_published(ready[0]):
-            return False
-        self._publish(self.spark.read.schema(self.schema).parquet(literal_pattern(f"{entry}/rows")))
-        filesystem.touch(self.spark, f"{self.journal}/published/{ready[0]}")
-        return True
+        After a stop the merge is run again, so doing it twice must be harmless, as with an upsert.
+        """
+        self.recover()
+        rows = self._conform(combine(self.read_near(changes), changes))
+        if self.exists():
+            self._replace(rows)
+        else:
+            self._save(rows, "append")
 
 
 class FolderTable(Table):
-    """A folder of Parquet or ORC files. If it is partitioned, a merge rewrites only the partitions it hits.
+    """A folder of Parquet or ORC files, with a subfolder per partition and a journal beside it.
 
     ``split_by`` names a column of the schema that divides the table above the partitions, so that each
-    of its values can be read as a table of its own. The journal lies beside the folder.
+    of its values can be read as a table of its own.
     """
 
     def __init__(
@@ -170,18 +160,33 @@ class FolderTable(Table):
         file_format: str = "parquet",
     ):
         self.path = path.rstrip("/")
-        super().__init__(spark, self.path, schema, f"{self.path}.journal")
-        self.partitioning = partitioning
+        super().__init__(spark, self.path, schema, partitioning)
         self.file_format = file_format
         self._levels = [name for name in (split_by, partitioning and partitioning.name) if name]
+        self._journal = Journal(spark, f"{self.path}.journal", schema, self._publish)
 
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
+    def recover(self) -> None:
+        self._journal.recover()
+
+    def merge_once(self, changes: DataFrame, combine: Combine, change_id: str) -> None:
+        """Like :meth:`merge`, but taking effect only once per ``change_id``, which suits adding up counts."""
+        self.recover()
+        if not self._journal.is_published(change_id):
+            self._journal.apply(self._conform(combine(self.read_near(changes), changes)), change_id)
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the subfolders in which ``rows`` fall, without the journal. No subfolder is emptied."""
+        self._check_layout()
+        self._write_files(self._conform(rows), "overwrite", "dynamic")
+
     def _check_layout(self) -> None:
         """Refuse a folder that is divided in another way, whose rows would be missed or doubled."""
         expected = self._levels[0] if self._levels else None
-        for name in filesystem.names(self.spark, self.path)[:1]:
+        for entry in islice(filesystem.find(self.spark, self.path, "[!_.]*"), 1):
+            name = entry.rpartition("/")[2]
             found = name.partition("=")[0] if "=" in name else None
             if found != expected:
                 raise ValueError(f"{self.path} is divided by {found or 'nothing'}, not by {expected or 'nothing'}")
@@ -191,32 +196,14 @@ class FolderTable(Table):
         schema = self.schema
         if self.partitioning:
             schema = extended(schema, **{self.partitioning.name: self.partitioning.kind})
-        return self.spark.read.format(self.file_format).schema(schema).load(literal_pattern(self.path))
-
-    def read_partitions(self, values: Sequence[object]) -> DataFrame:
-        """The rows of some partitions, without opening the others. ``None`` names the null partition."""
-        if not self.exists():
-            return self.read()
-        partition = F.col(self.partitioning.name)
-        wanted = partition.isin([value for value in values if value is not None])
-        return self._conform(self._load().where(wanted | partition.isNull() if None in values else wanted))
-
-    def read_near(self, changes: DataFrame) -> DataFrame:
-        if self.partitioning is None or not self.exists():
-            return self.read()
-        # One value per subfolder: no more than Spark's own listing of the table holds.
-        touched = changes.select(self._partition()).distinct().collect()
-        return self.read_partitions([value for (value,) in touched])
-
-    def _partition(self) -> Column:
-        return F.expr(self.partitioning.expression).alias(self.partitioning.name)
+        return filesystem.load(self.spark, self.spark.read.format(self.file_format).schema(schema), self.path)
 
     def _write_files(self, rows: DataFrame, mode: str, overwrite: str) -> None:
         if self.partitioning:
             # Rebalancing gathers each partition's rows into few files, yet splits a large one over tasks.
-            rows = rows.select("*", self._partition()).hint("rebalance", *self._levels)
+            rows = rows.select("*", self.partitioning.column()).hint("rebalance", *self._levels)
         writer = rows.write.format(self.file_format).mode(mode).option("partitionOverwriteMode", overwrite)
-        with using_settings(self.spark, _SPREAD_SMALL_WRITES if self.partitioning else {}):
+        with using_settings(self.spark, SPREAD_SMALL_WRITES if self.partitioning else {}):
             writer.partitionBy(*self._levels).save(self.path)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
@@ -224,49 +211,9 @@ class FolderTable(Table):
             self._check_layout()
         self._write_files(rows, mode, "static")
 
-    def _publish(self, rows: DataFrame) -> None:
-        if self.partitioning:
-            self.overwrite_partitions(rows)
-        else:
-            super()._publish(rows)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the subfolders in which ``rows`` fall, without the journal. No subfolder is emptied."""
+    def _replace(self, rows: DataFrame) -> None:
         self._check_layout()
-        self._write_files(self._conform(rows), "overwrite", "dynamic")
-
-
-class ConnectorTable(Table):
-    """A table behind a Spark data source that takes its name as ``dbtable``, such as ``jdbc``.
+        self._journal.apply(rows)
 
-    ``options`` are the connector's own, credentials included; they are never logged. Merging needs a
-    ``journal`` folder and rewrites the whole table.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        schema: StructType,
-        connector: str,
-        options: Mapping[str, str],
-        journal: str | None = None,
-    ):
-        super().__init__(spark, name, schema, journal)
-        self.connector = connector
-        self._options = {**options, "dbtable": name}
-
-    def exists(self) -> bool:
-        try:
-            self._load()
-        except (AnalysisException, Py4JJavaError) as error:
-            if _MISSING_TABLE.search(str(error)):
-                return False
-            raise
-        return True
-
-    def _load(self) -> DataFrame:
-        return self.spark.read.format(self.connector).options(**self._options).load()
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        rows.write.format(self.connector).options(**self._options).mode(mode).save()
+    def _publish(self, rows: DataFrame) -> None:
+        self._write_files(rows, "overwrite", "dynamic" if self.partitioning else "static")

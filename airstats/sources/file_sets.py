@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,16 +53,21 @@ class FileSet:
     spark: SparkSession
     source: str | Sequence[str]
 
+    @cached_property
+    def _selection(self) -> Column:
+        return is_selected(path_below(self.spark, self.source, file_uri()))
+
     def scan(self, reader: DataFrameReader) -> DataFrame:
         """Load the files with ``reader``. Those not selected are left out at planning, unopened."""
         if not isinstance(self.source, str):
             if not self.source:
                 raise FileNotFoundError("the list of flight files is empty")
-            return reader.load([filesystem.literal_pattern(path) for path in self.source])
+            return filesystem.load(self.spark, reader, *self.source)
         # A recursive lookup stops Spark from taking a subfolder such as year=2019 for a partition.
-        everything = reader.option("recursiveFileLookup", "true").load(filesystem.literal_pattern(self.source))
-        return everything.where(is_selected(path_below(self.spark, self.source, file_uri())))
+        everything = filesystem.load(self.spark, reader.option("recursiveFileLookup", "true"), self.source)
+        return everything.where(self._selection)
 
+    @cached_property
     def listing(self) -> DataFrame:
         """``file`` (a URI) and ``length`` of every file that isn't empty."""
         return self.scan(self.spark.read.format("binaryFile")).select(file_uri().alias("file"), "length")
@@ -70,18 +76,21 @@ class FileSet:
 def number_rows(scan: DataFrame, name: str, *, per_file: bool) -> DataFrame:
     """Add ``file`` and each row's number, from 1 within its file or through all files in name order.
 
-    ``scan`` is an unfiltered scan of text or CSV files. A first pass counts the rows of each split, and
-    only these counts are accumulated in order, so no file has to pass through one task.
+    ``scan`` is an unfiltered scan of text or CSV files. Only the row counts of its splits are added up in
+    order, so no file has to pass through one task. The rows are stored with their places first, because
+    Spark may split the files differently for a second scan if executors have come or gone.
     """
     split = ["file", "_split"]
-    placed = scan.select(
-        "*",
-        file_uri().alias("file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
+    placed = store(
+        scan.select(
+            "*",
+            file_uri().alias("file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_serial"),
+        )
+    ).frame
     splits = placed.groupBy(*split).agg(F.max("_serial").alias("_last"), F.count(F.lit(1)).alias("_rows"))
     so_far = Window.partitionBy("file").orderBy("_split") if per_file else Window.orderBy(*split)
     shifts = store(splits.select(*split, (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift")))
-    numbered = lookup_join(placed, shifts, split, "left")
+    numbered = lookup_join(placed, shifts, split)
     return numbered.select("file", (F.col("_serial") + F.col("_shift")).alias(name), *scan.columns)

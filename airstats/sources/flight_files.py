@@ -43,7 +43,7 @@ def read_named_columns(files: FileSet, names: Sequence[str]) -> DataFrame:
         rows = rows.withColumns({place: F.lit(positions[0]) for place, positions in in_use.items()})
         layouts.discard()
     else:
-        large_files = hot_keys(files.listing(), ["file"], F.col("length"))
+        large_files = hot_keys(files.listing, ["file"], F.col("length"))
         rows = lookup_join(rows, layouts, ["file"], "left", large_files)
     picked = (_cell_at(F.col(place), in_use[place]).alias(name) for name, place in zip(names, places))
     return rows.select("file", *picked)

@@ -62,7 +62,7 @@ def read_headers(files: FileSet) -> DataFrame:
     Tasks read just the start of each file, so the cost follows the number of files and not their size.
     Small sets, and file systems that only Hadoop can open, are scanned instead.
     """
-    listing = files.listing()
+    listing = files.listing
     size, example = listing.select(F.sum("length"), F.min("file")).first()
     if example is None:
         raise FileNotFoundError(f"no CSV file with any content in {files.source}")

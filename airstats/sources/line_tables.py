@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstats import filesystem
+from airstats.filesystem import OwnFolder
 from airstats.functions.cells import is_blank
+from airstats.session import SPREAD_SMALL_WRITES, using_settings
 from airstats.sources.file_sets import number_rows, path_below
 from airstats.workspace import scratch_folder
 
@@ -32,7 +34,7 @@ def is_data_line() -> Column:
 
 def pack_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The line table of all files in and below ``folder``."""
-    scan = spark.read.option("recursiveFileLookup", "true").text(filesystem.literal_pattern(folder))
+    scan = filesystem.load(spark, spark.read.format("text").option("recursiveFileLookup", "true"), folder)
     return number_rows(scan, "line_no", per_file=True).select(
         path_below(spark, folder, F.col("file")).alias("file_path"),
         "line_no",
@@ -55,7 +57,7 @@ def original_path(spark: SparkSession, folder: str, uri: Column) -> Column:
     return F.url_decode(F.regexp_replace(path_below(spark, folder, uri), r"(\A|/)[0-9]+-", "$1"))
 
 
-def unpack_lines(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
+def unpack_lines(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> OwnFolder:
     """Write a line table as a CSV folder in scratch space, and return that folder.
 
     Files keep their subfolder and suffix. A long file is cut into pieces that each start with its header,
@@ -68,22 +70,18 @@ def unpack_lines(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> st
     content = openings.fillna({"line_text": _NAMELESS_HEADER}).unionByName(
         lines.where(is_data_line()), allowMissingColumns=True
     )
-
-    staging = scratch_folder(spark, "pieces")
-    (
-        content.withColumn("path", _piece_path(F.col("file_path"), F.col("piece")))
+    pieces = (
+        content.select(_piece_path(F.col("file_path"), F.col("piece")).alias("path"), "line_no", "line_text")
         .repartition("path")
         .sortWithinPartitions("path", F.col("line_no").asc_nulls_first())
         .select("path", "line_text")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy("path")
-        .text(staging.path)
     )
-    folder = scratch_folder(spark, "files").path
-    for partition in filesystem.names(spark, staging.path):
-        (part,) = filesystem.names(spark, f"{staging.path}/{partition}")
-        path = unquote(partition.removeprefix("path="))
-        filesystem.move(spark, f"{staging.path}/{partition}/{part}", f"{folder}/{path}")
-    staging.remove()
+
+    # Spark names its output files itself, so each piece is written into a subfolder named for its path.
+    folder = scratch_folder(spark, "files")
+    with scratch_folder(spark, "pieces") as staging, using_settings(spark, SPREAD_SMALL_WRITES):
+        pieces.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("path").text(staging)
+        parts = list(filesystem.find(spark, staging, "path=*/part-*"))
+        paths = (unquote(part.split("/")[-2].removeprefix("path=")) for part in parts)
+        filesystem.move(spark, {part: f"{folder.path}/{path}" for part, path in zip(parts, paths)})
     return folder

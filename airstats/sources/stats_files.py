@@ -5,14 +5,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airstats.filesystem import literal_pattern
+from airstats import filesystem
 from airstats.schemas import HANDOVER_SCHEMA
 from airstats.sources.file_sets import CSV_DIALECT
 
 
 def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    reader = spark.read.options(**CSV_DIALECT, **options, enableDateTimeParsingFallback="false")
-    return reader.schema(schema).csv(literal_pattern(path))
+    reader = spark.read.format("csv").options(**CSV_DIALECT, **options, enableDateTimeParsingFallback="false")
+    return filesystem.load(spark, reader.schema(schema), path)
 
 
 def read_stats_files(spark: SparkSession, path: str) -> DataFrame:

@@ -15,13 +15,13 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
 
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``."""
+    """The rows of the Parquet files that land in or below ``folder``."""
     return _reader(spark, files_per_batch).schema(schema).parquet(literal_pattern(folder))
 
 
@@ -30,6 +30,6 @@ def csv_file_stream(spark: SparkSession, folder: str, files_per_batch: int = DEF
 
     The files' content is left to the job, since each has to be read by its own header.
     """
-    reader = _reader(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.schema(_LISTING_SCHEMA).load(literal_pattern(folder))
+    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
+    files = reader.load(literal_pattern(folder))
     return files.where(is_selected(path_below(spark, folder, file_uri()))).select("path")

@@ -11,7 +11,7 @@ from airstats.functions.measures import sums
 from airstats.functions.times import slot_of
 from airstats.operators.records import known
 from airstats.operators.sequences import number_runs
-from airstats.schemas import schema_of
+from airstats.schemas import FLIGHT_SCHEMA, narrowed, schema_of
 from airstats.sinks.tables import FolderTable, by_month
 from airstats.streaming.job import StreamJob, accumulate, first_sightings
 from airstats.workspace import Stored
@@ -48,6 +48,8 @@ class DelayAlerts(StreamJob):
     ``output``/windows keeps the counts of every window, so late records can raise an alert or undo one.
     """
 
+    input_schema = narrowed(FLIGHT_SCHEMA, "record_id", "origin", "sched_dep", "depdel15")
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.windows = FolderTable(spark, f"{output}/windows", WINDOW_SCHEMA, by_month("window_start"))
@@ -84,6 +86,8 @@ class CancellationWaves(StreamJob):
     two, and unlike with ``session_window`` no task ever sorts all cancellations of a hub.
     """
 
+    input_schema = narrowed(FLIGHT_SCHEMA, "record_id", "origin", "sched_dep", "cancelled")
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.slots = FolderTable(spark, f"{output}/slots", SLOT_SCHEMA, by_month("wave_start"))

@@ -12,7 +12,7 @@ from airstats.functions.payloads import object_members
 from airstats.functions.times import slot_of, whole_minutes
 from airstats.operators.joins import salted_join, thin_out
 from airstats.operators.records import known
-from airstats.schemas import FLIGHT_FILE_COLUMNS, schema_of
+from airstats.schemas import FLIGHT_FILE_COLUMNS, MESSAGE_SCHEMA, narrowed, schema_of
 from airstats.sinks.batch_log import BatchLog
 from airstats.sinks.tables import FolderTable, by_id_range, by_month
 from airstats.streaming.job import StreamJob, accumulate, first_sightings
@@ -30,7 +30,7 @@ RECORD_SCHEMA = schema_of(
     cancelled=BooleanType(),
     diverted=BooleanType(),
 )
-DEAD_LETTER_SCHEMA = schema_of(message_id=LongType(), payload=StringType())
+PAYLOAD_SCHEMA = narrowed(MESSAGE_SCHEMA, "message_id", "payload")
 STATUS_SCHEMA = schema_of(
     flight_id=LongType(),
     status=StringType(),
@@ -38,9 +38,7 @@ STATUS_SCHEMA = schema_of(
     messages=LongType(),
     message_id=LongType(),
 )
-EVENT_SCHEMA = schema_of(
-    flight_id=LongType(), message_id=LongType(), event_type=StringType(), event_time=TimestampNTZType()
-)
+EVENT_SCHEMA = narrowed(MESSAGE_SCHEMA, "flight_id", "message_id", "event_type", "event_time")
 PAIR_SCHEMA = schema_of(
     flight_id=LongType(),
     departure_id=LongType(),
@@ -73,10 +71,12 @@ def _events(messages: DataFrame) -> DataFrame:
 class MessageIngest(StreamJob):
     """Appends each message once: to ``output``/records if it is readable, else to ``output``/dead_letters."""
 
+    input_schema = PAYLOAD_SCHEMA
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.records = BatchLog(spark, f"{output}/records", RECORD_SCHEMA)
-        self.dead_letters = BatchLog(spark, f"{output}/dead_letters", DEAD_LETTER_SCHEMA)
+        self.dead_letters = BatchLog(spark, f"{output}/dead_letters", PAYLOAD_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_sightings(parse_messages(stream))
@@ -94,6 +94,8 @@ class MessageIngest(StreamJob):
 class FlightStatus(StreamJob):
     """Keeps each flight's latest event in ``output``/status. An older event never replaces a newer one."""
 
+    input_schema = EVENT_SCHEMA
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.status = FolderTable(spark, f"{output}/status", STATUS_SCHEMA, by_id_range("flight_id"))
@@ -124,6 +126,8 @@ class DepartureLandingMatch(StreamJob):
     outer join of two streams would have to give up on it at a watermark.
     """
 
+    input_schema = EVENT_SCHEMA
+
     def __init__(self, spark: SparkSession, output: str, longest_flight: timedelta = timedelta(hours=12)):
         super().__init__(spark, output)
         self.longest_flight = longest_flight

@@ -6,21 +6,26 @@ drop them. Totals live in tables that anyone can read, and each batch changes on
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from airstats.session import unset_among, using_settings
-from airstats.sinks.tables import Table
+from airstats.session import listing_settings, unset_among, using_settings
+from airstats.sinks.tables import FolderTable
+from airstats.sources.streams import DEFAULT_FILES_PER_BATCH, parquet_stream
 from airstats.workspace import Stored, store
 
 # State without a watermark outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# Counting the state's rows would cost a further lookup for every row written.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,7 +46,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def accumulate(
-    table: Table,
+    table: FolderTable,
     changes: DataFrame,
     batch_id: int,
     keys: Sequence[str],
@@ -54,7 +59,7 @@ def accumulate(
         together = stored.select(*arrived.columns).unionByName(arrived)
         return together.groupBy(*keys).agg(*aggregates).withColumns(dict(derived or {}))
 
-    table.merge(changes, fold, change_id=f"batch-{batch_id}")
+    table.merge_once(changes, fold, f"batch-{batch_id}")
 
 
 class StreamJob(ABC):
@@ -63,10 +68,17 @@ class StreamJob(ABC):
     Starting it again with the same folder resumes where it stopped, without losing or doubling input.
     """
 
+    # The columns that the job needs of its input.
+    input_schema: ClassVar[StructType]
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
+    def watch(self, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+        """The job's input as a stream of the files that land in ``folder``."""
+        return parquet_stream(self.spark, folder, self.input_schema, files_per_batch)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job: what it needs of the input."""
         return stream
@@ -82,17 +94,17 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Storing the batch runs the stateful part just once. The copy is read by the job's own session,
         # because the stream's session has adaptive execution, and with it skew handling, turned off.
-        batch = store(rows, session=self.spark)
-        try:
+        with store(rows, session=self.spark) as batch:
             if batch.rows:
                 self.apply(batch, batch_id)
-        finally:
-            batch.discard()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``"1 minute"``; without one, stop when all is read."""
+        """Run a batch every ``interval``, such as ``"1 minute"``; without one, stop when all is read.
+
+        ``stream`` comes from :meth:`watch`, or from any other replayable source with the same columns.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with using_settings(self.spark, unset_among(self.spark, STATE_SETTINGS)):
+        with using_settings(self.spark, unset_among(self.spark, STATE_SETTINGS) | listing_settings(self.spark)):
             return (
                 self.prepare(stream)
                 .writeStream.outputMode("update")

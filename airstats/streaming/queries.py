@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstats.sources.snapshot import read_table, table_path
+from airstats.sources.snapshot import read_table
 from airstats.streaming import disruptions, feed, stats
 from airstats.streaming.job import StreamJob
-from airstats.streaming.replay import replay_lines, replay_table
+from airstats.streaming.replay import replay_lines, replay_rows
 from airstats.workspace import scratch_path
 
 # The column that tells when each table's rows arrived.
@@ -14,7 +14,7 @@ _ARRIVAL = {"flights": "reported_at", "flight_messages": "published_at", "staged
 
 def _replay(job_type: type[StreamJob], spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     job = job_type(spark, scratch_path(spark, "stream"))
-    return replay_table(job, table_path(sf_dir, table), _ARRIVAL[table])
+    return replay_rows(job, read_table(spark, sf_dir, table), _ARRIVAL[table])
 
 
 def stream_files_to_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

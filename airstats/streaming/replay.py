@@ -1,59 +1,61 @@
-"""Feeding stored history to a streaming job, to build its tables or to rehearse it.
+"""Feeding stored history to a streaming job, to rehearse it or to see what it would have reported.
 
-The history is delivered file by file into an inbox. The job is stopped after the first batch and resumed
-from its checkpoint for the rest, so a replay also shows that the job can be restarted.
+The history lands in an inbox in several deliveries. The job stops after each and resumes from its
+checkpoint for the next, as it does when it is started on a schedule.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstats import filesystem
-from airstats.session import shuffle_partitions, using_settings
+from airstats.session import using_settings
 from airstats.sources.line_tables import unpack_lines
-from airstats.sources.streams import csv_file_stream, parquet_stream
 from airstats.streaming.job import StreamJob
-from airstats.workspace import scratch_path
+from airstats.workspace import scratch_folder
 
-BATCHES = 3
-BYTES_PER_TASK = 32 * 1024 * 1024
+DELIVERIES = 3
 
+# A delivery is spread over all cores, as far as that leaves each task between these numbers of rows.
+FEWEST_ROWS_PER_TASK = 10_000
+MOST_ROWS_PER_TASK = 5_000_000
 
-def _deliver(job: StreamJob, staging: str, batches: int, open_stream: Callable[[str, int], DataFrame]) -> DataFrame:
-    inbox = scratch_path(job.spark, "inbox")
-    names = filesystem.names(job.spark, staging)
-    per_batch = max(1, math.ceil(len(names) / batches))
-    for delivery in filter(None, (names[:per_batch], names[per_batch:])):
-        for name in delivery:
-            filesystem.move(job.spark, f"{staging}/{name}", f"{inbox}/{name}")
-        job.catch_up(open_stream(inbox, per_batch))
+
+def _deliver(job: StreamJob, staging: str, deliveries: Sequence[Sequence[str]]) -> DataFrame:
+    """Let ``job`` catch up after each group of names has moved from ``staging`` to its inbox."""
+    with scratch_folder(job.spark, "inbox") as inbox:
+        for names in deliveries:
+            filesystem.move(job.spark, {f"{staging}/{name}": f"{inbox}/{name}" for name in names})
+            job.catch_up(job.watch(inbox))
     return job.read()
 
 
-def replay_table(job: StreamJob, path: str, arrival: str, batches: int = BATCHES) -> DataFrame:
-    """Stream the Parquet table at ``path`` through ``job`` in order of the column ``arrival``.
+def replay_rows(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Stream all ``rows`` through ``job`` in order of the column ``arrival``, and return its result.
 
-    The numbers of files and of state partitions follow the table's size. Returns the job's result.
+    The deliveries are cut at quantiles of ``arrival``, so the rows needn't be shuffled into order.
     """
     spark = job.spark
-    rows, staging = spark.read.parquet(path), scratch_path(spark, "history")
-    tasks = math.ceil(filesystem.size(spark, path) / batches / BYTES_PER_TASK)
-    # The input partition as a second key lets rows that arrived at the same moment fill several files.
-    ranges = rows.withColumn("_part", F.spark_partition_id()).repartitionByRange(batches * tasks, arrival, "_part")
-    ranges.drop("_part").write.parquet(staging)
-
-    partitions = max(tasks, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-
-    def open_stream(inbox: str, files_per_batch: int) -> DataFrame:
-        return parquet_stream(spark, inbox, rows.schema, files_per_batch)
-
-    with using_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return _deliver(job, staging, batches, open_stream)
-
-
-def replay_lines(job: StreamJob, lines: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Stream the files of a line table through ``job``. Returns the job's result."""
-    return _deliver(job, unpack_lines(lines), batches, partial(csv_file_stream, job.spark))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    count, ends = rows.select(F.count(F.lit(1)), F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()
+    delivery = sum((F.when(F.col(arrival) > end, 1).otherwise(0) for end in ends or ()), F.lit(0))
+
+    even_share = math.ceil(count / deliveries / spark.sparkContext.defaultParallelism)
+    rows_per_task = min(max(even_share, FEWEST_ROWS_PER_TASK), MOST_ROWS_PER_TASK)
+    state_partitions = max(1, math.ceil(count / deliveries / rows_per_task))
+
+    with scratch_folder(spark, "history") as staging:
+        writer = rows.select(*job.input_schema.names, delivery.alias("delivery")).write.partitionBy("delivery")
+        writer.mode("append").option("maxRecordsPerFile", rows_per_task).parquet(staging)
+        with using_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+            return _deliver(job, staging, [[name] for name in filesystem.names(spark, staging)])
+
+
+def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Stream the files of a line table through ``job`` in order of their names, and return its result."""
+    with unpack_lines(lines) as staging:
+        names = filesystem.names(job.spark, staging)
+        size = max(1, math.ceil(len(names) / deliveries))
+        return _deliver(job, staging, [names[start : start + size] for start in range(0, len(names), size)])

@@ -2,31 +2,36 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType
 
 from airstats.functions.flags import holds
 from airstats.functions.measures import outcomes, percentages, sums
 from airstats.operators.daily_stats import airport_day, daily_counts
 from airstats.operators.joins import thin_out
-from airstats.operators.records import FLIGHT_IDENTITY, VERSION_ORDER, with_flight_identity
-from airstats.schemas import COMPUTED_SCHEMA, COUNTS, KEY, WAREHOUSE_SCHEMA, extended, schema_of
+from airstats.operators.records import FLIGHT_IDENTITY, FLIGHT_NAME, VERSION_ORDER, with_flight_identity
+from airstats.schemas import (
+    COMPUTED_SCHEMA,
+    COUNTS,
+    FLIGHT_SCHEMA,
+    KEY,
+    STAGED_SCHEMA,
+    WAREHOUSE_SCHEMA,
+    extended,
+    narrowed,
+    schema_of,
+)
 from airstats.sinks.batch_log import BatchLog
 from airstats.sinks.tables import FolderTable, by_month
 from airstats.sources.flight_files import read_flight_files
+from airstats.sources.streams import DEFAULT_FILES_PER_BATCH, csv_file_stream
 from airstats.streaming.job import StreamJob, accumulate
 from airstats.warehouse.keyed_loads import newest_per_key
 from airstats.warehouse.rules import screen
 from airstats.workspace import Stored, store
 
-_VERSION = schema_of(reported_at=TimestampNTZType(), record_id=LongType(), **dict.fromkeys(COUNTS, BooleanType()))
-_SUCCESSION_SCHEMA = schema_of(
-    flightdate=DateType(),
-    airline=StringType(),
-    flight_number=LongType(),
-    origin=StringType(),
-    lone_record=LongType(),
-    version=_VERSION,
-    replaced=_VERSION,
+_VERSION = extended(narrowed(FLIGHT_SCHEMA, *VERSION_ORDER), **dict.fromkeys(COUNTS, BooleanType()))
+_SUCCESSION_SCHEMA = extended(
+    narrowed(FLIGHT_SCHEMA, *FLIGHT_NAME), lone_record=LongType(), version=_VERSION, replaced=_VERSION
 )
 
 
@@ -45,14 +50,18 @@ class _DailyStatsJob(StreamJob):
 
 
 class FilesToDailyStats(_DailyStatsJob):
-    """Adds each flight CSV file to the statistics as it lands. Its input is a ``csv_file_stream``."""
+    """Adds each flight CSV file to the statistics as it lands, reading it by its own header."""
+
+    input_schema = schema_of(path=StringType())
+
+    def watch(self, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+        return csv_file_stream(self.spark, folder, files_per_batch)
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         # The source limits the number of files per batch.
         paths = [path for (path,) in batch.frame.collect()]
-        counts = store(daily_counts(read_flight_files(self.spark, paths)))
-        self._add(counts.frame, batch_id)
-        counts.discard()
+        with store(daily_counts(read_flight_files(self.spark, paths))) as counts:
+            self._add(counts.frame, batch_id)
 
 
 class CorrectedDailyStats(_DailyStatsJob):
@@ -63,6 +72,8 @@ class CorrectedDailyStats(_DailyStatsJob):
     nothing of the size of the flights is ever rewritten.
     """
 
+    input_schema = narrowed(FLIGHT_SCHEMA, *FLIGHT_NAME, *VERSION_ORDER, "cancelled", "diverted", "depdel15")
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.successions = BatchLog(spark, f"{output}/successions", _SUCCESSION_SCHEMA, by_month("flightdate"))
@@ -96,6 +107,8 @@ class StatsToWarehouse(StreamJob):
     Rows that the table can't hold go to ``output``/rejects with the reason, and replace nothing.
     """
 
+    input_schema = STAGED_SCHEMA
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = extended(WAREHOUSE_SCHEMA, run_id=LongType())

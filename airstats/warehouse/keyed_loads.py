@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airstats.operators.joins import lookup_join
 from airstats.operators.ranking import greatest_per_key
 from airstats.schemas import KEY, MEASURES, STATS_COLUMNS
-from airstats.sinks.tables import FolderTable, Table, by_day
+from airstats.sinks.tables import Table, by_day
 from airstats.warehouse.rules import screen
 from airstats.workspace import Stored, store
 
@@ -36,9 +36,9 @@ def _keys_near(target: Table, rows: DataFrame) -> DataFrame:
 def append_missing_keys(rows: DataFrame, target: Table) -> int:
     """Append those of ``rows``, one per key, that the target lacks. Returns the growth as read back."""
     target.recover()
-    before = target.read().count()
+    before = target.count()
     target.write(rows.join(_keys_near(target, rows), list(KEY), "left_anti"), "append")
-    return target.read().count() - before
+    return target.count() - before
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,8 @@ class NewKeysReport:
 
 def load_new_keys(staged: DataFrame, target: Table, rejects: str) -> NewKeysReport:
     """Append the newest fitting row of each airport-day that the target doesn't have. Old rows stay."""
-    rows = _newest_fitting(staged, rejects)
-    added = append_missing_keys(rows.frame, target)
-    rows.discard()
+    with _newest_fitting(staged, rejects) as rows:
+        added = append_missing_keys(rows.frame, target)
     log.info("%s: added %d rows, skipped %d", target.name, added, rows.rows - added)
     return NewKeysReport(added, rows.rows - added)
 
@@ -71,11 +70,10 @@ class UpsertReport:
 def upsert(staged: DataFrame, target: Table, rejects: str) -> UpsertReport:
     """Let the newest fitting row of each airport-day replace all rows of its key, or be inserted."""
     target.recover()
-    rows = _newest_fitting(staged, rejects)
-    known = _keys_near(target, rows.frame).withColumn("action", F.lit("updated"))
-    actions = store(rows.frame.select(*KEY).join(known, list(KEY), "left").fillna({"action": "inserted"}))
-    target.merge(rows.frame, lambda old, new: lookup_join(old, actions, KEY, "left_anti").unionByName(new))
-    rows.discard()
+    with _newest_fitting(staged, rejects) as rows:
+        known = _keys_near(target, rows.frame).withColumn("action", F.lit("updated"))
+        actions = store(rows.frame.select(*KEY).join(known, list(KEY), "left").fillna({"action": "inserted"}))
+        target.merge(rows.frame, lambda old, new: lookup_join(old, actions, KEY, "left_anti").unionByName(new))
 
     merged = lookup_join(target.read(), actions, KEY, "left").fillna({"action": "kept"})
     report = UpsertReport(merged, **dict(merged.groupBy("action").count().collect()))
@@ -86,14 +84,13 @@ def upsert(staged: DataFrame, target: Table, rejects: str) -> UpsertReport:
 def replace_days(staged: DataFrame, target: Table, rejects: str) -> int:
     """Replace every day that has a fitting staged row as a whole. Returns the number of such days.
 
-    The target must be a folder divided by day, so that the files of the other days aren't touched.
+    The target must be in an SQL database or a folder divided by day, so that other days aren't touched.
     """
-    if not isinstance(target, FolderTable) or target.partitioning != by_day("date"):
-        raise ValueError(f"replacing days needs a folder table that is divided by day, unlike {target.name}")
-    rows = _newest_fitting(staged, rejects)
-    target.replace(rows.frame)
-    found, days = target.read_near(rows.frame).select(F.count(F.lit(1)), F.count_distinct("date")).first()
-    rows.discard()
+    if target.partitioning != by_day("date"):
+        raise ValueError(f"replacing days needs a table that is divided by day, unlike {target.name}")
+    with _newest_fitting(staged, rejects) as rows:
+        target.replace(rows.frame)
+        found, days = target.read_near(rows.frame).select(F.count(F.lit(1)), F.count_distinct("date")).first()
     if found != rows.rows:
         log.warning("%s: wrote %d rows, but the replaced days hold %d", target.name, rows.rows, found)
     log.info("%s: replaced %d days", target.name, days)

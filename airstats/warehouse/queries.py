@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstats.sinks.tables import by_day, by_month
 from airstats.sources.snapshot import read_table
 from airstats.warehouse import audits, export, history, keyed_loads, rules
-from airstats.warehouse.copies import copy_of_warehouse
+from airstats.warehouse.targets import copy_of_warehouse
 from airstats.workspace import scratch_path
 
 
@@ -80,13 +79,13 @@ def load_new_keys_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse table after merging the newest staged rows by key, with each row's action."""
-    target = copy_of_warehouse(spark, sf_dir, by_month("date"))
+    target = copy_of_warehouse(spark, sf_dir, divide_by="month")
     return keyed_loads.upsert(_staged(spark, sf_dir), target, scratch_path(spark, "rejects")).rows
 
 
 def load_replace_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse table after replacing the recomputed days and no others."""
-    target = copy_of_warehouse(spark, sf_dir, by_day("date"))
+    target = copy_of_warehouse(spark, sf_dir, divide_by="day")
     keyed_loads.replace_days(_staged(spark, sf_dir), target, scratch_path(spark, "rejects"))
     return target.read()
 

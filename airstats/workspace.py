@@ -54,7 +54,10 @@ def may_broadcast(spark: SparkSession, size: int) -> bool:
 
 @dataclass(frozen=True)
 class Stored:
-    """An intermediate result in scratch space, with what was measured while it was written."""
+    """An intermediate result in scratch space, with what was measured while it was written.
+
+    As a context manager it is discarded when the block ends.
+    """
 
     frame: DataFrame
     rows: int
@@ -62,6 +65,12 @@ class Stored:
     metrics: dict[str, Any]
     folder: OwnFolder
 
+    def __enter__(self) -> "Stored":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     @property
     def small(self) -> bool:
         """Whether the measured size allows a broadcast."""
@@ -73,13 +82,10 @@ class Stored:
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    size = F.lit(FIELD_BYTES * len(frame.columns)).cast("long")
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+    texts = [f"`{field.name}`" for field in frame.schema if isinstance(field.dataType, (StringType, BinaryType))]
+    nested = [f"to_json(`{field.name}`)" for field in frame.schema if not isinstance(field.dataType, AtomicType)]
+    lengths = (f"coalesce(octet_length({value}), 0)" for value in texts + nested)
+    return F.expr(" + ".join([f"{FIELD_BYTES * len(frame.columns)}L", *lengths]))
 
 
 def store(frame: DataFrame, session: SparkSession | None = None, **metrics: Column) -> Stored:

@@ -1,14 +1,17 @@
+import logging
 import os
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from airstats.session import using_settings
+from airstats.warehouse.targets import open_warehouse
 from airstats.workspace import BROADCAST_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any use of the session's zone on zone-less timestamps.
     session = (
         SparkSession.builder.master("local[*]")
@@ -16,6 +19,8 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -36,3 +41,38 @@ def join_strategy(request, spark):
     never = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with using_settings(spark, never if request.param == "salted" else {}):
         yield request.param
+
+
+@pytest.fixture
+def log(caplog):
+    """What the library logs during a test."""
+    caplog.set_level(logging.INFO, logger="airstats")
+    return caplog
+
+
+@pytest.fixture(scope="session")
+def database(spark, tmp_path_factory):
+    """Connection options of an in-memory Derby database, which is a library inside Spark's own process."""
+    error_log = tmp_path_factory.mktemp("derby") / "errors.log"
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(error_log))
+    return {"url": "jdbc:derby:memory:warehouse;create=true"}
+
+
+@pytest.fixture
+def new_target(spark, tmp_path, database):
+    """Makes a warehouse table of a given kind that doesn't exist yet."""
+
+    def make(kind="parquet"):
+        name = f"stats_{uuid4().hex[:8]}"
+        if kind == "jdbc":
+            return open_warehouse(spark, name, "jdbc", options=database)
+        if kind == "connector":
+            # Under its class name, the JDBC source is treated like any connector with only the save modes.
+            source = "org.apache.spark.sql.execution.datasources.jdbc.JdbcRelationProvider"
+            options = {**database, "createTableColumnTypes": "airport VARCHAR(3)"}
+            return open_warehouse(spark, name, source, options=options, journal=str(tmp_path / name))
+        if kind in ("day", "month"):
+            return open_warehouse(spark, str(tmp_path / name), divide_by=kind)
+        return open_warehouse(spark, str(tmp_path / name), kind)
+
+    return make

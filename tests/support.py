@@ -1,7 +1,10 @@
 """Building small inputs, and comparing results with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -9,9 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airstats.schemas import COUNTS, PERCENTAGES
+from airstats.schemas import COUNTS, PERCENTAGES, STATS_COLUMNS
 from airstats.sources.snapshot import TABLES, table_path
 
+FLIGHT_HEADER = "FlightDate,Origin,Cancelled,Diverted,DepDel15"
+STATS_HEADER = ",".join(STATS_COLUMNS)
+
 _TIME = pa.timestamp("us")
 _LINES = pa.schema({"file_path": pa.string(), "line_no": pa.int64(), "line_text": pa.string()})
 _KEY = {"airport": pa.string(), "date": pa.date32()}
@@ -72,6 +78,20 @@ _PLAIN_FLIGHT = {
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__):
+    """A stand-in for any function, at which the job stops."""
+    raise Stop
+
+
+def jan(day):
+    """A day of January 2019."""
+    return date(2019, 1, day)
+
+
 def arrow_table(name, rows):
     """A snapshot table from dictionaries or tuples; what a row leaves out is null."""
     schema = SCHEMAS[name]
@@ -95,6 +115,16 @@ def flights(spark, rows):
     return table(spark, "flights", flight_rows(rows))
 
 
+def loaded_row(airport, day, total_flights=1):
+    """A row of the warehouse table for a day without any trouble."""
+    return airport, day, total_flights, 0, 0, 0, *[Decimal("0.00")] * 3
+
+
+def staged_row(run_id, airport, day, total_flights=1):
+    """The staged row that gives :func:`loaded_row`."""
+    return run_id, airport, day, total_flights, 0, 0, 0, 0.0, 0.0, 0.0
+
+
 def line_rows(files):
     """The rows of a line table for a mapping from path to lines."""
     return [(path, n, text) for path, lines in files.items() for n, text in enumerate(lines, start=1)]
@@ -109,6 +139,23 @@ def write_files(folder, files):
     return str(folder)
 
 
+def data_files(folder):
+    """The files below ``folder`` that Spark would read, in name order."""
+    return sorted(path for path in Path(folder).rglob("[!._]*") if path.is_file())
+
+
+def lines_of(folder):
+    """The lines of each of :func:`data_files`."""
+    return [path.read_text(encoding="utf-8").splitlines() for path in data_files(folder)]
+
+
+def plan_of(frame):
+    """A DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def write_snapshot(folder, **tables):
     """Write a snapshot with the given rows; tables that aren't given are empty."""
     for name in TABLES:
