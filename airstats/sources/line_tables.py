@@ -43,13 +43,15 @@ def pack_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _piece_path(file_path: Column, piece: Column) -> Column:
-    """A path whose every part is percent-encoded and starts with the piece's number.
+    """A path whose every part is percent-encoded and numbered: folders with 0, the piece from 1 on.
 
-    Such a path can't lead out of its folder, and Spark doesn't take it for a hidden file or a pattern.
+    Such a path can't lead out of its folder or name both a file and a folder, and Spark doesn't take it
+    for a hidden file or a pattern.
     """
-    prefix = F.concat(piece.cast("string"), F.lit("-"))
     encoded = F.replace(F.url_encode(file_path), F.lit("*"), F.lit("%2A"))
-    return F.concat_ws("", prefix, F.replace(encoded, F.lit("%2F"), F.concat(F.lit("/"), prefix)))
+    name = F.substring_index(encoded, "%2F", -1)
+    folders = F.regexp_replace(F.left(encoded, F.length(encoded) - F.length(name)), "(.*?)%2F", "0-$1/")
+    return F.concat_ws("", folders, (piece + 1).cast("string"), F.lit("-"), name)
 
 
 def original_path(spark: SparkSession, folder: str, uri: Column) -> Column:
