@@ -1,5 +1,7 @@
 """Splitting CSV lines and reading their cells. No text, however odd, makes these expressions fail."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_word(text: Column, words: Sequence[str]) -> Column:
+    """Whether ``text`` is one of some ASCII words, ignoring case and outer white space."""
+    padding = r"\p{IsWhite_Space}*+"
+    return matches(text, f"{padding}(?i:{'|'.join(words)}){padding}")
+
+
 def to_number(text: Column) -> Column:
     """A decimal number as a double, and null for anything else, such as ``12%``, ``1f`` or ``NaN``."""
     return F.when(matches(text, ANY_NUMBER), text.try_cast("double"))
@@ -73,7 +81,7 @@ def split_cells(line: Column) -> Column:
     return F.transform(raw_cells(line), unquote)
 
 
-def position_of(header: Column, name: str) -> Column:
-    """Where a header line first has ``name``, in any case, counting from 1; 0 if it doesn't."""
-    position = F.array_position(split_cells(F.lower(header)), name.lower())
-    return F.coalesce(position, F.lit(0)).cast("int")
+def positions_in(header: Column, names: Sequence[str]) -> list[Column]:
+    """Where a header line first has each of ``names``, in any case, counting from 1; 0 if it doesn't."""
+    found = split_cells(F.lower(F.coalesce(header, F.lit(""))))
+    return [F.array_position(found, name.lower()).cast("int") for name in names]

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
-from airstats.functions.cells import strip, to_number
+from airstats.functions.cells import is_word, strip, to_number
 
 # Words for a set and for a cleared flag, in lower case.
 SET_WORDS = ("true", "t", "yes", "y")
 CLEARED_WORDS = ("false", "f", "no", "n")
 
 # Spellings that nearly all rows use. Looking for them first spares those rows the trimming and parsing.
-_USUAL_ZEROS = ("0", "0.0", "0.00")
-_USUAL_ONES = ("1", "1.0", "1.00")
+_USUAL_ZEROS = ("0.00", "0", "0.0")
+_USUAL_ONES = ("1.00", "1", "1.0")
 
 
 def text_number(text: Column) -> Column:
@@ -30,12 +30,11 @@ def _number_flag(number: Column) -> Column:
 
 def text_flag(text: Column) -> Column:
     """True for a set flag, false for a cleared one, and null for null or any other text."""
-    word = F.lower(strip(text))
     return (
         F.when(text.isin("False", *_USUAL_ZEROS), False)
-        .when(word.isin(*SET_WORDS), True)
-        .when(word.isin(*CLEARED_WORDS), False)
-        .otherwise(_number_flag(to_number(word)))
+        .when(text.isin("True", *_USUAL_ONES) | is_word(text, SET_WORDS), True)
+        .when(is_word(text, CLEARED_WORDS), False)
+        .otherwise(_number_flag(to_number(strip(text))))
     )
 
 

@@ -11,6 +11,11 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def week_of(time: str) -> Column:
+    """The Monday that starts the week of a date or zone-less timestamp column."""
+    return F.trunc(F.col(time).cast("date"), "week")
+
+
 def in_year(day: str, year: int) -> Column:
     """Whether a date column lies in ``year``, as a range that a Parquet scan can skip by."""
     return F.col(day).between(date(year, 1, 1), date(year, 12, 31))

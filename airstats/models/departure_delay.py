@@ -1,6 +1,6 @@
 """The probability that a scheduled flight leaves 15 or more minutes late.
 
-A logistic regression on the airline, the origin, the hour and the weekday. Nothing that is known only
+A logistic regression on the airline, the origin and the scheduled hour. Nothing that is known only
 after the flight goes in. Codes are hashed, so there is no vocabulary to collect, and an unseen or missing
 code needs no special care.
 """
@@ -16,12 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstats.operators.records import without_repeats
+from airstats.operators.records import count_records, without_repeats
 from airstats.workspace import store
 
 log = logging.getLogger(__name__)
 
-FEATURES = ("airline", "origin", "hour", "weekday")
+FEATURES = ("airline", "origin", "hour")
 HASH_BUCKETS = 1 << 14
 
 # The effect of one code on the log odds is presumed to be of about this size, which reins in rare codes.
@@ -29,8 +29,7 @@ PRIOR_DEVIATION = 0.3
 
 
 def _features() -> list[Column | str]:
-    calendar = {"hour": F.hour("sched_dep"), "weekday": F.weekday("flightdate")}
-    return ["airline", "origin", *(value.cast("string").alias(name) for name, value in calendar.items())]
+    return ["airline", "origin", F.hour("sched_dep").cast("string").alias("hour")]
 
 
 def _labelled(flights: DataFrame) -> DataFrame:
@@ -43,11 +42,7 @@ def train(flights: DataFrame, path: str) -> None:
     Records with equal features and outcome become one weighted row. The optimizer's passes then run over
     a table whose size doesn't depend on the number of flights.
     """
-    cells = (
-        without_repeats(_labelled(flights), *_features(), "depdel15")
-        .groupBy(*FEATURES, "depdel15")
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
+    cells = count_records(_labelled(flights), *_features(), "depdel15").withColumnRenamed("records", "weight")
     # Laplace's rule of succession keeps the odds finite even if the history lacks one of the outcomes.
     prior = flights.sparkSession.range(2, numPartitions=1).select(
         F.col("id").alias("depdel15"), F.lit(1).alias("weight")

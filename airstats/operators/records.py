@@ -30,6 +30,17 @@ def without_repeats(flights: DataFrame, *columns: Column | str) -> DataFrame:
     return flights.select("record_id", *columns).distinct()
 
 
+def count_records(flights: DataFrame, *keys: Column | str) -> DataFrame:
+    """The number of ``records`` with each combination of ``keys``. A repeated record counts once.
+
+    A record sets its bit in a word that stands for 64 neighbouring ids, so tasks shuffle words and not
+    records. The count is exact for any ids, and the cheaper the more densely they are given out.
+    """
+    bit = F.expr("shiftleft(1L, int(record_id & 63))")
+    words = flights.groupBy(*keys, F.shiftright("record_id", 6)).agg(F.bit_or(bit).alias("_bits"))
+    return words.groupBy(*words.columns[: len(keys)]).agg(F.sum(F.bit_count("_bits")).alias("records"))
+
+
 def with_flight_identity(flights: DataFrame) -> DataFrame:
     """Add ``lone_record``, with which the columns ``FLIGHT_IDENTITY`` are equal for versions of a flight.
 

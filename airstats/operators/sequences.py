@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstats.functions.flags import holds
-from airstats.functions.times import epoch_micros, floor_divide, micros
+from airstats.functions.times import epoch_micros, floor_divide, micros, week_of
 
 # Blocks this many times as long as the reach make the rows copied across their borders an eighth more.
 _REACHES_PER_BLOCK = 16
@@ -48,24 +48,24 @@ def least_later(
     """The rows where ``wanted`` is true, with the least ``value`` among the key's later rows.
 
     ``instants`` has one row per key and time. If ``value`` is a struct that starts with the time, this is
-    a forward as-of join without a limit on the distance. Rows are searched within their day; beyond it,
-    they look only at one summary per day.
+    a forward as-of join without a limit on the distance. Rows are searched within their week; beyond it,
+    they look only at one summary per week. The search and the summaries share one shuffle.
     """
-    day = [*keys, "_day"]
-    rows = instants.withColumns({"_day": F.col(time).cast("date"), "_value": value})
+    week = [*keys, "_week"]
+    rows = instants.withColumn("_week", week_of(time)).repartition(*week).withColumn("_value", value)
     strictly_later = (Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy(*day).orderBy(F.desc(time)).rowsBetween(*strictly_later)
-    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(*strictly_later)
+    same_week = Window.partitionBy(*week).orderBy(F.desc(time)).rowsBetween(*strictly_later)
+    later_weeks = Window.partitionBy(*keys).orderBy(F.desc("_week")).rowsBetween(*strictly_later)
     beyond = (
-        rows.groupBy(*day)
+        rows.groupBy(*week)
         .agg(F.min("_value").alias("_value"), F.bool_or(wanted).alias(wanted))
-        .withColumn("_beyond", F.min("_value").over(later_days))
+        .withColumn("_beyond", F.min("_value").over(later_weeks))
         .where(wanted)
-        .select(*day, "_beyond")
+        .select(*week, "_beyond")
     )
     return (
-        rows.withColumn("_within", F.min("_value").over(same_day))
+        rows.withColumn("_within", F.min("_value").over(same_week))
         .where(wanted)
-        .join(beyond, day)
+        .join(beyond, week, "left")
         .select(*instants.columns, F.least("_within", "_beyond").alias(name))
     )

@@ -12,10 +12,11 @@ def write_archive(flights: DataFrame, path: str) -> FolderTable:
     """Replace the archive at ``path`` by ``flights``, with both flags turned into booleans.
 
     Records without a date get a partition of their own. ``read_partitions`` of the returned table, or a
-    filter on the folder's ``month`` column, reads some months without the others.
+    filter on the folder's ``month`` column, reads some months without the others. Records are stored in
+    about the order of their receipt, so each task meets only a few months and nothing is shuffled.
     """
     typed = flights.withColumns({"cancelled": is_cancelled(flights), "diverted": is_diverted(flights)})
-    archive = FolderTable(flights.sparkSession, path, typed.schema, by_month("flightdate"))
+    archive = FolderTable(flights.sparkSession, path, typed.schema, by_month("flightdate"), in_order=True)
     archive.write(typed, "overwrite")
     return archive
 

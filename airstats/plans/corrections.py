@@ -4,31 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from airstats.operators.records import (
-    FLIGHT_IDENTITY,
-    FLIGHT_NAME,
-    VERSION_ORDER,
-    with_flight_identity,
-    without_repeats,
-)
+from airstats.operators.records import FLIGHT_IDENTITY, VERSION_ORDER, with_flight_identity, without_repeats
 from airstats.schemas import extended
 from airstats.sinks.tables import FolderTable, by_month
+from airstats.workspace import store
 
+_MONTHS = by_month("flightdate")
 
-def _settle(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Every distinct record, marked as current or superseded.
+
+def _choose_winners(records: DataFrame) -> DataFrame:
+    """Every distinct record, the current ones with their flight's ``versions`` and ``first_reported_at``.
 
     The winners are chosen from the few columns that name and order versions. They return to the whole
     records by record_id, which is unique by then, so a much-corrected flight is no hot key.
     """
-    records = stored.select(*arrived.columns).unionByName(arrived)
-    versions = with_flight_identity(without_repeats(records, *FLIGHT_NAME, "reported_at"))
-    winners = versions.groupBy(*FLIGHT_IDENTITY).agg(
-        F.max(F.struct(*VERSION_ORDER))["record_id"].alias("record_id"),
-        F.count(F.lit(1)).alias("versions"),
-        F.min("reported_at").alias("first_reported_at"),
+    winners = (
+        without_repeats(records, *FLIGHT_IDENTITY, "reported_at")
+        .groupBy(*FLIGHT_IDENTITY)
+        .agg(
+            F.max(F.struct(*VERSION_ORDER))["record_id"].alias("record_id"),
+            F.count(F.lit(1)).alias("versions"),
+            F.min("reported_at").alias("first_reported_at"),
+        )
+        .drop(*FLIGHT_IDENTITY)
     )
-    settled = records.dropDuplicates(["record_id"]).join(winners.drop(*FLIGHT_IDENTITY), "record_id", "left")
+    settled = records.dropDuplicates(["record_id"]).join(winners.hint("merge"), "record_id", "left")
+    return settled.select("*", _MONTHS.column()).hint("rebalance", _MONTHS.name).drop(_MONTHS.name)
+
+
+def _settle(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Every distinct record, marked as current or superseded.
+
+    Most flights have a single row. If the others are few enough to broadcast their hashes, only they are
+    shuffled. Should two flights share a hash, both merely take that longer way.
+    """
+    records = with_flight_identity(stored.select(*arrived.columns).unionByName(arrived))
+    records = records.withColumn("flight_hash", F.xxhash64(*FLIGHT_IDENTITY))
+    contested = store(records.groupBy("flight_hash").count().where(F.col("count") > 1).drop("count"))
+    if contested.small:
+        hashes = F.broadcast(contested.frame)
+        alone = records.join(hashes, "flight_hash", "left_anti").withColumns(
+            {"versions": F.lit(1), "first_reported_at": F.col("reported_at")}
+        )
+        settled = _choose_winners(records.join(hashes, "flight_hash", "left_semi")).unionByName(alone)
+    else:
+        settled = _choose_winners(records)
     return settled.withColumn("state", F.when(F.isnull("versions"), "superseded").otherwise("current"))
 
 
@@ -43,7 +63,7 @@ class CurrentFlights:
         schema = extended(
             record_schema, versions=LongType(), first_reported_at=TimestampNTZType(), state=StringType()
         )
-        self.table = FolderTable(spark, path, schema, by_month("flightdate"), split_by="state")
+        self.table = FolderTable(spark, path, schema, _MONTHS, split_by="state", in_order=True)
 
     def merge(self, flights: DataFrame) -> None:
         """Merge records, in any order and any number of times. Only their months are rewritten."""

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from airstats import filesystem
 from airstats.previews import log_rows
 from airstats.quality.stats_files import read_strictly
-from airstats.sinks.tables import Table, check_mode
+from airstats.sinks.tables import FolderTable, Table, check_mode
 from airstats.sources.stats_files import read_stats_files
 from airstats.warehouse.export import OLDEST_FIRST
 from airstats.warehouse.rules import Screened, screen
@@ -82,5 +83,7 @@ def load_files(
     path: str, target: Table, rejects: str, mode: str = DEFAULT_MODE, *, strict: bool = False
 ) -> LoadReport:
     """Load a hand-over folder or file. With ``strict``, any malformed file fails the load beforehand."""
+    if isinstance(target, FolderTable):
+        filesystem.keep_apart(target.spark, target.path, path, rejects)
     read = read_strictly if strict else read_stats_files
     return load_rows(read(target.spark, path), target, rejects, mode)

@@ -37,7 +37,8 @@ def audit_headers(lines: DataFrame) -> DataFrame:
         .select("header")
     )
     header = F.col("header")
-    missing = (F.when(cells.position_of(header, name) == 0, name) for name in FLIGHT_FILE_COLUMNS)
+    positions = cells.positions_in(header, FLIGHT_FILE_COLUMNS)
+    missing = (F.when(position == 0, name) for name, position in zip(FLIGHT_FILE_COLUMNS, positions))
     sizes = lines.groupBy("file_path").agg(F.count_if(is_data_line()).alias("data_lines"))
     return sizes.join(headers, "file_path", "left").select(
         "file_path",
@@ -102,7 +103,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     header = F.col("header")
     checked = ("FlightDate", "Origin", "DepDel15")
     layouts = _headers(lines).withColumns(
-        {"width": F.size(cells.raw_cells(header)), **{name: cells.position_of(header, name) for name in checked}}
+        {"width": F.size(cells.raw_cells(header)), **dict(zip(checked, cells.positions_in(header, checked)))}
     )
     split = lookup_join(lines.where(is_data_line()), store(layouts), ["file_path"], "left").withColumn(
         "cells", cells.raw_cells(F.col("line_text"))

@@ -49,3 +49,13 @@ def flight_record_contradictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reporting_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How complete each airline's records are a given number of days after the flight."""
     return records.reporting_lags(read_flights(spark, sf_dir))
+
+
+def airport_code_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spellings of airport codes that split an airport's statistics, and their share of its flights."""
+    return records.code_variants(read_flights(spark, sf_dir))
+
+
+def overcounted_airport_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The airport-days whose counts are inflated by repeated and corrected records, and by how much."""
+    return records.overcounted_days(read_flights(spark, sf_dir))

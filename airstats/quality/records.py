@@ -1,41 +1,55 @@
-"""Checks on flight records: what each column holds, what contradicts itself, and how late records come."""
+"""Checks on flight records: what the columns hold, how late records come, and what distorts the counts."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
+from airstats.functions.cells import strip
 from airstats.functions.flags import flag
-from airstats.operators.records import known, without_repeats
+from airstats.functions.measures import count_outcomes, outcomes, sums
+from airstats.operators.daily_stats import airport_day
+from airstats.operators.records import FLIGHT_IDENTITY, VERSION_ORDER, count_records, known, with_flight_identity
+from airstats.schemas import COUNTS
 
 _DIGEST_LENGTH = 64
 
+# The types whose values fit into 64 bits, on which xxhash64 is one-to-one.
+_WORD_TYPES = {"boolean", "int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz"}
 
-def _comparable(field: StructField) -> Column:
-    """Text that is equal exactly where the column's values are.
 
-    A long text is stood in for by the SHA-256 digest of all of it, so that remarks aren't shuffled.
-    """
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(F.sha2(value, 256))
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return (value + 0.0).cast("string")  # Adding zero turns -0.0 into 0.0.
-    return value.cast("string")
+def _as_word(name: str) -> Column:
+    return F.when(known(name), F.xxhash64(name))
+
+
+def _as_short_text(name: str) -> Column:
+    """A long text is stood in for by the SHA-256 digest of all of it, so that remarks aren't shuffled."""
+    text = F.col(name).cast("string")
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
+def _frequencies(rows: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
+    """The ``count`` of each value of some numbered columns of one type, and whether it is ``filled``."""
+    cells = (F.struct(F.lit(index).alias("index"), value.alias("value")) for index, value in columns.items())
+    counted = rows.select(F.inline(F.array(*cells))).groupBy("index", "value").count()
+    return counted.select("index", known("value").alias("filled"), "count")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, the exact number of distinct values, and the rows of the commonest one.
 
-    All columns are counted in one scan. Values are counted within each task first, so a value that fills
-    most of a column costs no more than any other.
+    Every column is read once, numbers and times apart from text. Values are counted within each task
+    first, so a value that fills most of a column costs no more than any other.
     """
-    values = F.array(*map(_comparable, rows.schema))
-    frequencies = rows.select(F.posexplode(values).alias("index", "value")).groupBy("index", "value").count()
-    filled_rows = F.when(known("value"), F.col("count")).otherwise(0)
+    words = {index: _as_word(name) for index, (name, kind) in enumerate(rows.dtypes) if kind in _WORD_TYPES}
+    texts = {index: _as_short_text(name) for index, name in enumerate(rows.columns) if index not in words}
+    frequencies = reduce(DataFrame.union, (_frequencies(rows, columns) for columns in (words, texts) if columns))
+    filled_rows = F.when(F.col("filled"), F.col("count")).otherwise(0)
     profile = frequencies.groupBy("index").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.col("count") - filled_rows).alias("null_count"),
-        F.count("value").alias("distinct_values"),
+        F.count_if("filled").alias("distinct_values"),
         F.max(filled_rows).alias("top_value_rows"),
     )
     names = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("index", "column_name")
@@ -53,10 +67,9 @@ def count_contradictions(flights: DataFrame) -> DataFrame:
         "delay_mismatch": depdel15 == (F.col("dep_delay") < 15).cast("int"),
     }
     flagged = flights.withColumns({f"{name}_flag": flag(flights, name) for name in ("cancelled", "diverted")})
-    records = without_repeats(flagged, "airline", *(fault.alias(name) for name, fault in faults.items()))
-    return records.groupBy("airline").agg(
-        F.count(F.lit(1)).alias("records"), *(F.count_if(name).alias(name) for name in faults)
-    )
+    kinds = count_records(flagged, "airline", *(fault.alias(name) for name, fault in faults.items()))
+    faulty = (F.sum(F.when(F.col(name), F.col("records")).otherwise(0)).alias(name) for name in faults)
+    return kinds.groupBy("airline").agg(*sums("records"), *faulty)
 
 
 def reporting_lags(flights: DataFrame) -> DataFrame:
@@ -65,11 +78,42 @@ def reporting_lags(flights: DataFrame) -> DataFrame:
     The windows see one row per lag, not the records.
     """
     lag = F.datediff(F.col("reported_at").cast("date"), "flightdate").alias("lag_days")
-    lags = (
-        without_repeats(flights.where(known("flightdate")), "airline", lag)
-        .groupBy("airline", "lag_days")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    lags = count_records(flights.where(known("flightdate")), "airline", lag)
     airline = Window.partitionBy("airline")
     received = F.sum("records").over(airline.orderBy("lag_days"))
     return lags.withColumn("cumulative_share", received / F.sum("records").over(airline))
+
+
+def code_variants(flights: DataFrame) -> DataFrame:
+    """The origins that are an ``airport``'s code in another ``spelling``: not in upper case, or padded.
+
+    The statistics take codes as written, so each spelling takes flights away from its airport. ``share``
+    relates them to the airport's flights under all spellings. The window sees one row per spelling.
+    """
+    spelling, count = F.col("spelling"), F.col("total_flights")
+    return (
+        flights.where(known("origin"))
+        .groupBy(F.col("origin").alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("total_flights"))
+        .select(F.upper(strip(spelling)).alias("airport"), spelling, count)
+        .withColumn("share", count / F.sum(count).over(Window.partitionBy("airport")))
+        .where(spelling != F.col("airport"))
+    )
+
+
+def overcounted_days(flights: DataFrame) -> DataFrame:
+    """The airport-days whose statistics count a flight more than once, through repeats or corrections.
+
+    Each ``excess`` is the published count less that of the flights' current records alone.
+    """
+    conditions = (condition.cast("int").alias(name) for name, condition in outcomes(flights).items())
+    current = F.max(F.struct(*VERSION_ORDER, *conditions)).alias("current")
+    excesses = (F.sum(F.col(name) - F.col("current")[name]).alias(name.replace("total", "excess")) for name in COUNTS)
+    return (
+        with_flight_identity(flights)
+        .groupBy(*FLIGHT_IDENTITY)
+        .agg(*count_outcomes(flights), current)
+        .groupBy(*airport_day())
+        .agg(*sums("total_flights"), *excesses)
+        .where(F.col("excess_flights") > 0)
+    )

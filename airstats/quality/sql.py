@@ -2,6 +2,7 @@
 
 from airstats.functions import sql
 from airstats.functions.sql import FLIGHT_LINES, IS_DATA_LINE, IS_SELECTED, OUTCOMES, named_cell
+from airstats.plans.sql import CURRENT_RECORDS
 from airstats.schemas import FLIGHT_FILE_COLUMNS, STATS_COLUMNS
 
 FLIGHT_FILE_HEADER_AUDIT_SQL = f"""
@@ -124,3 +125,24 @@ FROM (
     FROM flights WHERE flightdate IS NOT NULL GROUP BY ALL
 )
 """
+
+AIRPORT_CODE_VARIANTS_SQL = f"""
+SELECT *, total_flights / sum(total_flights) OVER (PARTITION BY airport) AS share
+FROM (
+    SELECT upper({sql.stripped("origin")}) AS airport, origin AS spelling, count(*) AS total_flights
+    FROM flights WHERE origin IS NOT NULL GROUP BY ALL
+)
+QUALIFY spelling <> airport
+"""
+
+OVERCOUNTED_AIRPORT_DAYS_SQL = f"""
+SELECT published.airport, published.date, published.total_flights,
+       published.total_flights - corrected.total_flights AS excess_flights,
+       published.total_delays - corrected.total_delays AS excess_delays,
+       published.total_cancellations - corrected.total_cancellations AS excess_cancellations,
+       published.total_diversions - corrected.total_diversions AS excess_diversions
+FROM ({sql.daily_stats(OUTCOMES)}) published
+JOIN ({sql.daily_stats(CURRENT_RECORDS)}) corrected
+    ON published.airport IS NOT DISTINCT FROM corrected.airport AND published.date IS NOT DISTINCT FROM corrected.date
+WHERE excess_flights > 0
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airstats.functions.flags import is_delayed
 from airstats.functions.measures import count_delays, sums
+from airstats.functions.times import week_of
 from airstats.operators.daily_stats import airport_day, with_airport_day
 from airstats.operators.ranking import greatest_per_key
 from airstats.operators.records import known, without_repeats
@@ -46,7 +47,8 @@ def congestion(flights: DataFrame, reach: timedelta = timedelta(minutes=30)) ->
 def _link(stretches: DataFrame, may_continue: Column) -> DataFrame:
     """Merge each stretch of legs into the one before it in its block, if it carries that one's delay on.
 
-    ``opens`` and ``closes`` mark the first and the last stretch of a block.
+    ``opens`` and ``closes`` mark the first and the last stretch of a block. Punctual legs between these
+    have ended what came before them, and are left out.
     """
     in_order = Window.partitionBy("tail_number", "block").orderBy("sched_dep")
 
@@ -60,8 +62,11 @@ def _link(stretches: DataFrame, may_continue: Column) -> DataFrame:
         & (F.col("flightdate") == previous("flightdate"))
         & (F.col("origin") == previous("dest"))
     )
+    marked = stretches.withColumns({"closes": F.lead("sched_dep").over(in_order).isNull(), "continues": continues})
+    opens = F.col("run") == 1
     return (
-        number_runs(stretches.withColumn("closes", F.lead("sched_dep").over(in_order).isNull()), in_order, continues)
+        number_runs(marked, in_order, F.col("continues"))
+        .where(F.col("delayed") | opens | F.col("closes"))
         .groupBy("tail_number", "block", "run")
         .agg(
             F.min(F.struct("sched_dep", "record_id", "flightdate", "origin", "delayed")).alias("first"),
@@ -69,7 +74,7 @@ def _link(stretches: DataFrame, may_continue: Column) -> DataFrame:
             F.bool_or("closes").alias("closes"),
             *sums("legs", "delay_minutes"),
         )
-        .select("*", "first.*", (F.col("run") == 1).alias("opens"))
+        .select("*", "first.*", opens.alias("opens"))
         .drop("first", "run")
     )
 
@@ -77,8 +82,8 @@ def _link(stretches: DataFrame, may_continue: Column) -> DataFrame:
 def delay_chains(flights: DataFrame) -> DataFrame:
     """Runs of two or more connecting legs on which one aircraft was delayed, named by their first leg.
 
-    Legs are linked within each calendar day of departure. Only each day's first and last stretch are then
-    ordered per aircraft, to join chains across midnight. So a tail number that stands in for many
+    Legs are linked within each week of departure. Only each week's first and last stretch are then
+    ordered per aircraft, to join chains across Sunday midnight. So a tail number that stands in for many
     aircraft, such as a placeholder, isn't sorted in one task.
     """
     records = flights.where(known("tail_number", "sched_dep")).select(
@@ -92,10 +97,10 @@ def delay_chains(flights: DataFrame) -> DataFrame:
         F.coalesce("dep_delay", F.lit(0)).alias("delay_minutes"),
     )
     legs = greatest_per_key(records, ["tail_number", "sched_dep"], ["record_id"])
-    within_days = _link(legs.withColumns({"block": F.col("sched_dep").cast("date"), "legs": F.lit(1)}), F.lit(True))
+    within_weeks = _link(legs.withColumns({"block": week_of("sched_dep"), "legs": F.lit(1)}), F.lit(True))
 
     at_border, is_chain = F.col("opens") | F.col("closes"), F.col("legs") >= 2
-    candidates = within_days.where(at_border | is_chain).withColumn("block", F.when(~at_border, F.col("block")))
+    candidates = within_weeks.where(at_border | is_chain).withColumn("block", F.when(~at_border, F.col("block")))
     return (
         _link(candidates, F.col("opens"))
         .where(is_chain)

@@ -146,7 +146,8 @@ class FolderTable(Table):
     """A folder of Parquet or ORC files, with a subfolder per partition and a journal beside it.
 
     ``split_by`` names a column of the schema that divides the table above the partitions, so that each
-    of its values can be read as a table of its own.
+    of its values can be read as a table of its own. With ``in_order``, rows are taken to come roughly
+    partition by partition, and are written without the shuffle that would gather them.
     """
 
     def __init__(
@@ -157,11 +158,13 @@ class FolderTable(Table):
         partitioning: Partitioning | None = None,
         *,
         split_by: str | None = None,
+        in_order: bool = False,
         file_format: str = "parquet",
     ):
         self.path = path.rstrip("/")
         super().__init__(spark, self.path, schema, partitioning)
         self.file_format = file_format
+        self._gathers = partitioning is not None and not in_order
         self._levels = [name for name in (split_by, partitioning and partitioning.name) if name]
         self._journal = Journal(spark, f"{self.path}.journal", schema, self._publish)
 
@@ -200,10 +203,12 @@ class FolderTable(Table):
 
     def _write_files(self, rows: DataFrame, mode: str, overwrite: str) -> None:
         if self.partitioning:
+            rows = rows.select("*", self.partitioning.column())
+        if self._gathers:
             # Rebalancing gathers each partition's rows into few files, yet splits a large one over tasks.
-            rows = rows.select("*", self.partitioning.column()).hint("rebalance", *self._levels)
+            rows = rows.hint("rebalance", *self._levels)
         writer = rows.write.format(self.file_format).mode(mode).option("partitionOverwriteMode", overwrite)
-        with using_settings(self.spark, SPREAD_SMALL_WRITES if self.partitioning else {}):
+        with using_settings(self.spark, SPREAD_SMALL_WRITES if self._gathers else {}):
             writer.partitionBy(*self._levels).save(self.path)
 
     def _save(self, rows: DataFrame, mode: str) -> None:

@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstats.functions.cells import position_of, to_day
+from airstats.functions.cells import positions_in, to_day
 from airstats.functions.flags import holds, text_flag, text_number
 from airstats.operators.joins import hot_keys, lookup_join
 from airstats.schemas import FLIGHT_FILE_COLUMNS
 from airstats.sources.file_sets import CSV_DIALECT, FileSet, file_uri, list_csv_files
 from airstats.sources.headers import read_headers
-from airstats.workspace import store
+from airstats.workspace import Stored, store
 
 
 def _cell_at(position: Column, candidates: Sequence[int]) -> Column:
@@ -26,13 +26,26 @@ def _cell_at(position: Column, candidates: Sequence[int]) -> Column:
     return cell
 
 
+def _with_layouts(rows: DataFrame, layouts: Stored, files: FileSet) -> DataFrame:
+    """Give each row the places of its file's columns.
+
+    If there are too many files to broadcast, only those that depart from the usual places are looked up.
+    The rows are shuffled only if even those are too many.
+    """
+    if layouts.small:
+        return lookup_join(rows, layouts, ["file"], "left")
+    places = layouts.frame.drop("file").columns
+    usual = layouts.frame.select(*(F.mode(place).alias(place) for place in places)).first()
+    unusual = store(layouts.frame.where(F.array(*places) != F.lit(list(usual))))
+    large_files = hot_keys(files.listing, ["file"], F.col("length"))
+    return lookup_join(rows, unusual, ["file"], "left", large_files).fillna(usual.asDict())
+
+
 def read_named_columns(files: FileSet, names: Sequence[str]) -> DataFrame:
     """``file`` (a URI) and the text of the named columns, null where a file or line lacks one."""
     places = [f"place_{index}" for index in range(len(names))]
-    found = (position_of(F.col("header"), name).alias(place) for name, place in zip(names, places))
-    layouts = store(
-        read_headers(files).select("file", *found), **{place: F.collect_set(place) for place in places}
-    )
+    found = read_headers(files).select("file", *positions_in(F.col("header"), names)).toDF("file", *places)
+    layouts = store(found, **{place: F.collect_set(place) for place in places})
     in_use = {place: list(positions) or [0] for place, positions in layouts.metrics.items()}
 
     width = max(1, *map(max, in_use.values()))
@@ -43,8 +56,7 @@ def read_named_columns(files: FileSet, names: Sequence[str]) -> DataFrame:
         rows = rows.withColumns({place: F.lit(positions[0]) for place, positions in in_use.items()})
         layouts.discard()
     else:
-        large_files = hot_keys(files.listing, ["file"], F.col("length"))
-        rows = lookup_join(rows, layouts, ["file"], "left", large_files)
+        rows = _with_layouts(rows, layouts, files)
     picked = (_cell_at(F.col(place), in_use[place]).alias(name) for name, place in zip(names, places))
     return rows.select("file", *picked)
 

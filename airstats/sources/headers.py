@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Up to this many bytes, scanning the files takes less time than starting Python workers.
 SCAN_BYTES_SETTING = "spark.airstats.headerScanBytes"
-DEFAULT_SCAN_BYTES = 64 * 1024 * 1024
+DEFAULT_SCAN_BYTES = 256 * 1024 * 1024
 
 # Spark's CSV reader passes over lines made of these characters when it looks for the header.
 _SKIPPED = "".join(map(chr, range(ord(" ") + 1)))

@@ -25,8 +25,8 @@ ALERT_MIN_PERCENTAGE = 50
 WAVE_GAP = timedelta(hours=3)
 WAVE_MIN_CANCELLATIONS = 2
 
-WINDOW_SCHEMA = schema_of(
-    airport=StringType(), window_start=TimestampNTZType(), total_flights=LongType(), total_delays=LongType()
+HOUR_SCHEMA = schema_of(
+    airport=StringType(), hour=TimestampNTZType(), total_flights=LongType(), total_delays=LongType()
 )
 SLOT_SCHEMA = schema_of(
     airport=StringType(),
@@ -38,21 +38,21 @@ SLOT_SCHEMA = schema_of(
 
 
 def _departures(flights: DataFrame, *columns: Column) -> DataFrame:
-    scheduled = flights.where(known("origin", "sched_dep"))
-    return first_sightings(scheduled.select("record_id", F.col("origin").alias("airport"), "sched_dep", *columns))
+    scheduled = flights.where(known("origin", "sched_dep")).withColumnRenamed("origin", "airport")
+    return first_sightings(scheduled.select("record_id", "airport", "sched_dep", *columns), "record_id")
 
 
 class DelayAlerts(StreamJob):
     """Alerts on airports where at least half the departures of a sliding three-hour window are delayed.
 
-    ``output``/windows keeps the counts of every window, so late records can raise an alert or undo one.
+    ``output``/hours keeps the counts of every hour, so late records can raise an alert or undo one.
     """
 
     input_schema = narrowed(FLIGHT_SCHEMA, "record_id", "origin", "sched_dep", "depdel15")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.windows = FolderTable(spark, f"{output}/windows", WINDOW_SCHEMA, by_month("window_start"))
+        self.hours = FolderTable(spark, f"{output}/hours", HOUR_SCHEMA, by_month("hour"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _departures(stream, is_delayed(stream).alias("delayed"))
@@ -60,17 +60,20 @@ class DelayAlerts(StreamJob):
     def apply(self, batch: Stored, batch_id: int) -> None:
         counts = batch.frame.select(
             "airport",
-            F.window("sched_dep", ALERT_WINDOW, ALERT_SLIDE)["start"].alias("window_start"),
+            F.window("sched_dep", ALERT_SLIDE)["start"].alias("hour"),
             F.lit(1).alias("total_flights"),
             F.col("delayed").cast("int").alias("total_delays"),
         )
-        keys = ["airport", "window_start"]
-        accumulate(self.windows, counts, batch_id, keys, sums("total_flights", "total_delays"))
+        accumulate(self.hours, counts, batch_id, ["airport", "hour"], sums("total_flights", "total_delays"))
 
     def read(self) -> DataFrame:
         delays = F.col("total_delays")
-        return self.windows.read().where(
-            (delays >= ALERT_MIN_DELAYS) & (delays * 100 >= F.col("total_flights") * ALERT_MIN_PERCENTAGE)
+        return (
+            self.hours.read()
+            .withColumn("window_start", F.window("hour", ALERT_WINDOW, ALERT_SLIDE)["start"])
+            .groupBy("airport", "window_start")
+            .agg(*sums("total_flights", "total_delays"))
+            .where((delays >= ALERT_MIN_DELAYS) & (delays * 100 >= F.col("total_flights") * ALERT_MIN_PERCENTAGE))
         )
 
 

@@ -79,7 +79,7 @@ class MessageIngest(StreamJob):
         self.dead_letters = BatchLog(spark, f"{output}/dead_letters", PAYLOAD_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(parse_messages(stream))
+        return first_sightings(parse_messages(stream), "message_id")
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         self.records.append(batch.frame.where(F.col("readable")), batch_id)
@@ -101,7 +101,7 @@ class FlightStatus(StreamJob):
         self.status = FolderTable(spark, f"{output}/status", STATUS_SCHEMA, by_id_range("flight_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(_events(stream))
+        return first_sightings(_events(stream), "message_id")
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         renamed = batch.frame.withColumnsRenamed({"event_type": "status", "event_time": "status_time"})
@@ -135,7 +135,7 @@ class DepartureLandingMatch(StreamJob):
         self.pairs = BatchLog(spark, f"{output}/pairs", PAIR_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(_events(stream).where(F.col("event_type").isin(DEPARTURE, *LANDINGS)))
+        return first_sightings(_events(stream).where(F.col("event_type").isin(DEPARTURE, *LANDINGS)), "message_id")
 
     def _new_pairs(self, events: DataFrame) -> DataFrame:
         """The pairs among ``events`` in which at least one event ``is_new``.

@@ -28,17 +28,20 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ID_RANGE_BITS = 12
 
-def first_sightings(stream: DataFrame) -> DataFrame:
+
+def first_sightings(stream: DataFrame, id_column: str) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
 
     ``dropDuplicates`` would send every copy of a row to the same task. An aggregate drops copies before
     the shuffle. In update mode it emits the rows of the current batch, and those whose first and last
-    batch time agree haven't been in any other.
+    batch time agree haven't been in any other. Ids are given out in order, so leading the key with the
+    id's range keeps a batch's lookups in one corner of the state.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
+        .groupBy(F.shiftright(id_column, _ID_RANGE_BITS).alias("_id_range"), *stream.columns)
         .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
         .where(F.col("_first") == F.col("_last"))
         .select(*stream.columns)
