@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from airstats.session import using_settings
 from airstats.warehouse.targets import open_warehouse
 from airstats.workspace import BROADCAST_BYTES_SETTING
+from tests.awkward import write_awkward_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,12 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_snapshot(tmp_path_factory):
+    """A small snapshot that is full of odd rows."""
+    return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def join_strategy(request, spark):
     """Runs a test once as on small data, and once as if nothing were small enough to broadcast."""

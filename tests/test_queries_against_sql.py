@@ -5,7 +5,6 @@ from importlib import import_module
 import pytest
 
 from airstats.catalog import QUERIES
-from tests.awkward import write_awkward_snapshot
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -16,11 +15,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward_snapshot(tmp_path_factory):
-    return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_snapshot(spark, data_dir, name):
     snapshot = f"{data_dir}/sf0.001"
