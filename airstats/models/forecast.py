@@ -1,11 +1,13 @@
 """Each airport's flights and delays over the next days.
 
-Flights are the airport's smoothed level times the network's weekday pattern. Delays are those flights
-times the airport's delay rate, which is drawn towards the network's where the airport has little traffic.
+The network's traffic is forecast first, as a straight line through its recent days times a weekday pattern,
+because chance blurs it far less than any one airport's. Each airport gets its recent share of that. Delays
+are those flights times the airport's delay rate, drawn towards the network's where it has little traffic.
 """
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,58 +19,85 @@ from airstats.workspace import store
 LEVEL_HALF_LIFE = 14
 PATTERN_HALF_LIFE = 180
 
-# The network's delay rate counts as this many of an airport's own flights.
+# The overall average counts as this many of an airport's or a weekday's own flights.
 PRIOR_FLIGHTS = 50
 
+# Days of history, each times its squared distance from their middle, at which half of a trend is believed.
+TREND_DOUBT = 500
 
-def _weekday_factors(weekdays: list[Row]) -> list[float]:
-    """Each weekday's traffic relative to the average day, from Monday on; 1 where nothing is known."""
-    factors = [1.0] * 7
-    flights, days = sum(row.flights for row in weekdays), sum(row.days for row in weekdays)
-    for row in weekdays if flights else ():
-        factors[row.weekday] = (row.flights * days / flights + 1) / (row.days + 1)
-    return factors
 
+def _offset(last_day: date) -> Column:
+    return F.datediff("date", F.lit(last_day))
 
-def forecast_days(flights: DataFrame, last_day: date, horizon: int = 14) -> DataFrame:
-    """Forecasts for the ``horizon`` days after ``last_day``, learned from the flights up to that day.
 
-    They cover the airports with a flight in the last ``horizon`` days. A day on which the whole network
-    has no record is taken for a gap in the data, not for a day without traffic.
-    """
+def _weight(last_day: date, half_life: int) -> Column:
+    return F.pow(2.0, _offset(last_day) / half_life)
 
-    def weight(half_life: int) -> Column:
-        return F.pow(0.5, F.datediff(F.lit(last_day), "date") / half_life)
 
-    recent, lasting = weight(LEVEL_HALF_LIFE), weight(PATTERN_HALF_LIFE)
-    lasting_counts = [F.sum(lasting * F.col(f"total_{name}")).alias(name) for name in ("flights", "delays")]
-    history = with_airport_day(flights).where(F.col("flightdate") <= last_day)
-    days = store(history.groupBy(*airport_day()).agg(*count_delays(flights))).frame
+def _weighted_counts(last_day: date) -> list[Column]:
+    recent, lasting = _weight(last_day, LEVEL_HALF_LIFE), _weight(last_day, PATTERN_HALF_LIFE)
+    return [
+        F.sum(recent * F.col("total_flights")).alias("recent_flights"),
+        F.sum(lasting * F.col("total_flights")).alias("flights"),
+        F.sum(lasting * F.col("total_delays")).alias("delays"),
+    ]
+
 
-    weekdays = (
+def _network_by_weekday(days: DataFrame, last_day: date) -> list[Row]:
+    """The weighted sums over the network's days from which its pattern and its trend follow."""
+    recent, offset = _weight(last_day, LEVEL_HALF_LIFE), _offset(last_day)
+    return (
         days.groupBy("date")
         .agg(*sums("total_flights", "total_delays"))
         .groupBy(F.weekday("date").alias("weekday"))
-        .agg(*lasting_counts, F.sum(lasting).alias("days"), F.sum(recent).alias("recent_days"))
+        .agg(
+            *_weighted_counts(last_day),
+            F.sum(_weight(last_day, PATTERN_HALF_LIFE)).alias("days"),
+            F.sum(recent * offset * F.col("total_flights")).alias("flight_moment"),
+            F.array(*(F.sum(recent * offset**power) for power in range(3))).alias("day_moments"),
+        )
         .orderBy("weekday")
         .take(7)
     )
-    factors = _weekday_factors(weekdays)
-    average_days = sum(factors[row.weekday] * row.recent_days for row in weekdays) or 1.0
-    network_rate = sum(row.delays for row in weekdays) / (sum(row.flights for row in weekdays) or 1.0)
 
-    airports = (
-        days.groupBy("airport")
-        .agg(
-            (F.sum(recent * F.col("total_flights")) / average_days).alias("level"),
-            *lasting_counts,
-            F.max("date").alias("last_flight"),
-        )
-        .where(F.col("last_flight") > last_day - timedelta(days=horizon))
-    )
-    expected = F.col("level") * F.get(F.lit(factors), F.weekday("date"))
+
+def _total(weekdays: list[Row], name: str) -> float:
+    return sum(row[name] for row in weekdays)
+
+
+def _network_flights(weekdays: list[Row], last_day: date) -> Column:
+    """The flights to expect in the whole network on a row's date."""
+    average_day = _total(weekdays, "flights") / (_total(weekdays, "days") or 1.0)
+    factors = [1.0] * 7
+    for row in weekdays:
+        factors[row.weekday] = (row.flights + PRIOR_FLIGHTS) / (row.days * average_day + PRIOR_FLIGHTS)
+
+    moments = [sum(factors[row.weekday] * row.day_moments[power] for row in weekdays) for power in range(3)]
+    normal_equations = [[moments[0], moments[1]], [moments[1], moments[2] + TREND_DOUBT]]
+    observed = [_total(weekdays, "recent_flights"), _total(weekdays, "flight_moment")]
+    level, trend = (np.linalg.pinv(normal_equations) @ observed).tolist()
+    return F.greatest(level + trend * _offset(last_day), F.lit(0.0)) * F.get(F.lit(factors), F.weekday("date"))
+
+
+def forecast_days(flights: DataFrame, last_day: date, horizon: int = 14) -> DataFrame:
+    """Forecasts for the ``horizon`` days after ``last_day``, learned from the flights up to that day.
+
+    They cover the airports with a flight in the last ``horizon`` days. A day on which the whole network
+    has no record is taken for a gap in the data, not for a day without traffic.
+    """
+    history = with_airport_day(flights).where(F.col("flightdate") <= last_day)
+    days = store(history.groupBy(*airport_day()).agg(*count_delays(flights))).frame
+    weekdays = _network_by_weekday(days, last_day)
+
+    share = F.col("recent_flights") / (_total(weekdays, "recent_flights") or 1.0)
+    expected = share * _network_flights(weekdays, last_day)
+    network_rate = _total(weekdays, "delays") / (_total(weekdays, "flights") or 1.0)
     delay_rate = (F.col("delays") + PRIOR_FLIGHTS * network_rate) / (F.col("flights") + PRIOR_FLIGHTS)
     ahead = F.sequence(F.lit(last_day + timedelta(days=1)), F.lit(last_day + timedelta(days=horizon)))
-    return airports.withColumn("date", F.explode(ahead)).select(
-        "airport", "date", expected.alias("forecast_flights"), (expected * delay_rate).alias("forecast_delays")
+    return (
+        days.groupBy("airport")
+        .agg(*_weighted_counts(last_day), F.max("date").alias("last_flight"))
+        .where(F.col("last_flight") > last_day - timedelta(days=horizon))
+        .withColumn("date", F.explode(ahead))
+        .select("airport", "date", expected.alias("forecast_flights"), (expected * delay_rate).alias("forecast_delays"))
     )

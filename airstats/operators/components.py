@@ -11,13 +11,13 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstats.operators.joins import salted_join
+from airstats.operators.joins import lookup_join
 from airstats.workspace import Stored, store
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], links: Stored) -> DataFrame:
     """Join a summary that has no more rows than ``links``, whose measured size therefore bounds it."""
-    return rows.join(F.broadcast(summary), list(keys), "left") if links.small else salted_join(rows, summary, keys, "left")
+    return lookup_join(rows, links.reduced_to(summary), keys, "left")
 
 
 def _large_star(links: Stored, scope: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ def write_archive(flights: DataFrame, path: str) -> FolderTable:
     about the order of their receipt, so each task meets only a few months and nothing is shuffled.
     """
     typed = flights.withColumns({"cancelled": is_cancelled(flights), "diverted": is_diverted(flights)})
-    archive = FolderTable(flights.sparkSession, path, typed.schema, by_month("flightdate"), in_order=True)
+    archive = FolderTable(flights.sparkSession, path, typed.schema, by_month("flightdate"), gather=False)
     archive.write(typed, "overwrite")
     return archive
 

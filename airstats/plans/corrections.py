@@ -63,7 +63,7 @@ class CurrentFlights:
         schema = extended(
             record_schema, versions=LongType(), first_reported_at=TimestampNTZType(), state=StringType()
         )
-        self.table = FolderTable(spark, path, schema, _MONTHS, split_by="state", in_order=True)
+        self.table = FolderTable(spark, path, schema, _MONTHS, split_by="state", gather=False)
 
     def merge(self, flights: DataFrame) -> None:
         """Merge records, in any order and any number of times. Only their months are rewritten."""

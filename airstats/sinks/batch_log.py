@@ -9,10 +9,14 @@ from airstats.sinks.tables import FolderTable, Partitioning
 
 
 class BatchLog:
-    """Rows in one subfolder of ``path`` per micro-batch, optionally partitioned further."""
+    """Rows in one subfolder of ``path`` per micro-batch, optionally partitioned further.
+
+    A batch spans few partitions, so its rows are written where they are, without a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None):
-        self._table = FolderTable(spark, path, extended(schema, batch=LongType()), partitioning, split_by="batch")
+        numbered = extended(schema, batch=LongType())
+        self._table = FolderTable(spark, path, numbered, partitioning, split_by="batch", gather=False)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the output of a batch."""

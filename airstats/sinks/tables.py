@@ -146,8 +146,8 @@ class FolderTable(Table):
     """A folder of Parquet or ORC files, with a subfolder per partition and a journal beside it.
 
     ``split_by`` names a column of the schema that divides the table above the partitions, so that each
-    of its values can be read as a table of its own. With ``in_order``, rows are taken to come roughly
-    partition by partition, and are written without the shuffle that would gather them.
+    of its values can be read as a table of its own. ``gather`` shuffles each partition's rows together
+    before they are written, which is needless where every task has rows of only a few partitions.
     """
 
     def __init__(
@@ -158,13 +158,13 @@ class FolderTable(Table):
         partitioning: Partitioning | None = None,
         *,
         split_by: str | None = None,
-        in_order: bool = False,
+        gather: bool = True,
         file_format: str = "parquet",
     ):
         self.path = path.rstrip("/")
         super().__init__(spark, self.path, schema, partitioning)
         self.file_format = file_format
-        self._gathers = partitioning is not None and not in_order
+        self._gathers = gather and partitioning is not None
         self._levels = [name for name in (split_by, partitioning and partitioning.name) if name]
         self._journal = Journal(spark, f"{self.path}.journal", schema, self._publish)
 

@@ -49,7 +49,7 @@ def _can_peek(uri: str) -> bool:
 def _scanned_headers(files: FileSet) -> DataFrame:
     lines = files.scan(files.spark.read.format("text")).where(F.col("_metadata.file_block_start") == 0)
     return (
-        lines.where(F.btrim("value", F.lit(_SKIPPED)) != "")
+        lines.where(F.ltrim("value", F.lit(_SKIPPED)) != "")
         .select(file_uri().alias("file"), "value", F.monotonically_increasing_id().alias("serial"))
         .groupBy("file")
         .agg(F.min_by("value", "serial").alias("header"))

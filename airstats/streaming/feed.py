@@ -10,7 +10,7 @@ from airstats.functions.cells import to_day
 from airstats.functions.flags import holds, text_flag, text_number
 from airstats.functions.payloads import object_members
 from airstats.functions.times import slot_of, whole_minutes
-from airstats.operators.joins import salted_join, thin_out
+from airstats.operators.joins import lookup_join
 from airstats.operators.records import known
 from airstats.schemas import FLIGHT_FILE_COLUMNS, MESSAGE_SCHEMA, narrowed, schema_of
 from airstats.sinks.batch_log import BatchLog
@@ -137,35 +137,35 @@ class DepartureLandingMatch(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_sightings(_events(stream).where(F.col("event_type").isin(DEPARTURE, *LANDINGS)), "message_id")
 
-    def _new_pairs(self, events: DataFrame) -> DataFrame:
-        """The pairs among ``events`` in which at least one event ``is_new``.
+    def _new_pairs(self, batch: Stored, earlier: DataFrame) -> DataFrame:
+        """The pairs in which at least one event is of ``batch``.
 
-        A departure meets only the landings of its own and the next time slot, and an old departure only
-        the new ones. So a flight id with very many messages isn't paired with itself at large.
+        Earlier events and the batch's departures look for partners in the batch, and only in their own
+        and the adjoining time slot. So a flight id with very many messages isn't paired with itself at large.
         """
-        slot = slot_of(F.col("event_time"), self.longest_flight)
-        landings = events.where(~_is_departure()).withColumn("slot", slot)
-        departures = (
-            events.where(_is_departure())
-            .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-            .withColumn("is_new", F.explode(F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))))
-            .withColumnsRenamed({"message_id": "departure_id", "event_time": "left_at"})
-            .drop("event_type")
-        )
-        left, landed = F.col("left_at"), F.col("event_time")
-        return (
-            salted_join(departures, landings, ["flight_id", "slot", "is_new"])
-            .where(landed.between(left, left + self.longest_flight))
-            .withColumn("minutes", whole_minutes(left, landed))
-            .withColumnsRenamed({"message_id": "landing_id", "event_type": "landing_type"})
+        slot, departs = slot_of(F.col("event_time"), self.longest_flight), _is_departure()
+        slots = F.explode(F.array(slot, F.when(departs, slot + 1).otherwise(slot - 1)))
+        event, keys = F.struct("message_id", "event_type", "event_time"), ["flight_id", "slot", "found_departs"]
+        offered = batch.frame.select("flight_id", slot, departs, event).toDF(*keys, "found")
+        seekers = earlier.unionByName(batch.frame.where(departs)).select("flight_id", slots, ~departs, event)
+        met = lookup_join(seekers.toDF(*keys, "seeker"), batch.reduced_to(offered), keys)
+
+        departure = F.when(F.col("found_departs"), F.col("found")).otherwise(F.col("seeker"))
+        landing = F.when(F.col("found_departs"), F.col("seeker")).otherwise(F.col("found"))
+        left, landed = departure["event_time"], landing["event_time"]
+        return met.where(landed.between(left, left + self.longest_flight)).select(
+            "flight_id",
+            departure["message_id"].alias("departure_id"),
+            landing["message_id"].alias("landing_id"),
+            landing["event_type"].alias("landing_type"),
+            whole_minutes(left, landed).alias("minutes"),
         )
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         time = F.col("event_time")
         reach = F.array(time - self.longest_flight, time, time + self.longest_flight)
         earlier = self.events.read_before(batch_id, batch.frame.select(F.explode(reach).alias("event_time")))
-        old = thin_out(earlier, batch, ["flight_id"]).withColumn("is_new", F.lit(False))
-        self.pairs.append(self._new_pairs(batch.frame.withColumn("is_new", F.lit(True)).unionByName(old)), batch_id)
+        self.pairs.append(self._new_pairs(batch, earlier), batch_id)
         self.events.append(batch.frame, batch_id)
 
     def read(self) -> DataFrame:

@@ -39,7 +39,8 @@ def replay_rows(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int =
     """
     spark = job.spark
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    count, ends = rows.select(F.count(F.lit(1)), F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()
+    quantiles = F.percentile_approx(arrival, shares, 100).cast("array<string>")
+    count, ends = rows.select(F.count(F.lit(1)), quantiles).first()
     delivery = sum((F.when(F.col(arrival) > end, 1).otherwise(0) for end in ends or ()), F.lit(0))
 
     even_share = math.ceil(count / deliveries / spark.sparkContext.defaultParallelism)

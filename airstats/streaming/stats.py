@@ -80,14 +80,14 @@ class CorrectedDailyStats(_DailyStatsJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = (condition.alias(name) for name, condition in outcomes(stream).items())
-        version = F.struct(*VERSION_ORDER, *counted).alias("version")
-        return with_flight_identity(stream).select(*FLIGHT_IDENTITY, version)
+        return with_flight_identity(stream).select(*FLIGHT_IDENTITY, *VERSION_ORDER, *counted)
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         earlier = self.successions.read_before(batch_id, batch.frame)
         standing = thin_out(earlier, batch, FLIGHT_IDENTITY).withColumn("replaced", F.col("version"))
         successions = (
-            batch.frame.unionByName(standing, allowMissingColumns=True)
+            batch.frame.select(*FLIGHT_IDENTITY, F.struct(*_VERSION.names).alias("version"))
+            .unionByName(standing, allowMissingColumns=True)
             .groupBy(*FLIGHT_IDENTITY)
             .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
             .where(~F.col("version").eqNullSafe(F.col("replaced")))

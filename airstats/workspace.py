@@ -6,7 +6,7 @@ writing them measures their size, which decides whether they may be broadcast.
 
 import re
 import tempfile
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,6 +76,10 @@ class Stored:
         """Whether the measured size allows a broadcast."""
         return may_broadcast(self.frame.sparkSession, self.size)
 
+    def reduced_to(self, frame: DataFrame) -> "Stored":
+        """A ``frame`` made from this one, with no more rows and about as wide, so that the size carries over."""
+        return replace(self, frame=frame)
+
     def discard(self) -> None:
         """Free the space. ``frame`` can't be read afterwards."""
         self.folder.remove()

@@ -99,6 +99,7 @@ def test_a_failure_is_logged_and_gives_status_one(airstats, log, line):
 
 
 def test_the_process_exits_with_status_one_without_input(tmp_path):
-    command = [sys.executable, "-m", "airstats", "transform", "--input", f"{tmp_path}/absent", "--output", f"{tmp_path}/out"]
+    paths = ["--input", f"{tmp_path}/absent", "--output", f"{tmp_path}/out"]
+    command = [sys.executable, "-m", "airstats", "transform", *paths]
     ended = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, text=True, timeout=300)
     assert ended.returncode == 1 and "transform failed" in ended.stderr

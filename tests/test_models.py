@@ -57,7 +57,8 @@ def test_a_delay_probability_ignores_the_outcome_and_exists_for_any_record(spark
     def departure(hour, **more):
         return {"sched_dep": datetime.combine(FIRST_DAY, time(hour)), **more}
 
-    scored = [departure(6), departure(6, depdel15=1.0, dep_delay=90, cancelled="1"), departure(20), NOTHING_KNOWN, UNSEEN]
+    gone_wrong = departure(6, depdel15=1.0, dep_delay=90, cancelled="1")
+    scored = [departure(6), gone_wrong, departure(20), NOTHING_KNOWN, UNSEEN]
     history = [departure(6)] * 80 + [departure(20, depdel15=1.0)] * 80 + [departure(6, depdel15=2.0)] * 200
     rows = [{**row, "flightdate": FIRST_SCORED_DAY} for row in scored] + history + [{"flightdate": None}]
     ids, probabilities = zip(*sorted(queries.predict_departure_delay(spark, snapshot_of(rows)).collect()))
@@ -115,12 +116,19 @@ def test_a_forecast_covers_the_active_airports_and_ignores_later_flights(spark):
 
     history = [on(-ago, "AAA") for ago in range(70)] * 4 + [on(-13, " a"), on(-14, "OLD"), on(0, None)]
     expected = forecast.forecast_days(flights(spark, history), LAST_LEARNED_DAY).collect()
-    assert {row[:2] for row in expected} == {tuple(on(n, code).values()) for n in range(1, 15) for code in ("AAA", " a")}
+    covered = {tuple(on(ahead, code).values()) for ahead in range(1, 15) for code in ("AAA", " a")}
+    assert {row[:2] for row in expected} == covered
     assert [row.forecast_flights for row in expected if row.airport == "AAA"] == pytest.approx([4] * 14, abs=0.2)
     later = [on(1, "AAA"), on(3, "NEW"), {"flightdate": None}] * 50
     assert_rows(forecast.forecast_days(flights(spark, history + later), LAST_LEARNED_DAY), expected)
 
 
+def test_a_forecast_carries_a_steady_trend_on(spark):
+    rows = [{"flightdate": LAST_LEARNED_DAY - timedelta(days=ago)} for ago in range(140) for _ in range(160 - ago)]
+    forecasts = forecast.forecast_days(flights(spark, rows), LAST_LEARNED_DAY).orderBy("date").collect()
+    assert [row.forecast_flights for row in forecasts] == pytest.approx(list(range(161, 175)), rel=0.04)
+
+
 def airport(code, delays=0, cancellations=0, total=40):
     return [
         {"origin": code, "depdel15": float(n < delays), "cancelled": "Y" if n < cancellations else None}
@@ -152,7 +160,8 @@ def test_fewer_than_four_different_airports_get_a_cluster_each(spark, delays):
     rows = [row for number, count in enumerate(delays) for row in airport(str(number), count)]
     found = airport_kinds(flights(spark, rows)).collect()
     assert len(found) == len(delays)
-    assert len({row.cluster for row in found}) == len({(row.delay_share, row.cluster) for row in found}) == len(set(delays))
+    assert len({row.cluster for row in found}) == len(set(delays))
+    assert len({(row.delay_share, row.cluster) for row in found}) == len(set(delays))
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -171,7 +180,7 @@ def test_planted_levels_of_traffic_are_found_with_days_without_flights(spark, tm
         return FIRST_DAY + timedelta(days=number)
 
     levels = [(0, 99, 2), (100, 439, 4), (440, 499, 0), (500, 730, 1)]
-    rows = [{"flightdate": day(n)} for first, last, level in levels for n in range(first, last + 1) for _ in range(level)]
+    rows = [{"flightdate": day(n)} for first, last, level in levels for n in [*range(first, last + 1)] * level]
     rows += [{"flightdate": day(-1)}, {"flightdate": day(731)}, {"flightdate": None}, {"origin": None}] * 100
     shifts = queries.traffic_level_shifts(spark, write_snapshot(tmp_path, flights=flight_rows(rows + airport("few"))))
     expected = [("AAA", n, day(first), day(last), level) for n, (first, last, level) in enumerate(levels, start=1)]
