@@ -23,6 +23,7 @@ from airstats.sources import streams
 from airstats.sources.flight_files import read_flight_files
 from airstats.sources.line_tables import pack_folder
 from airstats.streaming import disruptions, feed, stats
+from airstats.streaming.repeats import DeduplicatingJob
 from airstats.warehouse import export, keyed_loads, targets
 
 log = logging.getLogger("airstats")
@@ -133,6 +134,10 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that land in a folder, resuming where it stopped."""
     job = STREAMS[args.job](spark, args.output)
+    if isinstance(job, DeduplicatingJob):
+        job.horizon = args.horizon
+    elif args.horizon:
+        raise ValueError(f"{args.job} keeps no state that a horizon could bound")
     job.start(job.watch(args.input, args.files_per_batch), args.interval).awaitTermination()
     log_rows(log, "some rows of the result", job.read(), ROWS_SHOWN)
 
@@ -212,6 +217,7 @@ def build_parser() -> ArgumentParser:
     sub = command(_stream, input="folder in which files land", output="folder for checkpoint and tables")
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--interval", help='time between batches, such as "1 minute"; default: stop when done')
+    sub.add_argument("--horizon", help='how long after its receipt a row is remembered, such as "7 days"')
     sub.add_argument("--files-per-batch", type=int, default=streams.DEFAULT_FILES_PER_BATCH)
 
     sub = command(_query, snapshot="folder of the six Parquet tables")

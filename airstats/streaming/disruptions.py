@@ -1,8 +1,9 @@
 """Streams that watch flight records for trouble at an airport: runs of delays and of cancellations."""
 
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
@@ -13,7 +14,8 @@ from airstats.operators.records import known
 from airstats.operators.sequences import number_runs
 from airstats.schemas import FLIGHT_SCHEMA, narrowed, schema_of
 from airstats.sinks.tables import FolderTable, by_month
-from airstats.streaming.job import StreamJob, accumulate, first_sightings
+from airstats.streaming.job import accumulate
+from airstats.streaming.repeats import DeduplicatingJob
 from airstats.workspace import Stored
 
 ALERT_WINDOW = "3 hours"
@@ -37,25 +39,30 @@ SLOT_SCHEMA = schema_of(
 )
 
 
-def _departures(flights: DataFrame, *columns: Column) -> DataFrame:
-    scheduled = flights.where(known("origin", "sched_dep")).withColumnRenamed("origin", "airport")
-    return first_sightings(scheduled.select("record_id", "airport", "sched_dep", *columns), "record_id")
+class _DepartureJob(DeduplicatingJob):
+    """A job over the flight records that have an origin and a scheduled departure."""
 
+    id_column, receipt_column = "record_id", "reported_at"
 
-class DelayAlerts(StreamJob):
+    def _departures(self, flights: DataFrame, *columns: Column) -> DataFrame:
+        scheduled = flights.where(known("origin", "sched_dep"))
+        return self.first_sightings(scheduled, F.col("origin").alias("airport"), "sched_dep", *columns)
+
+
+class DelayAlerts(_DepartureJob):
     """Alerts on airports where at least half the departures of a sliding three-hour window are delayed.
 
     ``output``/hours keeps the counts of every hour, so late records can raise an alert or undo one.
     """
 
-    input_schema = narrowed(FLIGHT_SCHEMA, "record_id", "origin", "sched_dep", "depdel15")
+    input_schema = narrowed(FLIGHT_SCHEMA, "record_id", "reported_at", "origin", "sched_dep", "depdel15")
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.hours = FolderTable(spark, f"{output}/hours", HOUR_SCHEMA, by_month("hour"))
+    @cached_property
+    def hours(self) -> FolderTable:
+        return FolderTable(self.spark, f"{self.output}/hours", HOUR_SCHEMA, by_month("hour"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _departures(stream, is_delayed(stream).alias("delayed"))
+        return self._departures(stream, is_delayed(stream).alias("delayed"))
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         counts = batch.frame.select(
@@ -81,7 +88,7 @@ def _wave_bounds() -> list[Column]:
     return [F.min("wave_start").alias("wave_start"), F.max("wave_end").alias("wave_end"), *sums("cancellations")]
 
 
-class CancellationWaves(StreamJob):
+class CancellationWaves(_DepartureJob):
     """Groups each airport's cancellations into waves, in which no pause is longer than three hours.
 
     Cancellations in the same three-hour slot always share a wave, so ``output``/slots keeps just one row
@@ -89,14 +96,14 @@ class CancellationWaves(StreamJob):
     two, and unlike with ``session_window`` no task ever sorts all cancellations of a hub.
     """
 
-    input_schema = narrowed(FLIGHT_SCHEMA, "record_id", "origin", "sched_dep", "cancelled")
+    input_schema = narrowed(FLIGHT_SCHEMA, "record_id", "reported_at", "origin", "sched_dep", "cancelled")
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.slots = FolderTable(spark, f"{output}/slots", SLOT_SCHEMA, by_month("wave_start"))
+    @cached_property
+    def slots(self) -> FolderTable:
+        return FolderTable(self.spark, f"{self.output}/slots", SLOT_SCHEMA, by_month("wave_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _departures(stream.where(is_cancelled(stream)))
+        return self._departures(stream.where(is_cancelled(stream)))
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         time = F.col("sched_dep")

@@ -1,8 +1,10 @@
 """Streams over the flight status feed, whose messages come late, twice or out of order."""
 
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, TimestampNTZType
 
@@ -15,7 +17,8 @@ from airstats.operators.records import known
 from airstats.schemas import FLIGHT_FILE_COLUMNS, MESSAGE_SCHEMA, narrowed, schema_of
 from airstats.sinks.batch_log import BatchLog
 from airstats.sinks.tables import FolderTable, by_id_range, by_month
-from airstats.streaming.job import StreamJob, accumulate, first_sightings
+from airstats.streaming.job import accumulate
+from airstats.streaming.repeats import DeduplicatingJob
 from airstats.workspace import Stored
 
 # The event types with which a flight leaves and lands, in lower case.
@@ -48,38 +51,43 @@ PAIR_SCHEMA = schema_of(
 )
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Each message's typed members and whether it is ``readable``. Only unreadable ones keep a payload."""
-    members = F.col("members")
-    return messages.withColumn("members", object_members(F.col("payload"), FLIGHT_FILE_COLUMNS)).select(
-        "message_id",
-        members.isNotNull().alias("readable"),
-        to_day(members["FlightDate"]).alias("flightdate"),
-        members["Origin"].alias("origin"),
-        holds(text_number(members["DepDel15"]) == 1).alias("delayed"),
-        holds(text_flag(members["Cancelled"])).alias("cancelled"),
-        holds(text_flag(members["Diverted"])).alias("diverted"),
-        F.when(members.isNull(), F.col("payload")).alias("payload"),
-    )
+class _FeedJob(DeduplicatingJob):
+    """A job over the feed's messages."""
 
+    id_column, receipt_column = "message_id", "published_at"
+    input_schema = narrowed(MESSAGE_SCHEMA, *EVENT_SCHEMA.names, "published_at")
 
-def _events(messages: DataFrame) -> DataFrame:
-    complete = messages.where(known("flight_id", "event_type", "event_time"))
-    return complete.withColumn("event_type", F.lower("event_type")).select(*EVENT_SCHEMA.names)
+    def _new_events(self, messages: DataFrame) -> DataFrame:
+        complete = messages.where(known("flight_id", "event_type", "event_time"))
+        return self.first_sightings(complete, "flight_id", F.lower("event_type").alias("event_type"), "event_time")
 
 
-class MessageIngest(StreamJob):
+class MessageIngest(_FeedJob):
     """Appends each message once: to ``output``/records if it is readable, else to ``output``/dead_letters."""
 
-    input_schema = PAYLOAD_SCHEMA
+    input_schema = narrowed(MESSAGE_SCHEMA, *PAYLOAD_SCHEMA.names, "published_at")
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.records = BatchLog(spark, f"{output}/records", RECORD_SCHEMA)
-        self.dead_letters = BatchLog(spark, f"{output}/dead_letters", PAYLOAD_SCHEMA)
+    @cached_property
+    def records(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.output}/records", RECORD_SCHEMA)
+
+    @cached_property
+    def dead_letters(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.output}/dead_letters", PAYLOAD_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(parse_messages(stream), "message_id")
+        """Parsing comes first, so that only the unreadable payloads are shuffled and remembered."""
+        members = F.col("members")
+        return self.first_sightings(
+            stream.withColumn("members", object_members(F.col("payload"), FLIGHT_FILE_COLUMNS)),
+            members.isNotNull().alias("readable"),
+            to_day(members["FlightDate"]).alias("flightdate"),
+            members["Origin"].alias("origin"),
+            holds(text_number(members["DepDel15"]) == 1).alias("delayed"),
+            holds(text_flag(members["Cancelled"])).alias("cancelled"),
+            holds(text_flag(members["Diverted"])).alias("diverted"),
+            F.when(members.isNull(), F.col("payload")).alias("payload"),
+        )
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         self.records.append(batch.frame.where(F.col("readable")), batch_id)
@@ -91,17 +99,15 @@ class MessageIngest(StreamJob):
         return malformed.unionByName(readable, allowMissingColumns=True)
 
 
-class FlightStatus(StreamJob):
+class FlightStatus(_FeedJob):
     """Keeps each flight's latest event in ``output``/status. An older event never replaces a newer one."""
 
-    input_schema = EVENT_SCHEMA
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.status = FolderTable(spark, f"{output}/status", STATUS_SCHEMA, by_id_range("flight_id"))
+    @cached_property
+    def status(self) -> FolderTable:
+        return FolderTable(self.spark, f"{self.output}/status", STATUS_SCHEMA, by_id_range("flight_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(_events(stream), "message_id")
+        return self._new_events(stream)
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         renamed = batch.frame.withColumnsRenamed({"event_type": "status", "event_time": "status_time"})
@@ -118,7 +124,8 @@ def _is_departure() -> Column:
     return F.col("event_type") == DEPARTURE
 
 
-class DepartureLandingMatch(StreamJob):
+@dataclass
+class DepartureLandingMatch(_FeedJob):
     """Pairs each departure with the landings of its flight that follow within ``longest_flight``.
 
     Events go to ``output``/events, and a pair goes to ``output``/pairs with the batch that completes it.
@@ -126,16 +133,18 @@ class DepartureLandingMatch(StreamJob):
     outer join of two streams would have to give up on it at a watermark.
     """
 
-    input_schema = EVENT_SCHEMA
+    longest_flight: timedelta = timedelta(hours=12)
+
+    @cached_property
+    def events(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.output}/events", EVENT_SCHEMA, by_month("event_time"))
 
-    def __init__(self, spark: SparkSession, output: str, longest_flight: timedelta = timedelta(hours=12)):
-        super().__init__(spark, output)
-        self.longest_flight = longest_flight
-        self.events = BatchLog(spark, f"{output}/events", EVENT_SCHEMA, by_month("event_time"))
-        self.pairs = BatchLog(spark, f"{output}/pairs", PAIR_SCHEMA)
+    @cached_property
+    def pairs(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.output}/pairs", PAIR_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(_events(stream).where(F.col("event_type").isin(DEPARTURE, *LANDINGS)), "message_id")
+        return self._new_events(stream.where(F.lower("event_type").isin(DEPARTURE, *LANDINGS)))
 
     def _new_pairs(self, batch: Stored, earlier: DataFrame) -> DataFrame:
         """The pairs in which at least one event is of ``batch``.

@@ -1,11 +1,12 @@
-"""What all streaming jobs share: checkpointing, exactly-once output, and counting a repeat only once.
+"""What all streaming jobs share: checkpointing and exactly-once output.
 
-Records come up to months late and are repeated at any distance, so no job sets a watermark, which would
+Flights are reported up to months late, so no job sets a watermark on when things happened, which would
 drop them. Totals live in tables that anyone can read, and each batch changes only the partitions it hits.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from airstats.sinks.tables import FolderTable
 from airstats.sources.streams import DEFAULT_FILES_PER_BATCH, parquet_stream
 from airstats.workspace import Stored, store
 
-# State without a watermark outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# State for every row seen outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 # Counting the state's rows would cost a further lookup for every row written.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,25 +29,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_ID_RANGE_BITS = 12
-
-
-def first_sightings(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    ``dropDuplicates`` would send every copy of a row to the same task. An aggregate drops copies before
-    the shuffle. In update mode it emits the rows of the current batch, and those whose first and last
-    batch time agree haven't been in any other. Ids are given out in order, so leading the key with the
-    id's range keeps a batch's lookups in one corner of the state.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(F.shiftright(id_column, _ID_RANGE_BITS).alias("_id_range"), *stream.columns)
-        .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
-        .where(F.col("_first") == F.col("_last"))
-        .select(*stream.columns)
-    )
-
 
 def accumulate(
     table: FolderTable,
@@ -65,6 +47,7 @@ def accumulate(
     table.merge_once(changes, fold, f"batch-{batch_id}")
 
 
+@dataclass
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie in one ``output`` folder and belong together.
 
@@ -74,9 +57,8 @@ class StreamJob(ABC):
     # The columns that the job needs of its input.
     input_schema: ClassVar[StructType]
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
-        self.output = output
+    spark: SparkSession
+    output: str
 
     def watch(self, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
         """The job's input as a stream of the files that land in ``folder``."""

@@ -1,6 +1,8 @@
 """Streams that keep daily airport statistics current: from files, from corrected records, from runs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
@@ -38,9 +40,9 @@ _SUCCESSION_SCHEMA = extended(
 class _DailyStatsJob(StreamJob):
     """A job that keeps ``output``/stats, with one row per airport and date."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.stats = FolderTable(spark, f"{output}/stats", COMPUTED_SCHEMA, by_month("date"))
+    @cached_property
+    def stats(self) -> FolderTable:
+        return FolderTable(self.spark, f"{self.output}/stats", COMPUTED_SCHEMA, by_month("date"))
 
     def _add(self, counts: DataFrame, batch_id: int) -> None:
         accumulate(self.stats, counts, batch_id, KEY, sums(*COUNTS), percentages())
@@ -74,9 +76,9 @@ class CorrectedDailyStats(_DailyStatsJob):
 
     input_schema = narrowed(FLIGHT_SCHEMA, *FLIGHT_NAME, *VERSION_ORDER, "cancelled", "diverted", "depdel15")
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.successions = BatchLog(spark, f"{output}/successions", _SUCCESSION_SCHEMA, by_month("flightdate"))
+    @cached_property
+    def successions(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.output}/successions", _SUCCESSION_SCHEMA, by_month("flightdate"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = (condition.alias(name) for name, condition in outcomes(stream).items())
@@ -109,10 +111,10 @@ class StatsToWarehouse(StreamJob):
 
     input_schema = STAGED_SCHEMA
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+    @cached_property
+    def target(self) -> FolderTable:
         schema = extended(WAREHOUSE_SCHEMA, run_id=LongType())
-        self.target = FolderTable(spark, f"{output}/warehouse", schema, by_month("date"))
+        return FolderTable(self.spark, f"{self.output}/warehouse", schema, by_month("date"))
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         fitting = screen(batch.frame, f"{self.output}/rejects", load_name=f"batch-{batch_id}").fitting

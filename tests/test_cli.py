@@ -1,6 +1,7 @@
 """The commands, from their arguments to the files that they leave."""
 
 import json
+import shlex
 import subprocess
 import sys
 from pathlib import Path
@@ -38,7 +39,7 @@ def airstats(spark, tmp_path):
     )
 
     def run(line):
-        words = [word.replace("~", str(tmp_path)) for word in line.split()]
+        words = [word.replace("~", str(tmp_path)) for word in shlex.split(line)]
         return cli.run(spark, cli.build_parser().parse_args(words))
 
     return run
@@ -91,7 +92,12 @@ def test_commands_leave_plain_parquet_tables(spark, airstats, tmp_path, line, re
 
 
 @pytest.mark.parametrize(
-    "line", ["export --target ~/absent --output ~/export", "archive --input ~/flights.parquet --output ~"]
+    "line",
+    [
+        "export --target ~/absent --output ~/export",
+        "archive --input ~/flights.parquet --output ~",
+        "stream files-to-stats --input ~/in --output ~/output --horizon '2 days'",
+    ],
 )
 def test_a_failure_is_logged_and_gives_status_one(airstats, log, line):
     assert airstats(line) == 1

@@ -114,6 +114,14 @@ def test_late_punctual_flights_undo_an_alert(spark, tmp_path, deliver):
     assert_rows(deliver(job, "flights", rows[1:]), [("AAA", at(1), 2, 2)])
 
 
+def test_a_horizon_bounds_the_state_and_still_counts_a_repeat_once(spark, tmp_path, deliver):
+    job = disruptions.CancellationWaves(spark, f"{tmp_path}/output", horizon="2 days")
+    rows = flight_rows({"sched_dep": at(0), "cancelled": "1", "reported_at": at(hour)} for hour in (0, 1, 900, 899))
+    deliver(job, "flights", rows[:3])
+    assert_rows(deliver(job, "flights", rows), [("AAA", at(0), at(0), 4)])
+    assert_rows(spark.read.format("statestore").load(f"{job.output}/checkpoint").select("key.record_id"), [(3,), (4,)])
+
+
 def test_a_malformed_message_keeps_its_payload(spark, tmp_path, deliver):
     # The cut-off payload is made up for the test.
     messages = [{"message_id": 1, "payload": '{"Origin":'}, {"message_id": 2, "payload": "{}"}]
