@@ -43,16 +43,31 @@ def _weighted_counts(last_day: date) -> list[Column]:
     ]
 
 
+def _network_days(days: DataFrame) -> DataFrame:
+    """The network's counts per day, with the ``average_flights`` of the week that has the day in its middle."""
+    shift, counts = F.col("shift"), ("total_flights", "total_delays")
+    return (
+        days.groupBy("date")
+        .agg(*sums(*counts))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-3), F.lit(3))))
+        .groupBy(F.date_add("date", shift).alias("date"))
+        .agg(
+            *(F.max(F.when(shift == 0, F.col(name))).alias(name) for name in counts),
+            F.avg("total_flights").alias("average_flights"),
+        )
+        .where(F.col("total_flights").isNotNull())
+    )
+
+
 def _network_by_weekday(days: DataFrame, last_day: date) -> list[Row]:
     """The weighted sums over the network's days from which its pattern and its trend follow."""
     recent, offset = _weight(last_day, LEVEL_HALF_LIFE), _offset(last_day)
     return (
-        days.groupBy("date")
-        .agg(*sums("total_flights", "total_delays"))
+        _network_days(days)
         .groupBy(F.weekday("date").alias("weekday"))
         .agg(
             *_weighted_counts(last_day),
-            F.sum(_weight(last_day, PATTERN_HALF_LIFE)).alias("days"),
+            F.sum(_weight(last_day, PATTERN_HALF_LIFE) * F.col("average_flights")).alias("average_flights"),
             F.sum(recent * offset * F.col("total_flights")).alias("flight_moment"),
             F.array(*(F.sum(recent * offset**power) for power in range(3))).alias("day_moments"),
         )
@@ -67,10 +82,9 @@ def _total(weekdays: list[Row], name: str) -> float:
 
 def _network_flights(weekdays: list[Row], last_day: date) -> Column:
     """The flights to expect in the whole network on a row's date."""
-    average_day = _total(weekdays, "flights") / (_total(weekdays, "days") or 1.0)
     factors = [1.0] * 7
     for row in weekdays:
-        factors[row.weekday] = (row.flights + PRIOR_FLIGHTS) / (row.days * average_day + PRIOR_FLIGHTS)
+        factors[row.weekday] = (row.flights + PRIOR_FLIGHTS) / (row.average_flights + PRIOR_FLIGHTS)
 
     moments = [sum(factors[row.weekday] * row.day_moments[power] for row in weekdays) for power in range(3)]
     normal_equations = [[moments[0], moments[1]], [moments[1], moments[2] + TREND_DOUBT]]

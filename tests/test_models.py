@@ -126,7 +126,7 @@ def test_a_forecast_covers_the_active_airports_and_ignores_later_flights(spark):
 def test_a_forecast_carries_a_steady_trend_on(spark):
     rows = [{"flightdate": LAST_LEARNED_DAY - timedelta(days=ago)} for ago in range(140) for _ in range(160 - ago)]
     forecasts = forecast.forecast_days(flights(spark, rows), LAST_LEARNED_DAY).orderBy("date").collect()
-    assert [row.forecast_flights for row in forecasts] == pytest.approx(list(range(161, 175)), rel=0.04)
+    assert [row.forecast_flights for row in forecasts] == pytest.approx(list(range(161, 175)), rel=0.02)
 
 
 def airport(code, delays=0, cancellations=0, total=40):
