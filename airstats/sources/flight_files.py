@@ -4,12 +4,12 @@ Spark's CSV reader applies one file's header to all files, which mixes up column
 the files are read by position in a single scan, and each row's cells are picked by its own file's header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstats.functions.cells import positions_in, to_day
+from airstats.functions.cells import positions_in, split_cells, to_day
 from airstats.functions.flags import holds, text_flag, text_number
 from airstats.operators.joins import hot_keys, lookup_join
 from airstats.schemas import FLIGHT_FILE_COLUMNS
@@ -18,45 +18,58 @@ from airstats.sources.headers import read_headers
 from airstats.workspace import Stored, store
 
 
-def _cell_at(position: Column, candidates: Sequence[int]) -> Column:
+def _cell_at(position: Column, candidates: set[int]) -> Column:
     """The cell at ``position``. Naming only the candidates lets the CSV parser skip all other cells."""
     cell = F.lit(None).cast("string")
-    for candidate in sorted(set(candidates) - {0}):
+    for candidate in sorted(candidates - {0}):
         cell = F.when(position == candidate, F.col(f"cell_{candidate}")).otherwise(cell)
     return cell
 
 
-def _with_layouts(rows: DataFrame, layouts: Stored, files: FileSet) -> DataFrame:
+def _scan_cells(files: FileSet, usual_header: Sequence[str], width: int) -> DataFrame:
+    """``file`` and at least the first ``width`` cells of every line, named ``cell_1`` and so on.
+
+    The reader is given the usual header's names, so that it logs a warning only for files that differ.
+    """
+    cells = [f"cell_{position}" for position in range(1, max(width, len(usual_header), 1) + 1)]
+    names = [*usual_header, *cells[len(usual_header) :]]
+    usable = len({name.lower() for name in names if name.isidentifier() and name[0] != "_"}) == len(names)
+    schema = ", ".join(f"`{name}` string" for name in (names if usable else cells))
+    reader = files.spark.read.format("csv").options(**CSV_DIALECT).schema(schema)
+    return files.scan(reader).select(file_uri(), "*").toDF("file", *cells)
+
+
+def _with_places(rows: DataFrame, files: FileSet, layouts: Stored, usual: Mapping[str, int]) -> DataFrame:
     """Give each row the places of its file's columns.
 
-    If there are too many files to broadcast, only those that depart from the usual places are looked up.
-    The rows are shuffled only if even those are too many.
+    Only the files that depart from the ``usual`` places are looked up, so the rows aren't shuffled unless
+    even those are too many to broadcast.
     """
-    if layouts.small:
-        return lookup_join(rows, layouts, ["file"], "left")
-    places = layouts.frame.drop("file").columns
-    usual = layouts.frame.select(*(F.mode(place).alias(place) for place in places)).first()
-    unusual = store(layouts.frame.where(F.array(*places) != F.lit(list(usual))))
-    large_files = hot_keys(files.listing, ["file"], F.col("length"))
-    return lookup_join(rows, unusual, ["file"], "left", large_files).fillna(usual.asDict())
+    unusual = layouts.frame.where(F.array(*usual) != F.lit(list(usual.values()))).select("file", *usual)
+    lookup = layouts.reduced_to(unusual) if layouts.small else store(unusual)
+    large_files = None if lookup.small else hot_keys(files.listing, ["file"], F.col("length"))
+    return lookup_join(rows, lookup, ["file"], "left", large_files).fillna(dict(usual))
 
 
 def read_named_columns(files: FileSet, names: Sequence[str]) -> DataFrame:
     """``file`` (a URI) and the text of the named columns, null where a file or line lacks one."""
-    places = [f"place_{index}" for index in range(len(names))]
-    found = read_headers(files).select("file", *positions_in(F.col("header"), names)).toDF("file", *places)
-    layouts = store(found, **{place: F.collect_set(place) for place in places})
-    in_use = {place: list(positions) or [0] for place, positions in layouts.metrics.items()}
+    header, places = F.col("header"), [f"place_{index}" for index in range(len(names))]
+    found = read_headers(files).select("file", split_cells(header), *positions_in(header, names))
+    layouts = store(
+        found.toDF("file", "header", *places),
+        usual=F.mode(F.struct("header", *places)),
+        **{place: F.collect_set(place) for place in places},
+    )
+    usual_header, *usual_positions = layouts.metrics["usual"] or (None, *[0] * len(places))
+    usual = dict(zip(places, usual_positions))
+    in_use = {place: {position, *layouts.metrics[place]} for place, position in usual.items()}
 
-    width = max(1, *map(max, in_use.values()))
-    schema = ", ".join(f"cell_{position} string" for position in range(1, width + 1))
-    reader = files.spark.read.format("csv").options(**CSV_DIALECT).schema(schema)
-    rows = files.scan(reader).withColumn("file", file_uri())
+    rows = _scan_cells(files, usual_header or (), max(map(max, in_use.values())))
     if all(len(positions) == 1 for positions in in_use.values()):
-        rows = rows.withColumns({place: F.lit(positions[0]) for place, positions in in_use.items()})
+        rows = rows.withColumns({place: F.lit(position) for place, position in usual.items()})
         layouts.discard()
     else:
-        rows = _with_layouts(rows, layouts, files)
+        rows = _with_places(rows, files, layouts, usual)
     picked = (_cell_at(F.col(place), in_use[place]).alias(name) for name, place in zip(names, places))
     return rows.select("file", *picked)
 

@@ -64,6 +64,16 @@ def test_a_file_that_spans_many_splits_keeps_its_layout(spark, tmp_path, header_
         assert_rows(counts, [("AAA", jan(1), 1), ("BBB", jan(2), 300)])
 
 
+@pytest.mark.parametrize("others", ["file,place_0", "a b,`", "_metadata,x", "x,X", "cell_3,cell_1"])
+def test_the_names_of_other_columns_do_not_matter(spark, tmp_path, others):
+    folder = write_files(tmp_path, {"a.csv": [f"{others},Origin", "1,2,AAA"]})
+    assert_rows(read_flight_files(spark, folder).select("origin"), [("AAA",)])
+
+
+def test_a_file_of_blank_lines_holds_no_flights(spark, tmp_path, header_strategy):
+    assert_rows(read_flight_files(spark, write_files(tmp_path, {"a.csv": ["", " "]})), [])
+
+
 def test_only_lower_case_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
     names = ["read.csv", "loud.CSV", "draft.csv.tmp", "note.txt", "archive/old.csv", "year=2019/a.csv", "dir.csv/b.csv"]
     rows = read_flight_files(spark, write_files(tmp_path, dict.fromkeys(names, ONE_FLIGHT))).collect()
