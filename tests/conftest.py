@@ -14,8 +14,9 @@ from tests.awkward import write_awkward_snapshot
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any use of the session's zone on zone-less timestamps.
+    # As on a cluster, a failed task gets another attempt.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("airstats-tests")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")

@@ -1,5 +1,6 @@
 """Every query that has an SQL statement must give exactly that statement's names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,12 +16,21 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_snapshot(spark, data_dir, name):
-    snapshot = f"{data_dir}/sf0.001"
-    assert_matches_sql(QUERIES[name](spark, snapshot), STATEMENTS[name], snapshot)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_snapshot):
+    """The selected comparisons as futures. Small queries leave most cores idle, so several run at a time."""
+    folders = {"sample": f"{data_dir}/sf0.001", "awkward": awkward_snapshot}
+
+    def compare(name, snapshot):
+        assert_matches_sql(QUERIES[name](spark.newSession(), folders[snapshot]), STATEMENTS[name], folders[snapshot])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["snapshot"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("snapshot", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_snapshot, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_snapshot), STATEMENTS[name], awkward_snapshot)
+def test_a_query_matches_its_sql(comparisons, name, snapshot):
+    comparisons[name, snapshot].result()
