@@ -7,7 +7,7 @@ checkpoint for the next, as it does when it is started on a schedule.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstats import filesystem
@@ -32,23 +32,30 @@ def _deliver(job: StreamJob, staging: str, deliveries: Sequence[Sequence[str]])
     return job.read()
 
 
+def _delivery_of(rows: DataFrame, arrival: str, cuts: Sequence[str]) -> Column:
+    """The number of cuts before a row. Rows right at a cut, which may be most, are dealt to both its sides."""
+    passed = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+    met = sum(((F.col(arrival) == cut).cast("int") for cut in cuts), F.lit(0))
+    return passed + F.pmod(F.hash(*rows.columns), met + 1)
+
+
 def replay_rows(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream all ``rows`` through ``job`` in order of the column ``arrival``, and return its result.
+    """Stream all ``rows`` through ``job`` in order of its input column ``arrival``, and return its result.
 
     The deliveries are cut at quantiles of ``arrival``, so the rows needn't be shuffled into order.
     """
-    spark = job.spark
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    spark, rows = job.spark, rows.select(*job.input_schema.names)
+    shares = [number / deliveries for number in range(deliveries)]
     quantiles = F.percentile_approx(arrival, shares, 100).cast("array<string>")
-    count, ends = rows.select(F.count(F.lit(1)), quantiles).first()
-    delivery = sum((F.when(F.col(arrival) > end, 1).otherwise(0) for end in ends or ()), F.lit(0))
+    count, starts = rows.select(F.count(F.lit(1)), quantiles).first()
+    delivery = _delivery_of(rows, arrival, starts[1:] if starts else ())
 
     even_share = math.ceil(count / deliveries / spark.sparkContext.defaultParallelism)
     rows_per_task = min(max(even_share, FEWEST_ROWS_PER_TASK), MOST_ROWS_PER_TASK)
     state_partitions = max(1, math.ceil(count / deliveries / rows_per_task))
 
     with scratch_folder(spark, "history") as staging:
-        writer = rows.select(*job.input_schema.names, delivery.alias("delivery")).write.partitionBy("delivery")
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.mode("append").option("maxRecordsPerFile", rows_per_task).parquet(staging)
         with using_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
             return _deliver(job, staging, [[name] for name in filesystem.names(spark, staging)])

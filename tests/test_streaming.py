@@ -10,6 +10,7 @@ from airstats.sinks.tables import FolderTable
 from airstats.sources.line_tables import unpack_lines
 from airstats.sources.snapshot import read_table, table_path
 from airstats.streaming import disruptions, feed, sql, stats
+from airstats.streaming.replay import DELIVERIES, replay_rows
 from tests.support import (
     FLIGHT_HEADER,
     arrow_table,
@@ -20,6 +21,7 @@ from tests.support import (
     loaded_row,
     staged_row,
     stop,
+    table,
     write_files,
 )
 
@@ -137,3 +139,9 @@ def test_neither_an_older_run_nor_an_unfit_row_replaces_a_loaded_one(spark, tmp_
     target = deliver(job, "staged_stats", [staged_row(1, "AAA", jan(1), 6), staged_row(3, "AAA", jan(1), 2**31)])
     assert_rows(target, [(*loaded_row("AAA", jan(1), 5), 2)])
     assert_rows(spark.read.parquet(f"{job.output}/rejects").select("run_id", "reason"), [(3, "count_overflow")])
+
+
+def test_a_replay_takes_several_batches_even_if_all_rows_arrived_at_once(spark, tmp_path):
+    staged = table(spark, "staged_stats", [staged_row(1, "AAA", jan(day)) for day in range(1, 31)])
+    assert replay_rows(stats.StatsToWarehouse(spark, str(tmp_path)), staged, "run_id").count() == 30
+    assert len(list(tmp_path.glob("rejects/load=batch-*"))) == DELIVERIES
