@@ -31,8 +31,8 @@ def _number_flag(number: Column) -> Column:
 def text_flag(text: Column) -> Column:
     """True for a set flag, false for a cleared one, and null for null or any other text."""
     return (
-        F.when(text.isin("False", *_USUAL_ZEROS), False)
-        .when(text.isin("True", *_USUAL_ONES) | is_word(text, SET_WORDS), True)
+        F.when(text.isin("False", "false", *_USUAL_ZEROS), False)
+        .when(text.isin("True", "true", *_USUAL_ONES) | is_word(text, SET_WORDS), True)
         .when(is_word(text, CLEARED_WORDS), False)
         .otherwise(_number_flag(to_number(strip(text))))
     )

@@ -46,7 +46,7 @@ def _traffic_residual() -> Column:
 
 
 def _with_rate_residuals(days: DataFrame) -> DataFrame:
-    """Judge the three rates against the airport's rates on the days that look ordinary so far."""
+    """Compare the three rates with the airport's rates on the days that look ordinary so far."""
     airport, flights = Window.partitionBy("airport"), F.col("total_flights")
     expectations, residuals = {}, {}
     for name, count_name in list(RESIDUALS.items())[1:]:

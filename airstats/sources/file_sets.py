@@ -40,6 +40,15 @@ def is_selected(path: Column) -> Column:
     return ~path.contains("/") & path.endswith(CSV_SUFFIX)
 
 
+def from_selected_file(spark: SparkSession, folder: str) -> Column:
+    """Whether a scanned row is from a selected file of ``folder``.
+
+    Spark skips files by this condition but tests every row again, so the URI is neither cut nor decoded.
+    """
+    directly_inside = F.concat(F.lit(f"{filesystem.uri(spark, folder)}/"), "_metadata.file_name")
+    return (file_uri() == directly_inside) & file_uri().endswith(CSV_SUFFIX)
+
+
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the files that the transform reads from ``folder``, in name order."""
     found = filesystem.names(spark, folder, files_only=True)
@@ -55,7 +64,7 @@ class FileSet:
 
     @cached_property
     def _selection(self) -> Column:
-        return is_selected(path_below(self.spark, self.source, file_uri()))
+        return from_selected_file(self.spark, self.source)
 
     def scan(self, reader: DataFrameReader) -> DataFrame:
         """Load the files with ``reader``. Those not selected are left out at planning, unopened."""

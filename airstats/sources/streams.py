@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from airstats.filesystem import literal_pattern
-from airstats.sources.file_sets import file_uri, is_selected, path_below
+from airstats.sources.file_sets import from_selected_file
 
 DEFAULT_FILES_PER_BATCH = 1_000
 
@@ -32,4 +32,4 @@ def csv_file_stream(spark: SparkSession, folder: str, files_per_batch: int = DEF
     """
     reader = _reader(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
     files = reader.load(literal_pattern(folder))
-    return files.where(is_selected(path_below(spark, folder, file_uri()))).select("path")
+    return files.where(from_selected_file(spark, folder)).select("path")

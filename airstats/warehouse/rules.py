@@ -8,7 +8,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from airstats.schemas import AIRPORT_WIDTH, COUNTS, MEASURES, PERCENTAGES, WAREHOUSE_SCHEMA
 
