@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from airstats import filesystem
 from airstats.catalog import QUERIES
+from airstats.models import arrival_delay, departure_delay
 from airstats.plans import archive, batch, load, transform
 from airstats.plans.corrections import CurrentFlights
 from airstats.plans.refresh import StoredStats
@@ -45,6 +46,8 @@ STREAMS = {
     "cancellation-waves": disruptions.CancellationWaves,
 }
 
+MODELS = {"departure-delay": departure_delay, "arrival-delay": arrival_delay}
+
 ROWS_SHOWN = 20
 
 
@@ -142,6 +145,18 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     log_rows(log, "some rows of the result", job.read(), ROWS_SHOWN)
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a delay model on flight records and save it."""
+    MODELS[args.kind].train(spark.read.parquet(args.input), args.model)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score flight records with a saved model, and log its quality on those whose outcome is known."""
+    model = MODELS[args.kind]
+    model.score(spark.read.parquet(args.input), args.model).write.parquet(args.output)
+    model.assess(spark.read.parquet(args.output))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Apply a report, check, model or job rehearsal to a snapshot folder."""
     result = QUERIES[args.name](spark, args.snapshot)
@@ -220,6 +235,12 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--horizon", help='how long after its receipt a row is remembered, such as "7 days"')
     sub.add_argument("--files-per-batch", type=int, default=streams.DEFAULT_FILES_PER_BATCH)
 
+    sub = command(_train, input=records, model="new folder for the model")
+    sub.add_argument("kind", choices=MODELS)
+
+    sub = command(_score, input=records, model="folder of the saved model", output="new folder for the predictions")
+    sub.add_argument("kind", choices=MODELS)
+
     sub = command(_query, snapshot="folder of the six Parquet tables")
     sub.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")

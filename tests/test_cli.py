@@ -76,6 +76,13 @@ def test_check_writes_its_findings(spark, airstats, tmp_path):
     assert_rows(quarantined.drop("line_text"), [(name, 3, "long_airport") for name in ("a.csv", "b.csv")])
 
 
+def test_records_are_scored_with_a_model_trained_earlier(spark, airstats, tmp_path, log):
+    assert airstats("train departure-delay --input ~/flights.parquet --model ~/model") == 0
+    assert airstats("score departure-delay --input ~/flights.parquet --model ~/model --output ~/scored") == 0
+    assert spark.read.parquet(f"{tmp_path}/scored").where("delay_probability < 0.5").count() == 2
+    assert "labelled=2" in log.text
+
+
 @pytest.mark.parametrize(
     ("line", "result", "rows"),
     [
