@@ -1,6 +1,7 @@
 """Splitting CSV lines and reading their cells. No text, however odd, makes these expressions fail."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,6 +83,7 @@ def split_cells(line: Column) -> Column:
 
 
 def positions_in(header: Column, names: Sequence[str]) -> list[Column]:
-    """Where a header line first has each of ``names``, in any case, counting from 1; 0 if it doesn't."""
-    found = split_cells(F.lower(F.coalesce(header, F.lit(""))))
+    """Where a header line first has each of some ASCII ``names``, in any case, from 1; 0 if it doesn't."""
+    # ``lower`` would make every JVM spend about a second on loading the Unicode case tables.
+    found = split_cells(F.translate(F.coalesce(header, F.lit("")), ascii_uppercase, ascii_lowercase))
     return [F.array_position(found, name.lower()).cast("int") for name in names]
