@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -183,6 +183,14 @@ def _add_target(parser: ArgumentParser) -> None:
     add("--journal", help="folder that makes merges into another data source safe")
 
 
+def _add_choice(parser: ArgumentParser, name: str, choices: Mapping[str, object]) -> None:
+    """Add a positional argument, and explain each of its choices by the first line of its docstring."""
+    parser.add_argument(name, choices=choices, metavar=name.upper(), help="one of those listed below")
+    summaries = {key: (choice.__doc__ or "").partition("\n")[0].replace("``", "") for key, choice in choices.items()}
+    parser.epilog = "\n".join(f"{key}\n    {summary}" for key, summary in summaries.items())
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands. A parsed command carries its function as ``run``."""
     parser = ArgumentParser(prog="airstats", description="Daily airport statistics on Apache Spark.")
@@ -230,19 +238,19 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--before", type=datetime.fromisoformat, help="leave out records reported from then on")
 
     sub = command(_stream, input="folder in which files land", output="folder for checkpoint and tables")
-    sub.add_argument("job", choices=STREAMS)
+    _add_choice(sub, "job", STREAMS)
     sub.add_argument("--interval", help='time between batches, such as "1 minute"; default: stop when done')
     sub.add_argument("--horizon", help='how long after its receipt a row is remembered, such as "7 days"')
     sub.add_argument("--files-per-batch", type=int, default=streams.DEFAULT_FILES_PER_BATCH)
 
     sub = command(_train, input=records, model="new folder for the model")
-    sub.add_argument("kind", choices=MODELS)
+    _add_choice(sub, "kind", MODELS)
 
     sub = command(_score, input=records, model="folder of the saved model", output="new folder for the predictions")
-    sub.add_argument("kind", choices=MODELS)
+    _add_choice(sub, "kind", MODELS)
 
     sub = command(_query, snapshot="folder of the six Parquet tables")
-    sub.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    _add_choice(sub, "name", QUERIES)
     sub.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
     return parser
 

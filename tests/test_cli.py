@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from airstats import cli
+from airstats.catalog import QUERIES
 from airstats.sources.snapshot import table_path
 from airstats.warehouse.targets import open_warehouse
 from tests.support import (
@@ -111,7 +112,15 @@ def test_a_failure_is_logged_and_gives_status_one(airstats, log, line):
     assert log.messages[-1] == f"{line.split()[0]} failed"
 
 
-def test_the_process_exits_with_status_one_without_input(tmp_path):
+def test_the_help_explains_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__[:16]}" in shown for name, query in QUERIES.items())
+
+
+def test_the_process_exits_with_status_one_without_input(tmp_path, monkeypatch):
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
     paths = ["--input", f"{tmp_path}/absent", "--output", f"{tmp_path}/out"]
     command = [sys.executable, "-m", "airstats", "transform", *paths]
     ended = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, text=True, timeout=300)
