@@ -63,7 +63,8 @@ def score_days(flights: DataFrame) -> DataFrame:
     """Every airport-day's counts, its four residuals, their joint ``score``, and whether it is ``unusual``.
 
     Residuals are scaled down where an airport's ordinary days vary more than chance alone explains.
-    ``main_cause`` names the measure with the greatest residual.
+    ``main_cause`` names the measure with the greatest residual. A day without any record of the airport
+    is taken for a gap in the data, and isn't scored.
     """
     days = daily_counts(with_airport_day(flights)).withColumns(dict.fromkeys(RESIDUALS, F.lit(0.0)))
     judged = _with_rate_residuals(_with_rate_residuals(days)).withColumn("traffic_z", _traffic_residual())

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 from airstats.operators.records import FLIGHT_IDENTITY, VERSION_ORDER, with_flight_identity, without_repeats
 from airstats.schemas import extended
 from airstats.sinks.tables import FolderTable, by_month
-from airstats.workspace import store
+from airstats.workspace import scratch_scope, store
 
 _MONTHS = by_month("flightdate")
 
@@ -67,7 +67,8 @@ class CurrentFlights:
 
     def merge(self, flights: DataFrame) -> None:
         """Merge records, in any order and any number of times. Only their months are rewritten."""
-        self.table.merge(flights, _settle)
+        with scratch_scope():
+            self.table.merge(flights, _settle)
 
     def read(self) -> DataFrame:
         """The current record of each flight, with its number of versions and its first receipt."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from airstats.session import listing_settings, unset_among, using_settings
 from airstats.sinks.tables import FolderTable
 from airstats.sources.streams import DEFAULT_FILES_PER_BATCH, parquet_stream
-from airstats.workspace import Stored, store
+from airstats.workspace import Stored, scratch_scope, store
 
 # State for every row seen outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 # Counting the state's rows would cost a further lookup for every row written.
@@ -78,7 +78,8 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Storing the batch runs the stateful part just once. The copy is read by the job's own session,
         # because the stream's session has adaptive execution, and with it skew handling, turned off.
-        with store(rows, session=self.spark) as batch:
+        with scratch_scope():
+            batch = store(rows, session=self.spark)
             if batch.rows:
                 self.apply(batch, batch_id)
 

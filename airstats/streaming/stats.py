@@ -62,8 +62,7 @@ class FilesToDailyStats(_DailyStatsJob):
     def apply(self, batch: Stored, batch_id: int) -> None:
         # The source limits the number of files per batch.
         paths = [path for (path,) in batch.frame.collect()]
-        with store(daily_counts(read_flight_files(self.spark, paths))) as counts:
-            self._add(counts.frame, batch_id)
+        self._add(store(daily_counts(read_flight_files(self.spark, paths))).frame, batch_id)
 
 
 class CorrectedDailyStats(_DailyStatsJob):

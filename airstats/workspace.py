@@ -6,6 +6,9 @@ writing them measures their size, which decides whether they may be broadcast.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -22,6 +25,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 # What one field of a row is taken to need in memory, apart from any text.
 FIELD_BYTES = 16
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-process session may leave it unset."""
@@ -35,10 +40,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block takes as soon as it ends, for work that is repeated at length."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    """A new, empty folder in the shared folder, which is removed when its scope or the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), f"airstats-{label}")
     folder.remove_at_exit()
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
     return folder
 
 

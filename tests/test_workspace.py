@@ -6,16 +6,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstats.session import using_settings
-from airstats.workspace import BROADCAST_BYTES_SETTING, SHARED_FOLDER_SETTING, shared_folder, store
+from airstats.workspace import BROADCAST_BYTES_SETTING, SHARED_FOLDER_SETTING, scratch_scope, shared_folder, store
 from tests.support import Stop, assert_rows
 
 
+def is_kept(stored):
+    return Path(stored.folder.path.removeprefix("file:")).exists()
+
+
 def test_a_stored_result_lies_in_the_shared_folder_until_it_is_discarded(spark):
     with store(spark.range(3), top=F.max("id")) as stored:
         assert stored.folder.path.startswith(shared_folder(spark))
         assert (stored.rows, stored.metrics) == (3, {"top": 2})
         assert_rows(stored.frame, [(0,), (1,), (2,)])
-    assert not Path(stored.folder.path.removeprefix("file:")).exists()
+    assert not is_kept(stored)
+
+
+def test_a_scope_frees_only_what_was_stored_within_it(spark):
+    before = store(spark.range(1))
+    with pytest.raises(Stop), scratch_scope():
+        within = store(spark.range(1))
+        raise Stop
+    assert [is_kept(stored) for stored in (before, within, store(spark.range(1)))] == [True, False, True]
 
 
 def test_the_size_that_decides_on_a_broadcast_is_the_uncompressed_one(spark):
