@@ -21,7 +21,7 @@ from airstats.sources.flight_files import read_flight_files
 from airstats.sources.line_tables import original_path, unpack_lines
 from airstats.sources.snapshot import read_flights, read_table
 from airstats.sources.stats_files import read_stats_files
-from airstats.warehouse.rules import screen
+from airstats.warehouse.rules import control_totals, screen
 from airstats.warehouse.targets import absent_warehouse, copy_of_warehouse
 from airstats.workspace import scratch_path
 
@@ -78,6 +78,11 @@ def run_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def batch_control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month, the flights that would reach the warehouse, and those lost with rejected airport-days."""
+    return control_totals(airport_daily_stats(spark, sf_dir))
+
+
 def scan_flight_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five typed columns of every flight in the input folder, whatever its file's layout."""
     folder = _flight_folder(spark, sf_dir).path

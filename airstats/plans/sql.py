@@ -24,6 +24,17 @@ SELECT (SELECT count(*) FROM flights) AS flight_rows,
        (SELECT count(*) FROM warehouse_stats) AS target_rows
 """
 
+BATCH_CONTROL_TOTALS_SQL = f"""
+SELECT date_trunc('month', flightdate)::DATE AS month,
+       coalesce(nullif(concat_ws(',',
+           CASE WHEN origin IS NULL THEN 'null_airport' END,
+           CASE WHEN flightdate IS NULL THEN 'null_date' END,
+           CASE WHEN length(origin) > 3 THEN 'long_airport' END
+       ), ''), 'loaded') AS fate,
+       count(DISTINCT (origin, flightdate)) AS airport_days, {sql.COUNTS}
+FROM {OUTCOMES} GROUP BY 1, 2
+"""
+
 SCAN_FLIGHT_FILES_SQL = f"""
 SELECT file_path, {sql.day("flightdate")} AS flightdate, origin, {sql.is_set("cancelled")} AS cancelled,
        {sql.is_set("diverted")} AS diverted, {sql.number(sql.stripped("depdel15"))} AS depdel15

@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from airstats.functions.measures import sums
+from airstats.functions.times import month_of
 from airstats.schemas import AIRPORT_WIDTH, COUNTS, MEASURES, PERCENTAGES, WAREHOUSE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,10 @@ def _is_unfit() -> Column:
     return F.expr(" OR ".join(RULES.values()))
 
 
+def _broken_rules() -> Column:
+    return F.concat_ws(",", *(F.when(F.expr(broken), rule) for rule, broken in RULES.items()))
+
+
 def count_violations(stats: DataFrame, *by: str) -> DataFrame:
     """Per group, the number of rows, of those breaking each rule, and of those breaking any."""
     return stats.groupBy(*by).agg(
@@ -45,6 +51,17 @@ def count_violations(stats: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def control_totals(stats: DataFrame) -> DataFrame:
+    """The airport-days and their counts per month and ``fate``: ``loaded``, or the rules that they break.
+
+    The number of rejected rows doesn't show how many flights they take with them.
+    """
+    fate = F.when(_is_unfit(), _broken_rules()).otherwise("loaded")
+    return stats.groupBy(month_of("date").alias("month"), fate.alias("fate")).agg(
+        F.count(F.lit(1)).alias("airport_days"), *sums(*COUNTS)
+    )
+
+
 def fitting_rows(stats: DataFrame) -> DataFrame:
     """The rows that break no rule, in the warehouse's types. Percentages are rounded, not recomputed."""
     return stats.where(~_is_unfit()).withColumns({name: F.expr(_typed(name)) for name in MEASURES})
@@ -52,8 +69,7 @@ def fitting_rows(stats: DataFrame) -> DataFrame:
 
 def unfit_rows(stats: DataFrame) -> DataFrame:
     """The other rows, unchanged, with the names of the rules they break in ``reason``."""
-    reason = F.concat_ws(",", *(F.when(F.expr(broken), rule) for rule, broken in RULES.items()))
-    return stats.where(_is_unfit()).withColumn("reason", reason)
+    return stats.where(_is_unfit()).withColumn("reason", _broken_rules())
 
 
 @dataclass(frozen=True)

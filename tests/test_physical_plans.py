@@ -18,6 +18,7 @@ BUDGETS = {
     "airport_daily_stats": (STATS_INPUT, 2),
     "recent_airport_days": (STATS_INPUT, 1),
     "flight_flags": (f"record_id {STATS_INPUT}", 0),
+    "batch_control_totals": (STATS_INPUT, 2),
     "airport_period_rollup": (STATS_INPUT, 2),
     "network_daily_summary": (STATS_INPUT, 2),
     "rolling_week_rates": (STATS_INPUT, 2),

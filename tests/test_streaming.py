@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airstats.session import using_settings
 from airstats.sinks.tables import FolderTable
 from airstats.sources.line_tables import unpack_lines
 from airstats.sources.snapshot import read_table, table_path
@@ -36,6 +37,13 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every start opens one state store per shuffle partition, which is most of a small test's time."""
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def killed_and_resumed(spark, tmp_path, monkeypatch):
     """Runs a job until its second batch has made its first write, then lets a new instance finish."""
