@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from airstats.filesystem import OwnFolder
 
@@ -100,11 +100,20 @@ class Stored:
         self.folder.remove()
 
 
+def _variable_bytes(field: StructField) -> Column:
+    value, kind = F.col(f"`{field.name.replace('`', '``')}`"), field.dataType
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.octet_length(value)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.array_size(value).cast("long") * 8
+    return F.octet_length(F.to_json(value))
+
+
 def _row_bytes(frame: DataFrame) -> Column:
-    texts = [f"`{field.name}`" for field in frame.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    nested = [f"to_json(`{field.name}`)" for field in frame.schema if not isinstance(field.dataType, AtomicType)]
-    lengths = (f"coalesce(octet_length({value}), 0)" for value in texts + nested)
-    return F.expr(" + ".join([f"{FIELD_BYTES * len(frame.columns)}L", *lengths]))
+    variable = (StringType, BinaryType, ArrayType, MapType, StructType)
+    lengths = (_variable_bytes(field) for field in frame.schema if isinstance(field.dataType, variable))
+    fixed = F.lit(FIELD_BYTES * len(frame.columns)).cast("long")
+    return sum((F.coalesce(length, F.lit(0)) for length in lengths), fixed)
 
 
 def store(frame: DataFrame, session: SparkSession | None = None, **metrics: Column) -> Stored:
