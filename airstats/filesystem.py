@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator, Mapping
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -66,6 +67,20 @@ def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (entry.getPath().toString() for entry in system.globStatus(location) or ())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as settings or a manifest."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, never replacing anything."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it exists."""
     system, location = _resolve(spark, path)
