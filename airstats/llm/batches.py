@@ -6,15 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 SLICE_BYTES = 2 * 1024 * 1024
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows into slices of about ``size`` bytes of text. A longer text stays whole."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).to_numpy()
+        lengths = pc.binary_length(batch["text"]).to_numpy()
         starts = run_starts((np.cumsum(lengths, dtype=np.int64) - lengths) // size)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
@@ -51,6 +51,14 @@ def binary_column(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
 
 
+def bytes_and_offsets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column without nulls, and the :func:`boundaries` of its rows."""
+    wide = column.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    ends = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection on unsigned 64-bit integers that mixes all bits: the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

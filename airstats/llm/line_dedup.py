@@ -9,7 +9,6 @@ error rate is the same at any scale. All bits of a line lie in one 64-bit word.
 table of its few words that are not zero, and probing it is a join.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import islice
 
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstats.llm.batches import run_starts, text_slices
+from airstats.llm.batches import Batches, run_starts, text_slices
 from airstats.llm.corpus import attach, materialise, texts_of
 from airstats.operators.joins import lookup_join
 from airstats.workspace import Stored
@@ -40,7 +39,7 @@ def _line_keys(lines: pa.Array) -> pa.Array:
     return pc.ascii_lower(pc.ascii_trim_whitespace(lines))
 
 
-def _split_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+def _split_lines(batches: Batches, min_chars: int) -> Batches:
     for batch in text_slices(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         keys = _line_keys(lines.flatten())
@@ -62,7 +61,7 @@ def _address(segments: int) -> Column:
     return F.shiftleft(segment, _CELL_BITS) + F.col("hash").bitwiseAND((1 << _CELL_BITS) - 1)
 
 
-def _cells_by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells_by_segment(batches: Batches) -> Batches:
     """What a task adds to each segment. A cell is sent twice at most, however common its line is."""
     while chunk := [batch["address"].to_numpy() for batch in islice(batches, _BATCHES_PER_SUMMARY)]:
         addresses, counts = np.unique(np.concatenate(chunk), return_counts=True)
@@ -119,7 +118,7 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     split = texts.join(wanted, "doc_id").select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
     picked = F.transform("numbers", lambda line: F.struct(line.alias("line"), F.col("lines")[line].alias("key")))
 
-    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def normalise(batches: Batches) -> Batches:
         return (batch.set_column(2, "key", _line_keys(batch["key"])) for batch in batches)
 
     return split.select("doc_id", F.inline(picked)).mapInArrow(normalise, _LINES)

@@ -11,8 +11,17 @@ from airstats.llm.corpus import texts_of
 from airstats.llm.exact_dedup import find_exact_copies, without_white_space
 from airstats.llm.line_dedup import remove_repeated_lines
 from airstats.llm.mixing import plan_mix, weights_in_turn
+from airstats.llm.neighbours import nearest_neighbours
+from airstats.llm.packing import pack_pieces, token_pieces
 from airstats.llm.sharding import assign_shards, rendezvous_shard
+from airstats.llm.tokens import TokenFormat, tokenizer_file
+from airstats.llm.training_order import read_training_shards, write_training_shards
+from airstats.llm.warc import page_id_of, read_archives, write_archives
+from airstats.workspace import scratch_path
 
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_TEXT_ID = 50256
+SEQUENCE_TOKENS = 2048
 SHARDS = 16
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -53,3 +62,42 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     plan = plan_mix(read_corpus_table(spark, sf_dir), weights_in_turn(MIX_WEIGHTS), MIX_SHARE, MIX_MAX_COPIES)
     taken = F.col("size") * F.col("copies")
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+
+
+def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of ``documents`` in sequences of 2048 tokens, with a checksum of its ids."""
+    form = TokenFormat(tokenizer_file(TOKENIZER, tokenizer_dir), end_id=0, match_special=True)
+    pieces = token_pieces(documents, form, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, cutting only those that are longer."""
+    return packing_report(read_corpus_table(spark, sf_dir))
+
+
+def training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents written as shards of 16-bit ids in training order, and every slot as it is read back."""
+    folder = scratch_path(spark, "training-shards")
+    form = TokenFormat(tokenizer_file(TOKENIZER), END_OF_TEXT_ID, id_bytes=2)
+    write_training_shards(read_corpus_table(spark, sf_dir), folder, form, SEQUENCE_TOKENS)
+    return read_training_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest of all embeddings, by inner product, for every twentieth."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written to web archives, repeated payloads as revisits, and every record as it is read back."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_corpus_table(spark, sf_dir, "pages"), folder, min_revisit_bytes=0)
+    return read_archives(spark, folder, payloads=False).records.select(
+        page_id_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        page_id_of(F.col("refers_to")).alias("refers_to"),
+    )
