@@ -7,7 +7,7 @@ writing them measures their size, which decides whether they may be broadcast.
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
@@ -25,7 +25,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 # What one field of a row is taken to need in memory, apart from any text.
 FIELD_BYTES = 16
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# The folders of each open scope, the innermost last.
+_scopes: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,17 +44,22 @@ def shared_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch space that a block takes as soon as it ends, for work that is repeated at length."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_scope.reset, _scope.set(cleanup))
+    folders: list[OwnFolder] = []
+    token = _scopes.set((*_scopes.get(), folders))
+    try:
         yield
+    finally:
+        _scopes.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder in the shared folder, which is removed when its scope or the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), f"airstats-{label}")
     folder.remove_at_exit()
-    if cleanup := _scope.get():
-        cleanup.callback(folder.remove)
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
     return folder
 
 
@@ -100,6 +106,15 @@ class Stored:
         self.folder.remove()
 
 
+def hand_out(stored: Stored) -> Stored:
+    """Let a result outlive the scope in which it was stored: it passes to the scope around that one, if any."""
+    *outer, inner = _scopes.get()
+    inner.remove(stored.folder)
+    if outer:
+        outer[-1].append(stored.folder)
+    return stored
+
+
 def _variable_bytes(field: StructField) -> Column:
     value, kind = F.col(f"`{field.name.replace('`', '``')}`"), field.dataType
     if isinstance(kind, (StringType, BinaryType)):
