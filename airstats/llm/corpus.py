@@ -4,13 +4,13 @@ A corpus has the integer ``doc_id`` and the string ``text``. Operators read only
 return their findings by ``doc_id``, so further columns can have any name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstats.session import using_settings
-from airstats.workspace import Stored, store
+from airstats.workspace import Stored, hand_out, scratch_scope, store
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,6 +30,12 @@ def materialise(frame: DataFrame, **metrics: Column) -> Stored:
         return store(frame, **metrics)
 
 
+def conclude(work: Callable[[], DataFrame]) -> Stored:
+    """Materialise the result of ``work``, and free all other scratch space that it took."""
+    with scratch_scope():
+        return hand_out(materialise(work()))
+
+
 def _by_size(table: Stored) -> DataFrame:
     return F.broadcast(table.frame) if table.small else table.frame
 

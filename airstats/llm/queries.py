@@ -4,17 +4,19 @@ The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each a
 are reports with one row per document, piece or sequence, in which checksums stand for texts and token ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstats.llm.corpus import texts_of
 from airstats.llm.exact_dedup import find_exact_copies, without_white_space
 from airstats.llm.line_dedup import remove_repeated_lines
 from airstats.llm.mixing import plan_mix, weights_in_turn
+from airstats.llm.near_dedup import Likeness, find_near_copies
 from airstats.llm.neighbours import nearest_neighbours
 from airstats.llm.packing import pack_pieces, token_pieces
 from airstats.llm.sharding import assign_shards, rendezvous_shard
 from airstats.llm.tokens import TokenFormat, tokenizer_file
+from airstats.llm.toxicity import ToxicityClassifier, score_toxicity, train_toxicity
 from airstats.llm.training_order import read_training_shards, write_training_shards
 from airstats.llm.warc import page_id_of, read_archives, write_archives
 from airstats.workspace import scratch_path
@@ -101,3 +103,26 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "record_type",
         page_id_of(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class, where a link takes a Jaccard similarity of 0.85 between sets of five-word shingles."""
+    return find_near_copies(read_corpus_table(spark, sf_dir), Likeness(threshold=0.85, shingle_words=5))
+
+
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for measuring the classifier."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_classifier(documents: DataFrame, sf_dir: str) -> ToxicityClassifier:
+    """A classifier trained on ``documents``, with those of the folder's labels that are not held out."""
+    return train_toxicity(documents, read_corpus_table(documents.sparkSession, sf_dir, "labels").where(~held_out()))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out from training."""
+    documents = read_corpus_table(spark, sf_dir)
+    scores = score_toxicity(documents, toxicity_classifier(documents, sf_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
