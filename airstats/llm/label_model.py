@@ -15,8 +15,18 @@ import numpy as np
 UNKNOWN = -1
 NO_PARENT = -1
 
-_PSEUDO_DOCUMENTS = 1.0
-_MAX_STEPS = 200
+# Only a clear positive correlation counts evidence twice, so only that makes a dependency.
+_MIN_CORRELATION = 0.1
+
+# A rate that depends on a parent starts from the voter's plain rate, as if that were seen in so many documents.
+_BACK_OFF_DOCUMENTS = 2.0
+
+# What an unlabelled document weighs beside a labelled one. At full weight the many would redefine the hidden label
+# as whatever explains their votes best, such as toxicity in the commonest language alone. See Nigam et al., "Text
+# Classification from Labeled and Unlabeled Documents using EM" (2000).
+_UNLABELLED_WEIGHT = 0.1
+
+_MAX_STEPS = 500
 _TOLERANCE = 1e-6
 
 
@@ -25,22 +35,27 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def _correlations(prior: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    rates = np.einsum("yiib->yi", joint[..., 1, :])
+    covariance = np.einsum("y,yij->ij", prior, joint[..., 1, 1] - rates[:, :, None] * rates[:, None, :])
+    spread = np.sqrt(prior @ (rates * (1 - rates)))
+    return covariance / np.outer(spread, spread)
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """A fitted model. The first axis of every table is the label, 0 or 1.
+    """A fitted model. Tables by label have the label, 0 or 1, as their first axis.
 
-    ``joint[label, i, j, a, b]`` is the probability that voter i votes a and voter j votes b, given the label.
-    ``parents`` names for each voter the one on which it depends.
+    ``fire_rates`` holds each voter's rate of false alarms and its recall. ``correlations`` are those between every
+    two voters that remain when the label is given. ``parents`` names for each voter the one on which it depends,
+    and ``chances[label, voter, a, b]`` is the probability that it votes a when its parent votes b.
     """
 
     prior: np.ndarray
-    joint: np.ndarray
+    fire_rates: np.ndarray
+    correlations: np.ndarray
     parents: np.ndarray
-
-    @property
-    def fire_rates(self) -> np.ndarray:
-        """Each voter's rate of false alarms (label 0) and its recall (label 1)."""
-        return np.einsum("yii->yi", self.joint[..., 1, 1])
+    chances: np.ndarray
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -48,29 +63,15 @@ class LabelModel:
         fired = self.prior[:, None] * self.fire_rates
         return fired[1] / fired.sum(axis=0)
 
-    @property
-    def correlations(self) -> np.ndarray:
-        """The correlation between every two voters that remains when the label is given."""
-        rates = self.fire_rates
-        covariance = np.einsum("y,yij->ij", self.prior, self.joint[..., 1, 1] - rates[:, :, None] * rates[:, None, :])
-        spread = np.sqrt(np.diag(covariance))
-        return covariance / np.outer(spread, spread)
-
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of 0/1 ``votes``."""
-        log_odds = np.full(len(votes), math.log(self.prior[1] / self.prior[0]))
-        evidence = np.log(self.joint[1] / self.joint[0])
-        for voter, parent in enumerate(self.parents):
-            own = votes[:, voter]
-            if parent == NO_PARENT:
-                log_odds += evidence[voter, voter, own, own]
-            else:
-                given = votes[:, parent]
-                log_odds += evidence[voter, parent, own, given] - evidence[parent, parent, given, given]
-        return sigmoid(log_odds)
+        evidence = np.log(self.chances[1] / self.chances[0])
+        log_odds = sum(evidence[voter, votes[:, voter], votes[:, parent]] for voter, parent in enumerate(self.parents))
+        return sigmoid(math.log(self.prior[1] / self.prior[0]) + log_odds)
 
 
 def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """At ``[i, j, a, b]``, the weight of the rows in which voter i votes a and voter j votes b."""
     sides = (1.0 - votes, votes.astype(float))
     return np.moveaxis([[(first.T * weights) @ second for second in sides] for first in sides], (0, 1), (2, 3))
 
@@ -79,7 +80,7 @@ def _strongest_forest(prior: np.ndarray, joint: np.ndarray, documents: float) ->
     """Each voter's parent in a maximum spanning forest. An edge must pay for its parameters, as by the BIC."""
     independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
     information = np.einsum("y,yijab->ij", prior, joint * np.log(joint / independent))
-    gains = documents * information - math.log(documents + 2)
+    gains = (documents * information - math.log(documents + 2)) * (_correlations(prior, joint) >= _MIN_CORRELATION)
     parents, best, waiting = np.full(len(gains), NO_PARENT), np.zeros(len(gains)), np.ones(len(gains), bool)
     while waiting.any():
         voter = np.where(waiting, best, -np.inf).argmax()
@@ -89,27 +90,33 @@ def _strongest_forest(prior: np.ndarray, joint: np.ndarray, documents: float) ->
     return parents
 
 
-def _maximise(votes: np.ndarray, counts: np.ndarray, belief: np.ndarray, correlated: bool) -> LabelModel:
+def _maximise(votes: np.ndarray, counts: np.ndarray, belief: np.ndarray) -> LabelModel:
     weights = np.array([counts * (1 - belief), counts * belief])
     prior = (weights.sum(axis=1) + [1.0, 0.1]) / (counts.sum() + 1.1)
+    pairs = np.array([_pair_counts(votes, share) for share in weights])
     # Both labels are smoothed in proportion to their size, so that a voter that never fires says nothing.
-    smoothing = (_PSEUDO_DOCUMENTS * prior)[:, None, None, None, None]
-    pairs = np.array([_pair_counts(votes, share) for share in weights]) + smoothing
-    joint = pairs / pairs.sum(axis=(3, 4), keepdims=True)
-    parents = _strongest_forest(prior, joint, counts.sum()) if correlated else np.full(votes.shape[1], NO_PARENT)
-    return LabelModel(prior, joint, parents)
+    smoothed = pairs + 0.25 * prior[:, None, None, None, None]
+    joint = smoothed / smoothed.sum(axis=(3, 4), keepdims=True)
+    parents = _strongest_forest(prior, joint, counts.sum())
+
+    plain = np.einsum("yiiab->yia", joint)
+    with_parent = pairs[:, np.arange(len(parents)), parents] * (parents != NO_PARENT)[:, None, None]
+    backed = with_parent + _BACK_OFF_DOCUMENTS * plain[..., None]
+    chances = backed / backed.sum(axis=2, keepdims=True)
+    return LabelModel(prior, plain[..., 1], _correlations(prior, joint), parents, chances)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit the model to rows of 0/1 ``votes``, each seen ``counts`` times with a label of 0, 1 or ``UNKNOWN``.
 
-    A vote speaks for label 1. The fit begins with independent voters and then admits their dependencies.
+    The fit starts from the belief that every vote speaks for label 1.
     """
     belief = np.where(labels == UNKNOWN, 1 - 0.5 ** votes.sum(axis=1), labels)
-    for correlated in (False, True):
-        for _ in range(_MAX_STEPS):
-            model = _maximise(votes, counts, belief, correlated)
-            earlier, belief = belief, np.where(labels == UNKNOWN, model.posterior(votes), labels)
-            if counts @ np.abs(belief - earlier) <= _TOLERANCE * counts.sum():
-                break
+    if (labels == 0).any() and (labels == 1).any():
+        counts = counts * np.where(labels == UNKNOWN, _UNLABELLED_WEIGHT, 1.0)
+    for _ in range(_MAX_STEPS):
+        model = _maximise(votes, counts, belief)
+        earlier, belief = belief, np.where(labels == UNKNOWN, model.posterior(votes), labels)
+        if counts @ np.abs(belief - earlier) <= _TOLERANCE * counts.sum():
+            break
     return model

@@ -25,7 +25,7 @@ from airstats.workspace import Stored, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_VOTER_PRECISION = 0.8
+_VOTER_PRECISION = 0.9
 _FEATURE_PRECISION = 0.8
 _PENALTY = 0.02
 _STEPS = 500
