@@ -1,8 +1,9 @@
 """File operations through the session's Hadoop configuration, so any path that Spark can read works."""
 
 import posixpath
-from collections.abc import Iterator, Mapping
-from contextlib import closing
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -10,6 +11,16 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from airstats.session import listing_settings, using_settings
 
+# What the names of the library's unfinished files start with.
+DRAFT = ".draft"
+
+# The names that Spark's readers pass over, and those among them that hold no data but a writer's bookkeeping.
+_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(?:started|committed)_[0-9]+"
+    r"|\..*\.crc|\.DS_Store|\.(?:spark-staging|draft)-[0-9a-f-]+"
+)
+
 
 def _path_class(spark: SparkSession) -> JavaClass:
     return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
@@ -26,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, entries: Iterable[str]) -> list[str]:
+    """The paths of those ``entries`` that ``folder`` has, found without listing it."""
+    path, (system, _) = _path_class(spark), _resolve(spark, folder)
+    return [f"{folder}/{entry}" for entry in entries if system.exists(path(f"{folder}/{entry}"))]
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as the absolute, percent-encoded URI that Spark reports in ``_metadata.file_path``."""
     system, location = _resolve(spark, path)
@@ -51,14 +68,13 @@ def load(spark: SparkSession, reader: DataFrameReader, *paths: str) -> DataFrame
         return reader.load([literal_pattern(path) for path in paths])
 
 
-def names(spark: SparkSession, folder: str, *, files_only: bool = False) -> list[str]:
-    """The sorted names in ``folder``, without those that Spark hides (a leading ``_`` or ``.``)."""
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``, without the hidden ones."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    entries = (entry for entry in system.listStatus(location) if not files_only or entry.isFile())
-    found = (entry.getPath().getName() for entry in entries)
-    return sorted(name for name in found if not name.startswith(("_", ".")))
+    found = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in found if not is_hidden(name))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
@@ -67,6 +83,37 @@ def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (entry.getPath().toString() for entry in system.globStatus(location) or ())
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file for its name, even if they are given its path."""
+    return bool(_HIDDEN.fullmatch(posixpath.basename(path)))
+
+
+def hidden_files(spark: SparkSession, path: str, *, below: bool) -> dict[str, int]:
+    """The URIs and lengths of the data files that Spark misses at ``path``, or also ``below`` it.
+
+    Hadoop picks out the hidden names, so this costs nothing in Python for the others.
+    """
+    system, location = _resolve(spark, path)
+    if system.isFile(location):
+        entries = [system.getFileStatus(location)]
+    else:
+        entries = list(system.listStatus(location, spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*")))
+        level = f"{literal_pattern(path)}/[!_.]*"
+        while below and system.globStatus(_path_class(spark)(f"{level}/*")):
+            entries += system.globStatus(_path_class(spark)(f"{level}/[_.]*"))
+            level += "/[!_.]*"
+    entries, found = [entry for entry in entries if is_hidden(entry.getPath().getName())], {}
+    while entries:
+        entry = entries.pop()
+        if _BOOKKEEPING.fullmatch(entry.getPath().getName()):
+            continue
+        if entry.isFile():
+            found[uri(spark, entry.getPath().toString())] = entry.getLen()
+        elif below:
+            entries += system.listStatus(entry.getPath())
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as settings or a manifest."""
     system, location = _resolve(spark, path)
@@ -102,6 +149,33 @@ def move(spark: SparkSession, destinations: Mapping[str, str]) -> None:
             raise OSError(f"could not move {source} to {destination}")
 
 
+def _rename_over(spark: SparkSession, source: str, destination: str) -> None:
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, destination)
+    if system.isDirectory(new):
+        raise IsADirectoryError(destination)
+    if system.getUri().getScheme() == "file":
+        # The draft's checksum file moves along only to replace an earlier one, so the result is one plain file.
+        plain = system.getRawFileSystem()
+        moved = plain.rename(old, new)
+        if moved and plain.exists(system.getChecksumFile(new)):
+            moved = plain.rename(system.getChecksumFile(old), system.getChecksumFile(new))
+        if not moved:
+            raise OSError(f"could not move {source} to {destination}")
+    else:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, new, overwrite)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path for a new version of the file at ``path``, which takes that name only if the block succeeds."""
+    with OwnFolder(spark, posixpath.dirname(path), DRAFT) as drafts:
+        yield f"{drafts}/file"
+        _rename_over(spark, f"{drafts}/file", path)
+
+
 class OwnFolder:
     """A new folder with a unique name. Such folders are the only thing that the library ever removes.
 

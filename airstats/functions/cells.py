@@ -59,15 +59,16 @@ def to_day(text: Column) -> Column:
     return F.when(matches(text, ISO_DAY), text.try_cast("date"))
 
 
-def raw_cells(line: Column) -> Column:
+def raw_cells(line: Column, needed: int | None = None) -> Column:
     """The cells of a CSV line, still in their quotes. An empty line has none.
 
-    Unlike ``from_csv`` this needs no schema, so it can tell how many cells a line really has.
+    Unlike ``from_csv`` this needs no schema and has no limit on the cells of a line. If only the first ``needed``
+    matter, the others may stay in one piece.
     """
     return (
         F.when(line == "", F.array().cast("array<string>"))
         .when(line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1))
-        .otherwise(F.split(line, ","))
+        .otherwise(F.split(line, ",", -1 if needed is None else needed + 1))
     )
 
 
@@ -77,6 +78,12 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), content).otherwise(cell)
 
 
+def cell_at(cells: Column, position: Column | int) -> Column:
+    """The value of the raw cell at ``position``, counted from 1; null if it is missing or empty."""
+    cell = F.get(cells, position - 1)
+    return F.when(~cell.isin("", '""', '"'), unquote(cell))
+
+
 def split_cells(line: Column) -> Column:
     """The values of all cells of a CSV line."""
     return F.transform(raw_cells(line), unquote)

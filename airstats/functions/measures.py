@@ -33,6 +33,6 @@ def percentages() -> dict[str, Column]:
     The division comes first. Multiplying first gives doubles that round differently now and then.
     """
     return {
-        name: F.round(F.col(count) / F.col("total_flights") * 100, 2)
+        name: F.round(F.try_divide(count, "total_flights") * 100, 2)
         for name, count in COUNT_OF_PERCENTAGE.items()
     }

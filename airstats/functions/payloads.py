@@ -12,16 +12,18 @@ _STRICT_JSON = {
 }
 
 
-def object_members(payload: Column, names: Sequence[str]) -> Column:
+def object_members(payload: Column, names: Sequence[str], typed: Sequence[str] = ()) -> Column:
     """The named members of a payload as text, or null unless it is exactly one complete JSON object.
 
+    The ``typed`` members are variants, which tell a string from a number.
+
     ``from_json`` stops at the end of the first value and ignores whatever follows. So the payload is
     parsed as the first element of a list whose second is a seal made from the payload's hash. The seal
     is found in its place only if the payload neither breaks off nor goes on.
     """
     seal = F.xxhash64(payload).cast("string")
     wrapped = F.concat(F.lit('{"parts":['), payload, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    members = ", ".join(f"`{name}` string" for name in (*names, "_seal"))
+    members = ", ".join(f"`{name}` {'variant' if name in typed else 'string'}" for name in (*names, *typed, "_seal"))
     parsed = F.from_json(wrapped, f"parts array<struct<{members}>>, fault string", _STRICT_JSON)
 
     def checked(whole: Column) -> Column:
@@ -30,3 +32,8 @@ def object_members(payload: Column, names: Sequence[str]) -> Column:
 
     # The lambda's argument makes the three uses share one parse, which the optimizer would split up.
     return F.transform(F.array(parsed), checked)[0]
+
+
+def json_string(member: Column) -> Column:
+    """The text of a typed member that is a JSON string, and null for any other."""
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

@@ -90,6 +90,13 @@ def named_cell(name: str) -> str:
     return f"nullif(cells[list_position(names, '{name}')], '')"
 
 
+def as_loaded(stats: str) -> str:
+    """A query for statistics with its measures in the warehouse's types."""
+    types = ["INTEGER"] * 4 + ["DECIMAL(5, 2)"] * 3
+    measures = (f"{name}::{kind} AS {name}" for name, kind in zip(MEASURE_NAMES.split(", "), types))
+    return f"SELECT airport, date, {', '.join(measures)} FROM ({stats})"
+
+
 def daily_stats(outcomes: str) -> str:
     """The statistics per airport and day of a relation with the columns of ``OUTCOMES``."""
     return f"""SELECT *, {PERCENTAGES} FROM (

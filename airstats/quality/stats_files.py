@@ -5,15 +5,13 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType
 
 from airstats.functions import cells
 from airstats.functions.flags import holds
 from airstats.schemas import HANDOVER_SCHEMA
 from airstats.sources.line_tables import is_data_line, is_header, pack_folder
-from airstats.sources.stats_files import read_stats_files
+from airstats.sources.stats_files import handover_cells, read_stats_files
 
-_READERS = {DateType(): cells.to_day, IntegerType(): cells.to_integer, DoubleType(): cells.to_number}
 _FILES_NAMED = 10
 
 
@@ -25,14 +23,10 @@ def validate_files(lines: DataFrame) -> DataFrame:
     """Per file of a line table: whether its header is right, and how many lines are of the wrong width
     or hold an unreadable cell. Empty cells are fine. A file without any fault is ``accepted``.
     """
-    values = [cells.unquote(F.get("cells", index)) for index in range(len(HANDOVER_SCHEMA))]
-    unreadable = [
-        (value != "") & _READERS[field.dataType](value).isNull()
-        for value, field in zip(values, HANDOVER_SCHEMA)
-        if field.dataType in _READERS
-    ]
+    texts, values = zip(*handover_cells(F.col("cells")).values())
+    unreadable = (text.isNotNull() & value.isNull() for text, value in zip(texts, values))
     right_width = F.size("cells") == len(HANDOVER_SCHEMA)
-    right_names = F.array(*map(F.lower, values)) == F.lit(HANDOVER_SCHEMA.names)
+    right_names = F.array(*map(F.lower, texts)) == F.lit(HANDOVER_SCHEMA.names)
     is_data = F.col("is_data")
     return (
         lines.withColumns({"cells": cells.raw_cells(F.col("line_text")), "is_data": is_data_line()})

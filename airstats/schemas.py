@@ -32,6 +32,11 @@ AIRPORT_WIDTH = 3
 DATE_FORMAT = "yyyy-MM-dd"
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark takes it literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def schema_of(**columns: DataType) -> StructType:
     """A schema with the given nullable columns."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])

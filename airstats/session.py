@@ -38,6 +38,14 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return unset_among(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further ``settings``. What it reads keeps them, whenever and wherever it runs."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` within the block and put the earlier values back afterwards."""

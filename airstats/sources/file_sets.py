@@ -1,15 +1,22 @@
-"""Sets of input files, and the place of each row within its file."""
+"""Sets of input files: which files belong to one, and their lines."""
 
-from collections.abc import Sequence
+import codecs
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import filterfalse
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstats import filesystem
+from airstats.functions.cells import is_blank
 from airstats.operators.joins import lookup_join
 from airstats.schemas import DATE_FORMAT
+from airstats.session import session_with
+from airstats.task_files import open_file
 from airstats.workspace import store
 
 CSV_SUFFIX = ".csv"
@@ -23,6 +30,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The suffixes by which Hadoop knows a compressed file.
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+
+# The part of ``monotonically_increasing_id`` that counts the rows of a task.
+_ROW_IN_TASK = (1 << 33) - 1
+_CHUNK_BYTES = 4 * 1024 * 1024
+
 
 def file_uri() -> Column:
     """The URI of the file that a scanned row comes from."""
@@ -31,8 +45,12 @@ def file_uri() -> Column:
 
 def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The plain path of a file's ``uri`` relative to ``folder``."""
-    encoded = F.substr(uri, F.lit(len(filesystem.uri(spark, folder)) + 2))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return percent_decoded(F.substr(uri, F.lit(len(filesystem.uri(spark, folder)) + 2)))
+
+
+def percent_decoded(text: Column) -> Column:
+    """``text`` with its %XX escapes resolved. A plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def is_selected(path: Column) -> Column:
@@ -49,57 +67,130 @@ def from_selected_file(spark: SparkSession, folder: str) -> Column:
     return (file_uri() == directly_inside) & file_uri().endswith(CSV_SUFFIX)
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the files that the transform reads from ``folder``, in name order."""
-    found = filesystem.names(spark, folder, files_only=True)
-    return [f"{folder.rstrip('/')}/{name}" for name in found if name.endswith(CSV_SUFFIX)]
+def with_places(scan: DataFrame) -> DataFrame:
+    """Add the ``file`` (a URI) and the ``_split`` of each scanned row, and a ``_serial`` that counts a task's rows."""
+    serial = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    places = (file_uri().alias("file"), F.col("_metadata.file_block_start").alias("_split"), serial.alias("_serial"))
+    return scan.select(*places, "*")
+
+
+def is_first_line() -> Column:
+    """Whether a row of :meth:`FileSet.lines` is line 1 of its file."""
+    return (F.col("_split") == 0) & (F.col("_serial") == 0)
+
+
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that start within each split, as Spark's text source would give them."""
+    for uri, start, end in (split.values() for batch in batches for split in batch.to_pylist()):
+        with open_file(uri) as file:
+            if start:
+                file.seek(start - 1)
+                file.readline()
+            elif file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+                file.seek(0)
+            serial = 0
+            while file.tell() < end and (chunk := file.read(min(_CHUNK_BYTES, end - file.tell()))):
+                lines = (chunk if chunk.endswith(b"\n") else chunk + file.readline()).splitlines()
+                serials = range(serial, serial := serial + len(lines))
+                places = {"file": [uri] * len(lines), "_split": [start] * len(lines), "_serial": serials}
+                yield pa.record_batch({**places, "line": lines})
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """The selected files of a folder, or an explicit list of files, to be scanned in any format."""
+    """A list of files, or the selected files of a folder, or with ``everything`` all files at and below a path.
+
+    Spark's readers pass over names that start with ``_`` or ``.``. Such files belong to the set like any other,
+    unless they are a writer's bookkeeping, and tasks read them through Arrow.
+    """
 
     spark: SparkSession
     source: str | Sequence[str]
+    everything: bool = False
 
     @cached_property
-    def _selection(self) -> Column:
-        return from_selected_file(self.spark, self.source)
-
-    def scan(self, reader: DataFrameReader) -> DataFrame:
-        """Load the files with ``reader``. Those not selected are left out at planning, unopened."""
-        if not isinstance(self.source, str):
-            if not self.source:
-                raise FileNotFoundError("the list of flight files is empty")
-            return filesystem.load(self.spark, reader, *self.source)
+    def hidden(self) -> dict[str, int]:
+        """The URIs and lengths of the files that Spark's readers pass over."""
+        paths = [self.source] if isinstance(self.source, str) else filter(filesystem.is_hidden, self.source)
+        found = reduce(dict.__or__, (filesystem.hidden_files(self.spark, p, below=self.everything) for p in paths), {})
+        return {uri: length for uri, length in found.items() if not self._selects or uri.endswith(CSV_SUFFIX)}
+
+    @property
+    def _selects(self) -> bool:
+        return isinstance(self.source, str) and not self.everything
+
+    def _scans(self, reader: DataFrameReader) -> list[DataFrame]:
+        """The visible files as one scan, if there can be any. Those not selected are left out at planning."""
+        paths = [self.source] if isinstance(self.source, str) else list(filterfalse(filesystem.is_hidden, self.source))
+        if not paths:
+            return []
         # A recursive lookup stops Spark from taking a subfolder such as year=2019 for a partition.
-        everything = filesystem.load(self.spark, reader.option("recursiveFileLookup", "true"), self.source)
-        return everything.where(self._selection)
+        scan = filesystem.load(self.spark, reader.option("recursiveFileLookup", "true"), *paths)
+        return [scan.where(from_selected_file(self.spark, self.source)) if self._selects else scan]
+
+    def _united(self, parts: Sequence[DataFrame], **types: str) -> DataFrame:
+        """The rows of ``parts``, which may be none, in the set's own session."""
+        nothing = self.spark.sql(f"SELECT {', '.join(f'{kind}(NULL) {name}' for name, kind in types.items())} LIMIT 0")
+        return reduce(DataFrame.union, parts, nothing)
 
     @cached_property
     def listing(self) -> DataFrame:
         """``file`` (a URI) and ``length`` of every file that isn't empty."""
-        return self.scan(self.spark.read.format("binaryFile")).select(file_uri().alias("file"), "length")
+        parts = [scan.select(file_uri(), "length") for scan in self._scans(self.spark.read.format("binaryFile"))]
+        if filled := [item for item in self.hidden.items() if item[1]]:
+            parts.append(self.spark.createDataFrame(filled, "file string, length long"))
+        return self._united(parts, file="string", length="bigint")
+
+    def paths(self) -> list[str]:
+        """The sorted paths of the files that aren't empty."""
+        return sorted(unquote(row.file) for row in self.listing.collect())
+
+    def lines(self) -> DataFrame:
+        """Every ``line`` of every file, blank ones too, with its place as of :func:`with_places`.
+
+        Opening a file is declared to cost as much as a whole split, so that each split has a task to itself.
+        ``_serial`` then counts the lines of a split, and line 1 is known without any shuffle.
+        """
+        split_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        apart = {"spark.sql.files.openCostInBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+        parts = list(map(with_places, self._scans(session_with(self.spark, apart).read.format("text"))))
+        if any(self.hidden.values()):
+            parts.append(self._hidden_lines(split_bytes))
+        return self._united(parts, file="string", _split="bigint", _serial="bigint", line="string")
+
+    def data_lines(self) -> DataFrame:
+        """``file`` and ``line`` of the lines that are neither line 1 nor blank."""
+        return self.lines().where(~is_first_line() & ~is_blank(F.col("line"))).select("file", "line")
+
+    def nonblank_lines(self) -> DataFrame:
+        """Like :meth:`lines`, as if the blank ones weren't there."""
+        return self.lines().where(~is_blank(F.col("line"))).withColumn("_serial", F.monotonically_increasing_id())
+
+    def _hidden_lines(self, split_bytes: int) -> DataFrame:
+        if packed := [unquote(uri) for uri in self.hidden if uri.endswith(_COMPRESSED)]:
+            raise ValueError(f"compressed files can't be read under names that start with _ or .: {', '.join(packed)}")
+        splits = [
+            (uri, start, min(start + split_bytes, length))
+            for uri, length in self.hidden.items()
+            for start in range(0, length, split_bytes)
+        ]
+        return (
+            self.spark.createDataFrame(splits, "file string, start long, end long")
+            .repartition(len(splits), "file", "start")
+            .mapInArrow(_read_splits, "file string, _split long, _serial long, line binary")
+            .withColumn("line", F.col("line").cast("string"))
+        )
 
 
-def number_rows(scan: DataFrame, name: str, *, per_file: bool) -> DataFrame:
-    """Add ``file`` and each row's number, from 1 within its file or through all files in name order.
+def number_rows(placed: DataFrame, name: str, *, per_file: bool) -> DataFrame:
+    """Turn the places of :func:`with_places` into a number, from 1 within a file or through all in name order.
 
-    ``scan`` is an unfiltered scan of text or CSV files. Only the row counts of its splits are added up in
-    order, so no file has to pass through one task. The rows are stored with their places first, because
-    Spark may split the files differently for a second scan if executors have come or gone.
+    Only the row counts of the splits are added up in order, so no file has to pass through one task. The rows
+    are stored first, because Spark may split the files differently for a second scan if executors have come or gone.
     """
-    split = ["file", "_split"]
-    placed = store(
-        scan.select(
-            "*",
-            file_uri().alias("file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
-    ).frame
-    splits = placed.groupBy(*split).agg(F.max("_serial").alias("_last"), F.count(F.lit(1)).alias("_rows"))
+    split, rows = ["file", "_split"], store(placed).frame
+    splits = rows.groupBy(*split).agg(F.max("_serial").alias("_last"), F.count(F.lit(1)).alias("_rows"))
     so_far = Window.partitionBy("file").orderBy("_split") if per_file else Window.orderBy(*split)
     shifts = store(splits.select(*split, (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift")))
-    numbered = lookup_join(placed, shifts, split)
-    return numbered.select("file", (F.col("_serial") + F.col("_shift")).alias(name), *scan.columns)
+    number = (F.col("_serial") + F.col("_shift")).alias(name)
+    return lookup_join(rows, shifts, split).select("file", number, *placed.drop(*split, "_serial").columns)

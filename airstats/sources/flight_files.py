@@ -1,84 +1,66 @@
 """Reading flight CSV files whose columns differ in number, order and case from file to file.
 
-Spark's CSV reader applies one file's header to all files, which mixes up columns without a word. Here
-the files are read by position in a single scan, and each row's cells are picked by its own file's header.
+Spark's CSV reader applies one file's header to all files, which mixes up columns without a word. Here the files
+are read as lines in a single scan, and each line's cells are picked by its own file's header.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstats.functions.cells import positions_in, split_cells, to_day
+from airstats import filesystem
+from airstats.functions.cells import cell_at, positions_in, raw_cells, to_day
 from airstats.functions.flags import holds, text_flag, text_number
 from airstats.operators.joins import hot_keys, lookup_join
 from airstats.schemas import FLIGHT_FILE_COLUMNS
-from airstats.sources.file_sets import CSV_DIALECT, FileSet, file_uri, list_csv_files
-from airstats.sources.headers import read_headers
+from airstats.sources.file_sets import CSV_DIALECT, FileSet
+from airstats.sources.headers import read_layouts
 from airstats.workspace import Stored, store
 
 
-def _cell_at(position: Column, candidates: set[int]) -> Column:
-    """The cell at ``position``. Naming only the candidates lets the CSV parser skip all other cells."""
-    cell = F.lit(None).cast("string")
-    for candidate in sorted(candidates - {0}):
-        cell = F.when(position == candidate, F.col(f"cell_{candidate}")).otherwise(cell)
-    return cell
+def with_layouts(lines: DataFrame, files: FileSet, layouts: Stored) -> DataFrame:
+    """Give each line what ``layouts`` has for its ``file``. If that takes a shuffle, large files are salted."""
+    large_files = None if layouts.small else hot_keys(files.listing, ["file"], F.col("length"))
+    return lookup_join(lines, layouts, ["file"], "left", large_files)
 
 
-def _scan_cells(files: FileSet, usual_header: Sequence[str], width: int) -> DataFrame:
-    """``file`` and at least the first ``width`` cells of every line, named ``cell_1`` and so on.
+def _with_places(lines: DataFrame, files: FileSet, layouts: Stored, usual: Mapping[str, int]) -> DataFrame:
+    """Give each line the places of its file's columns.
 
-    The reader is given the usual header's names, so that it logs a warning only for files that differ.
-    """
-    cells = [f"cell_{position}" for position in range(1, max(width, len(usual_header), 1) + 1)]
-    names = [*usual_header, *cells[len(usual_header) :]]
-    usable = len({name.lower() for name in names if name.isidentifier() and name[0] != "_"}) == len(names)
-    schema = ", ".join(f"`{name}` string" for name in (names if usable else cells))
-    reader = files.spark.read.format("csv").options(**CSV_DIALECT).schema(schema)
-    return files.scan(reader).select(file_uri(), "*").toDF("file", *cells)
-
-
-def _with_places(rows: DataFrame, files: FileSet, layouts: Stored, usual: Mapping[str, int]) -> DataFrame:
-    """Give each row the places of its file's columns.
-
-    Only the files that depart from the ``usual`` places are looked up, so the rows aren't shuffled unless
+    Only the files that depart from the ``usual`` places are looked up, so the lines aren't shuffled unless
     even those are too many to broadcast.
     """
+    if layouts.metrics["alike"]:
+        layouts.discard()
+        return lines.withColumns({place: F.lit(position) for place, position in usual.items()})
     unusual = layouts.frame.where(F.array(*usual) != F.lit(list(usual.values()))).select("file", *usual)
     lookup = layouts.reduced_to(unusual) if layouts.small else store(unusual)
-    large_files = None if lookup.small else hot_keys(files.listing, ["file"], F.col("length"))
-    return lookup_join(rows, lookup, ["file"], "left", large_files).fillna(dict(usual))
+    return with_layouts(lines, files, lookup).fillna(dict(usual))
 
 
 def read_named_columns(files: FileSet, names: Sequence[str]) -> DataFrame:
     """``file`` (a URI) and the text of the named columns, null where a file or line lacks one."""
-    header, places = F.col("header"), [f"place_{index}" for index in range(len(names))]
-    found = read_headers(files).select("file", split_cells(header), *positions_in(header, names))
-    layouts = store(
-        found.toDF("file", "header", *places),
-        usual=F.mode(F.struct("header", *places)),
-        **{place: F.collect_set(place) for place in places},
+    places = [f"place_{index}" for index in range(len(names))]
+    layout = F.struct(*places)
+    layouts = read_layouts(
+        files,
+        dict(zip(places, positions_in(F.col("header"), names))),
+        usual=F.mode(layout),
+        alike=F.min(layout) == F.max(layout),
+        needed=F.max(F.array_max(F.array(*places))),
     )
-    usual_header, *usual_positions = layouts.metrics["usual"] or (None, *[0] * len(places))
-    usual = dict(zip(places, usual_positions))
-    in_use = {place: {position, *layouts.metrics[place]} for place, position in usual.items()}
-
-    rows = _scan_cells(files, usual_header or (), max(map(max, in_use.values())))
-    if all(len(positions) == 1 for positions in in_use.values()):
-        rows = rows.withColumns({place: F.lit(position) for place, position in usual.items()})
-        layouts.discard()
-    else:
-        rows = _with_places(rows, files, layouts, usual)
-    picked = (_cell_at(F.col(place), in_use[place]).alias(name) for name, place in zip(names, places))
-    return rows.select("file", *picked)
+    lines = _with_places(files.data_lines(), files, layouts, dict(zip(places, layouts.metrics["usual"])))
+    picked = (cell_at(F.col("cells"), F.col(place)).alias(name) for name, place in zip(names, places))
+    return lines.withColumn("cells", raw_cells(F.col("line"), layouts.metrics["needed"])).select("file", *picked)
 
 
 def read_flight_files(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """One typed row per flight in a folder's CSV files, or in a list of files.
 
-    The columns are ``file`` (a URI), flightdate, origin, cancelled, diverted and depdel15. Cells that are
-    missing, empty or unreadable become null, or false for the two flags. Fails if there are no files.
+    Line 1 of a file is its header, and every other line that isn't blank is a flight. The columns are ``file``
+    (a URI), flightdate, origin, cancelled, diverted and depdel15. Cells that are missing, empty or unreadable
+    become null, or false for the two flags. Fails if there are no files.
     """
     return read_named_columns(FileSet(spark, source), FLIGHT_FILE_COLUMNS).select(
         "file",
@@ -91,10 +73,13 @@ def read_flight_files(spark: SparkSession, source: str | Sequence[str]) -> DataF
 
 
 def read_with_inferred_types(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
-    """All columns of files that share one header, typed by Spark's inference.
+    """All columns of files that share one header, typed by Spark's own inference.
 
-    This is for exploring a delivery: inference costs an extra pass, and a differing header is an error.
+    This is for a quick look at a tidy delivery: a differing header or a hidden name is an error.
+    :func:`airstats.plans.ingest.ingest_files` takes any delivery.
     """
+    files = FileSet(spark, source)
+    if files.hidden:
+        raise ValueError(f"Spark's CSV reader would pass over {', '.join(files.hidden)}")
     reader = spark.read.format("csv").options(**CSV_DIALECT, inferSchema="true", enforceSchema="false")
-    paths = list_csv_files(spark, source) if isinstance(source, str) else source
-    return FileSet(spark, paths).scan(reader)
+    return filesystem.load(spark, reader, *files.paths())

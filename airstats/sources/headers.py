@@ -1,72 +1,55 @@
-"""The header line of every file in a set."""
+"""Line 1 of every file in a set, and what that line says about the file's columns."""
 
 import io
-import logging
-import sys
-from urllib.parse import quote, unquote
+from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
-from pyarrow import ArrowException
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstats.sources.file_sets import FileSet, file_uri
+from airstats.sources.file_sets import FileSet, is_first_line
+from airstats.task_files import open_stream
+from airstats.workspace import Stored, store
 
-log = logging.getLogger(__name__)
+# The suffixes under which Arrow and Hadoop are known to read the same bytes.
+_PEEKABLE = (".csv", ".txt", ".gz", ".bz2")
 
-# Tasks receive this module's functions as code, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Up to this many bytes, scanning the files takes less time than starting Python workers.
-SCAN_BYTES_SETTING = "spark.airstats.headerScanBytes"
-DEFAULT_SCAN_BYTES = 256 * 1024 * 1024
-
-# Spark's CSV reader passes over lines made of these characters when it looks for the header.
-_SKIPPED = "".join(map(chr, range(ord(" ") + 1)))
-
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def _peek(uri: str) -> str | None:
-    scheme, rest = uri.split(":", 1)
-    address = quote(unquote(rest), safe="/:@")
-    system, path = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{address}")
-    with io.TextIOWrapper(system.open_input_stream(path), encoding="utf-8-sig", errors="replace") as lines:
-        return next((line.rstrip("\n") for line in lines if line.strip(_SKIPPED)), None)
-
-
-def _can_peek(uri: str) -> bool:
+def _first_line(uri: str) -> str | None:
+    """Line 1 of a file; None if its codec, its file system or its credentials are known only to Hadoop."""
+    if not uri.endswith(_PEEKABLE):
+        return None
     try:
-        _peek(uri)
-    except (ArrowException, OSError) as error:
-        log.warning("Arrow can't open %s (%s); finding the headers takes a scan of all files", uri, error)
-        return False
-    return True
+        with io.TextIOWrapper(open_stream(uri), encoding="utf-8-sig", errors="replace") as lines:
+            return lines.readline().removesuffix("\n")
+    except (pa.ArrowException, OSError):
+        return None
 
 
-def _scanned_headers(files: FileSet) -> DataFrame:
-    lines = files.scan(files.spark.read.format("text")).where(F.col("_metadata.file_block_start") == 0)
-    return (
-        lines.where(F.btrim("value", F.lit(_SKIPPED)) != "")
-        .select(file_uri().alias("file"), "value", F.monotonically_increasing_id().alias("serial"))
-        .groupBy("file")
-        .agg(F.min_by("value", "serial").alias("header"))
-    )
+def _peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("header", pa.array(map(_first_line, batch["file"].to_pylist()), pa.string()))
 
 
-def read_headers(files: FileSet) -> DataFrame:
-    """``file`` (a URI) and ``header``, its first line that isn't blank. Fails if there are no files.
+def read_layouts(files: FileSet, columns: Mapping[str, Column], **metrics: Column) -> Stored:
+    """Per ``file`` (a URI), its ``header`` and ``columns`` made from that. Fails if there are no files.
 
-    Tasks read just the start of each file, so the cost follows the number of files and not their size.
-    Small sets, and file systems that only Hadoop can open, are scanned instead.
+    The header is line 1, even if it is blank. Tasks read just the start of each file, so the cost follows the
+    number of files and not their size. Files that Arrow can't open are scanned by Spark, which fails if it
+    can't either.
     """
-    listing = files.listing
-    size, example = listing.select(F.sum("length"), F.min("file")).first()
-    if example is None:
+
+    def described(headers: DataFrame) -> Stored:
+        return store(headers.withColumns(dict(columns)), unread=F.count_if(F.isnull("header")), **metrics)
+
+    peeked = described(files.listing.select("file").mapInArrow(_peek, "file string, header string"))
+    if not peeked.rows:
         raise FileNotFoundError(f"no CSV file with any content in {files.source}")
-    scan_bytes = int(files.spark.conf.get(SCAN_BYTES_SETTING, str(DEFAULT_SCAN_BYTES)))
-    if size <= scan_bytes or not _can_peek(example):
-        return _scanned_headers(files)
-    return listing.select("file", F.udf(_peek, "string", useArrow=True)("file").alias("header"))
+    if not peeked.metrics["unread"]:
+        return peeked
+    with peeked:
+        # Spark's own index of a scan's files is on this machine too, and holds more about each.
+        unread = [unquote(row.file) for row in peeked.frame.where(F.isnull("header")).select("file").collect()]
+        scanned = FileSet(files.spark, unread).lines().where(is_first_line()).select("file", "line")
+        return described(peeked.frame.where(F.isnotnull("header")).select("file", "header").union(scanned))

@@ -4,22 +4,29 @@ Snapshots keep CSV folders in this form, and the file checks work on it because
 stands. Line 1 of a file is its header.
 """
 
-from urllib.parse import unquote
-
+import posixpath
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstats import filesystem
 from airstats.filesystem import OwnFolder
 from airstats.functions.cells import is_blank
-from airstats.session import SPREAD_SMALL_WRITES, using_settings
-from airstats.sources.file_sets import number_rows, path_below
+from airstats.sources.file_sets import FileSet, number_rows, path_below, percent_decoded
+from airstats.task_files import publish_file
 from airstats.workspace import scratch_folder
 
 LINES_PER_PIECE = 200_000
 
-# A header that names no column. Without it, a CSV reader would take the first data line for the header.
-_NAMELESS_HEADER = '""'
+# What stands in a file's name before the number of its piece. A % of the name itself is escaped.
+_PIECE_MARK = "%%"
 
 
 def is_header() -> Column:
@@ -32,58 +39,84 @@ def is_data_line() -> Column:
     return ~is_header() & ~is_blank(F.col("line_text"))
 
 
-def pack_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The line table of all files in and below ``folder``."""
-    scan = filesystem.load(spark, spark.read.format("text").option("recursiveFileLookup", "true"), folder)
-    return number_rows(scan, "line_no", per_file=True).select(
-        path_below(spark, folder, F.col("file")).alias("file_path"),
-        "line_no",
-        F.col("value").alias("line_text"),
-    )
+def _numbered(lines: DataFrame, folder: str, name: str) -> DataFrame:
+    file_path = path_below(lines.sparkSession, folder, F.col("file")).alias("file_path")
+    return number_rows(lines, name, per_file=True).select(file_path, name, F.col("line").alias("line_text"))
 
 
-def _piece_path(file_path: Column, piece: Column) -> Column:
-    """A path whose every part is percent-encoded and numbered: folders with 0, the piece from 1 on.
+def pack_folder(spark: SparkSession, folder: str, *, everything: bool = True) -> DataFrame:
+    """The line table of all files in and below ``folder``, or only of those that the transform selects."""
+    return _numbered(FileSet(spark, folder, everything).lines(), folder, "line_no")
 
-    Such a path can't lead out of its folder or name both a file and a folder, and Spark doesn't take it
-    for a hidden file or a pattern.
-    """
-    encoded = F.replace(F.url_encode(file_path), F.lit("*"), F.lit("%2A"))
-    name = F.substring_index(encoded, "%2F", -1)
-    folders = F.regexp_replace(F.left(encoded, F.length(encoded) - F.length(name)), "(.*?)%2F", "0-$1/")
-    return F.concat_ws("", folders, (piece + 1).cast("string"), F.lit("-"), name)
 
+def nonblank_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in and below ``folder`` that aren't blank, with their ``position`` among these."""
+    return _numbered(FileSet(spark, folder, everything=True).nonblank_lines(), folder, "position")
 
-def original_path(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The ``file_path`` that the file at ``uri`` had before :func:`unpack_lines` wrote it to ``folder``."""
-    return F.url_decode(F.regexp_replace(path_below(spark, folder, uri), r"(\A|/)[0-9]+-", "$1"))
 
+def _piece_path(file_path: str, piece: int) -> str:
+    """An ordinary path as it is. Any other is escaped, so that it stays inside its folder and Hadoop can open it."""
 
-def unpack_lines(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> OwnFolder:
-    """Write a line table as a CSV folder in scratch space, and return that folder.
+    def escaped(part: str, also: str = "") -> str:
+        return re.sub(rf"[%:\\\x00-\x1f{also}]", lambda match: f"%{ord(match[0]):02X}", part)
 
-    Files keep their subfolder and suffix. A long file is cut into pieces that each start with its header,
-    so that no task has to write the whole of it.
-    """
-    spark = lines.sparkSession
-    lines = lines.withColumn("piece", F.abs(F.floor(F.col("line_no") / lines_per_piece)))
-    headers = lines.where(is_header() & ~is_blank(F.col("line_text"))).select("file_path", "line_text")
-    openings = lines.select("file_path", "piece").distinct().join(headers, "file_path", "left")
-    content = openings.fillna({"line_text": _NAMELESS_HEADER}).unionByName(
-        lines.where(is_data_line()), allowMissingColumns=True
-    )
-    pieces = (
-        content.select(_piece_path(F.col("file_path"), F.col("piece")).alias("path"), "line_no", "line_text")
-        .repartition("path")
-        .sortWithinPartitions("path", F.col("line_no").asc_nulls_first())
-        .select("path", "line_text")
+    *folders, name = file_path.split("/")
+    stem, dot, suffix = escaped(name).rpartition(".") if "." in name else (escaped(name), "", "")
+    # Folders get no dot and data files without a suffix get a mark, so that no path names both.
+    mark = f"{_PIECE_MARK}{piece + 1}" if piece or not (suffix or name.startswith("_")) else ""
+    return posixpath.join(*(escaped(folder, ".") or _PIECE_MARK for folder in folders), stem + mark + dot + suffix)
+
+
+def original_path(path: Column) -> Column:
+    """The ``file_path`` that a file had before :func:`unpack_lines` wrote it to ``path`` in its folder."""
+    return percent_decoded(F.regexp_replace(path, f"{_PIECE_MARK}[0-9]*", ""))
+
+
+def original_lines(packed: DataFrame) -> DataFrame:
+    """The line table of an unpacked folder with its pieces joined again. Line numbers keep their order."""
+    piece = F.coalesce(F.regexp_extract("file_path", f"{_PIECE_MARK}([0-9]+)", 1).try_cast("long") - 1, F.lit(0))
+    return packed.where((piece == 0) | ~is_header()).select(
+        original_path(F.col("file_path")).alias("file_path"),
+        (F.shiftleft(piece, 32) + F.col("line_no")).alias("line_no"),
+        "line_text",
     )
 
-    # Spark names its output files itself, so each piece is written into a subfolder named for its path.
-    folder = scratch_folder(spark, "files")
-    with scratch_folder(spark, "pieces") as staging, using_settings(spark, SPREAD_SMALL_WRITES):
-        pieces.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("path").text(staging)
-        parts = list(filesystem.find(spark, staging, "path=*/part-*"))
-        paths = (unquote(part.split("/")[-2].removeprefix("path=")) for part in parts)
-        filesystem.move(spark, {part: f"{folder.path}/{path}" for part, path in zip(parts, paths)})
+
+def _write_pieces(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(part.to_numpy(zero_copy_only=False) for part in batch.columns)))
+    for (file_path, piece), lines in groupby(rows, itemgetter(0, 1)):
+        with publish_file(f"{folder_uri}/{quote(_piece_path(file_path, piece))}") as file:
+            for *_, text in lines:
+                file.write(text)
+        yield pa.record_batch({"file_path": [file_path]})
+
+
+def unpack_lines(lines: DataFrame, lines_per_piece: int | None = LINES_PER_PIECE) -> OwnFolder:
+    """Write a line table as a real folder in scratch space, and return that folder. See :func:`write_lines`."""
+    folder = scratch_folder(lines.sparkSession, "files")
+    write_lines(lines, folder.path, lines_per_piece)
     return folder
+
+
+def write_lines(lines: DataFrame, folder: str, lines_per_piece: int | None = LINES_PER_PIECE) -> None:
+    """Add the files of a line table to ``folder``, with their names and their lines as they are.
+
+    Tasks write the files under their final names. A file of more than ``lines_per_piece`` is cut into pieces that
+    each start with its line 1, so that no task has to write the whole of it. A missing line 1 is an empty one.
+    """
+    piece = F.abs(F.floor(F.col("line_no") / lines_per_piece)) if lines_per_piece else F.lit(0)
+    lines = lines.withColumn("piece", piece)
+    openings = lines.groupBy("file_path").agg(
+        F.collect_set("piece").alias("pieces"), F.max(F.when(is_header(), F.col("line_text"))).alias("header")
+    )
+    first_lines = openings.select("file_path", F.explode("pieces").alias("piece"), F.col("header").alias("line_text"))
+    (
+        first_lines.unionByName(lines.where(~is_header()), allowMissingColumns=True)
+        .repartition("file_path", "piece")
+        .sortWithinPartitions("file_path", "piece", F.col("line_no").asc_nulls_first())
+        .select("file_path", "piece", F.concat_ws("", "line_text", F.lit("\n")).cast("binary").alias("text"))
+        .mapInArrow(partial(_write_pieces, folder_uri=filesystem.uri(lines.sparkSession, folder)), "file_path string")
+        .write.format("noop")
+        .mode("append")
+        .save()
+    )

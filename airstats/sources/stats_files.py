@@ -2,26 +2,35 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructType
 
 from airstats import filesystem
+from airstats.functions.cells import cell_at, raw_cells, to_day, to_integer, to_number
 from airstats.schemas import HANDOVER_SCHEMA
-from airstats.sources.file_sets import CSV_DIALECT
+from airstats.sources.file_sets import CSV_DIALECT, FileSet
 
+_READERS = {StringType(): lambda text: text, DateType(): to_day, IntegerType(): to_integer, DoubleType(): to_number}
 
-def _read(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    reader = spark.read.format("csv").options(**CSV_DIALECT, **options, enableDateTimeParsingFallback="false")
-    return filesystem.load(spark, reader.schema(schema), path)
+
+def handover_cells(cells: Column) -> dict[str, tuple[Column, Column]]:
+    """For each declared column, its text among a line's raw ``cells`` and its value, which is null if unreadable."""
+    texts = (cell_at(cells, position) for position in range(1, len(HANDOVER_SCHEMA) + 1))
+    return {field.name: (text, _READERS[field.dataType](text)) for field, text in zip(HANDOVER_SCHEMA, texts)}
 
 
 def read_stats_files(spark: SparkSession, path: str) -> DataFrame:
     """A hand-over folder or file in the declared nine-column schema.
 
-    Cells are taken by position. A missing or unreadable one becomes null, and extra ones are ignored.
-    :func:`airstats.quality.stats_files.read_strictly` refuses such files instead.
+    Line 1 of each file and blank lines are skipped. Cells are taken by position. A missing or unreadable one
+    becomes null, and extra ones are ignored. :func:`airstats.quality.stats_files.read_strictly` refuses such files.
     """
-    return _read(spark, path, HANDOVER_SCHEMA, recursiveFileLookup="true")
+    lines = FileSet(spark, path, everything=True).data_lines()
+    split = lines.select(raw_cells(F.col("line"), len(HANDOVER_SCHEMA)).alias("cells"))
+    values = (value.alias(name) for name, (_, value) in handover_cells(F.col("cells")).items())
+    # A generator stops later filters from being pushed down to where each would split the line again.
+    return split.select(F.inline(F.array(F.struct(*values))))
 
 
 def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -30,4 +39,5 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
     Its quotes are known to pair up, so a cell may hold a line break. Naming a null text that never occurs
     keeps a quoted empty cell, which stands for empty text, apart from a bare one, which stands for null.
     """
-    return _read(spark, path, schema, multiLine="true", lineSep="\n", nullValue=uuid4().hex)
+    options = {"multiLine": "true", "lineSep": "\n", "nullValue": uuid4().hex, "enableDateTimeParsingFallback": "false"}
+    return filesystem.load(spark, spark.read.format("csv").options(**CSV_DIALECT, **options).schema(schema), path)

@@ -1,11 +1,14 @@
 """Folders as streams. Spark's file source remembers which files it has taken, and takes each once."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from airstats import filesystem
 from airstats.filesystem import literal_pattern
-from airstats.sources.file_sets import from_selected_file
+from airstats.sources.file_sets import FileSet, file_uri, from_selected_file
 
 DEFAULT_FILES_PER_BATCH = 1_000
 
@@ -25,11 +28,24 @@ def parquet_stream(
     return _reader(spark, files_per_batch).schema(schema).parquet(literal_pattern(folder))
 
 
-def csv_file_stream(spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """The ``path`` of each CSV file that lands directly in ``folder``.
+def note_hidden_files(spark: SparkSession, folder: str, notes: str) -> None:
+    """Leave one note in ``notes`` for each CSV file of ``folder`` whose name hides it from Spark's file source."""
+    for uri, length in FileSet(spark, folder).hidden.items():
+        note = f"{notes}/{hashlib.sha256(uri.encode()).hexdigest()}"
+        if length and not filesystem.exists(spark, note):
+            with filesystem.replacing(spark, note) as draft:
+                filesystem.write_text(spark, draft, uri)
+
+
+def csv_file_stream(
+    spark: SparkSession, folder: str, notes: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataFrame:
+    """The ``file`` (a URI) of each CSV file that lands directly in ``folder``, or that a note in ``notes`` names.
 
     The files' content is left to the job, since each has to be read by its own header.
     """
     reader = _reader(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
-    files = reader.load(literal_pattern(folder))
-    return files.where(from_selected_file(spark, folder)).select("path")
+    landed = reader.load(literal_pattern(folder)).where(from_selected_file(spark, folder))
+    filesystem.touch(spark, f"{notes}/_notes")
+    note_hidden_files(spark, folder, notes)
+    return landed.select(file_uri().alias("file")).union(_reader(spark, files_per_batch).text(literal_pattern(notes)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airstats.operators.ranking import first_rows
 from airstats.schemas import MEASURES, STATS_COLUMNS, WAREHOUSE_SCHEMA
 from airstats.sinks.csv_files import write_csv_folder
-from airstats.sources.file_sets import number_rows
+from airstats.sources.file_sets import number_rows, with_places
 from airstats.sources.stats_files import read_own_csv
 
 # Ascending with nulls first. The measures settle the order among the rows of a repeated key.
@@ -30,4 +30,5 @@ def export_sorted(stats: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of an export, each with the ``position`` at which it stands in the files."""
-    return number_rows(read_own_csv(spark, folder, WAREHOUSE_SCHEMA), "position", per_file=False).drop("file")
+    placed = with_places(read_own_csv(spark, folder, WAREHOUSE_SCHEMA))
+    return number_rows(placed, "position", per_file=False).drop("file")

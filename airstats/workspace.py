@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from airstats.filesystem import OwnFolder
+from airstats.schemas import quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES_SETTING = "spark.airstats.broadcastBytes"
@@ -116,7 +117,7 @@ def hand_out(stored: Stored) -> Stored:
 
 
 def _variable_bytes(field: StructField) -> Column:
-    value, kind = F.col(f"`{field.name.replace('`', '``')}`"), field.dataType
+    value, kind = F.col(quoted(field.name)), field.dataType
     if isinstance(kind, (StringType, BinaryType)):
         return F.octet_length(value)
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):

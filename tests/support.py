@@ -87,6 +87,11 @@ def stop(*_, **__):
     raise Stop
 
 
+def failing(frame):
+    """``frame``, except that every task which computes its rows fails."""
+    return frame.repartition(2).where("assert_true(spark_partition_id() < 0, 'the executor is gone') IS NULL")
+
+
 def jan(day):
     """A day of January 2019."""
     return date(2019, 1, day)

@@ -1,26 +1,25 @@
 """Reading flight files, hand-over files and line tables. The broken files are made up for the tests."""
 
 import gzip
+import zlib
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
-from airstats.quality.stats_files import MalformedFilesError, read_strictly
+from airstats.quality.stats_files import MalformedFilesError, read_strictly, validate_files
 from airstats.session import using_settings
 from airstats.sources.flight_files import read_flight_files, read_with_inferred_types
-from airstats.sources.headers import SCAN_BYTES_SETTING
-from airstats.sources.line_tables import original_path, pack_folder, unpack_lines
+from airstats.sources.line_tables import original_lines, pack_folder, unpack_lines
 from airstats.sources.stats_files import read_stats_files
 from tests.support import (
     FLIGHT_HEADER,
     STATS_HEADER,
     assert_rows,
-    data_files,
     jan,
     line_rows,
-    lines_of,
     table,
     write_files,
 )
@@ -30,22 +29,78 @@ GOOD_STATS = "AAA,2019-01-01,4,1,0,0,25.0,0.0,0.0"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "512"}
 
 
-@pytest.fixture(params=["scanned", "peeked"])
-def header_strategy(request, spark):
-    with using_settings(spark, {SCAN_BYTES_SETTING: "0"} if request.param == "peeked" else {}):
-        yield
+@pytest.fixture(params=["peeked", "scanned"])
+def reachable(request, spark, tmp_path):
+    """Gives a path below ``tmp_path`` as it is, or on a file system that only Hadoop can open."""
+    mount = f"fs.viewfs.mounttable.{(name := uuid4().hex)}.link./in"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    return lambda path: path if request.param == "peeked" else path.replace(str(tmp_path), f"viewfs://{name}/in")
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, header_strategy, join_strategy):
+@pytest.fixture(params=["real folder", "line table"])
+def folder_of(request, spark, tmp_path):
+    """Makes a folder of files directly, or by way of a line table."""
+    if request.param == "real folder":
+        return lambda files: write_files(tmp_path, files)
+    return lambda files: unpack_lines(table(spark, "flight_file_lines", line_rows(files))).path
+
+
+def test_line_one_is_the_header_and_every_other_line_that_is_not_blank_is_a_flight(spark, folder_of):
+    files = {
+        "_b.csv": [FLIGHT_HEADER, "2019-01-02,BBB,1,0,0", "\xa0", FLIGHT_HEADER],
+        ".c.csv": ["\ufeffOrigin\r", "CCC\r"],
+        "_d=1.csv": ["Origin", "DDD"],
+        "blank first.csv": ["", FLIGHT_HEADER, "2019-01-01,AAA,1,1,1"],
+        "spaces.csv": [FLIGHT_HEADER, "\xa0", "\u3000 ", "", "\x1a"],
+        "wide.csv": [FLIGHT_HEADER, "2019-01-05,EEE,0,1,1" + ",x" * 21_000, '2019-01-06,"F,F",0,0,0' + ',""' * 21_000],
+        "_SUCCESS": ["x", "y"],
+        "_old/a.csv": ONE_FLIGHT,
+    }
+    nothing = (None, None, False, False, None)
+    assert_rows(
+        read_flight_files(spark, folder_of(files)).drop("file"),
+        [
+            (jan(2), "BBB", True, False, 0.0),
+            *((None, origin, False, False, None) for origin in ("Origin", "CCC", "DDD")),
+            *[nothing] * 3,
+            (jan(5), "EEE", False, True, 1.0),
+            (jan(6), "F,F", False, False, 0.0),
+        ],
+    )
+
+
+def test_line_one_and_blank_lines_of_every_hand_over_file_are_skipped(spark, folder_of):
+    files = {
+        "_b.csv": [STATS_HEADER, "BBB"],
+        "blank first.csv": ["", "CCC", "\xa0"],
+        "sub/.d.txt": ["x", "DDD" + ",1" * 21_000],
+        "_sub/deep/e.csv": ["x", "EEE"],
+        **dict.fromkeys(["_SUCCESS", "_temporary/0/part-0.csv", ".gone.csv.crc"], ["x", "XXX"]),
+    }
+    assert_rows(read_stats_files(spark, folder_of(files)).select("airport"), [(code * 3,) for code in "BCDE"])
+
+
+def test_the_load_and_the_validation_find_the_same_cells_unreadable(spark, tmp_path):
+    readable = {"12": 12.0, "-1.5e1": -15.0, ".5": 0.5, '"7."': 7.0}
+    cells = [*readable, "12d", "1f", "0x1p3", "NaN", "Inf", "-Infinity", " 1"]
+    files = {str(n): [STATS_HEADER, f"{n},2019-01-01,1,0,0,0,{cell},,"] for n, cell in enumerate(cells)}
+    folder = write_files(tmp_path, files)
+    loaded = read_stats_files(spark, folder).select("airport", "delay_percentage")
+    assert_rows(loaded, [(str(n), readable.get(cell)) for n, cell in enumerate(cells)])
+    verdicts = validate_files(pack_folder(spark, folder)).select("file_path", "accepted")
+    assert_rows(verdicts, [(str(n), cell in readable) for n, cell in enumerate(cells)])
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, reachable, join_strategy):
     files = {
         "usual.csv": [FLIGHT_HEADER, "2019-01-01,AAA,True,False,"],
         "reordered [1] 100%+.csv": ["Remark,DEPDEL15,origin,Diverted,FlightDate", '"a, ""b""",1.0,BBB,1,2019-01-02'],
         "name twice.csv": ["Origin,ORIGIN,FlightDate", "CCC,XXX,2019-01-03"],
         "windows.csv": [f"﻿{FLIGHT_HEADER}\r", "2019-01-04,DDD,0.00,0.00,1\r"],
-        "padded.csv": ["", FLIGHT_HEADER, " \t", "2019-01-05, E ,no,x,late,extra", "2019-02-30"],
+        "padded.csv": [FLIGHT_HEADER, "", " \t", "2019-01-05, E ,no,x,late,extra", "2019-02-30"],
     }
     assert_rows(
-        read_flight_files(spark, write_files(tmp_path / "in put", files)).drop("file"),
+        read_flight_files(spark, reachable(write_files(tmp_path / "in put", files))).drop("file"),
         [
             (jan(1), "AAA", True, False, None),
             (jan(2), "BBB", False, True, 1.0),
@@ -57,10 +112,11 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, header_strategy, j
     )
 
 
-def test_a_file_that_spans_many_splits_keeps_its_layout(spark, tmp_path, header_strategy, join_strategy):
+def test_a_file_that_spans_many_splits_keeps_its_layout(spark, tmp_path, reachable, join_strategy):
     files = {"long.csv": ["Origin,FlightDate"] + ["BBB,2019-01-02"] * 300, "short.csv": ONE_FLIGHT}
+    folder = reachable(write_files(tmp_path, files))
     with using_settings(spark, TINY_SPLITS):
-        counts = read_flight_files(spark, write_files(tmp_path, files)).groupBy("origin", "flightdate").count()
+        counts = read_flight_files(spark, folder).groupBy("origin", "flightdate").count()
         assert_rows(counts, [("AAA", jan(1), 1), ("BBB", jan(2), 300)])
 
 
@@ -70,8 +126,8 @@ def test_the_names_of_other_columns_do_not_matter(spark, tmp_path, others):
     assert_rows(read_flight_files(spark, folder).select("origin"), [("AAA",)])
 
 
-def test_a_file_of_blank_lines_holds_no_flights(spark, tmp_path, header_strategy):
-    assert_rows(read_flight_files(spark, write_files(tmp_path, {"a.csv": ["", " "]})), [])
+def test_a_file_of_blank_lines_holds_no_flights(spark, tmp_path, reachable):
+    assert_rows(read_flight_files(spark, reachable(write_files(tmp_path, {"a.csv": ["", " "]}))), [])
 
 
 def test_only_lower_case_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
@@ -80,11 +136,21 @@ def test_only_lower_case_csv_files_directly_in_the_folder_are_read(spark, tmp_pa
     assert [row.file.rpartition("/")[2] for row in rows] == ["read.csv"]
 
 
-def test_listed_files_are_read_whatever_their_names(spark, tmp_path, header_strategy):
-    write_files(tmp_path, {"a/one.txt": ONE_FLIGHT, "unlisted.csv": ONE_FLIGHT})
+def test_listed_files_are_read_whatever_their_names_and_codecs(spark, tmp_path):
+    write_files(tmp_path, {"a/one.txt": ONE_FLIGHT, "_é": ONE_FLIGHT, "unlisted.csv": ONE_FLIGHT})
     (tmp_path / "two.csv.gz").write_bytes(gzip.compress(b"Origin,FlightDate\nBBB,2019-01-02\n"))
-    rows = read_flight_files(spark, [f"{tmp_path}/a/one.txt", f"{tmp_path}/two.csv.gz"])
-    assert_rows(rows.select("origin", "flightdate"), [("AAA", jan(1)), ("BBB", jan(2))])
+    (tmp_path / "three.csv.deflate").write_bytes(zlib.compress(b"x,Origin,FlightDate\n,CCC,2019-01-03\n"))
+    paths = [f"{tmp_path}/{name}" for name in ("a/one.txt", "_é", "two.csv.gz", "three.csv.deflate")]
+    expected = [("AAA", jan(1)), ("AAA", jan(1)), ("BBB", jan(2)), ("CCC", jan(3))]
+    assert_rows(read_flight_files(spark, paths).select("origin", "flightdate"), expected)
+
+
+def test_a_file_that_cannot_be_decoded_is_an_error(spark, tmp_path):
+    write_files(tmp_path, {"plain.csv.deflate": ONE_FLIGHT, "_hidden.csv.gz": ONE_FLIGHT})
+    with pytest.raises(Py4JJavaError, match="plain.csv.deflate"):
+        read_flight_files(spark, [f"{tmp_path}/plain.csv.deflate"])
+    with pytest.raises(ValueError, match="_hidden.csv.gz"):
+        read_flight_files(spark, [f"{tmp_path}/_hidden.csv.gz"])
 
 
 def test_reading_no_file_is_an_error(spark, tmp_path):
@@ -111,27 +177,54 @@ def test_inference_refuses_to_mix_layouts(spark, tmp_path):
 
 def test_packing_numbers_the_lines_through_all_splits(spark, tmp_path, join_strategy):
     files = {"long.csv": [f"line {n}" if n % 7 else "" for n in range(400)], "sub folder/a+b%.txt": ["x", "x"]}
+    files["_long.csv"] = files["long.csv"]
     with using_settings(spark, TINY_SPLITS):
         lines = pack_folder(spark, write_files(tmp_path, files))
     # By now Spark would split the files differently, as it does when the cluster changes size.
     assert_rows(lines, line_rows(files))
 
 
+def files_in(folder):
+    return {str(path.relative_to(folder)): path.read_text() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def test_unpacking_writes_names_and_lines_as_they_are(spark):
+    files = {"_é* [1].csv": ["", "a", "\xa0", ""], "archive/old.CSV": ["b"]}
+    with unpack_lines(table(spark, "flight_file_lines", line_rows(files)[::-1])) as folder:
+        assert files_in(folder) == {"_é* [1].csv": "\na\n\xa0\n\n", "archive/old.CSV": "b\n"}
+
+
 def test_unpacking_cuts_long_files_into_pieces_with_the_header(spark):
-    rows = [f"A{n:02},2019-01-01" for n in range(25)]
-    lines = table(spark, "flight_file_lines", line_rows({"_é*.csv": ["Origin,FlightDate", *rows]}))
-    with unpack_lines(lines, lines_per_piece=10) as folder:
-        pieces = lines_of(folder)
-        assert [piece[0] for piece in pieces] == ["Origin,FlightDate"] * 3
-        assert [line for piece in pieces for line in piece[1:]] == rows
-        paths = read_flight_files(spark, folder).select(original_path(spark, folder, F.col("file")))
-        assert_rows(paths, [("_é*.csv",)] * 25)
-
-
-def test_unpacking_never_leaves_its_folder(spark):
-    paths = ["../up.csv", "/rooted.csv", "a/../../b.csv", "a//b.csv", "file:/x.csv", ""]
-    with unpack_lines(table(spark, "flight_file_lines", line_rows(dict.fromkeys(paths, ONE_FLIGHT)))) as folder:
-        assert len(data_files(folder)) == len(paths)
+    lines = ["Origin,FlightDate", *(f"A{n:02},2019-01-01" for n in range(25))]
+    with unpack_lines(table(spark, "flight_file_lines", line_rows({"_é*.csv": lines})), lines_per_piece=10) as folder:
+        assert [text.partition("\n")[0] for text in files_in(folder).values()] == lines[:1] * 3
+        assert read_flight_files(spark, folder).count() == 25
+        joined = original_lines(pack_folder(spark, folder)).orderBy("line_no").collect()
+        assert [(row.file_path, row.line_text) for row in joined] == [("_é*.csv", line) for line in lines]
+
+
+def test_unpacking_never_leaves_its_folder_and_can_be_undone(spark):
+    paths = ["../up.csv", "/rooted.csv", "a/../../b.csv", "a//b.csv", "file:/x.csv", "", "a", "a/b..", "%%2+.csv"]
+    rows = line_rows(dict.fromkeys(paths, ONE_FLIGHT))
+    with unpack_lines(table(spark, "flight_file_lines", rows)) as folder:
+        assert len(files_in(folder)) == len(paths)
+        assert_rows(original_lines(pack_folder(spark, folder)), rows)
+
+
+def test_thousands_of_files_take_no_more_calls_from_python_than_a_few(spark, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def calls_for(count):
+        lines = table(spark, "flight_file_lines", line_rows({f"{n}.csv": ONE_FLIGHT for n in range(count)}))
+        calls.clear()
+        with unpack_lines(lines) as folder:
+            read_flight_files(spark, folder)
+            assert len(files_in(folder)) == count
+        return sum(command.startswith("c") for command in calls)
+
+    monkeypatch.setattr(client, "send_command", lambda text, *a, **k: calls.append(text) or send(text, *a, **k))
+    assert 0 < calls_for(2000) < 1.2 * calls_for(2)
 
 
 def test_hand_over_cells_are_taken_by_position_and_bad_ones_become_null(spark, tmp_path):

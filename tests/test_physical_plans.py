@@ -64,5 +64,5 @@ def test_flights_from_many_files_are_counted_before_any_shuffle(spark, tmp_path)
         counts = daily_counts(read_flight_files(spark, write_files(tmp_path, files)))
         plan = plan_of(counts)
         assert shuffles(plan) == 1
-        assert FLIGHT_HEADER.split(",") in columns_read(plan)
+        assert columns_read(plan).count(["value"]) == 1 and not re.search("Python|Arrow", plan)
         assert_rows(counts.select("total_flights", "total_delays"), [(21, 20)])
