@@ -1,6 +1,7 @@
 """The transform: flight CSV files in, daily airport statistics out as sorted CSV."""
 
 import logging
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from airstats.operators.daily_stats import daily_stats, newest_first
 from airstats.previews import log_rows
 from airstats.schemas import COMPUTED_SCHEMA, FLIGHT_FILE_COLUMNS
 from airstats.sinks.csv_files import write_csv_file, write_csv_folder
-from airstats.sources.file_sets import list_csv_files
+from airstats.sources.file_sets import FileSet
 from airstats.sources.flight_files import read_flight_files
 from airstats.sources.stats_files import read_own_csv
 
@@ -38,7 +39,7 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_daily_stats(flights: DataFrame, output: str, *, single_file: bool = False) -> TransformReport:
-    """Replace the folder ``output`` by the statistics of ``flights``.
+    """Replace the folder ``output``, or only the ``single_file`` in it, by the statistics of ``flights``.
 
     The flights are scanned once. Both reported numbers are observed on the rows as they are written,
     and the logged result rows are read from the output.
@@ -61,12 +62,16 @@ def transform_files(
     spark: SparkSession, source: str | Sequence[str], output: str, *, single_file: bool = False
 ) -> TransformReport:
     """Turn the CSV files directly in a folder, or a list of files, into sorted CSV. Fails without files."""
-    filesystem.keep_apart(spark, output, *([source] if isinstance(source, str) else source))
+    folders = {source} if isinstance(source, str) else {posixpath.dirname(path) or "." for path in source}
+    if not single_file:
+        filesystem.keep_apart(spark, output, *folders)
+    elif filesystem.uri(spark, output) in {filesystem.uri(spark, folder) for folder in folders}:
+        raise ValueError(f"in {output}, the next run would take {SINGLE_FILE_NAME} for a flight file")
     return write_daily_stats(read_flight_files(spark, source), output, single_file=single_file)
 
 
 def transform_to_single_file(spark: SparkSession, source: str | Sequence[str], output: str) -> TransformReport:
     """Log a list of files, or list a folder's first, and turn them into one CSV file inside ``output``."""
-    paths = list_csv_files(spark, source) if isinstance(source, str) else list(source)
+    paths = FileSet(spark, source).paths() if isinstance(source, str) else list(source)
     log.info("found %d flight files\n%s", len(paths), "\n".join(paths))
     return transform_files(spark, paths, output, single_file=True)

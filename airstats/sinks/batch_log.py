@@ -1,22 +1,30 @@
-"""An append-only table for streams, in which a replayed batch replaces its own earlier output."""
+"""Tables that a stream only appends to, so that the cost of a micro-batch follows the batch and not the history."""
+
+import posixpath
+import re
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from airstats.operators.ranking import greatest_per_key
 from airstats.schemas import extended
 from airstats.sinks.tables import FolderTable, Partitioning
 
+# A partition is compacted when this many writes have added files to it.
+MAX_WRITES = 16
 
-class BatchLog:
-    """Rows in one subfolder of ``path`` per micro-batch, optionally partitioned further.
+# Spark puts one random id into the names of all files of a write.
+_WRITE_ID = re.compile(r"part-[0-9]+-([0-9a-f-]{36})[^/]*$")
 
-    A batch spans few partitions, so its rows are written where they are, without a shuffle.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None):
-        numbered = extended(schema, batch=LongType())
-        self._table = FolderTable(spark, path, numbered, partitioning, split_by="batch", gather=False)
+class BatchLog:
+    """Rows in one subfolder of ``path`` per micro-batch. A replayed batch replaces its own earlier output."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._table = FolderTable(spark, path, extended(schema, batch=LongType()), split_by="batch")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the output of a batch."""
@@ -26,10 +34,45 @@ class BatchLog:
         """The rows of all batches."""
         return self._table.read().drop("batch")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._table.read().where(F.col("batch") == batch_id).drop("batch")
 
-    def read_before(self, batch_id: int, near: DataFrame) -> DataFrame:
-        """What earlier batches wrote to the partitions in which the rows of ``near`` fall."""
-        return self._table.read_near(near).where(F.col("batch") < batch_id).drop("batch")
+class KeyedLog:
+    """One current row per key, kept by appending the rows that change. The row of the latest batch counts.
+
+    A batch lists and reads only the partitions that it names, and rewrites none but those due for compaction.
+    It sees nothing of itself, so a replay computes the same rows, and appending them again changes nothing.
+    A key must always fall into the same partition.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partitioning: Partitioning
+    ):
+        self.keys = keys
+        self._table = FolderTable(spark, path, extended(schema, batch=LongType()), partitioning)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self.latest(self._table.read())
+
+    def latest(self, versions: DataFrame) -> DataFrame:
+        """The current rows among some of :meth:`versions_before`."""
+        return greatest_per_key(versions, self.keys, ["batch"]).drop("batch")
+
+    def versions_before(self, batch_id: int, partitions: Sequence[object]) -> DataFrame:
+        """The rows that earlier batches left in ``partitions``, with their ``batch``; some may be superseded."""
+        self._table.recover()
+        earlier = F.col("batch") < batch_id
+        versions = self._table.read_partitions(partitions)
+        if crowded := self._crowded(versions.inputFiles()):
+            settled = self._table.read_partitions(crowded).where(earlier)
+            self._table.replace(greatest_per_key(settled, self.keys, ["batch"]))
+            versions = self._table.read_partitions(partitions)
+        return versions.where(earlier)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the current ones of their keys."""
+        self._table.write(rows.withColumn("batch", F.lit(batch_id)), "append")
+
+    def _crowded(self, files: Sequence[str]) -> list[str | None]:
+        writes = {(posixpath.basename(posixpath.dirname(file)), _WRITE_ID.search(file)[1]) for file in files}
+        counts = Counter(folder for folder, _ in writes)
+        return [self._table.partitioning.value_of(folder) for folder, count in counts.items() if count >= MAX_WRITES]

@@ -6,7 +6,7 @@ Connection options, which hold the credentials, are passed on as they are and ne
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from functools import cached_property, partial
+from functools import cached_property
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -47,7 +47,7 @@ class ConnectorTable(Table):
         super().__init__(spark, name, schema)
         self.connector = connector
         self._options = dict(options)
-        self._journal = Journal(spark, journal, schema, partial(self._save, mode="overwrite")) if journal else None
+        self._journal = Journal(spark, journal, schema, self._publish) if journal else None
 
     def exists(self) -> bool:
         try:
@@ -72,12 +72,22 @@ class ConnectorTable(Table):
         return self._open(dbtable=self.name)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        self._send(rows, self.name, mode)
+        if mode != "overwrite":
+            self._send(rows, self.name, mode)
+        elif self._journal:
+            self._journal.apply(rows, whole=True)
+        else:
+            # The old rows go only when all new ones have been computed.
+            with store(rows) as complete:
+                self._publish(complete.frame, whole=True)
+
+    def _publish(self, rows: DataFrame, whole: bool) -> None:
+        self._send(rows, self.name, "overwrite")
 
     def _replace(self, rows: DataFrame) -> None:
         if not self._journal:
             raise ValueError(f"replacing rows of {self.name} needs a journal folder")
-        self._journal.apply(rows)
+        self._journal.apply(rows, whole=True)
 
 
 class JdbcTable(ConnectorTable):

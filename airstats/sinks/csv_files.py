@@ -6,21 +6,22 @@ from airstats import filesystem
 from airstats.sources.file_sets import CSV_DIALECT
 
 
-def write_csv_folder(rows: DataFrame, folder: str) -> str:
+def write_csv_folder(rows: DataFrame, folder: str, **options: str) -> str:
     """Replace ``folder`` by part files that, read in name order, hold ``rows`` in their order."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=0).csv(folder)
+    rows.write.mode("overwrite").options(**CSV_DIALECT, **options, lineSep="\n", maxRecordsPerFile=0).csv(folder)
     return folder
 
 
 def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:
-    """Replace ``folder`` by a folder with the single file ``name``, and return that file's path.
+    """Write the single file ``name`` into ``folder``, and return its path. Nothing else there is touched.
 
-    One file has one writer, so this is for aggregated results. Everything up to the last shuffle still
-    runs in parallel, and the writing task streams through the sorted ranges one after another.
+    An earlier version stays until the new one is complete. One file has one writer, so this is for aggregated
+    results. Everything up to the last shuffle still runs in parallel, and the writing task streams through the
+    sorted ranges one after another. Only cells with commas, quotes or line breaks are quoted.
     """
-    spark = rows.sparkSession
-    write_csv_folder(rows.coalesce(1), folder)
-    (part,) = filesystem.names(spark, folder)
-    path = f"{folder.rstrip('/')}/{name}"
-    filesystem.move(spark, {f"{folder}/{part}": path})
+    spark, path = rows.sparkSession, f"{folder.rstrip('/')}/{name}"
+    with filesystem.replacing(spark, path) as draft:
+        parts = write_csv_folder(rows.coalesce(1), f"{draft}-parts", emptyValue="")
+        (part,) = filesystem.names(spark, parts)
+        filesystem.move(spark, {f"{parts}/{part}": draft})
     return path

@@ -1,5 +1,6 @@
 """Writing ahead, for tables that can't replace their rows in one step."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,37 +18,48 @@ log = logging.getLogger(__name__)
 class Journal:
     """A folder through which new rows pass on their way to ``publish``, which writes them to the table.
 
-    A job that stops while publishing leaves its entry behind, and :meth:`recover` publishes it again. So
-    publishing the same rows twice must be harmless, and the table must have one writer at a time.
+    The table isn't touched before all new rows are written. A job that stops while publishing leaves its entry
+    behind, and :meth:`recover` publishes it again. So publishing the same rows twice must be harmless, and the
+    table must have one writer at a time. ``publish`` is told whether the rows are to be the whole table.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
-    publish: Callable[[DataFrame], None]
-
-    def apply(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Write ``rows`` as an entry, publish them, and record that as done under ``change_id``."""
-        entry = OwnFolder(self.spark, f"{self.folder}/entries", change_id or "change")
-        rows.write.parquet(f"{entry.path}/rows")
-        filesystem.touch(self.spark, f"{entry.path}/ready/{change_id or entry.name}")
-        self._publish(entry.path, change_id or entry.name)
+    publish: Callable[[DataFrame, bool], None]
+
+    def apply(self, rows: DataFrame, change_id: str | None = None, *, whole: bool = False) -> None:
+        """Write ``rows`` as an entry, publish them, and remember any ``change_id`` as the latest."""
+        entry = OwnFolder(self.spark, f"{self.folder}/entries", "change")
+        try:
+            rows.write.parquet(f"{entry.path}/rows")
+        except Exception:
+            entry.remove()
+            raise
+        self._note(f"{entry.path}/ready", json.dumps({"change_id": change_id, "whole": whole}))
+        self._publish(entry.path, change_id, whole)
         entry.remove()
 
-    def is_published(self, change_id: str) -> bool:
-        """Whether the change has reached the table completely."""
-        return filesystem.exists(self.spark, f"{self.folder}/published/{change_id}")
+    def is_latest(self, change_id: str) -> bool:
+        """Whether this is the last named change that reached the table completely."""
+        latest = f"{self.folder}/latest"
+        return filesystem.exists(self.spark, latest) and filesystem.read_text(self.spark, latest) == change_id
 
     def recover(self) -> None:
         """Publish the entries that a stopped job had written completely. Incomplete ones are passed over."""
         for name in filesystem.names(self.spark, f"{self.folder}/entries"):
             entry = f"{self.folder}/entries/{name}"
-            for change_id in filesystem.names(self.spark, f"{entry}/ready"):
-                if not self.is_published(change_id):
-                    self._publish(entry, change_id)
-                    log.warning("completed the interrupted change %s, whose folder may now be removed", entry)
+            if filesystem.exists(self.spark, f"{entry}/ready"):
+                self._publish(entry, **json.loads(filesystem.read_text(self.spark, f"{entry}/ready")))
+                log.warning("completed the interrupted change %s, whose folder may now be removed", entry)
+
+    def _note(self, path: str, text: str) -> None:
+        with filesystem.replacing(self.spark, path) as draft:
+            filesystem.write_text(self.spark, draft, text)
 
-    def _publish(self, entry: str, change_id: str) -> None:
+    def _publish(self, entry: str, change_id: str | None, whole: bool) -> None:
         reader = self.spark.read.format("parquet").schema(self.schema)
-        self.publish(filesystem.load(self.spark, reader, f"{entry}/rows"))
-        filesystem.touch(self.spark, f"{self.folder}/published/{change_id}")
+        self.publish(filesystem.load(self.spark, reader, f"{entry}/rows"), whole)
+        if change_id:
+            self._note(f"{self.folder}/latest", change_id)
+        filesystem.move(self.spark, {f"{entry}/ready": f"{entry}/published"})

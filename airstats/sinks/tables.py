@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StructType
 
 from airstats import filesystem
-from airstats.schemas import extended
+from airstats.schemas import extended, quoted
 from airstats.session import SPREAD_SMALL_WRITES, using_settings
 from airstats.sinks.journal import Journal
 
 SAVE_MODES = ("append", "overwrite", "error", "ignore")
 
+# What stands for null in the name of a partition's subfolder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Takes a table's rows and the changes to them, and gives the rows that the table should hold.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -32,6 +35,14 @@ class Partitioning:
         """The partition of a row."""
         return F.expr(self.expression).alias(self.name)
 
+    def folder_of(self, value: object) -> str:
+        """The name of a partition's subfolder."""
+        return f"{self.name}={_NULL_PARTITION if value is None else value}"
+
+    def value_of(self, folder: str) -> str | None:
+        """The partition, as text, that a subfolder's name stands for."""
+        return None if folder == self.folder_of(None) else folder.partition("=")[2]
+
 
 def by_day(column: str) -> Partitioning:
     """One partition per value of a date column."""
@@ -43,7 +54,7 @@ def by_month(column: str) -> Partitioning:
     return Partitioning("month", f"trunc(CAST({column} AS DATE), 'month')", DateType())
 
 
-def by_id_range(column: str, width: int = 1 << 20, partitions: int = 1024) -> Partitioning:
+def by_id_range(column: str, width: int = 4096, partitions: int = 4096) -> Partitioning:
     """Ranges of ids dealt over a fixed number of partitions, so that recent ids lie together."""
     return Partitioning("id_range", f"pmod({column} div {width}, {partitions})", LongType())
 
@@ -84,16 +95,20 @@ class Table(ABC):
         """Do the work of :meth:`replace` for rows that have the table's schema."""
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
-        )
+        columns = ((quoted(field.name), field.dataType.simpleString()) for field in self.schema)
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (f"NULL AS {quoted(name)}" for name in self.schema.names)
+        return self._conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
+
+    def _load_partitions(self, values: Sequence[object]) -> DataFrame | None:
+        """Like :meth:`_load`, with at least these partitions; None if they can have no rows."""
+        return self._load() if self.exists() else None
 
     def read(self) -> DataFrame:
         """All rows; none while the table doesn't exist."""
-        if self.exists():
-            return self._conform(self._load())
-        nulls = (f"NULL AS `{name}`" for name in self.schema.names)
-        return self._conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
+        return self._conform(self._load()) if self.exists() else self._no_rows()
 
     def count(self) -> int:
         """The number of rows, taken from the table itself."""
@@ -101,11 +116,11 @@ class Table(ABC):
 
     def read_partitions(self, values: Sequence[object]) -> DataFrame:
         """The rows of some partitions, without fetching the others. ``None`` names the null partition."""
-        if not self.exists():
-            return self.read()
+        if (rows := self._load_partitions(values)) is None:
+            return self._no_rows()
         partition = F.col(self.partitioning.name)
         wanted = partition.isin([value for value in values if value is not None])
-        return self._conform(self._load().where(wanted | partition.isNull() if None in values else wanted))
+        return self._conform(rows.where(wanted | partition.isNull() if None in values else wanted))
 
     def read_near(self, changes: DataFrame) -> DataFrame:
         """The rows of the partitions in which ``changes`` fall; all rows if the table isn't partitioned."""
@@ -147,7 +162,8 @@ class FolderTable(Table):
 
     ``split_by`` names a column of the schema that divides the table above the partitions, so that each
     of its values can be read as a table of its own. ``gather`` shuffles each partition's rows together
-    before they are written, which is needless where every task has rows of only a few partitions.
+    before they are written, which is needless where every task has rows of only a few partitions. With
+    ``retain``, a condition in SQL, a replacement drops the rows that fail it, and so can empty a partition.
     """
 
     def __init__(
@@ -159,11 +175,14 @@ class FolderTable(Table):
         *,
         split_by: str | None = None,
         gather: bool = True,
+        retain: str | None = None,
         file_format: str = "parquet",
     ):
         self.path = path.rstrip("/")
         super().__init__(spark, self.path, schema, partitioning)
         self.file_format = file_format
+        self._retain = retain
+        self._layout_checked = False
         self._gathers = gather and partitioning is not None
         self._levels = [name for name in (split_by, partitioning and partitioning.name) if name]
         self._journal = Journal(spark, f"{self.path}.journal", schema, self._publish)
@@ -175,9 +194,9 @@ class FolderTable(Table):
         self._journal.recover()
 
     def merge_once(self, changes: DataFrame, combine: Combine, change_id: str) -> None:
-        """Like :meth:`merge`, but taking effect only once per ``change_id``, which suits adding up counts."""
+        """Like :meth:`merge`, but a repeat of the last ``change_id`` does nothing, which suits adding up counts."""
         self.recover()
-        if not self._journal.is_published(change_id):
+        if not self._journal.is_latest(change_id):
             self._journal.apply(self._conform(combine(self.read_near(changes), changes)), change_id)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -187,19 +206,30 @@ class FolderTable(Table):
 
     def _check_layout(self) -> None:
         """Refuse a folder that is divided in another way, whose rows would be missed or doubled."""
+        if self._layout_checked:
+            return
         expected = self._levels[0] if self._levels else None
         for entry in islice(filesystem.find(self.spark, self.path, "[!_.]*"), 1):
             name = entry.rpartition("/")[2]
             found = name.partition("=")[0] if "=" in name else None
             if found != expected:
                 raise ValueError(f"{self.path} is divided by {found or 'nothing'}, not by {expected or 'nothing'}")
+            self._layout_checked = True
 
-    def _load(self) -> DataFrame:
+    def _load(self, *folders: str) -> DataFrame:
         self._check_layout()
         schema = self.schema
         if self.partitioning:
             schema = extended(schema, **{self.partitioning.name: self.partitioning.kind})
-        return filesystem.load(self.spark, self.spark.read.format(self.file_format).schema(schema), self.path)
+        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
+        return filesystem.load(self.spark, reader, *folders or [self.path])
+
+    def _load_partitions(self, values: Sequence[object]) -> DataFrame | None:
+        if len(self._levels) > 1:
+            return super()._load_partitions(values)
+        self._check_layout()
+        folders = filesystem.existing(self.spark, self.path, map(self.partitioning.folder_of, values))
+        return self._load(*folders) if folders else None
 
     def _write_files(self, rows: DataFrame, mode: str, overwrite: str) -> None:
         if self.partitioning:
@@ -214,11 +244,21 @@ class FolderTable(Table):
     def _save(self, rows: DataFrame, mode: str) -> None:
         if mode == "append":
             self._check_layout()
-        self._write_files(rows, mode, "static")
+        if mode == "overwrite" and self.exists():
+            self._journal.apply(rows, whole=True)
+        else:
+            self._write_files(rows, mode, "static")
 
     def _replace(self, rows: DataFrame) -> None:
         self._check_layout()
         self._journal.apply(rows)
 
-    def _publish(self, rows: DataFrame) -> None:
-        self._write_files(rows, "overwrite", "dynamic" if self.partitioning else "static")
+    def _publish(self, rows: DataFrame, whole: bool) -> None:
+        by_partition = self.partitioning and not whole
+        self._write_files(rows.where(self._retain or "true"), "overwrite", "dynamic" if by_partition else "static")
+        if by_partition and self._retain:
+            # A dynamic overwrite leaves alone the partitions for which it has no row.
+            partitions = rows.groupBy(self.partitioning.column()).agg(F.bool_or(F.expr(self._retain)).alias("stays"))
+            for value, _ in partitions.where(~F.col("stays")).collect():
+                writer = rows.limit(0).write.format(self.file_format).mode("overwrite")
+                writer.save(f"{self.path}/{self.partitioning.folder_of(value)}")

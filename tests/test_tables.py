@@ -13,7 +13,7 @@ from airstats.schemas import WAREHOUSE_SCHEMA
 from airstats.sinks.connectors import ConnectorTable
 from airstats.sinks.tables import FolderTable
 from airstats.warehouse.targets import open_warehouse
-from tests.support import Stop, assert_rows, data_files, jan, loaded_row, plan_of, stop, table
+from tests.support import Stop, assert_rows, data_files, failing, jan, loaded_row, plan_of, stop, table
 
 KINDS = ["parquet", "orc", "month", "jdbc", "connector"]
 FEBRUARY = date(2019, 2, 1)
@@ -57,6 +57,24 @@ def test_rows_can_be_replaced_by_a_result_of_themselves(new_target, kind):
     assert_rows(target.read(), [loaded_row(*row[:2], 2) for row in OLD])
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_an_overwrite_whose_tasks_fail_leaves_the_old_rows(spark, new_target, kind):
+    target = holding(new_target(kind), OLD)
+    with pytest.raises(Exception, match="the executor is gone"):
+        target.write(failing(stats(spark, NEW)), "overwrite")
+    target.recover()
+    assert_rows(target.read(), OLD)
+
+
+def test_an_overwrite_that_stops_while_publishing_is_completed_as_a_whole(spark, new_target, monkeypatch):
+    target = holding(new_target("month"), OLD)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(FolderTable, "_write_files", stop)
+        target.write(stats(spark, NEW), "overwrite")
+    target.recover()
+    assert_rows(target.read(), NEW)
+
+
 def test_a_merge_rewrites_only_the_partitions_it_hits(spark, new_target):
     target = holding(new_target("month"), OLD + [loaded_row("NUL", None)])
     untouched = data_files(f"{target.name}/month={FEBRUARY}")

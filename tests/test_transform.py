@@ -4,12 +4,14 @@ import pytest
 
 from airstats.plans import transform
 from airstats.session import using_settings
+from airstats.sinks.csv_files import write_csv_file
 from airstats.warehouse import export
 from tests.support import (
     FLIGHT_HEADER,
     STATS_HEADER,
     assert_rows,
     data_files,
+    failing,
     flights,
     jan,
     lines_of,
@@ -41,15 +43,31 @@ def test_the_output_is_sorted_through_its_files_and_each_has_a_header(spark, fol
     assert report == transform.TransformReport(2 * len(SORTED_LINES), len(SORTED_LINES), f"{tmp_path}/out")
 
 
-def test_the_single_file_is_sorted_and_replaces_earlier_output(spark, folder, tmp_path, log):
-    output = write_files(tmp_path / "out", {"earlier.csv": ["old"]})
+def test_the_single_file_is_sorted_and_replaces_only_its_earlier_version(spark, folder, tmp_path, log):
+    others = {"notes.csv": ["mine"], "sub/report.txt": ["mine"]}
+    output = write_files(tmp_path / "out", {transform.SINGLE_FILE_NAME: ["old"], **others})
+    before = sorted(Path(output).rglob("*"))
     with using_settings(spark, MANY_FILES | {"spark.sql.files.maxRecordsPerFile": "5"}):
         report = transform.transform_to_single_file(spark, folder, output)
-    assert data_files(output) == [Path(report.path)]
-    assert lines_of(output) == [[STATS_HEADER, *SORTED_LINES]]
+    assert sorted(Path(output).rglob("*")) == before and before[0] == Path(report.path)
+    assert lines_of(output) == [[STATS_HEADER, *SORTED_LINES], ["mine"], ["mine"]]
     assert "found 2 flight files" in log.text and f"{folder}/punctual.csv" in log.text
 
 
+def test_the_single_file_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.reports.link./out", tmp_path.as_uri())
+    for count, folder in enumerate(["viewfs://reports/out", "viewfs://reports/out", str(tmp_path)]):
+        path = write_csv_file(spark.range(count), folder, "numbers.csv")
+        assert spark.read.text(path).count() == count + 1
+
+
+def test_a_failed_write_leaves_the_earlier_single_file(spark, tmp_path):
+    write_csv_file(spark.range(1), str(tmp_path), "numbers.csv")
+    with pytest.raises(Exception, match="the executor is gone"):
+        write_csv_file(failing(spark.range(5)), str(tmp_path), "numbers.csv")
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"numbers.csv": "id\n0\n"}
+
+
 def test_five_input_rows_and_twenty_result_rows_are_logged(spark, folder, tmp_path, log):
     transform.transform_files(spark, folder, f"{tmp_path}/out")
     tables = {message.splitlines()[0]: message.splitlines()[2:] for message in log.messages}
@@ -61,7 +79,7 @@ def test_five_input_rows_and_twenty_result_rows_are_logged(spark, folder, tmp_pa
 @pytest.mark.parametrize("single_file", [False, True])
 def test_files_without_flights_give_just_a_header(spark, tmp_path, single_file):
     source = write_files(tmp_path / "in", {"empty.csv": [FLIGHT_HEADER]})
-    output = write_files(tmp_path / "out", {"earlier.csv": ["old"]})
+    output = write_files(tmp_path / "out", {transform.SINGLE_FILE_NAME: ["old"]})
     report = transform.transform_files(spark, source, output, single_file=single_file)
     assert (report.flights, report.airport_days, lines_of(output)) == (0, 0, [[STATS_HEADER]])
 
@@ -77,6 +95,8 @@ def test_the_output_may_not_replace_the_input(spark, folder, tmp_path):
     for output in (folder, f"{folder}/", str(tmp_path), f"file://{tmp_path}"):
         with pytest.raises(ValueError, match="destroy"):
             transform.transform_files(spark, folder, output)
+    with pytest.raises(ValueError, match="next run"):
+        transform.transform_to_single_file(spark, folder, folder)
     assert len(data_files(folder)) == 2
 
 
