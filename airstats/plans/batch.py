@@ -10,7 +10,7 @@ from airstats.plans.load import DEFAULT_MODE, LoadReport, load_files
 from airstats.plans.transform import TransformReport, read_output, transform_files, write_daily_stats
 from airstats.sinks.tables import Table
 from airstats.warehouse.keyed_loads import append_missing_keys
-from airstats.warehouse.rules import screen
+from airstats.warehouse.rules import BATCH_RULES, screen
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,7 @@ class RestartableBatch:
         """Do the second stage's work: bring the hand-over folder into the target."""
         if not self.is_finished("transform"):
             raise RuntimeError(f"{self.handover} is not the output of a finished transform")
-        # In a hand-over file an empty cell means null, so an empty code is rejected like a missing one.
-        stats = read_output(self.target.spark, self.handover).replace("", None, "airport")
-        rows = screen(stats, self.rejects, load_name="batch")
+        rows = screen(read_output(self.target.spark, self.handover), self.rejects, "batch", BATCH_RULES)
         added = append_missing_keys(rows.fitting, self.target)
         log.info("%s: added %d of %d airport-days", self.target.name, added, rows.rows_fitting)
 

@@ -1,7 +1,7 @@
 """What the warehouse table can hold, and setting aside the rows that it can't."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from uuid import uuid4
@@ -33,13 +33,16 @@ RULES = {
     "percentage_overflow": _overflows(PERCENTAGES),
 }
 
+# The batch hands its rows over as CSV, where an empty cell means null. So it can't deliver an empty code either.
+BATCH_RULES = {**RULES, "empty_airport": "airport <=> ''"}
 
-def _is_unfit() -> Column:
-    return F.expr(" OR ".join(RULES.values()))
 
+def _is_unfit(rules: Mapping[str, str] = RULES) -> Column:
+    return F.expr(" OR ".join(rules.values()))
 
-def _broken_rules() -> Column:
-    return F.concat_ws(",", *(F.when(F.expr(broken), rule) for rule, broken in RULES.items()))
+
+def _broken_rules(rules: Mapping[str, str]) -> Column:
+    return F.concat_ws(",", *(F.when(F.expr(broken), rule) for rule, broken in rules.items()))
 
 
 def count_violations(stats: DataFrame, *by: str) -> DataFrame:
@@ -52,24 +55,24 @@ def count_violations(stats: DataFrame, *by: str) -> DataFrame:
 
 
 def control_totals(stats: DataFrame) -> DataFrame:
-    """The airport-days and their counts per month and ``fate``: ``loaded``, or the rules that they break.
+    """The airport-days and their counts per month and ``fate``: ``loaded``, or the batch's rules that they break.
 
     The number of rejected rows doesn't show how many flights they take with them.
     """
-    fate = F.when(_is_unfit(), _broken_rules()).otherwise("loaded")
+    fate = F.when(_is_unfit(BATCH_RULES), _broken_rules(BATCH_RULES)).otherwise("loaded")
     return stats.groupBy(month_of("date").alias("month"), fate.alias("fate")).agg(
         F.count(F.lit(1)).alias("airport_days"), *sums(*COUNTS)
     )
 
 
-def fitting_rows(stats: DataFrame) -> DataFrame:
+def fitting_rows(stats: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """The rows that break no rule, in the warehouse's types. Percentages are rounded, not recomputed."""
-    return stats.where(~_is_unfit()).withColumns({name: F.expr(_typed(name)) for name in MEASURES})
+    return stats.where(~_is_unfit(rules)).withColumns({name: F.expr(_typed(name)) for name in MEASURES})
 
 
-def unfit_rows(stats: DataFrame) -> DataFrame:
+def unfit_rows(stats: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """The other rows, unchanged, with the names of the rules they break in ``reason``."""
-    return stats.where(_is_unfit()).withColumn("reason", _broken_rules())
+    return stats.where(_is_unfit(rules)).withColumn("reason", _broken_rules(rules))
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class Screened:
     rows_rejected: int
 
 
-def screen(stats: DataFrame, rejects: str, load_name: str | None = None) -> Screened:
+def screen(stats: DataFrame, rejects: str, load_name: str | None = None, rules: Mapping[str, str] = RULES) -> Screened:
     """Set the unfit rows aside as Parquet, counting both kinds of rows in the same pass.
 
     Every load gets its own subfolder ``rejects``/load=NAME, so earlier rejects are kept. The name is made
@@ -90,9 +93,9 @@ def screen(stats: DataFrame, rejects: str, load_name: str | None = None) -> Scre
     name = load_name or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
     folder = f"{rejects}/load={name}"
     seen = Observation()
-    counted = stats.observe(seen, F.count(F.lit(1)).alias("all"), F.count_if(_is_unfit()).alias("unfit"))
-    unfit_rows(counted).write.mode("overwrite" if load_name else "error").parquet(folder)
+    counted = stats.observe(seen, F.count(F.lit(1)).alias("all"), F.count_if(_is_unfit(rules)).alias("unfit"))
+    unfit_rows(counted, rules).write.mode("overwrite" if load_name else "error").parquet(folder)
     counts = seen.get
     if counts["unfit"]:
         log.info("set %d of %d rows aside in %s", counts["unfit"], counts["all"], folder)
-    return Screened(fitting_rows(stats), counts["all"] - counts["unfit"], counts["unfit"])
+    return Screened(fitting_rows(stats, rules), counts["all"] - counts["unfit"], counts["unfit"])
