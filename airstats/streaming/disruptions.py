@@ -14,9 +14,8 @@ from airstats.operators.records import known
 from airstats.operators.sequences import number_runs
 from airstats.schemas import FLIGHT_SCHEMA, narrowed, schema_of
 from airstats.sinks.tables import FolderTable, by_month
-from airstats.streaming.job import accumulate
+from airstats.streaming.job import Batch, accumulate
 from airstats.streaming.repeats import DeduplicatingJob
-from airstats.workspace import Stored
 
 ALERT_WINDOW = "3 hours"
 ALERT_SLIDE = "1 hour"
@@ -42,11 +41,11 @@ SLOT_SCHEMA = schema_of(
 class _DepartureJob(DeduplicatingJob):
     """A job over the flight records that have an origin and a scheduled departure."""
 
-    id_column, receipt_column = "record_id", "reported_at"
+    id_column = "record_id"
 
     def _departures(self, flights: DataFrame, *columns: Column) -> DataFrame:
         scheduled = flights.where(known("origin", "sched_dep"))
-        return self.first_sightings(scheduled, F.col("origin").alias("airport"), "sched_dep", *columns)
+        return scheduled.select("record_id", F.col("origin").alias("airport"), "sched_dep", *columns)
 
 
 class DelayAlerts(_DepartureJob):
@@ -64,7 +63,7 @@ class DelayAlerts(_DepartureJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._departures(stream, is_delayed(stream).alias("delayed"))
 
-    def apply(self, batch: Stored, batch_id: int) -> None:
+    def apply(self, batch: Batch, batch_id: int) -> None:
         counts = batch.frame.select(
             "airport",
             F.window("sched_dep", ALERT_SLIDE)["start"].alias("hour"),
@@ -105,7 +104,7 @@ class CancellationWaves(_DepartureJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._departures(stream.where(is_cancelled(stream)))
 
-    def apply(self, batch: Stored, batch_id: int) -> None:
+    def apply(self, batch: Batch, batch_id: int) -> None:
         time = F.col("sched_dep")
         singles = batch.frame.select(
             "airport",

@@ -1,7 +1,8 @@
 """Streams over the flight status feed, whose messages come late, twice or out of order."""
 
+import math
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,13 @@ from airstats.functions.cells import to_day
 from airstats.functions.flags import holds, text_flag, text_number
 from airstats.functions.payloads import object_members
 from airstats.functions.times import slot_of, whole_minutes
-from airstats.operators.joins import lookup_join
+from airstats.operators.joins import lookup_join, thin_out
 from airstats.operators.records import known
 from airstats.schemas import FLIGHT_FILE_COLUMNS, MESSAGE_SCHEMA, narrowed, schema_of
-from airstats.sinks.batch_log import BatchLog
-from airstats.sinks.tables import FolderTable, by_id_range, by_month
-from airstats.streaming.job import accumulate
+from airstats.sinks.batch_log import BatchLog, KeyedLog
+from airstats.sinks.tables import by_day, by_id_range
+from airstats.streaming.job import Batch
 from airstats.streaming.repeats import DeduplicatingJob
-from airstats.workspace import Stored
 
 # The event types with which a flight leaves and lands, in lower case.
 DEPARTURE = "departed"
@@ -54,12 +54,12 @@ PAIR_SCHEMA = schema_of(
 class _FeedJob(DeduplicatingJob):
     """A job over the feed's messages."""
 
-    id_column, receipt_column = "message_id", "published_at"
+    id_column = "message_id"
     input_schema = narrowed(MESSAGE_SCHEMA, *EVENT_SCHEMA.names, "published_at")
 
-    def _new_events(self, messages: DataFrame) -> DataFrame:
+    def _events(self, messages: DataFrame) -> DataFrame:
         complete = messages.where(known("flight_id", "event_type", "event_time"))
-        return self.first_sightings(complete, "flight_id", F.lower("event_type").alias("event_type"), "event_time")
+        return complete.select("message_id", "flight_id", F.lower("event_type").alias("event_type"), "event_time")
 
 
 class MessageIngest(_FeedJob):
@@ -76,10 +76,10 @@ class MessageIngest(_FeedJob):
         return BatchLog(self.spark, f"{self.output}/dead_letters", PAYLOAD_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Parsing comes first, so that only the unreadable payloads are shuffled and remembered."""
+        """Parsing comes first, so that only the unreadable payloads are stored and shuffled."""
         members = F.col("members")
-        return self.first_sightings(
-            stream.withColumn("members", object_members(F.col("payload"), FLIGHT_FILE_COLUMNS)),
+        return stream.withColumn("members", object_members(F.col("payload"), FLIGHT_FILE_COLUMNS)).select(
+            "message_id",
             members.isNotNull().alias("readable"),
             to_day(members["FlightDate"]).alias("flightdate"),
             members["Origin"].alias("origin"),
@@ -89,7 +89,7 @@ class MessageIngest(_FeedJob):
             F.when(members.isNull(), F.col("payload")).alias("payload"),
         )
 
-    def apply(self, batch: Stored, batch_id: int) -> None:
+    def apply(self, batch: Batch, batch_id: int) -> None:
         self.records.append(batch.frame.where(F.col("readable")), batch_id)
         self.dead_letters.append(batch.frame.where(~F.col("readable")), batch_id)
 
@@ -102,19 +102,28 @@ class MessageIngest(_FeedJob):
 class FlightStatus(_FeedJob):
     """Keeps each flight's latest event in ``output``/status. An older event never replaces a newer one."""
 
+    partitioning = by_id_range("flight_id")
+
     @cached_property
-    def status(self) -> FolderTable:
-        return FolderTable(self.spark, f"{self.output}/status", STATUS_SCHEMA, by_id_range("flight_id"))
+    def status(self) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.output}/status", STATUS_SCHEMA, ["flight_id"], self.partitioning)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._new_events(stream)
+        return self._events(stream)
 
-    def apply(self, batch: Stored, batch_id: int) -> None:
-        renamed = batch.frame.withColumnsRenamed({"event_type": "status", "event_time": "status_time"})
+    def apply(self, batch: Batch, batch_id: int) -> None:
+        arrived = batch.frame.withColumnsRenamed({"event_type": "status", "event_time": "status_time"})
+        standing = thin_out(self.status.versions_before(batch_id, batch.partitions), batch, ["flight_id"])
         message = ("status_time", "message_id", "status")
-        latest = F.max(F.struct(*message))
-        aggregates = [*(latest[name].alias(name) for name in message), F.sum("messages").alias("messages")]
-        accumulate(self.status, renamed.withColumn("messages", F.lit(1)), batch_id, ["flight_id"], aggregates)
+        latest, added = F.max(F.struct(*message)), F.count_if(F.isnull("batch"))
+        # A flight's count only grows, so the greatest of its earlier ones is the current one.
+        messages = F.coalesce(F.max("messages"), F.lit(0)) + added
+        flights = (
+            arrived.unionByName(standing, allowMissingColumns=True)
+            .groupBy("flight_id")
+            .agg(*(latest[name].alias(name) for name in message), messages.alias("messages"), added.alias("added"))
+        )
+        self.status.append(flights.where(F.col("added") > 0), batch_id)
 
     def read(self) -> DataFrame:
         return self.status.read().drop("message_id")
@@ -133,20 +142,22 @@ class DepartureLandingMatch(_FeedJob):
     outer join of two streams would have to give up on it at a watermark.
     """
 
+    partitioning = by_day("CAST(event_time AS DATE)")
+
     longest_flight: timedelta = timedelta(hours=12)
 
     @cached_property
-    def events(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.output}/events", EVENT_SCHEMA, by_month("event_time"))
+    def events(self) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.output}/events", EVENT_SCHEMA, ["message_id"], self.partitioning)
 
     @cached_property
     def pairs(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.output}/pairs", PAIR_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._new_events(stream.where(F.lower("event_type").isin(DEPARTURE, *LANDINGS)))
+        return self._events(stream.where(F.lower("event_type").isin(DEPARTURE, *LANDINGS)))
 
-    def _new_pairs(self, batch: Stored, earlier: DataFrame) -> DataFrame:
+    def _new_pairs(self, batch: Batch, earlier: DataFrame) -> DataFrame:
         """The pairs in which at least one event is of ``batch``.
 
         Earlier events and the batch's departures look for partners in the batch, and only in their own
@@ -170,10 +181,11 @@ class DepartureLandingMatch(_FeedJob):
             whole_minutes(left, landed).alias("minutes"),
         )
 
-    def apply(self, batch: Stored, batch_id: int) -> None:
-        time = F.col("event_time")
-        reach = F.array(time - self.longest_flight, time, time + self.longest_flight)
-        earlier = self.events.read_before(batch_id, batch.frame.select(F.explode(reach).alias("event_time")))
+    def apply(self, batch: Batch, batch_id: int) -> None:
+        reach = math.ceil(self.longest_flight / timedelta(days=1))
+        near = {day.toordinal() + shift for day in batch.partitions for shift in range(-reach, reach + 1)}
+        days = [date.fromordinal(day) for day in near if 1 <= day <= date.max.toordinal()]
+        earlier = self.events.latest(thin_out(self.events.versions_before(batch_id, days), batch, ["flight_id"]))
         self.pairs.append(self._new_pairs(batch, earlier), batch_id)
         self.events.append(batch.frame, batch_id)
 

@@ -1,7 +1,7 @@
 """What all streaming jobs share: checkpointing and exactly-once output.
 
 Flights are reported up to months late, so no job sets a watermark on when things happened, which would
-drop them. Totals live in tables that anyone can read, and each batch changes only the partitions it hits.
+drop them. All state lives in tables that anyone can read, and each batch changes only the partitions it hits.
 """
 
 from abc import ABC, abstractmethod
@@ -10,23 +10,21 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from airstats.session import listing_settings, unset_among, using_settings
-from airstats.sinks.tables import FolderTable
+from airstats.session import listing_settings, using_settings
+from airstats.sinks.tables import FolderTable, Partitioning
 from airstats.sources.streams import DEFAULT_FILES_PER_BATCH, parquet_stream
 from airstats.workspace import Stored, scratch_scope, store
 
-# State for every row seen outgrows the heap, so it goes to RocksDB unless the session says otherwise.
-# Counting the state's rows would cost a further lookup for every row written.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+@dataclass(frozen=True)
+class Batch(Stored):
+    """A stored micro-batch, with the ``partitions`` of its job into which its rows fall."""
+
+    partitions: Sequence[object]
 
 
 def accumulate(
@@ -56,6 +54,9 @@ class StreamJob(ABC):
     # The columns that the job needs of its input.
     input_schema: ClassVar[StructType]
 
+    # How the job divides what it remembers of the prepared rows, if it does.
+    partitioning: ClassVar[Partitioning | None] = None
+
     spark: SparkSession
     output: str
 
@@ -68,20 +69,33 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def apply(self, batch: Stored, batch_id: int) -> None:
+    def apply(self, batch: Batch, batch_id: int) -> None:
         """Bring a batch of prepared rows into the tables. Doing so again must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result for all input so far."""
 
+    def store_batch(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Batch:
+        """Store ``rows``, noting their partitions in the same pass.
+
+        The copy is read by the job's own session, because the stream's session has adaptive execution, and with
+        it skew handling, turned off.
+        """
+        partitioning = partitioning or self.partitioning
+        partition = F.array(partitioning.column() if partitioning else F.lit(0))
+        stored = store(rows, session=self.spark, partitions=F.collect_set(partition))
+        return Batch(**vars(stored), partitions=[value for (value,) in stored.metrics["partitions"]])
+
+    def take(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply a micro-batch of prepared rows, unless it is empty."""
+        batch = self.store_batch(rows)
+        if batch.rows:
+            self.apply(batch, batch_id)
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs the stateful part just once. The copy is read by the job's own session,
-        # because the stream's session has adaptive execution, and with it skew handling, turned off.
         with scratch_scope():
-            batch = store(rows, session=self.spark)
-            if batch.rows:
-                self.apply(batch, batch_id)
+            self.take(rows, batch_id)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``; without one, stop when all is read.
@@ -89,11 +103,10 @@ class StreamJob(ABC):
         ``stream`` comes from :meth:`watch`, or from any other replayable source with the same columns.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with using_settings(self.spark, unset_among(self.spark, STATE_SETTINGS) | listing_settings(self.spark)):
+        with using_settings(self.spark, listing_settings(self.spark)):
             return (
                 self.prepare(stream)
-                .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.output}/checkpoint")
+                .writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
                 .trigger(**trigger)
                 .foreachBatch(self._on_batch)
                 .start()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airstats.sources.snapshot import read_table
-from airstats.streaming import disruptions, feed, stats
+from airstats.streaming import disruptions, feed, live_stats, stats
 from airstats.streaming.job import StreamJob
 from airstats.streaming.replay import replay_lines, replay_rows
 from airstats.workspace import scratch_path
@@ -33,6 +33,11 @@ def stream_stats_to_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _replay(stats.StatsToWarehouse, spark, sf_dir, "staged_stats")
 
 
+def stream_feed_to_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A warehouse table kept current from the status feed, with each flight counted by its latest state."""
+    return _replay(live_stats.FeedToWarehouse, spark, sf_dir, "flight_messages")
+
+
 def stream_message_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message of the status feed once, as a typed record or marked as malformed."""
     return _replay(feed.MessageIngest, spark, sf_dir, "flight_messages")

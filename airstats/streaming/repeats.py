@@ -1,50 +1,42 @@
 """Streaming jobs that count a repeated record or message only once, however much later it comes again."""
 
-from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from airstats.functions.times import epoch_micros
+from airstats.schemas import schema_of
+from airstats.sinks.batch_log import KeyedLog
+from airstats.sinks.tables import by_id_range
 from airstats.streaming.job import StreamJob
 
-_ID_RANGE_BITS = 12
+_WORDS = by_id_range("_word")
+_SEEN_SCHEMA = schema_of(_word=LongType(), _bits=LongType())
 
 
-@dataclass
 class DeduplicatingJob(StreamJob):
-    """A job that keeps the rows it has seen in Spark's state store.
+    """A job that is given each row once, in the batch that first brings it.
 
-    By default it never forgets one, so rows may come in any order. A ``horizon``, such as ``"7 days"``,
-    bounds the state: rows received that long before the latest are forgotten, and taken for repeats from
-    then on. That is exact as long as every row first reaches the job within the horizon of its receipt.
+    ``output``/seen remembers every id for good, as one bit in a word that stands for 64 neighbouring ids. So no
+    row is ever too late. Ids are given out in order, and a batch reads only the ranges of ids that it holds.
     """
 
-    # The input's id, which copies share, and its time of first receipt.
+    # The column of the prepared rows that copies share.
     id_column: ClassVar[str]
-    receipt_column: ClassVar[str]
-
-    horizon: str | None = None
-
-    def first_sightings(self, stream: DataFrame, *columns: Column | str) -> DataFrame:
-        """The id and ``columns`` of each row once, in the batch that first brings it.
-
-        ``dropDuplicates`` would send every copy of a row to the same task. An aggregate drops copies before
-        the shuffle. In update mode it emits the rows of the current batch, and those whose first and last
-        batch time agree haven't been in any other. Ids are given out in order, so leading the key with the
-        id's range keeps a batch's lookups in one corner of the state.
-        """
-        keys = [F.shiftright(self.id_column, _ID_RANGE_BITS).alias("_id_range"), self.id_column, *columns]
-        if self.horizon:
-            received = F.timestamp_micros(epoch_micros(F.col(self.receipt_column)))
-            stream = stream.withColumn("_received", received).withWatermark("_received", self.horizon)
-            keys.append("_received")
-        keyed = stream.select(*keys)
-        return (
-            keyed.withColumn("_batch_time", F.current_timestamp())
-            .groupBy(*keyed.columns)
-            .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
-            .where(F.col("_first") == F.col("_last"))
-            .drop("_id_range", "_received", "_first", "_last")
-        )
+
+    @cached_property
+    def seen(self) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.output}/seen", _SEEN_SCHEMA, ["_word"], _WORDS)
+
+    def take(self, rows: DataFrame, batch_id: int) -> None:
+        arrived = self.store_batch(rows.withColumn("_word", F.shiftright(self.id_column, 6)), _WORDS)
+        bit = F.expr(f"shiftleft(1L, int({self.id_column} & 63))")
+        earlier = self.seen.versions_before(batch_id, arrived.partitions).groupBy("_word")
+        marked = arrived.frame.distinct().join(earlier.agg(F.bit_or("_bits").alias("_bits")), "_word", "left")
+        fresh = self.store_batch(marked.fillna({"_bits": 0}).where(bit.bitwiseAND(F.col("_bits")) == 0))
+        if fresh.rows:
+            self.apply(fresh.reduced_to(fresh.frame.select(*rows.columns)), batch_id)
+            words = fresh.frame.groupBy("_word").agg(F.bit_or(bit.bitwiseOR(F.col("_bits"))).alias("_bits"))
+            self.seen.append(words, batch_id)

@@ -4,33 +4,18 @@ The history lands in an inbox in several deliveries. The job stops after each an
 checkpoint for the next, as it does when it is started on a schedule.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstats import filesystem
-from airstats.session import using_settings
-from airstats.sources.line_tables import unpack_lines
+from airstats.sources.line_tables import write_lines
 from airstats.streaming.job import StreamJob
 from airstats.workspace import scratch_folder
 
 DELIVERIES = 3
 
-# A delivery is spread over all cores, as far as that leaves each task between these numbers of rows.
-FEWEST_ROWS_PER_TASK = 10_000
-MOST_ROWS_PER_TASK = 5_000_000
-
-
-def _deliver(job: StreamJob, staging: str, deliveries: Sequence[Sequence[str]]) -> DataFrame:
-    """Let ``job`` catch up after each group of names has moved from ``staging`` to its inbox."""
-    with scratch_folder(job.spark, "inbox") as inbox:
-        for names in deliveries:
-            filesystem.move(job.spark, {f"{staging}/{name}": f"{inbox}/{name}" for name in names})
-            job.catch_up(job.watch(inbox))
-    return job.read()
-
 
 def _delivery_of(rows: DataFrame, arrival: str, cuts: Sequence[str]) -> Column:
     """The number of cuts before a row. Rows right at a cut, which may be most, are dealt to both its sides."""
@@ -47,23 +32,21 @@ def replay_rows(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int =
     spark, rows = job.spark, rows.select(*job.input_schema.names)
     shares = [number / deliveries for number in range(deliveries)]
     quantiles = F.percentile_approx(arrival, shares, 100).cast("array<string>")
-    count, starts = rows.select(F.count(F.lit(1)), quantiles).first()
+    (starts,) = rows.select(quantiles).first()
     delivery = _delivery_of(rows, arrival, starts[1:] if starts else ())
 
-    even_share = math.ceil(count / deliveries / spark.sparkContext.defaultParallelism)
-    rows_per_task = min(max(even_share, FEWEST_ROWS_PER_TASK), MOST_ROWS_PER_TASK)
-    state_partitions = max(1, math.ceil(count / deliveries / rows_per_task))
-
-    with scratch_folder(spark, "history") as staging:
-        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.mode("append").option("maxRecordsPerFile", rows_per_task).parquet(staging)
-        with using_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-            return _deliver(job, staging, [[name] for name in filesystem.names(spark, staging)])
+    with scratch_folder(spark, "history") as staging, scratch_folder(spark, "inbox") as inbox:
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").mode("append").parquet(staging)
+        for name in filesystem.names(spark, staging):
+            filesystem.move(spark, {f"{staging}/{name}": f"{inbox}/{name}"})
+            job.catch_up(job.watch(inbox))
+    return job.read()
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the files of a line table through ``job`` in order of their names, and return its result."""
-    with unpack_lines(lines) as staging:
-        names = filesystem.names(job.spark, staging)
-        size = max(1, math.ceil(len(names) / deliveries))
-        return _deliver(job, staging, [names[start : start + size] for start in range(0, len(names), size)])
+    """Stream the files of a line table through ``job``, dealt into deliveries by name, and return its result."""
+    with scratch_folder(job.spark, "inbox") as inbox:
+        for delivery in range(deliveries):
+            write_lines(lines.where(F.pmod(F.hash("file_path"), F.lit(deliveries)) == delivery), inbox)
+            job.catch_up(job.watch(inbox))
+    return job.read()

@@ -70,3 +70,11 @@ SELECT origin AS airport, min(sched_dep) AS wave_start, max(sched_dep) AS wave_e
 FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY origin ORDER BY sched_dep) AS wave FROM marked)
 GROUP BY origin, wave HAVING count(*) >= 2
 """
+
+STREAM_FEED_TO_WAREHOUSE_SQL = sql.as_loaded(sql.daily_stats(f"""(
+    SELECT origin, flightdate, delayed AS is_delayed, cancelled AS is_cancelled, diverted AS is_diverted
+    FROM flight_messages JOIN ({STREAM_MESSAGE_INGEST_SQL}) USING (message_id)
+    WHERE flight_id IS NOT NULL AND event_time IS NOT NULL AND flightdate IS NOT NULL AND length(origin) BETWEEN 1 AND 3
+        AND json_type(CASE WHEN status = 'ok' THEN payload END, '$.Origin') = 'VARCHAR'
+    QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY event_time DESC, message_id DESC) = 1
+)"""))

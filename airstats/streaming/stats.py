@@ -1,15 +1,15 @@
 """Streams that keep daily airport statistics current: from files, from corrected records, from runs."""
 
+import posixpath
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
-from airstats.functions.flags import holds
 from airstats.functions.measures import outcomes, percentages, sums
 from airstats.operators.daily_stats import airport_day, daily_counts
-from airstats.operators.joins import thin_out
 from airstats.operators.records import FLIGHT_IDENTITY, FLIGHT_NAME, VERSION_ORDER, with_flight_identity
 from airstats.schemas import (
     COMPUTED_SCHEMA,
@@ -22,19 +22,18 @@ from airstats.schemas import (
     narrowed,
     schema_of,
 )
-from airstats.sinks.batch_log import BatchLog
-from airstats.sinks.tables import FolderTable, by_month
+from airstats.sinks.batch_log import KeyedLog
+from airstats.sinks.tables import FolderTable, by_day, by_month
 from airstats.sources.flight_files import read_flight_files
-from airstats.sources.streams import DEFAULT_FILES_PER_BATCH, csv_file_stream
-from airstats.streaming.job import StreamJob, accumulate
+from airstats.sources.streams import DEFAULT_FILES_PER_BATCH, csv_file_stream, note_hidden_files
+from airstats.streaming.job import Batch, StreamJob, accumulate
+from airstats.streaming.versions import count_changes, supersede
 from airstats.warehouse.keyed_loads import newest_per_key
 from airstats.warehouse.rules import screen
-from airstats.workspace import Stored, store
+from airstats.workspace import store
 
 _VERSION = extended(narrowed(FLIGHT_SCHEMA, *VERSION_ORDER), **dict.fromkeys(COUNTS, BooleanType()))
-_SUCCESSION_SCHEMA = extended(
-    narrowed(FLIGHT_SCHEMA, *FLIGHT_NAME), lone_record=LongType(), version=_VERSION, replaced=_VERSION
-)
+_CURRENT_SCHEMA = extended(narrowed(FLIGHT_SCHEMA, *FLIGHT_NAME), lone_record=LongType(), version=_VERSION)
 
 
 class _DailyStatsJob(StreamJob):
@@ -52,54 +51,44 @@ class _DailyStatsJob(StreamJob):
 
 
 class FilesToDailyStats(_DailyStatsJob):
-    """Adds each flight CSV file to the statistics as it lands, reading it by its own header."""
+    """Adds each flight CSV file to the statistics as it lands, reading it by its own header.
+
+    Names that start with ``_`` or ``.`` are looked for at every start and after every batch.
+    """
 
-    input_schema = schema_of(path=StringType())
+    input_schema = schema_of(file=StringType())
 
     def watch(self, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-        return csv_file_stream(self.spark, folder, files_per_batch)
+        return csv_file_stream(self.spark, folder, f"{self.output}/hidden_files", files_per_batch)
 
-    def apply(self, batch: Stored, batch_id: int) -> None:
+    def apply(self, batch: Batch, batch_id: int) -> None:
         # The source limits the number of files per batch.
-        paths = [path for (path,) in batch.frame.collect()]
+        paths = [unquote(row.file) for row in batch.frame.collect()]
         self._add(store(daily_counts(read_flight_files(self.spark, paths))).frame, batch_id)
+        note_hidden_files(self.spark, posixpath.dirname(paths[0]), f"{self.output}/hidden_files")
 
 
 class CorrectedDailyStats(_DailyStatsJob):
     """Statistics over a stream of flight records in which a correction withdraws the earlier version.
 
-    ``output``/successions logs every record that became its flight's current version, with the version
-    that it replaced. A batch appends to the log and adds the difference of the two to the statistics, so
-    nothing of the size of the flights is ever rewritten.
+    ``output``/flights keeps each flight's current version, divided by day. A batch reads the days that it has
+    records for, appends the versions that win, and adds the difference that they make to the statistics.
     """
 
     input_schema = narrowed(FLIGHT_SCHEMA, *FLIGHT_NAME, *VERSION_ORDER, "cancelled", "diverted", "depdel15")
+    partitioning = by_day("flightdate")
 
     @cached_property
-    def successions(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.output}/successions", _SUCCESSION_SCHEMA, by_month("flightdate"))
+    def flights(self) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.output}/flights", _CURRENT_SCHEMA, FLIGHT_IDENTITY, self.partitioning)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = (condition.alias(name) for name, condition in outcomes(stream).items())
-        return with_flight_identity(stream).select(*FLIGHT_IDENTITY, *VERSION_ORDER, *counted)
-
-    def apply(self, batch: Stored, batch_id: int) -> None:
-        earlier = self.successions.read_before(batch_id, batch.frame)
-        standing = thin_out(earlier, batch, FLIGHT_IDENTITY).withColumn("replaced", F.col("version"))
-        successions = (
-            batch.frame.select(*FLIGHT_IDENTITY, F.struct(*_VERSION.names).alias("version"))
-            .unionByName(standing, allowMissingColumns=True)
-            .groupBy(*FLIGHT_IDENTITY)
-            .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
-            .where(~F.col("version").eqNullSafe(F.col("replaced")))
-        )
-        self.successions.append(successions, batch_id)
-
-        def counted(version: str, name: str) -> Column:
-            return holds(F.col(version)[name]).cast("long")
+        version = F.struct(*VERSION_ORDER, *counted).alias("version")
+        return with_flight_identity(stream).select(*FLIGHT_IDENTITY, version)
 
-        differences = ((counted("version", name) - counted("replaced", name)).alias(name) for name in COUNTS)
-        self._add(self.successions.read_batch(batch_id).select(*airport_day(), *differences), batch_id)
+    def apply(self, batch: Batch, batch_id: int) -> None:
+        self._add(count_changes(supersede(self.flights, batch, batch_id), lambda _: airport_day()), batch_id)
 
 
 class StatsToWarehouse(StreamJob):
@@ -115,7 +104,7 @@ class StatsToWarehouse(StreamJob):
         schema = extended(WAREHOUSE_SCHEMA, run_id=LongType())
         return FolderTable(self.spark, f"{self.output}/warehouse", schema, by_month("date"))
 
-    def apply(self, batch: Stored, batch_id: int) -> None:
+    def apply(self, batch: Batch, batch_id: int) -> None:
         fitting = screen(batch.frame, f"{self.output}/rejects", load_name=f"batch-{batch_id}").fitting
         self.target.merge(fitting, lambda stored, arrived: newest_per_key(stored.unionByName(arrived)))
 

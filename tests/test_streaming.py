@@ -1,25 +1,31 @@
 """Every streaming job gets awkward rows in no order, is killed on the way, and must still match its SQL."""
 
-from datetime import datetime, timedelta
+import json
+import re
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from airstats.session import using_settings
-from airstats.sinks.tables import FolderTable
+from airstats.sinks import batch_log
+from airstats.sinks.tables import FolderTable, by_id_range
 from airstats.sources.line_tables import unpack_lines
 from airstats.sources.snapshot import read_table, table_path
-from airstats.streaming import disruptions, feed, sql, stats
+from airstats.streaming import disruptions, feed, live_stats, sql, stats
 from airstats.streaming.replay import DELIVERIES, replay_rows
 from tests.support import (
     FLIGHT_HEADER,
     arrow_table,
     assert_matches_sql,
     assert_rows,
+    data_files,
     flight_rows,
     jan,
     loaded_row,
+    rows_of,
     staged_row,
     stop,
     table,
@@ -29,6 +35,7 @@ from tests.support import (
 JOBS = {
     stats.CorrectedDailyStats: ("flights", sql.STREAM_CORRECTED_DAILY_STATS_SQL),
     stats.StatsToWarehouse: ("staged_stats", sql.STREAM_STATS_TO_WAREHOUSE_SQL),
+    live_stats.FeedToWarehouse: ("flight_messages", sql.STREAM_FEED_TO_WAREHOUSE_SQL),
     feed.MessageIngest: ("flight_messages", sql.STREAM_MESSAGE_INGEST_SQL),
     feed.FlightStatus: ("flight_messages", sql.STREAM_FLIGHT_STATUS_SQL),
     feed.DepartureLandingMatch: ("flight_messages", sql.STREAM_DEPARTURE_LANDING_MATCH_SQL),
@@ -38,8 +45,9 @@ JOBS = {
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    """Every start opens one state store per shuffle partition, which is most of a small test's time."""
+def early_compaction(spark, monkeypatch):
+    """Lets the few batches of a test compact their logs, in few tasks."""
+    monkeypatch.setattr(batch_log, "MAX_WRITES", 2)
     with using_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -124,12 +132,68 @@ def test_late_punctual_flights_undo_an_alert(spark, tmp_path, deliver):
     assert_rows(deliver(job, "flights", rows[1:]), [("AAA", at(1), 2, 2)])
 
 
-def test_a_horizon_bounds_the_state_and_still_counts_a_repeat_once(spark, tmp_path, deliver):
-    job = disruptions.CancellationWaves(spark, f"{tmp_path}/output", horizon="2 days")
-    rows = flight_rows({"sched_dep": at(0), "cancelled": "1", "reported_at": at(hour)} for hour in (0, 1, 900, 899))
-    deliver(job, "flights", rows[:3])
-    assert_rows(deliver(job, "flights", rows), [("AAA", at(0), at(0), 4)])
-    assert_rows(spark.read.format("statestore").load(f"{job.output}/checkpoint").select("key.record_id"), [(3,), (4,)])
+def message(message_id, flight_id, hour, event_type="departed", **payload):
+    content = json.dumps({"FlightDate": "2019-01-01", "Origin": "AAA", **payload})
+    return message_id, flight_id, event_type, at(hour), at(hour), content
+
+
+def test_a_message_counts_once_however_old_it_is(spark, tmp_path, deliver):
+    job, first = feed.FlightStatus(spark, f"{tmp_path}/output"), message(-1, 1, 0)
+    deliver(job, "flight_messages", [first, message(2**40, 2, 96), message(63, 2, 96, "Tied")])
+    status = deliver(job, "flight_messages", [first, message(0, 1, 0, "ARRIVED"), message(64, 2, 0, "older")])
+    assert_rows(status, [(1, "arrived", at(0), 2), (2, "departed", at(96), 3)])
+
+
+def test_a_newer_state_moves_a_flight_and_an_emptied_month_goes(spark, tmp_path, deliver):
+    job = live_stats.FeedToWarehouse(spark, f"{tmp_path}/output")
+    unusable = [message(3, 1, 9, Origin=123), message(4, None, 9), message(5, 1, 9, FlightDate="2019-02-30")]
+    assert_rows(deliver(job, "flight_messages", [message(1, 1, 1), *unusable]), [loaded_row("AAA", jan(1))])
+    moved = message(2, 1, 1, FlightDate="2019-02-01", Origin=" ")
+    target = deliver(job, "flight_messages", [moved, message(9, 1, 0, Cancelled=True), *unusable])
+    assert_rows(target, [loaded_row(" ", date(2019, 2, 1))])
+    reasons = ["bad_airport", "no_flight_id", "bad_date"]
+    assert_rows(job.unused.read(), [(row[0], row[-1], reason) for row, reason in zip(unusable, reasons)])
+
+
+FEED_HISTORY = [message(300_000 * n, 5000 * n, 24 * n) for n in range(20)]
+RECORD_HISTORY = flight_rows({"flightdate": jan(1) + timedelta(days=10 * n)} for n in range(20))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "name", "history", "news"),
+    [
+        (feed.FlightStatus, "flight_messages", FEED_HISTORY, message(1, 0, 1, "arrived")),
+        (feed.DepartureLandingMatch, "flight_messages", FEED_HISTORY, message(1, 0, 1, "arrived")),
+        (stats.CorrectedDailyStats, "flights", RECORD_HISTORY, RECORD_HISTORY[0] | {"record_id": 99, "depdel15": 1.0}),
+    ],
+    ids=["status", "landings", "corrections"],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_the_history(spark, tmp_path, deliver, job_type, name, history, news):
+    job = job_type(spark, f"{tmp_path}/output")
+    before = rows_of(deliver(job, name, history))
+    stored = {path: path.read_bytes() for path in data_files(job.output) if path.suffix == ".parquet"}
+    far = {path for path in stored if not re.fullmatch(r"\w+=(0|2019-01-01|2019-01-31|2019-02-01)", path.parent.name)}
+    assert len(far) > 0.8 * len(stored)
+
+    # While the far files are unreadable, any look at them would fail the batch.
+    for path in far:
+        path.write_bytes(bytes(len(stored[path])))
+    result = deliver(job, name, [news])
+    for path in far:
+        assert not any(path.read_bytes())
+        path.write_bytes(stored[path])
+    assert len(set(rows_of(result)) ^ set(before)) == 2
+
+
+def test_a_log_is_compacted_and_a_replayed_batch_sees_what_it_saw_before(spark, tmp_path):
+    rows = spark.range(3).withColumn("value", F.lit(0))
+    log = batch_log.KeyedLog(spark, f"{tmp_path}/log", rows.schema, ["id"], by_id_range("id"))
+    log.append(rows, 0)
+    for batch_id in (1, 2, 2, 3):
+        earlier = log.latest(log.versions_before(batch_id, [0, 7]))
+        assert_rows(earlier, [(0, batch_id - 1), (1, 0), (2, 0)])
+        log.append(rows.where("id = 0").withColumn("value", F.lit(batch_id)), batch_id)
+        assert len(data_files(tmp_path / "log")) == 2
 
 
 def test_a_malformed_message_keeps_its_payload(spark, tmp_path, deliver):
