@@ -1,24 +1,25 @@
 """Stored daily statistics that take in new and late flight records without recounting the old ones."""
 
 import logging
-from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType
 
+from airstats import filesystem
 from airstats.functions.measures import count_outcomes, percentages, sums
-from airstats.functions.times import zoneless
 from airstats.operators.daily_stats import airport_day
-from airstats.schemas import COMPUTED_SCHEMA, COUNTS, KEY, STATS_COLUMNS, extended
+from airstats.schemas import COMPUTED_SCHEMA, COUNTS, KEY, STATS_COLUMNS, extended, schema_of
+from airstats.sinks.batch_log import BatchLog
 from airstats.sinks.tables import FolderTable, by_month
-from airstats.workspace import store
+from airstats.sources.file_sets import FileSet
+from airstats.workspace import scratch_scope, store
 
 log = logging.getLogger(__name__)
 
-STORED_SCHEMA = extended(
-    COMPUTED_SCHEMA, added_flights=LongType(), refresh_no=LongType(), applied_through=TimestampNTZType()
-)
+STORED_SCHEMA = extended(COMPUTED_SCHEMA, added_flights=LongType(), refresh_no=LongType())
+_APPLIED_SCHEMA = schema_of(file=StringType(), refresh_no=LongType())
 
 
 def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -29,50 +30,56 @@ def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             *sums(*COUNTS),
             F.max_by("added_flights", "refresh_no").alias("added_flights"),
             F.max("refresh_no").alias("refresh_no"),
-            F.max("applied_through").alias("applied_through"),
         )
         .withColumns(percentages())
     )
 
 
 class StoredStats:
-    """Daily statistics in a table at ``path``, divided by month.
+    """Daily statistics in a table at ``path``, divided by month, over a folder to which files are only added.
 
-    Each row records the latest reported_at that it includes, and the greatest of these tells how far the
-    input has been applied. As the mark is written with the counts, the two can't get out of step. This
-    relies on records becoming visible in the order of reported_at; where some may still be under way,
-    pass a ``before`` that is safely in the past.
+    ``path``.applied lists the files that each refresh has counted, so a record counts once whatever its dates
+    say. A refresh writes its list first, and the list holds only once the statistics bear that refresh's number.
+    The two thus can't get out of step, wherever a refresh stops.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.table = FolderTable(spark, path, STORED_SCHEMA, by_month("date"))
+        self._applied = BatchLog(spark, f"{self.table.path}.applied", _APPLIED_SCHEMA)
 
-    def progress(self) -> tuple[int, datetime | None]:
-        """The number of refreshes that brought rows, and the latest reported_at applied."""
-        refreshes, mark = self.table.read().select(F.max("refresh_no"), F.max("applied_through")).first()
-        return refreshes or 0, mark
+    def refreshes(self) -> int:
+        """The number of refreshes that brought rows."""
+        return self.table.read().select(F.max("refresh_no")).first()[0] or 0
 
-    def refresh(self, flights: DataFrame, before: datetime | None = None) -> int:
-        """Add the records reported since the last refresh. Returns the number of airport-days changed.
+    def refresh(self, folder: str) -> int:
+        """Add the records of the Parquet files that are new in ``folder``. Returns the airport-days changed.
 
-        Months without new records aren't rewritten, and airport-days without any keep their values.
+        Only the new files are read. Months without new records aren't rewritten, and airport-days without any
+        keep their values.
         """
         self.table.recover()
-        refreshes, mark = self.progress()
-        if mark is not None:
-            flights = flights.where(F.col("reported_at") > zoneless(mark))
-        if before is not None:
-            flights = flights.where(F.col("reported_at") < zoneless(before))
-        counts = flights.groupBy(*airport_day()).agg(
-            *count_outcomes(flights),
-            F.count(F.lit(1)).alias("added_flights"),
-            F.lit(refreshes + 1).cast("long").alias("refresh_no"),
-            F.max("reported_at").alias("applied_through"),
+        number, files = self.refreshes() + 1, FileSet(self.spark, folder, everything=True)
+        if files.hidden:
+            raise ValueError(f"Spark's Parquet reader would pass over {', '.join(files.hidden)}")
+        with scratch_scope():
+            applied = self._applied.read().where(F.col("refresh_no") < number)
+            new = store(files.listing.join(applied, "file", "left_anti").withColumn("refresh_no", F.lit(number)))
+            changed = self._add(new.frame, number) if new.rows else 0
+        log.info("%s: refreshed %d airport-days from %d new files", self.table.name, changed, new.rows)
+        return changed
+
+    def _add(self, files: DataFrame, number: int) -> int:
+        paths = (unquote(row.file) for row in files.collect())
+        flights = filesystem.load(self.spark, self.spark.read.format("parquet"), *paths)
+        arrived = store(
+            flights.groupBy(*airport_day())
+            .agg(*count_outcomes(flights))
+            .withColumns({"added_flights": F.col("total_flights"), "refresh_no": F.lit(number)})
         )
-        with store(counts) as arrived:
-            if arrived.rows:
-                self.table.replace(_add_up(self.table.read_near(arrived.frame), arrived.frame))
-        log.info("%s: refreshed %d airport-days", self.table.name, arrived.rows)
+        if arrived.rows:
+            self._applied.append(files, number)
+            self.table.replace(_add_up(self.table.read_near(arrived.frame), arrived.frame))
         return arrived.rows
 
     def read(self, added_by: int | None = None) -> DataFrame:
@@ -80,6 +87,6 @@ class StoredStats:
 
         A row knows only the last refresh that changed it, and shows 0 for any other.
         """
-        number = self.progress()[0] if added_by is None else added_by
+        number = self.refreshes() if added_by is None else added_by
         added = F.when(F.col("refresh_no") == number, F.col("added_flights")).otherwise(0)
         return self.table.read().select(*STATS_COLUMNS, added.alias("added_flights"))

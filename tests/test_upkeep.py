@@ -2,13 +2,28 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from airstats.operators.daily_stats import daily_stats
 from airstats.plans import archive
 from airstats.plans.corrections import CurrentFlights
 from airstats.plans.refresh import StoredStats
 from airstats.quality.flight_files import quarantine_lines
 from airstats.schemas import FLIGHT_SCHEMA
-from tests.support import FLIGHT_HEADER, assert_rows, data_files, flight_rows, flights, jan, line_rows, plan_of, table
+from tests.support import (
+    FLIGHT_HEADER,
+    Stop,
+    assert_rows,
+    data_files,
+    failing,
+    flight_rows,
+    flights,
+    jan,
+    line_rows,
+    plan_of,
+    stop,
+    table,
+)
 
 FEBRUARY = date(2019, 2, 1)
 
@@ -17,17 +32,21 @@ def march(day):
     return datetime(2019, 3, day)
 
 
-def test_a_refresh_touches_only_what_got_new_records_and_only_once(spark, tmp_path):
-    early = [{}, {"origin": "BBB"}, {"flightdate": FEBRUARY}]
-    late = [{"reported_at": march(1), "depdel15": 1.0}, {"reported_at": march(2), "flightdate": None, "origin": None}]
-    records, stats = flights(spark, early + late), StoredStats(spark, f"{tmp_path}/stats")
-    assert stats.refresh(records, before=march(1)) == 3
+def test_a_refresh_counts_each_new_file_once_whenever_its_records_were_reported(spark, tmp_path, monkeypatch):
+    early = [{"reported_at": march(2)}, {"origin": "BBB"}, {"flightdate": FEBRUARY}]
+    late = [{"reported_at": march(2), "depdel15": 1.0}, {"reported_at": march(1), "flightdate": None, "origin": None}]
+    folder, stats = f"{tmp_path}/records", StoredStats(spark, f"{tmp_path}/stats")
+    flights(spark, early).write.parquet(folder)
+    assert stats.refresh(folder) == 3
     untouched = data_files(f"{tmp_path}/stats/month={FEBRUARY}")
 
-    assert [stats.refresh(records), stats.refresh(records)] == [2, 0]
-    assert stats.progress() == (2, march(2))
+    flights(spark, late).write.mode("append").parquet(folder)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(stats.table, "replace", stop)
+        stats.refresh(folder)
+    assert [stats.refresh(folder), stats.refresh(folder), stats.refreshes()] == [2, 0, 2]
     assert untouched and untouched == data_files(f"{tmp_path}/stats/month={FEBRUARY}")
-    assert_rows(stats.read().drop("added_flights"), daily_stats(records).collect())
+    assert_rows(stats.read().drop("added_flights"), daily_stats(flights(spark, early + late)).collect())
     assert_rows(stats.read().where("added_flights = 1").select("airport", "date"), [("AAA", jan(1)), (None, None)])
 
 
@@ -44,10 +63,12 @@ def test_corrections_may_be_merged_in_any_order_and_again(spark, tmp_path, join_
     )
 
 
-def test_the_archive_is_typed_readable_by_month_and_replaced_by_a_rerun(spark, tmp_path):
+def test_the_archive_is_typed_readable_by_month_and_replaced_only_by_a_rerun_that_succeeds(spark, tmp_path):
     archive.write_archive(flights(spark, [{"flightdate": date(2018, 5, 5)}, {}]), f"{tmp_path}/archive")
     rows = [{"cancelled": " Yes", "remark": "😀é"}, {"flightdate": FEBRUARY, "diverted": None}, {"flightdate": None}]
     stored = archive.write_archive(flights(spark, rows), f"{tmp_path}/archive")
+    with pytest.raises(Exception, match="the executor is gone"):
+        archive.write_archive(failing(flights(spark, [{}])), f"{tmp_path}/archive")
     assert_rows(archive.manifest(stored), [(jan(1), 1, 1, 0, 2), (FEBRUARY, 1, 0, 0, 0), (None, 1, 0, 0, 0)])
 
     february = stored.read_partitions([FEBRUARY])
