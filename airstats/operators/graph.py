@@ -1,22 +1,20 @@
 """Directed graphs as tables of edges, and least values along their paths.
 
-An edge leads from ``node`` to ``target``. Optional scope columns, such as a date, keep many graphs in one
-table, and all of them are worked on at once. Loops write their state to scratch space every few steps,
-which keeps plans short and lets a lost executor cost no more than those steps.
+An edge leads from ``node`` to ``target``. Iterations write their state to scratch space, which keeps plans
+short and lets a lost executor cost no more than the steps since.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstats.operators.joins import hot_keys, salted_join
+from airstats.operators.joins import hot_keys, lookup_join, salted_join
 from airstats.operators.records import known
-from airstats.workspace import FIELD_BYTES, may_broadcast, store
-
-STEPS_PER_STORE = 4
+from airstats.workspace import FIELD_BYTES, Stored, may_broadcast, store
 
 
 def is_loop() -> Column:
@@ -30,11 +28,10 @@ class Graph:
     ``edges`` must have no loops of its own. In a loop, the edges' further columns are null.
     """
 
-    def __init__(self, edges: DataFrame, scope: Sequence[str] = ()):
-        self.scope = list(scope)
-        self.keys = [*scope, "node"]
+    def __init__(self, edges: DataFrame):
+        self.keys = ["node"]
         self._edges = store(edges)
-        ends = self._edges.frame.select(*scope, F.explode(F.array("node", "target")).alias("node"))
+        ends = self._edges.frame.select(F.explode(F.array("node", "target")).alias("node"))
         self._nodes = store(ends.distinct())
         self._hot = None
         self.nodes = self._nodes.frame
@@ -59,34 +56,47 @@ class Graph:
             stored.discard()
 
 
-def _relax(graph: Graph, state: DataFrame, offers: Mapping[str, Column]) -> DataFrame:
-    values = (F.when(is_loop(), F.col(name)).otherwise(offer).alias(name) for name, offer in offers.items())
-    lowered = (~F.min(name).eqNullSafe(F.min(F.when(F.col("own"), F.col(name)))) for name in offers)
+def _on_days(column: str, days: Sequence[str]) -> Column:
+    """A condition that reaches the scan. As one SQL text it takes one call to build, not one per day."""
+    return F.expr(f"{column} IN ({', '.join(f'DATE {day!r}' for day in days)})")
+
+
+def _relax(
+    edges: DataFrame, state: DataFrame, front: Stored, offers: Mapping[str, Column], scope: Sequence[str]
+) -> DataFrame:
+    """``state`` after the nodes of ``front`` have made their offers, with those that ``changed`` marked."""
+    keys = [*scope, "node"]
+    offered = lookup_join(edges, front, keys).select(
+        *scope, F.col("target").alias("node"), *(offer.alias(name) for name, offer in offers.items())
+    )
+    lowered = (~F.min(name).eqNullSafe(F.min(F.when(F.isnotnull("changed"), F.col(name)))) for name in offers)
     return (
-        graph.follow(state)
-        .where(is_loop() | F.col("changed"))
-        .select(*graph.scope, F.col("target").alias("node"), is_loop().alias("own"), *values)
-        .where(known(*offers))
-        .groupBy(*graph.keys)
+        state.unionByName(offered.where(known(*offers)), allowMissingColumns=True)
+        .groupBy(*keys)
         .agg(*(F.min(name).alias(name) for name in offers), reduce(or_, lowered).alias("changed"))
     )
 
 
-def least_values(graph: Graph, start: DataFrame, offers: Mapping[str, Column]) -> DataFrame:
-    """The least values with which each node can be reached from ``start``, over any number of edges.
+def least_values(edges: DataFrame, start: DataFrame, offers: Mapping[str, Column], day: str | None = None) -> DataFrame:
+    """The least values with which each node can be reached from ``start``, over any number of stored ``edges``.
 
     ``start`` has the first nodes and their values. For each value's name, ``offers`` says what an edge
     offers its target, given the edge's columns and the values of its node; null closes the edge. A lower
-    value at the node must never raise the offer. This is Bellman and Ford's method: in each step the
-    nodes that have just improved make offers, until none improves.
+    value at the node must never raise the offer. This is Bellman and Ford's method: in each step only the
+    nodes that have just improved are joined to the edges, by broadcast if their measured size allows.
+
+    The date column ``day`` makes each day a graph of its own. A day on which nothing improved is finished: its
+    nodes leave the state, and later steps skip its edges.
     """
-    state, earlier = start.withColumn("changed", F.lit(True)), None
-    while True:
-        for _ in range(STEPS_PER_STORE):
-            state = _relax(graph, state, offers)
-        stored = store(state, changes=F.count_if("changed"))
-        if earlier:
-            earlier.discard()
-        if not stored.metrics["changes"]:
-            return stored.frame.drop("changed")
-        state, earlier = stored.frame, stored
+    scope, changed = [day] if day else [], F.col("changed")
+    front_bytes = F.when(changed, F.octet_length(F.col("node").cast("string")) + FIELD_BYTES * len(start.columns))
+    metrics = {"changes": F.count_if(changed), "front_bytes": F.sum(front_bytes)}
+    if day:
+        metrics["days"] = F.concat_ws(",", F.collect_set(F.when(changed, F.col(day).cast("string"))))
+    state, finished = store(start.withColumn("changed", F.lit(True)), **metrics), []
+    while changes := state.metrics["changes"]:
+        unfinished = _on_days(day, state.metrics["days"].split(",")) if day else F.lit(True)
+        finished.append(state.frame.where(~unfinished))
+        front = replace(state, frame=state.frame.where(changed), rows=changes, size=state.metrics["front_bytes"])
+        state = store(_relax(edges.where(unfinished), state.frame.where(unfinished), front, offers, scope), **metrics)
+    return reduce(DataFrame.unionByName, finished, state.frame).drop("changed")

@@ -9,7 +9,7 @@ from airstats.functions.flags import is_cancelled, is_delayed
 from airstats.functions.times import month_of
 from airstats.operators.components import connected_components
 from airstats.operators.daily_stats import airport_day, with_airport_day
-from airstats.operators.graph import Graph, is_loop, least_values
+from airstats.operators.graph import least_values
 from airstats.operators.joins import lookup_join
 from airstats.operators.pagerank import page_rank
 from airstats.operators.records import known
@@ -48,15 +48,15 @@ def monthly_components(flights: DataFrame) -> DataFrame:
 def shortest_routes(flights: DataFrame, hub: str | None) -> DataFrame:
     """The fewest legs and the fewest miles from ``hub`` to every airport that can be reached from it."""
     routes = _operated(flights).where(F.col("distance") > 0).groupBy("node", "target")
-    graph = Graph(routes.agg(F.min("distance").alias("miles")))
+    edges = store(routes.agg(F.min("distance").alias("miles")))
     start = flights.sparkSession.range(int(hub is not None), numPartitions=1).select(
         F.lit(hub).cast("string").alias("node"),
         F.lit(0).alias("fewest_legs"),
         F.lit(0).cast("long").alias("fewest_miles"),
     )
     offers = {"fewest_legs": F.col("fewest_legs") + 1, "fewest_miles": F.col("fewest_miles") + F.col("miles")}
-    reached = least_values(graph, start, offers)
-    graph.discard()
+    reached = least_values(edges.frame, start, offers)
+    edges.discard()
     # A hub without any usable flight isn't in the graph, but still reaches itself.
     return reached.where(F.col("node") != hub).unionByName(start).withColumnRenamed("node", "airport")
 
@@ -73,12 +73,13 @@ def earliest_arrivals(flights: DataFrame, hub: str | None, transfer: timedelta =
         .groupBy(F.col("flightdate").alias("date"), "node", "target", (F.col("sched_dep") - transfer).alias("due"))
         .agg(F.min("sched_arr").alias("lands"))
     )
-    graph = Graph(timetable, ["date"])
-    from_hub = graph.edges.where((F.col("node") == hub) & ~is_loop())
+    # Stored in the order of days, the flights of finished days lie in blocks that a scan can skip.
+    edges = store(timetable.sortWithinPartitions("date"))
+    from_hub = edges.frame.where(F.col("node") == hub)
     start = from_hub.groupBy("date", "node").agg(F.min("due").alias("earliest_arrival"))
     in_time = F.col("earliest_arrival") <= F.col("due")
-    reached = least_values(graph, start, {"earliest_arrival": F.when(in_time, F.col("lands"))})
-    graph.discard()
+    reached = least_values(edges.frame, start, {"earliest_arrival": F.when(in_time, F.col("lands"))}, day="date")
+    edges.discard()
     return reached.where(F.col("node") != hub).withColumnRenamed("node", "airport")
 
 
