@@ -69,3 +69,16 @@ def least_later(
         .join(beyond, week, "left")
         .select(*instants.columns, F.least("_within", "_beyond").alias(name))
     )
+
+
+def with_previous(instants: DataFrame, keys: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
+    """Add the ``value`` of the key's row before, where ``instants`` has one row per key and time.
+
+    Rows are ordered within their day. Only each day's first and last row are then ordered per key, to link the days.
+    """
+    in_day = Window.partitionBy(*keys, F.col(time).cast("date")).orderBy(time)
+    opens, closes = F.lag(time).over(in_day).isNull(), F.lead(time).over(in_day).isNull()
+    rows = instants.withColumns({name: F.lag(value).over(in_day), "_opens": opens, "_closes": closes})
+    borders = rows.where(F.col("_opens") | F.col("_closes"))
+    linked = borders.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(time)))
+    return rows.where(~F.col("_opens")).unionByName(linked.where("_opens")).drop("_opens", "_closes")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstats.reports import airports, causes, network, routes, sketches
+from airstats.reports import airports, causes, ground, network, routes, sketches
 from airstats.sources.snapshot import read_flights
 from airstats.workspace import scratch_path
 
@@ -62,6 +62,16 @@ def knock_on_delay_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     return causes.delay_chains(read_flights(spark, sf_dir))
 
 
+def aircraft_turnarounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much delay aircraft make up on the ground, by airport and scheduled ground time."""
+    return ground.turnarounds(read_flights(spark, sf_dir))
+
+
+def missed_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each airport's scheduled connections per month, and how many delays, cancellations and diversions broke."""
+    return ground.missed_connections(read_flights(spark, sf_dir))
+
+
 def route_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each route's statistics with its exact median and 90th percentile of arrival delay."""
     return routes.reliability(read_flights(spark, sf_dir))

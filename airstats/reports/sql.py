@@ -224,3 +224,33 @@ WITH RECURSIVE timetable AS (
 )
 SELECT date, airport, min(arrival) AS earliest_arrival FROM journeys WHERE airport <> {_HUB} GROUP BY ALL
 """
+
+AIRCRAFT_TURNAROUNDS_SQL = f"""
+WITH legs AS (
+    SELECT * FROM {OUTCOMES} WHERE tail_number IS NOT NULL AND sched_dep IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tail_number, sched_dep ORDER BY record_id DESC) = 1
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY tail_number ORDER BY sched_dep) AS leg FROM legs
+)
+SELECT b.origin AS airport, (epoch_us(b.sched_dep) - epoch_us(a.sched_arr)) // 900000000 * 15 AS ground_minutes,
+       count(*) AS turnarounds, count(*) FILTER (a.arr_delay >= 15) AS late_arrivals,
+       count(*) FILTER (a.arr_delay >= 15 AND b.dep_delay < 15) AS recovered,
+       avg(a.arr_delay::BIGINT - b.dep_delay) FILTER (a.arr_delay >= 15) AS mean_made_up
+FROM numbered a JOIN numbered b ON a.tail_number = b.tail_number AND a.leg + 1 = b.leg
+WHERE a.flightdate = b.flightdate AND a.dest = b.origin AND b.sched_dep >= a.sched_arr
+    AND NOT (a.is_cancelled OR a.is_diverted OR b.is_cancelled) AND a.arr_delay IS NOT NULL AND b.dep_delay IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH records AS (SELECT DISTINCT * FROM {OUTCOMES}), pairs AS (
+    SELECT a.dest AS airport, date_trunc('month', a.sched_arr)::DATE AS month,
+           a.is_cancelled OR a.is_diverted OR b.is_cancelled AS is_lost,
+           (epoch_us(b.sched_dep) - epoch_us(a.sched_arr)) / 60000000 AS gap,
+           gap + coalesce(b.dep_delay, 0) - coalesce(a.arr_delay, 0) AS minutes_left
+    FROM records a JOIN records b ON a.airline = b.airline AND a.dest = b.origin AND a.record_id <> b.record_id
+)
+SELECT airport, month, count(*) AS connections, count(*) FILTER (is_lost) AS lost,
+       count(*) FILTER (NOT is_lost AND minutes_left < 30) AS missed
+FROM pairs WHERE gap BETWEEN 45 AND 180 GROUP BY 1, 2
+"""
