@@ -1,19 +1,16 @@
 """The command line. Every job takes its paths as parameters and exits with status 1 on any error."""
 
 import argparse
-import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from airstats import filesystem
 from airstats.catalog import QUERIES
 from airstats.models import arrival_delay, departure_delay
-from airstats.plans import archive, batch, load, transform
+from airstats.plans import archive, batch, cleaning, ingest, load, transform
 from airstats.plans.corrections import CurrentFlights
 from airstats.plans.refresh import StoredStats
 from airstats.previews import log_rows
@@ -23,8 +20,7 @@ from airstats.sinks.tables import SAVE_MODES, Table
 from airstats.sources import streams
 from airstats.sources.flight_files import read_flight_files
 from airstats.sources.line_tables import pack_folder
-from airstats.streaming import disruptions, feed, stats
-from airstats.streaming.repeats import DeduplicatingJob
+from airstats.streaming import disruptions, feed, live_stats, stats
 from airstats.warehouse import export, keyed_loads, targets
 
 log = logging.getLogger("airstats")
@@ -39,6 +35,7 @@ STREAMS = {
     "files-to-stats": stats.FilesToDailyStats,
     "corrected-stats": stats.CorrectedDailyStats,
     "stats-to-warehouse": stats.StatsToWarehouse,
+    "feed-to-warehouse": live_stats.FeedToWarehouse,
     "message-ingest": feed.MessageIngest,
     "flight-status": feed.FlightStatus,
     "landing-match": feed.DepartureLandingMatch,
@@ -52,7 +49,7 @@ ROWS_SHOWN = 20
 
 
 def _target(spark: SparkSession, args: Namespace) -> Table:
-    options = (json.loads(args.options_file.read_text()) if args.options_file else {}) | dict(args.option)
+    options = (targets.read_options(spark, args.options_file) if args.options_file else {}) | dict(args.option)
     return targets.open_warehouse(
         spark, args.target, args.format, options=options, divide_by=args.divide_by, journal=args.journal
     )
@@ -64,6 +61,25 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
     job(spark, args.input or args.files, args.output)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the statistics of flight records as one named CSV file beside other files."""
+    transform.write_daily_stats(spark.read.parquet(args.input), args.output, single_file=True)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Store all columns of the flight files as one table, with types inferred from all files."""
+    ingest.ingest_files(spark, args.input, args.output)
+
+
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Reduce the flight files to one clean record per flight, and rebuild the warehouse table from them."""
+    for output in (args.work, args.target):
+        filesystem.keep_apart(spark, output, args.input)
+    filesystem.keep_apart(spark, args.target, args.work)
+    target = _target(spark, args)
+    cleaning.clean_and_publish(pack_folder(spark, args.input, everything=False), args.work, target)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load hand-over CSV files into the warehouse table and reconcile the counts."""
     load.load_files(args.input, _target(spark, args), args.rejects, args.mode, strict=args.strict)
@@ -117,8 +133,8 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Add the flight records reported since the last refresh to stored statistics."""
-    StoredStats(spark, args.output).refresh(spark.read.parquet(args.input), args.before)
+    """Add the files of flight records that came since the last refresh to stored statistics."""
+    StoredStats(spark, args.output).refresh(args.input)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
@@ -137,10 +153,6 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that land in a folder, resuming where it stopped."""
     job = STREAMS[args.job](spark, args.output)
-    if isinstance(job, DeduplicatingJob):
-        job.horizon = args.horizon
-    elif args.horizon:
-        raise ValueError(f"{args.job} keeps no state that a horizon could bound")
     job.start(job.watch(args.input, args.files_per_batch), args.interval).awaitTermination()
     log_rows(log, "some rows of the result", job.read(), ROWS_SHOWN)
 
@@ -179,7 +191,7 @@ def _add_target(parser: ArgumentParser) -> None:
     add("--format", default="parquet", help="parquet (default), orc, jdbc, or another Spark data source")
     add("--divide-by", choices=targets.LAYOUTS, help="how a folder table is divided into subfolders")
     add("--option", type=_key_value, action="append", default=[], metavar="KEY=VALUE", help="connection option")
-    add("--options-file", type=Path, help="JSON object of connection options; the place for credentials")
+    add("--options-file", help="JSON object of connection options, on any storage; the place for credentials")
     add("--journal", help="folder that makes merges into another data source safe")
 
 
@@ -211,7 +223,7 @@ def build_parser() -> ArgumentParser:
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help=csv_folder)
     source.add_argument("--files", nargs="+", help="explicit list of flight CSV files")
-    sub.add_argument("--single-file", action="store_true", help="write exactly one CSV file")
+    sub.add_argument("--single-file", action="store_true", help="write one CSV file, and replace nothing else")
 
     sub = command(_load, input="hand-over CSV folder or file", rejects=rejects)
     sub.add_argument("--mode", **mode)
@@ -233,14 +245,14 @@ def build_parser() -> ArgumentParser:
     command(_check, input=csv_folder, output="folder for the findings")
     command(_correct, input=records, output="table of current records")
     command(_archive, input=records, output="folder to replace by the archive")
-
-    sub = command(_refresh, input=records, output="table of stored statistics")
-    sub.add_argument("--before", type=datetime.fromisoformat, help="leave out records reported from then on")
+    command(_refresh, input=records, output="table of stored statistics")
+    command(_publish, input=records, output="folder in which to replace only the statistics' file")
+    command(_ingest, input=csv_folder, output="folder to replace by the typed table")
+    _add_target(command(_clean, input=csv_folder, work="folder for the clean flights and the lines set aside"))
 
     sub = command(_stream, input="folder in which files land", output="folder for checkpoint and tables")
     _add_choice(sub, "job", STREAMS)
     sub.add_argument("--interval", help='time between batches, such as "1 minute"; default: stop when done')
-    sub.add_argument("--horizon", help='how long after its receipt a row is remembered, such as "7 days"')
     sub.add_argument("--files-per-batch", type=int, default=streams.DEFAULT_FILES_PER_BATCH)
 
     sub = command(_train, input=records, model="new folder for the model")

@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstats.filesystem import OwnFolder
+from airstats.functions.times import zoneless
 from airstats.operators.daily_stats import daily_stats, flight_indicators, newest_first
 from airstats.operators.ranking import first_rows
 from airstats.operators.records import FLIGHT_NAME
-from airstats.plans import archive, batch, load, transform
+from airstats.plans import archive, batch, cleaning, ingest, load, transform
 from airstats.plans.corrections import CurrentFlights
 from airstats.plans.refresh import StoredStats
+from airstats.schemas import FLIGHT_FILE_COLUMNS
+from airstats.sources.file_sets import path_below
 from airstats.sources.flight_files import read_flight_files
-from airstats.sources.line_tables import original_path, unpack_lines
+from airstats.sources.line_tables import nonblank_lines, original_lines, original_path, pack_folder, unpack_lines
 from airstats.sources.snapshot import read_flights, read_table
 from airstats.sources.stats_files import read_stats_files
 from airstats.warehouse.rules import control_totals, screen
 from airstats.warehouse.targets import absent_warehouse, copy_of_warehouse
-from airstats.workspace import scratch_path
+from airstats.workspace import scratch_folder, scratch_path
 
 RERUN_MODES = ("append", "append", "overwrite", "overwrite")
 FIRST_STATS_BEFORE = datetime(2020, 12, 15)
@@ -86,7 +89,7 @@ def batch_control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scan_flight_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five typed columns of every flight in the input folder, whatever its file's layout."""
     folder = _flight_folder(spark, sf_dir).path
-    file_path = original_path(spark, folder, F.col("file")).alias("file_path")
+    file_path = original_path(path_below(spark, folder, F.col("file"))).alias("file_path")
     return read_flight_files(spark, folder).select(file_path, "*").drop("file")
 
 
@@ -109,6 +112,19 @@ def transform_job_single_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transform.read_output(spark, report.path)
 
 
+def publish_named_stats_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hand-over folder, line by line, after the statistics were published into it as one named file."""
+    with unpack_lines(read_table(spark, sf_dir, "stats_file_lines"), lines_per_piece=None) as folder:
+        transform.write_daily_stats(read_flights(spark, sf_dir), folder, single_file=True)
+        return nonblank_lines(spark, folder).withColumn("file_path", original_path(F.col("file_path")))
+
+
+def ingest_all_flight_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The types and counts of all columns of the flight files, after they were stored as one typed table."""
+    with _flight_folder(spark, sf_dir) as folder:
+        return ingest.describe_columns(ingest.ingest_files(spark, folder, scratch_path(spark, "flights")))
+
+
 def _warehouse_after_load(spark: SparkSession, sf_dir: str, mode: str) -> DataFrame:
     target = copy_of_warehouse(spark, sf_dir)
     with _handover_folder(spark, sf_dir) as folder:
@@ -176,6 +192,15 @@ def batch_transform_then_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.read()
 
 
+def batch_clean_and_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A warehouse table rebuilt from the input folder, with one record per flight and repaired airport codes."""
+    target = absent_warehouse(spark)
+    with _flight_folder(spark, sf_dir) as folder:
+        lines = original_lines(pack_folder(spark, folder, everything=False))
+        cleaning.clean_and_publish(lines, scratch_path(spark, "cleaning"), target)
+    return target.read()
+
+
 def batch_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An empty warehouse table after a batch that was stopped at its two delicate points and restarted.
 
@@ -196,11 +221,13 @@ def batch_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refresh_for_late_flights(spark: SparkSession, sf_dir: str, cut: datetime = FIRST_STATS_BEFORE) -> DataFrame:
     """Statistics stored from the records reported before a cut, then refreshed with all the others."""
-    flights = read_flights(spark, sf_dir)
+    flights, early = read_flights(spark, sf_dir), F.col("reported_at") < zoneless(cut)
     stats = StoredStats(spark, scratch_path(spark, "stats"))
-    stats.refresh(flights, before=cut)
-    refreshes, _ = stats.progress()
-    stats.refresh(flights)
+    with scratch_folder(spark, "records") as folder:
+        for delivery in (early, ~early):
+            refreshes = stats.refreshes()
+            flights.where(delivery).select(*FLIGHT_FILE_COLUMNS).write.mode("append").parquet(folder)
+            stats.refresh(folder)
     return stats.read(added_by=refreshes + 1)
 
 

@@ -29,7 +29,8 @@ SELECT date_trunc('month', flightdate)::DATE AS month,
        coalesce(nullif(concat_ws(',',
            CASE WHEN origin IS NULL THEN 'null_airport' END,
            CASE WHEN flightdate IS NULL THEN 'null_date' END,
-           CASE WHEN length(origin) > 3 THEN 'long_airport' END
+           CASE WHEN length(origin) > 3 THEN 'long_airport' END,
+           CASE WHEN origin = '' THEN 'empty_airport' END
        ), ''), 'loaded') AS fate,
        count(DISTINCT (origin, flightdate)) AS airport_days, {sql.COUNTS}
 FROM {OUTCOMES} GROUP BY 1, 2
@@ -57,7 +58,7 @@ SCAN_STATS_FILES_SQL = f"""
 SELECT * FROM (
     SELECT nullif(cells[1], ''), {sql.day("cells[2]")},
            {", ".join(sql.integer(f"cells[{position}]") for position in range(3, 7))},
-           {", ".join(f"TRY_CAST(cells[{position}] AS DOUBLE)" for position in range(7, 10))}
+           {", ".join(sql.number(f"cells[{position}]") for position in range(7, 10))}
     FROM (SELECT {sql.cells("line_text")} AS cells FROM stats_file_lines WHERE {sql.IS_DATA_LINE})
 ) AS handover({STATS_NAMES})
 """
@@ -142,3 +143,67 @@ SELECT date_trunc('month', flightdate)::DATE AS month, count(*) AS row_count,
        coalesce(sum(length(remark)), 0)::BIGINT AS remark_chars
 FROM {OUTCOMES} GROUP BY ALL
 """
+
+BATCH_CLEAN_AND_PUBLISH_SQL = sql.as_loaded(daily_stats(f"""(
+    SELECT upper(code) AS origin, {sql.day("day_text")} AS flightdate,
+           {sql.number(sql.stripped("depdel15"))} = 1 AS is_delayed,
+           {sql.is_set("cancelled")} AS is_cancelled, {sql.is_set("diverted")} AS is_diverted
+    FROM (
+        SELECT file_path, line_no, {named_cell("flightdate")} AS day_text, trim({named_cell("origin")}, ' ') AS code,
+               {named_cell("airline")} AS airline, {named_cell("flightnumber")} AS number,
+               {named_cell("cancelled")} AS cancelled, {named_cell("diverted")} AS diverted,
+               {named_cell("depdel15")} AS depdel15
+        FROM {sql.FLIGHT_LINES}
+    )
+    WHERE flightdate IS NOT NULL AND regexp_full_match(code, '[A-Za-z0-9]{{3}}')
+    QUALIFY airline IS NULL OR number IS NULL
+        OR rank() OVER (PARTITION BY origin, flightdate, airline, number ORDER BY file_path DESC, line_no DESC) = 1
+)"""))
+
+PUBLISH_NAMED_STATS_FILE_SQL = f"""
+WITH published AS (
+    SELECT '{STATS_NAMES.replace(" ", "")}' || coalesce(string_agg(chr(10) || concat_ws(',',
+        CASE WHEN regexp_matches(airport, '[,"\\r\\n]') THEN '"' || replace(airport, '"', '""') || '"'
+            ELSE coalesce(airport, '') END,
+        coalesce(date::VARCHAR, ''), {sql.MEASURE_NAMES}
+    ), '' ORDER BY date DESC NULLS LAST, airport NULLS FIRST), '') AS content
+    FROM ({AIRPORT_DAILY_STATS_SQL})
+), lines AS (
+    SELECT file_path, line_no, line_text FROM stats_file_lines WHERE file_path <> 'airport_daily_stats.csv'
+    UNION ALL
+    SELECT 'airport_daily_stats.csv', generate_subscripts(parts, 1), unnest(parts)
+    FROM (SELECT regexp_split_to_array(content, '[\\r\\n]') AS parts FROM published)
+)
+SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS position, line_text
+FROM lines WHERE {sql.stripped("line_text")} <> ''
+"""
+
+INGEST_ALL_FLIGHT_COLUMNS_SQL = f"""
+WITH named AS (
+    SELECT DISTINCT unnest({sql.cells("lower(line_text)")}) AS column_name
+    FROM flight_file_lines WHERE line_no = 1 AND {sql.IS_SELECTED}
+), readings AS (
+    SELECT column_name, text, line_text <> header AND text IS NOT NULL AS has_say,
+           {sql.integer("text")} AS as_int, {sql.number("text")} AS as_double, {sql.day("text")} AS as_date,
+           CASE WHEN regexp_full_match(text, '[+-]?[0-9]+') THEN TRY_CAST(text AS BIGINT) END AS as_bigint,
+           CASE WHEN lower(text) IN ('true', 'false') THEN lower(text) END AS as_boolean
+    FROM (SELECT *, nullif(cells[list_position(names, column_name)], '') AS text FROM {sql.FLIGHT_LINES}, named)
+), types AS (
+    SELECT column_name, CASE
+        WHEN bool_and(as_int IS NOT NULL) FILTER (has_say) THEN 'int'
+        WHEN bool_and(as_bigint IS NOT NULL) FILTER (has_say) THEN 'bigint'
+        WHEN bool_and(as_double IS NOT NULL) FILTER (has_say) THEN 'double'
+        WHEN bool_and(as_boolean IS NOT NULL) FILTER (has_say) THEN 'boolean'
+        WHEN bool_and(as_date IS NOT NULL) FILTER (has_say) THEN 'date'
+        ELSE 'string' END AS inferred_type
+    FROM named LEFT JOIN readings USING (column_name) WHERE column_name <> '' GROUP BY column_name
+), typed AS (
+    SELECT column_name, inferred_type, CASE inferred_type
+        WHEN 'string' THEN text WHEN 'boolean' THEN as_boolean WHEN 'date' THEN as_date::VARCHAR
+        WHEN 'double' THEN (as_double + 0)::VARCHAR WHEN 'int' THEN as_int::VARCHAR ELSE as_bigint::VARCHAR END AS value
+    FROM types LEFT JOIN readings USING (column_name)
+)
+SELECT column_name, inferred_type, (SELECT count(*) FROM {sql.FLIGHT_LINES}) AS row_count,
+       (SELECT count(*) FROM {sql.FLIGHT_LINES}) - count(value) AS null_count, count(DISTINCT value) AS distinct_values
+FROM typed GROUP BY 1, 2
+"""

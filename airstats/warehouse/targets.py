@@ -1,9 +1,11 @@
 """Opening the warehouse table, wherever it lies, and making copies of it to rehearse a load on."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from airstats import filesystem
 from airstats.schemas import WAREHOUSE_SCHEMA, WAREHOUSE_SQL_TYPES
 from airstats.sinks.connectors import ConnectorTable, JdbcTable
 from airstats.sinks.tables import FolderTable, Table, by_day, by_month
@@ -14,6 +16,17 @@ FOLDER_FORMATS = ("parquet", "orc")
 LAYOUTS = {"day": by_day("date"), "month": by_month("date")}
 
 
+def read_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Connection options from a JSON object on any storage that Spark can read. No error repeats their values."""
+    try:
+        options = json.loads(filesystem.read_text(spark, path))
+    except ValueError:
+        options = None
+    if not isinstance(options, dict):
+        raise ValueError(f"{path} does not hold a JSON object")
+    return {name: value if isinstance(value, str) else json.dumps(value) for name, value in options.items()}
+
+
 def open_warehouse(
     spark: SparkSession,
     name: str,

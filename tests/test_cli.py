@@ -70,6 +70,22 @@ def test_a_table_filled_by_repeated_batches_is_repaired_merged_and_exported(airs
     assert lines_of(tmp_path / "export") == [[STATS_HEADER, *rows]]
 
 
+def test_options_come_from_any_storage_and_are_never_logged(spark, airstats, tmp_path, database, log):
+    # The password is made up for the test.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.secrets.link./vault", tmp_path.as_uri())
+    options = json.dumps({**database, "password": "open sesame", "numPartitions": 2})
+    write_files(tmp_path, {"whole.json": [options], "cut.json": [options[:-1]]})
+    clean = "clean --input ~/in --work ~/work --format jdbc --target cleaned --options-file viewfs://secrets/vault"
+    assert [airstats(f"{clean}/{name}.json") for name in ("cut", "whole")] == [1, 0]
+    assert_rows(open_warehouse(spark, "cleaned", "jdbc", options=database).read(), [loaded_row("AAA", jan(1), 2)])
+    assert "sesame" not in log.text
+
+
+def test_publish_adds_one_file_to_a_folder(airstats, tmp_path):
+    assert airstats("publish --input ~/flights.parquet --output ~/in") == 0
+    assert lines_of(tmp_path / "in") == [FLIGHTS, STATS[:2], FLIGHTS]
+
+
 def test_check_writes_its_findings(spark, airstats, tmp_path):
     assert airstats("check --input ~/in --output ~/found") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/found/redeliveries"), [("b.csv", "a.csv", 2)])
@@ -87,10 +103,11 @@ def test_records_are_scored_with_a_model_trained_earlier(spark, airstats, tmp_pa
 @pytest.mark.parametrize(
     ("line", "result", "rows"),
     [
-        ("refresh --input ~/flights.parquet --before 2020-01-01", "", 1),
+        ("refresh --input ~/flights.parquet", "", 1),
         ("correct --input ~/flights.parquet", "state=current", 1),
         ("archive --input ~/flights.parquet", "month=2019-01-01", 2),
         ("stream files-to-stats --input ~/in", "stats", 2),
+        ("ingest --input ~/in", "", 4),
         ("query flight_flags --snapshot ~", "", 2),
     ],
 )
@@ -104,7 +121,8 @@ def test_commands_leave_plain_parquet_tables(spark, airstats, tmp_path, line, re
     [
         "export --target ~/absent --output ~/export",
         "archive --input ~/flights.parquet --output ~",
-        "stream files-to-stats --input ~/in --output ~/output --horizon '2 days'",
+        "clean --input ~ --work ~/in/work --target ~/in/warehouse",
+        "ingest --input ~ --output ~/in/table",
     ],
 )
 def test_a_failure_is_logged_and_gives_status_one(airstats, log, line):
