@@ -25,8 +25,8 @@ from airstats.llm.batches import Batches, binary_column, boundaries, bytes_and_o
 from airstats.llm.corpus import attach, materialise, texts_of
 from airstats.llm.feistel import FeistelPermutation
 from airstats.llm.numbering import with_offsets
-from airstats.llm.task_files import new_folder, open_file, publish_file
 from airstats.llm.tokens import TokenFormat, tokenizing_step
+from airstats.task_files import new_folder, open_file, publish_file
 from airstats.workspace import scratch_scope
 
 MANIFEST = "manifest.json"

@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from airstats import filesystem
 from airstats.llm.batches import SLICE_BYTES, Batches
 from airstats.llm.corpus import attach, materialise, one_row_per_id
-from airstats.llm.task_files import new_folder, open_file, publish_file
 from airstats.llm.warc_records import BLANK_LINE, Gap, Record, record_bytes, scan, sha1_label
 from airstats.operators.joins import lookup_join
+from airstats.task_files import new_folder, open_file, publish_file
 
 log = logging.getLogger(__name__)
 

@@ -38,8 +38,8 @@ def test_blocks_together_give_ranked_neighbours_with_exact_scores(spark):
     vectors = np.random.default_rng(2).normal(size=(1500, 32)).astype(np.float32).astype(float)
     vectors[1000:] = vectors[0]
     table = embeddings(spark, list(enumerate(vectors.tolist())))
-    found = defaultdict(list)
-    for row in nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, block_rows=400, block_queries=30).collect():
+    found, queries = defaultdict(list), table.where("vec_id % 20 = 0")
+    for row in nearest_neighbours(table, queries, 10, block_rows=400, block_queries=30).collect():
         assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], rel=1e-12)
         found[row.query_id].append((row.rank, -row.score, row.vec_id))
     assert len(found) == 75

@@ -1,6 +1,7 @@
 """The insults in these texts, and the words that stand for insults of another language, are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ def with_insults(insults, count=600):
 
 
 def scores(spark, classifier, texts):
-    return [row.score for row in score_toxicity(corpus(spark, dict(enumerate(texts))), classifier).sort("doc_id").collect()]
+    scored = score_toxicity(corpus(spark, dict(enumerate(texts))), classifier)
+    return [row.score for row in scored.sort("doc_id").collect()]
 
 
 def test_the_label_model_finds_accuracies_and_a_copying_voter_without_any_label():
@@ -58,7 +60,8 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
 def test_labels_teach_insults_of_any_language_in_texts_of_any_length(spark, tmp_path, join_strategy):
     labels = [*((n, int(n % 8 == 0)) for n in range(300)), (0, 1), (301, None), (302, 7), (None, 1), (10**6, 1)]
     documents = corpus(spark, with_insults(FOREIGN) | dict(enumerate(ODD_TEXTS, start=1000)))
-    trained = train_toxicity(documents, frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()), max_training_rows=400)
+    known = frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32())
+    trained = train_toxicity(documents, known, max_training_rows=400)
     trained.save(spark, f"{tmp_path}/model.json")
     classifier, long = ToxicityClassifier.load(spark, f"{tmp_path}/model.json"), prose(-1, 50_000)
 
@@ -79,6 +82,6 @@ def test_an_empty_corpus_trains_a_classifier_that_rejects_nothing(spark):
 def test_held_out_labels_of_the_sample_are_predicted(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     result = queries.toxicity(spark, folder).join(queries.read_corpus_table(spark, folder, "labels"), "doc_id")
-    counts = {(row[0], row[1]): row[2] for row in result.where("held_out").groupBy("toxic", "predicted").count().collect()}
-    assert counts[1, 1] > 0.85 * (counts[1, 1] + counts.get((1, 0), 0))
-    assert counts.get((0, 1), 0) < 0.01 * counts[0, 0]
+    counts = Counter(result.where("held_out").select("toxic", "predicted").collect())
+    assert counts[1, 1] > 0.85 * (counts[1, 1] + counts[1, 0])
+    assert counts[0, 1] < 0.01 * counts[0, 0]

@@ -12,12 +12,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airstats.llm.task_files import publish_file
 from airstats.llm.warc import page_id_of, read_archives, write_archives
 from airstats.llm.warc_records import Gap, Record, record_bytes, scan, sha1_label
+from airstats.task_files import publish_file
 from tests.llm.support import frame, prose
 from tests.support import Stop, assert_rows, data_files, stop
 
+JUNK = [b"", b"x", b"\x1f\x8b\x08", b"WARC/1.1\r\n"]
+
 
 def record(number, block=None):
     fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{number}>", "WARC-Date": "2020-01-01T00:00:00Z"}
@@ -36,7 +38,7 @@ def pages(spark, rows):
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 @settings(max_examples=300, deadline=None, database=None)
-@given(place=st.floats(0, 1), cut=st.integers(0, 500), junk=st.sampled_from([b"", b"x", b"\x1f\x8b\x08", b"WARC/1.1\r\n"]))
+@given(place=st.floats(0, 1), cut=st.integers(0, 500), junk=st.sampled_from(JUNK))
 def test_damage_anywhere_costs_only_the_records_that_it_touches(pack, place, cut, junk):
     units = [pack(record(number)) for number in range(6)]
     data, ends = b"".join(units), list(accumulate(map(len, units)))
