@@ -277,9 +277,9 @@ def run(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> int:
     """Parse ``argv``, run the command in a session of its own, and return the exit status."""
-    args = build_parser().parse_args(argv)
+    args = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     with get_session(f"airstats {args.command}") as spark:
