@@ -17,17 +17,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstats.llm.batches import run_starts
 from airstats.llm.corpus import materialise, one_row_per_id
 from airstats.operators.ranking import first_rows_per_group
 
-PROJECTIONS = 128
+# The fewest and the most sorted arrays of an index.
+_PROJECTIONS = (128, 1024)
 
 # A window reaches this many radii to either side, and a search that has found too little widens it by this factor.
 _WINDOW = 1.5
 _GROWTH = 1.15
 _LEAST_RADIUS = 0.05
 _TRIAL_DIRECTIONS = 4096
-_MAX_BLOCK_ROWS = 32_768
+
+# Windows take whole pages of a sorted array, so that one byte says where a vector lies in it.
+_PAGES = 255
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -45,9 +49,11 @@ class CollisionIndex:
 
     def __init__(self, vectors: np.ndarray, miss_rate: float, seed: int):
         random, dimensions = np.random.default_rng(seed), vectors.shape[1] + 1
-        # Orthogonal axes tell distances apart with fewer projections than independent ones.
-        shape = (-(-PROJECTIONS // dimensions), dimensions, min(dimensions, PROJECTIONS))
-        self._axes = np.hstack(np.linalg.qr(random.normal(size=shape))[0]).T[:PROJECTIONS]
+        # Distances crowd together in many dimensions, and it takes more projections to tell them apart. Orthogonal
+        # axes do so better than independent ones.
+        projections = int(np.clip(2 * vectors.shape[1], *_PROJECTIONS))
+        shape = (-(-projections // dimensions), dimensions, min(dimensions, projections))
+        self._axes = np.hstack(np.linalg.qr(random.normal(size=shape))[0]).T[:projections]
         self._reach = _WINDOW / math.sqrt(dimensions)
 
         directions = random.normal(size=(_TRIAL_DIRECTIONS, dimensions))
@@ -56,24 +62,38 @@ class CollisionIndex:
 
         lengths = _lengths(vectors)
         self._vectors, self._scale = vectors, lengths.max()
-        lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (lengths / self._scale) ** 2)])
-        projected = self._axes @ lifted.T
-        self._ranks = np.empty(projected.shape, np.uint16)
-        for row, ranks in zip(projected, self._ranks):
-            order = np.argsort(row)
-            row[:], ranks[order] = row[order], np.arange(len(row))
-        # Projections lie between -1 and 1. Moved apart, the arrays form one that a single call can search.
-        self._shifts = 4.0 * np.arange(PROJECTIONS)
-        self._sorted = (projected + self._shifts[:, None]).ravel()
+        self._sort(np.column_stack([vectors / self._scale, np.sqrt(1 - (lengths / self._scale) ** 2)]))
         self._first_radius = _LEAST_RADIUS
 
+    def _sort(self, lifted: np.ndarray) -> None:
+        """Note each vector's page in every sorted array, and the first and last value of every page."""
+        rows = len(lifted)
+        page_of_rank = np.arange(rows) * min(_PAGES, rows) // rows
+        firsts = run_starts(page_of_rank)
+        border_ranks = np.array([firsts, np.append(firsts[1:], rows) - 1])
+        self._pages, self._scratch = np.empty((2, len(self._axes), rows), np.uint8)
+        # Projections lie between -1 and 1. Moved apart, the arrays form one that a single call can search.
+        self._shifts, borders = 4.0 * np.arange(len(self._axes)), []
+        for axis, pages, shift in zip(self._axes, self._pages, self._shifts):
+            projected = lifted @ axis
+            order = np.argsort(projected)
+            pages[order] = page_of_rank
+            borders.append(projected[order[border_ranks]] + shift)
+        self._page_starts, self._page_ends = np.hstack(borders)
+        self._pages_before = len(firsts) * np.arange(len(self._axes))
+
+    def _pages_below(self, borders: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """For each sorted array, how many of its pages' ``borders`` lie below its edge."""
+        places = borders.searchsorted(edges.clip(-1.5, 1.5) + self._shifts)
+        return (places - self._pages_before).astype(np.uint8)[:, None]
+
     def _colliding(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """Flags for the vectors that lie in enough of the windows around ``centres``."""
-        edges = np.clip(centres + np.array([[-1], [1]]) * self._reach * radius, -1.5, 1.5) + self._shifts
-        low, high = (np.searchsorted(self._sorted, edges) - len(self._vectors) * np.arange(PROJECTIONS)).astype("u2")
+        first = self._pages_below(self._page_ends, centres - self._reach * radius)
+        end = self._pages_below(self._page_starts, centres + self._reach * radius)
         # Unsigned subtraction wraps around, so one comparison tests both ends of a window.
-        inside = self._ranks - low[:, None] < (high - low)[:, None]
-        return inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= self._threshold
+        np.less(np.subtract(self._pages, first, out=self._scratch), end - first, out=self._scratch.view(bool))
+        return self._scratch.sum(axis=0, dtype=np.min_scalar_type(len(self._axes))) >= self._threshold
 
     def search(self, query: np.ndarray, count: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ``count`` of the ``allowed`` rows, their exact inner products, and how many were verified.
@@ -144,8 +164,8 @@ def nearest_neighbours(
     length are compared. A query with fewer candidates gets them all. Rows without a ``vec_id`` are left out and
     rows that share one count once. Other columns are ignored, and no rows give no rows.
     """
-    if count < 1 or not 1 <= block_rows <= _MAX_BLOCK_ROWS:
-        raise ValueError(f"count must be positive, and block_rows between 1 and {_MAX_BLOCK_ROWS}")
+    if min(count, block_rows, block_queries) < 1:
+        raise ValueError("the count and the sizes of the blocks must be positive")
     indexed, asking = materialise(_usable(vectors)), materialise(_usable(queries))
     blocks, query_blocks = 1 + indexed.rows // block_rows, 1 + asking.rows // block_queries
     cell = ["dimensions", "block", "query_block"]
