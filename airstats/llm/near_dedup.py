@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from airstats.llm import hyperminhash
 from airstats.llm.batches import Batches, binary_column, boundaries, bytes_and_offsets, ranges, text_slices
-from airstats.llm.corpus import attach, materialise, one_row_per_id, rows_among, rows_outside, texts_of
+from airstats.llm.classes import link_to_least
+from airstats.llm.corpus import attach, conclude, materialise, one_row_per_id, rows_among, rows_outside, texts_of
 from airstats.llm.hyperminhash import BUCKETS
 from airstats.llm.shingles import Sets, hashed_shingles, numbered_shingles
-from airstats.operators.components import connected_components
 from airstats.operators.joins import lookup_join
 from airstats.workspace import Stored
 
@@ -131,8 +131,7 @@ class _Search:
 
     def __init__(self, texts: DataFrame, sketches: DataFrame, rule: Likeness):
         self._texts, self._sketches, self._rule = texts, sketches, rule
-        self._links: list[DataFrame] = []
-        self.components: Stored | None = None
+        self._stars: Stored | None = None
 
     def run(self, representatives: DataFrame) -> None:
         """Settle every bucket of these sketches."""
@@ -158,7 +157,7 @@ class _Search:
 
     def _unsettled(self, members: DataFrame) -> Stored:
         """The members of buckets with several classes, with each bucket's ``main`` class and weights."""
-        labelled = with_components(members.select("bucket", "doc_id", "n_shingles", "centrality"), self.components)
+        labelled = self.with_components(members.select("bucket", "doc_id", "n_shingles", "centrality"))
         classes = labelled.groupBy("bucket", "component").agg(
             F.sum(_weight()).alias("weight"), F.min("n_shingles").alias("smallest")
         )
@@ -242,18 +241,38 @@ class _Search:
             tiles = documents.groupBy("group", "block", "other_block")
             links = materialise(tiles.applyInArrow(lambda tile: _link_tile(tile, rule), "node long, target long"))
         if links.rows:
-            self._links.append(links.frame)
-            nodes = connected_components(reduce(DataFrame.union, self._links))
-            moved = nodes.where(F.col("node") != F.col("component"))
-            self.components = materialise(moved.select(F.col("node").alias("doc_id"), "component"))
-            self._links = [self.components.frame.toDF("node", "target")]
+            known = [links, *filter(None, [self._stars])]
+            together = reduce(DataFrame.union, (part.frame for part in known))
+            self._stars = link_to_least(together, sum(part.rows for part in known))
 
+    def with_components(self, rows: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Add the ``component`` of the document that ``key`` names: the least that its links reach so far."""
+        if self._stars is None:
+            return rows.withColumn("component", F.col(key))
+        components = self._stars.reduced_to(self._stars.frame.toDF(key, "component"))
+        # Many documents can name one, but a document's own id is never a hot key.
+        join = attach if key == "doc_id" else lookup_join
+        return join(rows, components, [key], "left").withColumn("component", F.coalesce("component", key))
 
-def with_components(rows: DataFrame, components: Stored | None) -> DataFrame:
-    """Add the ``component`` of each ``doc_id``. A document that has none is its own."""
-    if components is None:
-        return rows.withColumn("component", F.col("doc_id"))
-    return attach(rows, components, how="left").withColumn("component", F.coalesce("component", "doc_id"))
+
+def _copies(sketches: DataFrame) -> Stored:
+    """The ``doc_id`` of every document whose set an earlier one has too, with the ``first`` such."""
+    equal_sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = materialise(equal_sets.where(F.col("first") != F.col("last")).drop("last"))
+    placed = lookup_join(sketches.select("doc_id", "digest"), firsts, ["digest"])
+    return materialise(placed.where(F.col("doc_id") != F.col("first")).select("doc_id", "first"))
+
+
+def _classes(texts: DataFrame, rule: Likeness) -> DataFrame:
+    schema = "doc_id long, n_shingles long, digest binary, registers binary, buckets array<long>"
+    sketches = materialise(texts.mapInArrow(partial(_sketch, rule=rule), schema)).frame
+    worded = sketches.where(F.col("n_shingles") > 0)
+    copies, search = _copies(worded), _Search(texts, sketches, rule)
+    search.run(rows_outside(worded, copies))
+
+    everyone = attach(sketches.select("doc_id", "n_shingles"), copies, how="left")
+    placed = search.with_components(everyone.withColumn("first", F.coalesce("first", "doc_id")), "first")
+    return placed.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
 
 
 def find_near_copies(documents: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
@@ -266,25 +285,7 @@ def find_near_copies(documents: DataFrame, rule: Likeness = Likeness()) -> DataF
     A null or blank text has the empty set and is linked with nothing. Rows without a ``doc_id`` are left out and
     rows that share one count once. Other columns are ignored, and no rows give no rows.
     """
-    texts = texts_of(documents)
-    schema = "doc_id long, n_shingles long, digest binary, registers binary, buckets array<long>"
-    with materialise(texts.mapInArrow(partial(_sketch, rule=rule), schema)) as sketches:
-        worded = sketches.frame.where(F.col("n_shingles") > 0)
-        equal_sets = worded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        firsts = materialise(equal_sets.where(F.col("first") != F.col("last")).drop("last"))
-        placed = lookup_join(worded.select("doc_id", "digest"), firsts, ["digest"])
-        copies = materialise(placed.where(F.col("doc_id") != F.col("first")).select("doc_id", "first"))
-
-        search = _Search(texts, sketches.frame, rule)
-        search.run(rows_outside(worded, copies))
-
-        everyone = attach(sketches.frame.select("doc_id", "n_shingles"), copies, how="left")
-        everyone = everyone.withColumn("first", F.coalesce("first", "doc_id"))
-        component = F.col("first")
-        if search.components:
-            of_first = search.components.reduced_to(search.components.frame.toDF("first", "component"))
-            everyone, component = lookup_join(everyone, of_first, ["first"], "left"), F.coalesce("component", "first")
-        classes = materialise(everyone.select("doc_id", "n_shingles", component.alias("component_id"))).frame
+    classes = conclude(lambda: _classes(texts_of(documents), rule)).frame
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airstats.llm import hyperminhash
+from airstats.llm import classes, hyperminhash
 from airstats.llm.batches import boundaries
 from airstats.llm.near_dedup import Likeness, find_near_copies
 from airstats.llm.shingles import Sets, hashed_shingles, numbered_shingles
@@ -67,6 +67,15 @@ def test_a_corpus_without_copies_keeps_everything(spark, texts):
     assert_rows(find_near_copies(corpus(spark, texts, untidy=False)), brute_force(texts))
 
 
+@pytest.mark.parametrize("links_per_task", [1000, 20])
+def test_links_in_any_order_lead_to_the_least_id_of_their_class(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(classes, "LINKS_PER_TASK", links_per_task)
+    chain = random.Random(0).sample(range(-3, 17), 20)
+    links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 110)), (200, 100)]
+    stars = classes.link_to_least(spark.createDataFrame(links, "node long, target long"), len(links))
+    assert_rows(stars.frame, [*((node, -3) for node in range(-2, 17)), *((n, 100) for n in [*range(101, 110), 200])])
+
+
 @pytest.mark.parametrize("make", [hashed_shingles, numbered_shingles])
 def test_shingle_sets_overlap_as_their_words_do(make):
     texts = [*ODD_TEXTS[1:], "", "One", "a b c d", "a b c d e", "A  b\nc d e f a b c d e"]
