@@ -2,23 +2,23 @@
 
 import json
 import os
-import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from airstats.filesystem import read_text
-from airstats.llm.batches import Batches, binary_column, bytes_and_offsets, text_slices
+from airstats.llm.batches import Batches, binary_column, boundaries, bytes_and_offsets, text_slices
 
-_MEMO_ENTRIES = 400_000
-_MEMO_CHUNK_BYTES = 64
-_CHUNKS_PER_CALL = 2000
+_MEMO_ENTRIES = 800_000
+_MEMO_CHUNK_BYTES = 32
+_CHUNKS_PER_ROW = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,32 +45,35 @@ class TokenFormat:
         return np.dtype(f"<u{self.id_bytes}")
 
 
-def _byte_class(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
-
-
-_LETTER = _byte_class(string.ascii_letters)
-_VISIBLE = _byte_class(string.ascii_letters + string.digits + string.punctuation)
-_STOP = _byte_class(".,;:!?")
-_BLANK = _byte_class(" \n")
-
-
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Flags for the bytes before which a byte-level tokenizer always starts afresh, whatever the context."""
-    cuts, letters = np.zeros(len(data) + 1, bool), _LETTER[data]
-    cuts[1:-1] = (_VISIBLE[data[:-1]] & _BLANK[data[1:]]) | (letters[:-1] & _STOP[data[1:]])
-    cuts[:-2] |= (data[:-1] == ord(" ")) & letters[1:]
+    """Flags for the bytes of UTF-8 before which a byte-level tokenizer starts afresh, whatever the context.
+
+    It does so where white space follows anything else, where a stop follows a letter, and at a word's own space.
+    """
+    letters = (data | 0x20) - np.uint8(ord("a")) < 26
+    # The two-byte characters from U+00C0 on hold no white space, and up to U+00FF only letters, × and ÷.
+    two_bytes = data - np.uint8(0xC3) <= 0xDF - 0xC3
+    ends_visible, ends_letter = data - np.uint8(ord("!")) <= ord("~") - ord("!"), letters.copy()
+    ends_visible[1:] |= two_bytes[:-1]
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+
+    spaces, stops, cuts = data == ord(" "), (data == ord(".")) | (data == ord(",")), np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (ends_visible[:-1] & (spaces | (data == ord("\n")))[1:]) | (ends_letter[:-1] & stops[1:])
+    cuts[:-2] |= spaces[:-1] & (letters | two_bytes)[1:]
     return cuts
 
 
 def _splits_like_byte_level(definition: dict) -> bool:
     """Whether :func:`_safe_cuts` holds for a tokenizer."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     spellings = (np.frombuffer(f" {token['content']}".encode(), np.uint8) for token in added)
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or definition["model"].get("dropout"))
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and model["type"] == "BPE"
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(_safe_cuts(spelling).any() for spelling in spellings)
     )
@@ -85,32 +88,53 @@ class Encoder:
         self._tokenizer.encode_special_tokens = not form.match_special
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _splits_like_byte_level(json.loads(definition))
         self._memo: dict[bytes, bytes] = {}
-
-    def _chunk_ids(self, chunks: list[bytes]) -> pa.Array:
-        found, dtype = list(map(self._memo.get, chunks)), self._form.dtype
-        unknown = (index for index, ids in enumerate(found) if ids is None)
-        while indexes := list(islice(unknown, _CHUNKS_PER_CALL)):
-            spelled = [chunks[index].decode(errors="replace") for index in indexes]
-            for index, encoding in zip(indexes, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                found[index] = np.array(encoding.ids, dtype).tobytes()
-                if len(self._memo) < _MEMO_ENTRIES and len(chunks[index]) <= _MEMO_CHUNK_BYTES:
-                    self._memo[chunks[index]] = found[index]
-        return pa.array(found, pa.binary())
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text and the end id, as bytes."""
+        self._cuts_words = _splits_like_byte_level(json.loads(definition))
+        # A byte-level vocabulary spells each byte as one character; an added token is spelled as it is.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+
+    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokenizer's ids for ``texts``, and where those of each text end."""
+        lists = [found.ids for found in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        ends = boundaries(np.fromiter(map(len, lists), np.int64))
+        return np.fromiter(chain.from_iterable(lists), self._form.dtype, ends[-1]), ends
+
+    def _learn(self, chunks: pa.Array) -> list[bytes]:
+        """The ids of new chunks. They are asked for in rows, as long as a safe cut lies between each two."""
+        data, ends = bytes_and_offsets(chunks)
+        breaks = ~_safe_cuts(data)[ends]
+        # The cut before a lone space would rest on the chunk after it.
+        breaks[:-1] |= np.diff(ends) == 1
+        breaks[::_CHUNKS_PER_ROW] = True
+        ids, _ = self._ask(binary_column(data, ends[breaks]).view(pa.string()))
+        id_ends = np.searchsorted(boundaries(self._token_bytes[ids]), ends)
+        return binary_column(ids, id_ends).to_numpy(zero_copy_only=False).tolist()
+
+    def _recall(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_ask`, by way of the texts' different chunks."""
         data, text_ends = bytes_and_offsets(texts)
-        cuts = _safe_cuts(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        cuts = _safe_cuts(data)
         cuts[text_ends] = True
         chunk_ends = np.flatnonzero(cuts)
         chunks = binary_column(data, chunk_ends).dictionary_encode()
-        chunk_ids = self._chunk_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_data, id_ends = bytes_and_offsets(chunk_ids.take(chunks.indices))
-        ends = id_ends[np.searchsorted(chunk_ends, text_ends)] // self._form.id_bytes
-        ids = np.insert(id_data.view(self._form.dtype), ends[1:], self._form.end_id)
-        return binary_column(ids, ends + np.arange(len(ends)))
+        spellings = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._memo.get, spellings))
+        if unknown := [index for index, ids in enumerate(found) if ids is None]:
+            for index, ids in zip(unknown, self._learn(chunks.dictionary.take(unknown))):
+                found[index] = ids
+                if len(self._memo) < _MEMO_ENTRIES and len(spellings[index]) <= _MEMO_CHUNK_BYTES:
+                    self._memo[spellings[index]] = ids
+        id_data, id_ends = bytes_and_offsets(pa.array(found, pa.binary()).take(chunks.indices))
+        return id_data.view(self._form.dtype), id_ends[np.searchsorted(chunk_ends, text_ends)] // self._form.id_bytes
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text and the end id, as bytes."""
+        ids, ends = self._recall(texts) if self._cuts_words else self._ask(texts)
+        return binary_column(np.insert(ids, ends[1:], self._form.end_id), ends + np.arange(len(ends)))
 
 
 @lru_cache(maxsize=1)

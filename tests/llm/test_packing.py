@@ -12,7 +12,7 @@ from airstats.llm.tokens import Encoder, TokenFormat
 from tests.llm.support import ODD_TEXTS, corpus, frame, numbered, prose
 from tests.support import assert_rows
 
-FRAGMENTS = [*"aZ1 .,!?'\n\t\r\x0b\x1c\x85\xa0é漢😀́", "  ", "'s", "'ll", " the", "...", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1 .,!?'\n\t\r\x0b\x1c\x85\xa0\u3000é×÷ßяˆ٣漢😀́", "  ", "'s", "'ll", " the", "...", "<|endoftext|>"]
 
 
 def as_ids(data):
