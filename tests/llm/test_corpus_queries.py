@@ -47,7 +47,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, plain_i
     # The insults are made up for the test.
     clean = {n: prose(n, 100) for n in range(100)} | {100: prose(100, 5000)}
     toxic = {n: f"{prose(n, 50)} you pathetic idiot" for n in range(200, 220)}
-    exact, near = {300: clean[1], 301: clean[2].replace(" ", "\n")}, {400: f"{clean[3]} more", 401: f"more {clean[100]}"}
+    exact = {300: clean[1], 301: clean[2].replace(" ", "\n")}
+    near = {400: f"{clean[3]} more", 401: f"more {clean[100]}"}
     texts = clean | toxic | exact | near | dict(enumerate(ODD_TEXTS, start=500))
     rows = [(n, text, ["a", "b", None][n % 3]) for n, text in texts.items()]
     folder = write_corpus(spark, tmp_path, [*rows, rows[0], (None, "x", "a")], [(n, int(n in toxic)) for n in texts])
