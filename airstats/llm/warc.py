@@ -69,14 +69,14 @@ def _page_record(page: dict[str, Any], date: str) -> bytes:
     head = _HTTP_HEAD.format(len(page["payload"])).encode()
     if page["first_id"] is None:
         return record_bytes(fields, head + page["payload"])
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": f"<{_PAGE_URN}{page['first_id']}>",
         "WARC-Refers-To-Target-URI": _target_uri(page["first_url"], page["first_id"]),
         "WARC-Refers-To-Date": date,
     }
-    return record_bytes(fields | reference, head)
+    return record_bytes(fields | revisit, head)
 
 
 def _write_archive(batches: Batches, folder_uri: str, date: str, compress: bool) -> Batches:
