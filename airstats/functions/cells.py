@@ -29,8 +29,8 @@ def strip(text: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line is empty or holds only white space."""
-    return strip(line) == ""
+    """Whether a line is empty or holds only white space. Looking for a comma first spares most the trimming."""
+    return ~line.contains(",") & (strip(line) == "")
 
 
 def matches(text: Column, pattern: str) -> Column:

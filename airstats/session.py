@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +32,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """What Spark's optimizer takes the size of ``frame`` to be; for a scan, that of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings with which Spark lists many paths in one task per core, and not in one per path."""
     tasks = str(spark.sparkContext.defaultParallelism)

@@ -15,7 +15,7 @@ from airstats import filesystem
 from airstats.functions.cells import is_blank
 from airstats.operators.joins import lookup_join
 from airstats.schemas import DATE_FORMAT
-from airstats.session import session_with
+from airstats.session import estimated_bytes, session_with
 from airstats.task_files import open_file
 from airstats.workspace import store
 
@@ -151,9 +151,17 @@ class FileSet:
         Opening a file is declared to cost as much as a whole split, so that each split has a task to itself.
         ``_serial`` then counts the lines of a split, and line 1 is known without any shuffle.
         """
-        split_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        settings = self.spark._jsparkSession.sessionState().conf()
+        split_bytes = settings.filesMaxPartitionBytes()
         apart = {"spark.sql.files.openCostInBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
-        parts = list(map(with_places, self._scans(session_with(self.spark, apart).read.format("text"))))
+        session = session_with(self.spark, apart)
+        scans = self._scans(session.read.format("text"))
+        for scan in scans:
+            # That cost also stops Spark from choosing smaller splits when there are more cores than full ones.
+            per_core = estimated_bytes(scan) // self.spark.sparkContext.defaultParallelism
+            smaller = min(split_bytes, max(settings.filesOpenCostInBytes(), per_core))
+            session.conf.set("spark.sql.files.maxPartitionBytes", str(smaller))
+        parts = list(map(with_places, scans))
         if any(self.hidden.values()):
             parts.append(self._hidden_lines(split_bytes))
         return self._united(parts, file="string", _split="bigint", _serial="bigint", line="string")

@@ -1,5 +1,4 @@
 import logging
-import os
 from uuid import uuid4
 
 import pytest
@@ -9,6 +8,7 @@ from airstats.session import using_settings
 from airstats.warehouse.targets import open_warehouse
 from airstats.workspace import BROADCAST_BYTES_SETTING
 from tests.awkward import write_awkward_snapshot
+from tests.support import sample_data
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
-    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return sample_data()
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airstats.schemas import COUNTS, PERCENTAGES, STATS_COLUMNS
@@ -87,6 +89,11 @@ def stop(*_, **__):
     raise Stop
 
 
+def sample_data():
+    """The folder of the sample snapshots. Without one, the test that asks for it is skipped."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
 def failing(frame):
     """``frame``, except that every task which computes its rows fails."""
     return frame.repartition(2).where("assert_true(spark_partition_id() < 0, 'the executor is gone') IS NULL")

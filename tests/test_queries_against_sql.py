@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from airstats.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sample_data
 
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
@@ -17,12 +17,12 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, awkward_snapshot):
+def comparisons(request, spark, awkward_snapshot):
     """The selected comparisons as futures. Small queries leave most cores idle, so several run at a time."""
-    folders = {"sample": f"{data_dir}/sf0.001", "awkward": awkward_snapshot}
 
     def compare(name, snapshot):
-        assert_matches_sql(QUERIES[name](spark.newSession(), folders[snapshot]), STATEMENTS[name], folders[snapshot])
+        folder = awkward_snapshot if snapshot == "awkward" else f"{sample_data()}/sf0.001"
+        assert_matches_sql(QUERIES[name](spark.newSession(), folder), STATEMENTS[name], folder)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)

@@ -109,7 +109,7 @@ def test_a_merge_that_stops_after_removing_files_is_completed_once(spark, new_ta
 def test_an_incomplete_journal_entry_is_never_published(spark, new_target, monkeypatch):
     target = holding(new_target(), OLD)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(filesystem, "touch", stop)
+        patch.setattr(filesystem, "write_text", stop)
         target.replace(stats(spark, NEW))
     target.recover()
     assert_rows(target.read(), OLD)
