@@ -123,23 +123,34 @@ def _block_among(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
+def _members(sketches: DataFrame) -> Stored:
+    """A row for each document and each of its buckets that holds others too."""
+    everyone = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = everyone.groupBy("bucket").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > 1)
+    centrality = F.sum("documents").over(Window.partitionBy("doc_id")).alias("centrality")
+    placed = lookup_join(everyone, materialise(shared), ["bucket"])
+    return materialise(placed.select("bucket", "doc_id", "n_shingles", centrality))
+
+
+def _candidates(texts: DataFrame, sketches: DataFrame, members: Stored) -> DataFrame:
+    """The texts and registers of ``members``, set aside so that no later step reads the whole corpus."""
+    ids = materialise(members.frame.select("doc_id").distinct())
+    registers = rows_among(sketches.select("doc_id", "n_shingles", "registers"), ids)
+    return materialise(rows_among(texts, ids).join(registers, "doc_id")).frame
+
+
 class _Search:
-    """The links found so far in a corpus, and the steps that find more.
+    """The links found so far among the candidates, and the steps that find more.
 
     The steps pass on *members*: a row per bucket and document, with its ``n_shingles`` and its ``component``.
     """
 
-    def __init__(self, texts: DataFrame, sketches: DataFrame, rule: Likeness):
-        self._texts, self._sketches, self._rule = texts, sketches, rule
+    def __init__(self, candidates: DataFrame, rule: Likeness):
+        self._candidates, self._rule = candidates, rule
         self._stars: Stored | None = None
 
-    def run(self, representatives: DataFrame) -> None:
-        """Settle every bucket of these sketches."""
-        everyone = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-        shared = everyone.groupBy("bucket").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > 1)
-        centrality = F.sum("documents").over(Window.partitionBy("doc_id")).alias("centrality")
-        placed = lookup_join(everyone, materialise(shared), ["bucket"])
-        members = materialise(placed.select("bucket", "doc_id", "n_shingles", centrality))
+    def run(self, members: Stored) -> None:
+        """Settle every bucket."""
         outsiders, crowding = members.frame.withColumn("component", F.col("doc_id")), members.rows
         while members.rows:
             self._compare(self._seats_with_leaders(outsiders))
@@ -180,7 +191,7 @@ class _Search:
                 holders = np.repeat(batch["doc_id"].to_numpy(), sets.sizes)
                 yield pa.record_batch({"shingle": sets.values.view(np.int64), "holder": holders})
 
-        texts = rows_among(self._texts, materialise(members.select("doc_id").distinct()))
+        texts = rows_among(self._candidates.select("doc_id", "text"), materialise(members.select("doc_id").distinct()))
         private = (
             texts.mapInArrow(list_shingles, "shingle long, holder long")
             .groupBy("shingle")
@@ -235,10 +246,8 @@ class _Search:
     def _compare(self, seats: DataFrame) -> None:
         """Bring sketches and texts to their seats, and add the links that the tiles confirm."""
         rule = self._rule
-        with materialise(seats) as stored, materialise(stored.frame.select("doc_id").distinct()) as seated:
-            sketches = rows_among(self._sketches.select("doc_id", "n_shingles", "registers"), seated)
-            documents = stored.frame.join(sketches, "doc_id").join(rows_among(self._texts, seated), "doc_id")
-            tiles = documents.groupBy("group", "block", "other_block")
+        with materialise(seats) as stored:
+            tiles = attach(self._candidates, stored).groupBy("group", "block", "other_block")
             links = materialise(tiles.applyInArrow(lambda tile: _link_tile(tile, rule), "node long, target long"))
         if links.rows:
             known = [links, *filter(None, [self._stars])]
@@ -267,8 +276,10 @@ def _classes(texts: DataFrame, rule: Likeness) -> DataFrame:
     schema = "doc_id long, n_shingles long, digest binary, registers binary, buckets array<long>"
     sketches = materialise(texts.mapInArrow(partial(_sketch, rule=rule), schema)).frame
     worded = sketches.where(F.col("n_shingles") > 0)
-    copies, search = _copies(worded), _Search(texts, sketches, rule)
-    search.run(rows_outside(worded, copies))
+    copies = _copies(worded)
+    members = _members(rows_outside(worded, copies))
+    search = _Search(_candidates(texts, sketches, members), rule)
+    search.run(members)
 
     everyone = attach(sketches.select("doc_id", "n_shingles"), copies, how="left")
     placed = search.with_components(everyone.withColumn("first", F.coalesce("first", "doc_id")), "first")
