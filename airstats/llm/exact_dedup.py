@@ -50,13 +50,13 @@ def _name_values(cells: DataFrame) -> tuple[DataFrame, int]:
     witness from each of these runs is then enough to find the least of its names, which all take.
     """
     routed = cells.withColumn("route", _route(F.col("value")))
-    slice_number = F.pmod(F.xxhash64("doc_id", "position"), F.coalesce("slices", F.lit(1)))
+    slice_number = F.pmod(F.xxhash64("owner", "position"), F.coalesce("slices", F.lit(1)))
     dealt = routed.join(F.broadcast(_common_routes(routed)), "route", "left").withColumn(
         "run", F.pmod(F.xxhash64("route", slice_number), F.lit(_RUNS))
     )
     in_run = Window.partitionBy("run").orderBy("value")
     is_witness = F.isnotnull("slices") & (F.rank().over(in_run) == F.row_number().over(in_run))
-    place = ["doc_id", "position", "width"]
+    place = ["owner", "position", "width"]
     ranked = materialise(
         dealt.select(
             *place,
@@ -81,20 +81,20 @@ def _blocks(contents: DataFrame, block_bytes: int) -> DataFrame:
         F.sequence(F.lit(0), F.col("width") - 1), lambda n: F.substring("content", n * block_bytes + 1, block_bytes)
     )
     cut = F.posexplode_outer(blocks).alias("position", "value")
-    return contents.withColumn("width", width).select("doc_id", "width", cut)
+    return contents.withColumn("width", width).select("owner", "width", cut)
 
 
 def _pairs(named: DataFrame) -> DataFrame:
     """Adjacent names as one ``value``. A last name without a neighbour is paired with null."""
     position, width = F.shiftright("position", 1), F.shiftright(F.col("width") + 1, 1)
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
-    return named.groupBy("doc_id", position.alias("position"), width.alias("width")).agg(
+    return named.groupBy("owner", position.alias("position"), width.alias("width")).agg(
         F.struct(left.alias("left"), right.alias("right")).alias("value")
     )
 
 
 def name_contents(contents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For each ``doc_id`` with its binary ``content``, the ``level`` and ``name`` that identify that content.
+    """For each unique ``owner`` of a binary ``content``, the ``level`` and ``name`` that identify that content.
 
     A document leaves the loop when one name is left of it, so every level has about half the rows of the last.
     """
@@ -103,7 +103,7 @@ def name_contents(contents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     cells, finished = _blocks(contents, block_bytes), []
     while True:
         named, widest = _name_values(cells)
-        finished.append(named.where(F.col("width") == 1).select("doc_id", F.lit(len(finished)).alias("level"), "name"))
+        finished.append(named.where(F.col("width") == 1).select("owner", F.lit(len(finished)).alias("level"), "name"))
         if widest == 1:
             return reduce(DataFrame.union, finished)
         cells = _pairs(named.where(F.col("width") > 1))
@@ -120,20 +120,19 @@ def find_exact_copies(
     A null text equals the empty one. Rows without a ``doc_id`` are left out and rows that share one count once.
     Other columns are ignored, and no rows give no rows.
     """
-    texts = texts_of(documents)
     content = without_white_space(F.col("text")) if ignore_white_space else F.col("text")
-    identities = name_contents(texts.select("doc_id", content.cast("binary").alias("content")), block_bytes)
-    members = materialise(identities.join(texts.select("doc_id", F.length("text").alias("chars")), "doc_id")).frame
+    owner = F.struct((-F.length("text")).alias("shortness"), "doc_id").alias("owner")
+    members = name_contents(texts_of(documents).select(owner, content.cast("binary").alias("content")), block_bytes)
     groups = members.groupBy("level", "name").agg(
-        F.min_by("doc_id", F.struct(-F.col("chars"), "doc_id")).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+        F.min("owner")["doc_id"].alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
     copies = materialise(groups.where(F.col("group_size") > 1))
-    keep_id = F.coalesce("keep_id", "doc_id")
+    keep_id = F.coalesce("keep_id", "owner.doc_id")
     return lookup_join(members, copies, ["level", "name"], "left").select(
-        "doc_id",
+        "owner.doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (keep_id == F.col("doc_id")).alias("kept"),
+        (keep_id == F.col("owner.doc_id")).alias("kept"),
     )
 
 
