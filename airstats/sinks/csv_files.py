@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 from airstats import filesystem
 from airstats.sources.file_sets import CSV_DIALECT
 
+# Spark also quotes empty text, and a first cell that starts with the comment sign, which by default is #.
+_FEWEST_QUOTES = {"emptyValue": "", "comment": "\r"}
+
 
 def write_csv_folder(rows: DataFrame, folder: str, **options: str) -> str:
     """Replace ``folder`` by part files that, read in name order, hold ``rows`` in their order."""
@@ -21,7 +24,7 @@ def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:
     """
     spark, path = rows.sparkSession, f"{folder.rstrip('/')}/{name}"
     with filesystem.replacing(spark, path) as draft:
-        parts = write_csv_folder(rows.coalesce(1), f"{draft}-parts", emptyValue="")
+        parts = write_csv_folder(rows.coalesce(1), f"{draft}-parts", **_FEWEST_QUOTES)
         (part,) = filesystem.names(spark, parts)
         filesystem.move(spark, {f"{parts}/{part}": draft})
     return path

@@ -106,6 +106,13 @@ def test_any_airport_code_survives_the_csv_files(spark, tmp_path):
     assert_rows(transform.read_output(spark, report.path).select("airport"), [(code,) for code in codes])
 
 
+def test_the_single_file_quotes_only_commas_quotes_and_line_breaks(spark, tmp_path):
+    cells = {"": "", " A ": " A ", "#": "#", "A\nB": '"A\nB"', 'A"B': '"A""B"', "A,B": '"A,B"', "A\\": "A\\"}
+    transform.write_daily_stats(flights(spark, [{"origin": code} for code in cells]), str(tmp_path), single_file=True)
+    lines = [STATS_HEADER, *(f"{cell},2019-01-01,1,0,0,0,0.0,0.0,0.0" for cell in cells.values()), ""]
+    assert (tmp_path / transform.SINGLE_FILE_NAME).read_text() == "\n".join(lines)
+
+
 def test_the_export_is_in_order_across_files_and_positions_follow_it(spark, tmp_path):
     rows = [loaded_row(airport, jan(day), n) for day in range(1, 9) for airport in "AB" for n in (None, 1, 1, 2)]
     output = write_files(tmp_path, {"earlier.csv": ["old"]})
