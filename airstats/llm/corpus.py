@@ -82,6 +82,11 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return one_row_per_id(id_and_text(documents))
 
 
+def decodable(texts: DataFrame) -> DataFrame:
+    """``texts`` with the replacement character for any bytes that are no UTF-8, as crawled pages may have."""
+    return texts.withColumn("text", F.make_valid_utf8("text"))
+
+
 def word_count(text: Column) -> Column:
     """The number of words in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -114,11 +114,6 @@ def _link_tile(tile: pa.Table, rule: Likeness) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "target"])
 
 
-def _weight() -> Column:
-    """What a document takes up in a tile, in shingles."""
-    return F.col("n_shingles") + BUCKETS
-
-
 def _block_among(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
@@ -163,6 +158,10 @@ class _Search:
         if members.rows:
             self._compare(self._seats_with_everyone(members.frame))
 
+    def _weight(self) -> Column:
+        """What a document takes up in a tile. It can't be cut, so even the longest needs only one block."""
+        return F.least(F.col("n_shingles") + BUCKETS, F.lit(self._rule.block_shingles))
+
     def _crowded_outsider(self) -> Column:
         return (F.col("component") != F.col("main")) & (F.col("other_weight") > self._rule.block_shingles)
 
@@ -170,7 +169,7 @@ class _Search:
         """The members of buckets with several classes, with each bucket's ``main`` class and weights."""
         labelled = self.with_components(members.select("bucket", "doc_id", "n_shingles", "centrality"))
         classes = labelled.groupBy("bucket", "component").agg(
-            F.sum(_weight()).alias("weight"), F.min("n_shingles").alias("smallest")
+            F.sum(self._weight()).alias("weight"), F.min("n_shingles").alias("smallest")
         )
         buckets = classes.groupBy("bucket").agg(
             F.max_by("component", F.struct("weight", "component")).alias("main"),
@@ -216,7 +215,7 @@ class _Search:
             .agg(F.max("leader").alias("leader"))
             .withColumn("group", F.col("leader.doc_id"))
         ).frame
-        blocks = F.ceil(F.sum(_weight()) / self._rule.block_shingles).alias("blocks")
+        blocks = F.ceil(F.sum(self._weight()) / self._rule.block_shingles).alias("blocks")
         groups = materialise(followers.groupBy("group").agg(F.max("leader.component").alias("leading"), blocks))
         guests = lookup_join(followers, groups, ["group"]).select(
             "doc_id", "component", "group", _block_among("blocks").alias("block"), F.lit(True).alias("guest")

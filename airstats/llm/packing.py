@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstats.llm.batches import Batches, binary_column, boundaries, bytes_and_offsets, ranges
-from airstats.llm.corpus import id_and_text, materialise
+from airstats.llm.corpus import decodable, id_and_text, materialise
 from airstats.llm.tokens import TokenFormat, tokenizing_step
 
 _NEVER = np.iinfo(np.int32).max
@@ -49,7 +49,8 @@ def token_pieces(documents: DataFrame, form: TokenFormat, capacity: int = 2048)
     def cut(batches: Batches) -> Batches:
         return (_cut(batch, form.dtype, capacity) for batch in tokenize(batches))
 
-    return id_and_text(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = decodable(id_and_text(documents))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_gap(open_counts: np.ndarray, length: int) -> int | None:

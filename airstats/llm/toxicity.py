@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airstats import filesystem
 from airstats.llm.batches import Batches, boundaries, text_slices
-from airstats.llm.corpus import attach, materialise, one_row_per_id, rows_outside, texts_of
+from airstats.llm.corpus import attach, decodable, materialise, one_row_per_id, rows_outside, texts_of
 from airstats.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
 from airstats.llm.terms import Words, marker_terms
 from airstats.llm.voters import Voters
@@ -171,7 +171,7 @@ def train_toxicity(
     if labels is None:
         labels = documents.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     with scratch_scope():
-        texts, known = texts_of(documents), _known_labels(labels)
+        texts, known = decodable(texts_of(documents)), _known_labels(labels)
         if known.rows:
             given = known.frame.withColumns({"target": F.col("label").cast("double"), "weight": F.lit(1.0)})
             with _examples(texts, known.reduced_to(given)) as labelled:
@@ -196,7 +196,7 @@ def score_toxicity(documents: DataFrame, classifier: ToxicityClassifier) -> Data
         for batch in text_slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": classifier.scores(batch["text"])})
 
-    return materialise(texts_of(documents).mapInArrow(score, "doc_id long, score double")).frame
+    return materialise(decodable(texts_of(documents)).mapInArrow(score, "doc_id long, score double")).frame
 
 
 def drop_toxic(documents: DataFrame, classifier: ToxicityClassifier, threshold: float = 0.5) -> DataFrame:

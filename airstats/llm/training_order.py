@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from airstats import filesystem
 from airstats.llm.batches import Batches, binary_column, boundaries, bytes_and_offsets, ranges
-from airstats.llm.corpus import attach, materialise, texts_of
+from airstats.llm.corpus import attach, decodable, materialise, texts_of
 from airstats.llm.feistel import FeistelPermutation
 from airstats.llm.numbering import with_offsets
 from airstats.llm.tokens import TokenFormat, tokenizing_step
@@ -117,7 +117,8 @@ def _write_wave(stream: DataFrame, manifest: Manifest, shards: range, folder_uri
 
 def _token_stream(documents: DataFrame, form: TokenFormat, index_path: str) -> tuple[DataFrame, int]:
     """Each document's ``ids`` with their ``start`` in the stream, and the stream's length."""
-    encoded = texts_of(documents).mapInArrow(tokenizing_step(documents.sparkSession, form), "doc_id long, ids binary")
+    tokenize = tokenizing_step(documents.sparkSession, form)
+    encoded = decodable(texts_of(documents)).mapInArrow(tokenize, "doc_id long, ids binary")
     length = (F.octet_length("ids") / form.id_bytes).cast("long")
     tokens = materialise(encoded.withColumn("length", length), tokens=F.sum("length"))
     places = materialise(with_offsets(tokens.frame.drop("ids"), "doc_id", F.col("length"), "start"))

@@ -47,6 +47,11 @@ def corpus(spark, texts, untidy=True):
     return frame(spark, rows, doc_id=pa.int64(), text=pa.string())
 
 
+def garbled(spark):
+    """One document whose text is no valid UTF-8."""
+    return spark.sql("SELECT 1L AS doc_id, concat('bad ', string(x'FF'), ' byte') AS text")
+
+
 def numbered(texts):
     """The texts under ids that are neither in their order nor all positive."""
     ids = random.Random(0).sample(range(-50, 10 * len(texts) + 50), len(texts))

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from airstats.llm.packing import assemble_sequences, best_gap, pack_pieces, sum_of_squares, token_pieces
 from airstats.llm.tokens import Encoder, TokenFormat
-from tests.llm.support import ODD_TEXTS, corpus, frame, numbered, prose
+from tests.llm.support import ODD_TEXTS, corpus, frame, garbled, numbered, prose
 from tests.support import assert_rows
 
 FRAGMENTS = [*"aZ1 .,!?'\n\t\r\x0b\x1c\x85\xa0\u3000é×÷ßяˆ٣漢😀́", "  ", "'s", "'ll", " the", "...", "<|endoftext|>"]
@@ -79,6 +79,11 @@ def test_sequences_hold_every_token_of_every_row_once(spark, tokenizer_path, pla
     assert {row.sequence_id: as_ids(row.ids) for row in assemble_sequences(placed).collect()} == sequences
 
 
+def test_bytes_that_are_no_utf8_become_the_replacement_character(spark, tokenizer_path, plain_ids):
+    (piece,) = token_pieces(garbled(spark), TokenFormat(tokenizer_path, end_id=0)).collect()
+    assert as_ids(piece.ids) == [*plain_ids("bad \ufffd byte"), 0]
+
+
 def test_pieces_that_cannot_fit_and_ids_that_would_wrap_are_refused(spark, tokenizer_path):
     with pytest.raises(ValueError, match="between 1 and 4"):
         pack_pieces(spark.createDataFrame([(1, 0, 5)], "doc_id long, piece int, length long"), 4)

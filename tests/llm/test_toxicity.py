@@ -11,7 +11,7 @@ from airstats.llm import queries
 from airstats.llm.label_model import UNKNOWN, fit_label_model
 from airstats.llm.toxicity import ToxicityClassifier, drop_toxic, score_toxicity, train_toxicity
 from airstats.llm.voters import Voters
-from tests.llm.support import ODD_TEXTS, corpus, frame, prose
+from tests.llm.support import ODD_TEXTS, corpus, frame, garbled, prose
 from tests.support import assert_rows
 
 FOREIGN = ["zwyxa", "zwyxung", "zwyxchen", "kvjöq", "qqjyk"]
@@ -76,7 +76,7 @@ def test_labels_teach_insults_of_any_language_in_texts_of_any_length(spark, tmp_
 def test_an_empty_corpus_trains_a_classifier_that_rejects_nothing(spark):
     classifier = train_toxicity(corpus(spark, {}))
     assert_rows(score_toxicity(corpus(spark, {}), classifier), [])
-    assert classifier.scores(pa.array(["", "anything"])).max() < 0.5
+    assert score_toxicity(garbled(spark), classifier).first().score < 0.5
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, data_dir):

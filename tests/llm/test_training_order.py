@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from airstats.llm import training_order
 from airstats.llm.feistel import FeistelPermutation
 from airstats.llm.tokens import TokenFormat
 from airstats.llm.training_order import iterate_sequences, read_training_shards, write_training_shards
@@ -14,6 +16,10 @@ TEXTS = numbered([*ODD_TEXTS, prose(0, 3000), *(prose(n, n) for n in range(40)),
 LAYOUT = {"sequence_length": 32, "sequences_per_shard": 70, "seed": 5}
 
 
+def shard_files(folder):
+    return {path.name: path.read_bytes() for path in folder.glob("*.bin")}
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
 def test_every_size_is_permuted_and_restored(size):
     order, numbers = FeistelPermutation(size, key=-9), np.arange(size)
@@ -71,8 +77,24 @@ def test_spark_reads_every_slot_with_its_place_in_the_stream(spark, written):
 def test_the_files_depend_on_neither_partitions_nor_waves_nor_broadcasts(spark, written, form, tmp_path):
     with using_settings(spark, {BROADCAST_BYTES_SETTING: "-1"}):
         write_training_shards(corpus(spark, TEXTS, untidy=False).repartition(2), str(tmp_path), form, **LAYOUT, waves=1)
-    files = [{path.name: path.read_bytes() for path in folder.glob("*.bin")} for folder in (written[0], tmp_path)]
-    assert files[0] == files[1]
+    assert shard_files(tmp_path) == shard_files(written[0])
+
+
+def test_tasks_that_die_while_writing_leave_the_same_files(spark, written, form, tmp_path, monkeypatch):
+    write_shard, folder = training_order._write_shard, tmp_path / "shards"
+
+    def dying_once(batches, **arguments):
+        def handed_on():
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                raise ConnectionError("the executor is gone")
+
+        return write_shard(handed_on(), **arguments)
+
+    monkeypatch.setattr(training_order, "_write_shard", dying_once)
+    write_training_shards(corpus(spark, TEXTS, untidy=False), str(folder), form, **LAYOUT, waves=1)
+    assert (tmp_path / "died").exists() and shard_files(folder) == shard_files(written[0])
 
 
 def test_no_documents_give_no_shards(spark, form, tmp_path):
