@@ -4,6 +4,7 @@ import posixpath
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ MAX_WRITES = 16
 _WRITE_ID = re.compile(r"part-[0-9]+-([0-9a-f-]{36})[^/]*$")
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The part of a log that a batch is about: some ``partitions``, and in them the rows that meet a condition."""
+
+    partitions: Sequence[object]
+    condition: str = "true"
+
+
 class BatchLog:
     """Rows in one subfolder of ``path`` per micro-batch. A replayed batch replaces its own earlier output."""
 
@@ -57,16 +66,16 @@ class KeyedLog:
         """The current rows among some of :meth:`versions_before`."""
         return greatest_per_key(versions, self.keys, ["batch"]).drop("batch")
 
-    def versions_before(self, batch_id: int, partitions: Sequence[object]) -> DataFrame:
-        """The rows that earlier batches left in ``partitions``, with their ``batch``; some may be superseded."""
+    def versions_before(self, batch_id: int, extent: Extent) -> DataFrame:
+        """The rows that earlier batches left in ``extent``, with their ``batch``; some may be superseded."""
         self._table.recover()
         earlier = F.col("batch") < batch_id
-        versions = self._table.read_partitions(partitions)
+        versions = self._table.read_partitions(extent.partitions)
         if crowded := self._crowded(versions.inputFiles()):
             settled = self._table.read_partitions(crowded).where(earlier)
             self._table.replace(greatest_per_key(settled, self.keys, ["batch"]))
-            versions = self._table.read_partitions(partitions)
-        return versions.where(earlier)
+            versions = self._table.read_partitions(extent.partitions)
+        return versions.where(earlier).where(extent.condition)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current ones of their keys."""

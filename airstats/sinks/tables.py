@@ -25,11 +25,15 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The parts in which a table is read and replaced: by the SQL ``expression``, which is called ``name``."""
+    """The parts in which a table is read and replaced: by the SQL ``expression``, which is called ``name``.
+
+    Where a part holds distant ranges of the column ``sorted_by``, its files are sorted so that a scan can skip them.
+    """
 
     name: str
     expression: str
     kind: DataType
+    sorted_by: str | None = None
 
     def column(self) -> Column:
         """The partition of a row."""
@@ -54,9 +58,9 @@ def by_month(column: str) -> Partitioning:
     return Partitioning("month", f"trunc(CAST({column} AS DATE), 'month')", DateType())
 
 
-def by_id_range(column: str, width: int = 4096, partitions: int = 4096) -> Partitioning:
+def by_id_range(column: str, width: int = 4096, partitions: int = 1024) -> Partitioning:
     """Ranges of ids dealt over a fixed number of partitions, so that recent ids lie together."""
-    return Partitioning("id_range", f"pmod({column} div {width}, {partitions})", LongType())
+    return Partitioning("id_range", f"pmod({column} div {width}, {partitions})", LongType(), column)
 
 
 def check_mode(mode: str) -> None:
@@ -237,6 +241,8 @@ class FolderTable(Table):
         if self._gathers:
             # Rebalancing gathers each partition's rows into few files, yet splits a large one over tasks.
             rows = rows.hint("rebalance", *self._levels)
+        if self.partitioning and self.partitioning.sorted_by:
+            rows = rows.sortWithinPartitions(*self._levels, self.partitioning.sorted_by)
         writer = rows.write.format(self.file_format).mode(mode).option("partitionOverwriteMode", overwrite)
         with using_settings(self.spark, SPREAD_SMALL_WRITES if self._gathers else {}):
             writer.partitionBy(*self._levels).save(self.path)

@@ -16,7 +16,7 @@ from airstats.functions.times import slot_of, whole_minutes
 from airstats.operators.joins import lookup_join, thin_out
 from airstats.operators.records import known
 from airstats.schemas import FLIGHT_FILE_COLUMNS, MESSAGE_SCHEMA, narrowed, schema_of
-from airstats.sinks.batch_log import BatchLog, KeyedLog
+from airstats.sinks.batch_log import BatchLog, Extent, KeyedLog
 from airstats.sinks.tables import by_day, by_id_range
 from airstats.streaming.job import Batch
 from airstats.streaming.repeats import DeduplicatingJob
@@ -113,7 +113,7 @@ class FlightStatus(_FeedJob):
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         arrived = batch.frame.withColumnsRenamed({"event_type": "status", "event_time": "status_time"})
-        standing = thin_out(self.status.versions_before(batch_id, batch.partitions), batch, ["flight_id"])
+        standing = thin_out(self.status.versions_before(batch_id, batch.extent), batch, ["flight_id"])
         message = ("status_time", "message_id", "status")
         latest, added = F.max(F.struct(*message)), F.count_if(F.isnull("batch"))
         # A flight's count only grows, so the greatest of its earlier ones is the current one.
@@ -183,8 +183,8 @@ class DepartureLandingMatch(_FeedJob):
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         reach = math.ceil(self.longest_flight / timedelta(days=1))
-        near = {day.toordinal() + shift for day in batch.partitions for shift in range(-reach, reach + 1)}
-        days = [date.fromordinal(day) for day in near if 1 <= day <= date.max.toordinal()]
+        near = {day.toordinal() + shift for day in batch.extent.partitions for shift in range(-reach, reach + 1)}
+        days = Extent([date.fromordinal(day) for day in near if 1 <= day <= date.max.toordinal()])
         earlier = self.events.latest(thin_out(self.events.versions_before(batch_id, days), batch, ["flight_id"]))
         self.pairs.append(self._new_pairs(batch, earlier), batch_id)
         self.events.append(batch.frame, batch_id)

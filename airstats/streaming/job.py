@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airstats.session import listing_settings, using_settings
+from airstats.sinks.batch_log import Extent
 from airstats.sinks.tables import FolderTable, Partitioning
 from airstats.sources.streams import DEFAULT_FILES_PER_BATCH, parquet_stream
 from airstats.workspace import Stored, scratch_scope, store
@@ -22,9 +23,9 @@ from airstats.workspace import Stored, scratch_scope, store
 
 @dataclass(frozen=True)
 class Batch(Stored):
-    """A stored micro-batch, with the ``partitions`` of its job into which its rows fall."""
+    """A stored micro-batch, with the ``extent`` of its job's state that its rows fall into."""
 
-    partitions: Sequence[object]
+    extent: Extent
 
 
 def accumulate(
@@ -77,15 +78,20 @@ class StreamJob(ABC):
         """The result for all input so far."""
 
     def store_batch(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Batch:
-        """Store ``rows``, noting their partitions in the same pass.
+        """Store ``rows``, noting their extent in the same pass.
 
         The copy is read by the job's own session, because the stream's session has adaptive execution, and with
         it skew handling, turned off.
         """
         partitioning = partitioning or self.partitioning
-        partition = F.array(partitioning.column() if partitioning else F.lit(0))
-        stored = store(rows, session=self.spark, partitions=F.collect_set(partition))
-        return Batch(**vars(stored), partitions=[value for (value,) in stored.metrics["partitions"]])
+        if partitioning is None:
+            return Batch(**vars(store(rows, session=self.spark)), extent=Extent([]))
+        key = partitioning.sorted_by
+        between = F.format_string(f"{key} BETWEEN %s AND %s", F.min(key), F.max(key)) if key else F.lit("true")
+        # Inside an array, the null partition is collected too.
+        stored = store(rows, self.spark, partitions=F.collect_set(F.array(partitioning.column())), condition=between)
+        partitions = [value for (value,) in stored.metrics["partitions"]]
+        return Batch(**vars(stored), extent=Extent(partitions, stored.metrics["condition"]))
 
     def take(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch of prepared rows, unless it is empty."""

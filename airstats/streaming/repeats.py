@@ -12,7 +12,7 @@ from airstats.sinks.batch_log import KeyedLog
 from airstats.sinks.tables import by_id_range
 from airstats.streaming.job import StreamJob
 
-_WORDS = by_id_range("_word")
+_WORDS = by_id_range("_word", partitions=256)
 _SEEN_SCHEMA = schema_of(_word=LongType(), _bits=LongType())
 
 
@@ -33,7 +33,7 @@ class DeduplicatingJob(StreamJob):
     def take(self, rows: DataFrame, batch_id: int) -> None:
         arrived = self.store_batch(rows.withColumn("_word", F.shiftright(self.id_column, 6)), _WORDS)
         bit = F.expr(f"shiftleft(1L, int({self.id_column} & 63))")
-        earlier = self.seen.versions_before(batch_id, arrived.partitions).groupBy("_word")
+        earlier = self.seen.versions_before(batch_id, arrived.extent).groupBy("_word")
         marked = arrived.frame.distinct().join(earlier.agg(F.bit_or("_bits").alias("_bits")), "_word", "left")
         fresh = self.store_batch(marked.fillna({"_bits": 0}).where(bit.bitwiseAND(F.col("_bits")) == 0))
         if fresh.rows:

@@ -21,7 +21,7 @@ def supersede(current: KeyedLog, batch: Batch, batch_id: int) -> DataFrame:
 
     Returns the keys that changed, with their ``version`` and the one that it ``replaced``, if any.
     """
-    standing = thin_out(current.versions_before(batch_id, batch.partitions), batch, current.keys)
+    standing = thin_out(current.versions_before(batch_id, batch.extent), batch, current.keys)
     successions = store(
         batch.frame.select(*current.keys, "version")
         .unionByName(standing.withColumn("replaced", F.col("version")), allowMissingColumns=True)

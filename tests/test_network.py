@@ -1,16 +1,18 @@
 """The graph algorithms, on shapes that take many steps and against plain single-machine versions."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
+from airstats.operators import graph
 from airstats.operators.components import connected_components
 from airstats.operators.pagerank import page_rank
 from airstats.reports import network
 from airstats.reports.queries import airport_importance
-from tests.support import assert_rows, flight_rows, flights, jan, write_snapshot
+from tests.support import assert_rows, flight_rows, flights, jan, plan_of, write_snapshot
 
 
 def legs(*routes, **more):
@@ -91,3 +93,20 @@ def test_a_connection_needs_the_whole_transfer_time_and_the_same_day(spark, join
     ]
     expected = [(jan(1), "AAA", at(60)), (jan(1), "BBB", at(200)), (jan(1), "CCC", at(300))]
     assert_rows(network.earliest_arrivals(flights(spark, rows), "HUB"), expected)
+
+
+def test_a_step_reads_only_the_flights_of_unfinished_days(spark, monkeypatch):
+    def leg(day, origin, dest, hour):
+        times = {"sched_dep": datetime(2019, 1, day, hour), "sched_arr": datetime(2019, 1, day, hour + 1)}
+        return {"flightdate": jan(day), "origin": origin, "dest": dest, **times}
+
+    def watched(edges, *others):
+        days_read.append({row.date for row in edges.collect()})
+        assert re.search(r"PushedFilters: .*\(date,", plan_of(edges))
+        return relax(edges, *others)
+
+    relax, days_read = graph._relax, []
+    monkeypatch.setattr(graph, "_relax", watched)
+    timetable = flights(spark, [leg(1, "HUB", "A", 6), leg(2, "HUB", "A", 6), leg(2, "A", "B", 9), leg(3, "A", "B", 6)])
+    assert network.earliest_arrivals(timetable, "HUB").count() == 3
+    assert days_read == [{jan(1), jan(2)}, {jan(1), jan(2)}, {jan(2)}]

@@ -190,7 +190,7 @@ def test_a_log_is_compacted_and_a_replayed_batch_sees_what_it_saw_before(spark,
     log = batch_log.KeyedLog(spark, f"{tmp_path}/log", rows.schema, ["id"], by_id_range("id"))
     log.append(rows, 0)
     for batch_id in (1, 2, 2, 3):
-        earlier = log.latest(log.versions_before(batch_id, [0, 7]))
+        earlier = log.latest(log.versions_before(batch_id, batch_log.Extent([0, 7])))
         assert_rows(earlier, [(0, batch_id - 1), (1, 0), (2, 0)])
         log.append(rows.where("id = 0").withColumn("value", F.lit(batch_id)), batch_id)
         assert len(data_files(tmp_path / "log")) == 2
