@@ -92,7 +92,7 @@ def marker_terms(examples: DataFrame, min_precision: float, max_terms: int) -> l
         return []
     common = _term_counts(examples.where(F.col("target") >= 0.5)).where(F.col("holders") >= _MIN_SUPPORT)
     with materialise(common.orderBy(F.desc("holders"), "term").limit(max_terms).select("term")) as stored:
-        candidates = pa.array([row.term for row in stored.frame.collect()], pa.string())
+        candidates = stored.frame.toArrow()["term"].combine_chunks()
     evidence = _log_likelihood_ratio(rate)
     precise = F.col("marked") >= F.col("holders") * max(min_precision, (1 + rate) / 2)
     passing = _term_counts(examples, candidates).where(precise & (evidence >= math.log(len(candidates) + 1)))

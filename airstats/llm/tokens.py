@@ -150,7 +150,9 @@ def tokenizing_step(spark: SparkSession, form: TokenFormat) -> Callable[[Batches
     The tokenizer's file is read once and sent to the executors, which need no copy of their own.
     """
     definition = read_text(spark, form.path)
-    if max(form.end_id, Tokenizer.from_str(definition).get_vocab_size() - 1) > np.iinfo(form.dtype).max:
+    parsed = json.loads(definition)
+    ids = (form.end_id, len(parsed["model"]["vocab"]) - 1, *(token["id"] for token in parsed["added_tokens"]))
+    if max(ids) > np.iinfo(form.dtype).max:
         raise ValueError(f"the ids of {form.path} do not fit into {form.id_bytes} bytes")
     shared = spark.sparkContext.broadcast(definition)
 
