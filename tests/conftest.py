@@ -14,7 +14,7 @@ from tests.support import sample_data
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any use of the session's zone on zone-less timestamps.
-    # As on a cluster, a failed task gets another attempt.
+    # As on a cluster, a failed task gets another attempt. All tests share the code that Spark generates.
     session = (
         SparkSession.builder.master("local[*,2]")
         .appName("airstats-tests")
@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
