@@ -6,7 +6,6 @@ let a model recognise inflections that it has not seen, in any language that sep
 
 import math
 import string
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ _SEPARATE_WORDS = bytes.maketrans(
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 _MIN_SUPPORT = 3
+_SUMS = ("holders", "marked", "support")
 
 
 class Words:
@@ -56,22 +56,23 @@ class Words:
         return np.divmod(distinct(np.concatenate(found)), max(len(vocabulary), 1))
 
 
-def _count_terms(batches: Batches, vocabulary: pa.Array | None) -> Batches:
+def _count_terms(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         words = Words(batch["text"])
-        terms = words.terms() if vocabulary is None else vocabulary
+        terms = words.terms()
         rows, places = words.find(terms)
-        weights = batch["weight"].to_numpy()[rows]
-        holders = np.bincount(places, weights, len(terms)).astype(float)
-        marked = np.bincount(places, weights * batch["target"].to_numpy()[rows], len(terms)).astype(float)
-        yield pa.record_batch({"term": terms, "holders": holders, "marked": marked}).filter(holders > 0)
+        weight, target = batch["weight"].to_numpy(), batch["target"].to_numpy()
+        shares = (weight, weight * target, weight * (target >= 0.5))
+        sums = (np.bincount(places, share[rows], len(terms)).astype(float) for share in shares)
+        yield pa.record_batch([terms, *sums], names=["term", *_SUMS])
 
 
-def _term_counts(examples: DataFrame, vocabulary: pa.Array | None = None) -> DataFrame:
-    count = partial(_count_terms, vocabulary=vocabulary)
-    counts = examples.mapInArrow(count, "term string, holders double, marked double")
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Per term, the weight of its ``holders``, their ``marked`` share, and the ``support`` of the likely ones."""
+    schema = "term string, holders double, marked double, support double"
+    counts = examples.select("text", "target", "weight").mapInArrow(_count_terms, schema)
     # Rounding hides the order in which tasks were added up, so that reruns choose the same terms.
-    return counts.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("holders", "marked")))
+    return counts.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in _SUMS))
 
 
 def _log_likelihood_ratio(rate: float) -> Column:
@@ -83,18 +84,15 @@ def _log_likelihood_ratio(rate: float) -> Column:
 def marker_terms(examples: DataFrame, min_precision: float, max_terms: int) -> list[str]:
     """The terms that are tied to a high ``target`` beyond chance, the surest first.
 
-    ``examples`` has ``text``, a ``target`` between 0 and 1 and a ``weight``. Candidates are the ``max_terms`` terms
-    most common in marked examples, which bounds the model. They are then counted in all examples. A term passes if
-    its holders' mean target reaches ``min_precision``, and its evidence outweighs the number of candidates.
+    ``examples`` has ``text``, a ``target`` between 0 and 1 and a ``weight``. Every term is counted in all of them,
+    so a rare marker is found among any number of everyday words. A term passes if its holders' mean target reaches
+    ``min_precision``, and its evidence outweighs the number of terms tested. The surest ``max_terms`` are returned.
     """
     rate = examples.select(F.try_divide(F.sum(F.col("target") * F.col("weight")), F.sum("weight"))).first()[0]
     if not rate or rate >= 1:
         return []
-    common = _term_counts(examples.where(F.col("target") >= 0.5)).where(F.col("holders") >= _MIN_SUPPORT)
-    with materialise(common.orderBy(F.desc("holders"), "term").limit(max_terms).select("term")) as stored:
-        candidates = stored.frame.toArrow()["term"].combine_chunks()
     evidence = _log_likelihood_ratio(rate)
     precise = F.col("marked") >= F.col("holders") * max(min_precision, (1 + rate) / 2)
-    passing = _term_counts(examples, candidates).where(precise & (evidence >= math.log(len(candidates) + 1)))
-    with materialise(passing.select("term", evidence.alias("evidence"))) as stored:
-        return [row.term for row in sorted(stored.frame.collect(), key=lambda row: (-row.evidence, row.term))]
+    with materialise(_term_counts(examples).where(F.col("support") >= _MIN_SUPPORT)) as tested:
+        passing = tested.frame.where(precise & (evidence >= math.log(tested.rows + 1)))
+        return [row.term for row in passing.orderBy(evidence.desc(), "term").limit(max_terms).collect()]

@@ -9,6 +9,7 @@ import pytest
 
 from airstats.llm import queries
 from airstats.llm.label_model import UNKNOWN, fit_label_model
+from airstats.llm.terms import marker_terms
 from airstats.llm.toxicity import ToxicityClassifier, drop_toxic, score_toxicity, train_toxicity
 from airstats.llm.voters import Voters
 from tests.llm.support import ODD_TEXTS, corpus, frame, garbled, prose
@@ -51,6 +52,13 @@ def test_voters_see_words_through_case_and_punctuation_but_not_inside_other_word
     assert voters.vote(pa.array(texts)).tolist() == [[1, 0, 0], [0, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
 
 
+def test_a_rare_marker_is_found_among_more_everyday_words_than_the_model_may_hold(spark):
+    everyday = prose(0, 200)
+    rows = [(f"{everyday} {'qqj' * (n < 8)}", float(n < 20), 1.0) for n in range(200)]
+    examples = frame(spark, rows, text=pa.string(), target=pa.float64(), weight=pa.float64())
+    assert marker_terms(examples, min_precision=0.9, max_terms=3) == ["qqj"]
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     classifier = train_toxicity(corpus(spark, with_insults(["idiot", "pathetic", "scum", "bullshit", "qqjyk"], 1200)))
     unknown_word, known_word, clean = scores(spark, classifier, ["qqjyk idiot", "pathetic scum", prose(-1, 30)])
