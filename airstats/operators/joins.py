@@ -5,25 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstats.session import shuffle_partitions
 from airstats.workspace import FIELD_BYTES, Stored, may_broadcast
 
-# A key is hot if it holds more than one of this many equal shares of its table.
+# A key is hot if it holds more than one share of its table. There is a share per shuffle partition, or this many.
 SHARES = 256
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
     """The hot keys of ``rows``, each with the number of ``_slices`` that cuts it down to one share.
 
-    Fewer than ``SHARES`` keys can hold more than a share, so the result is safe to broadcast.
+    There are fewer such keys than shares, so the result is safe to broadcast.
     """
+    shares = max(SHARES, shuffle_partitions(rows.sparkSession))
     weighed = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("_weight"))
     total = weighed.select(F.sum("_weight")).scalar()
-    slices = F.ceil(F.try_divide(F.col("_weight"), total) * SHARES).cast("int")
+    slices = F.ceil(F.try_divide(F.col("_weight"), total) * shares).cast("int")
     return weighed.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1)
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle join that spreads the hot keys of ``rows`` over many tasks.
 
@@ -32,14 +39,14 @@ def salted_join(
     the same way, and on its input partition, so that identical rows are spread too.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``hot`` takes a result of
-    :func:`hot_keys` that is already known.
+    :func:`hot_keys` that is already known. ``spread_by`` names the columns that choose the slice, if not all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")
     hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
     slices = F.coalesce(F.col("_slices"), F.lit(1))
     dealt = (
-        rows.withColumn("_salt", F.hash(F.spark_partition_id(), *rows.columns))
+        rows.withColumn("_salt", F.hash(F.spark_partition_id(), *(spread_by or rows.columns)))
         .join(hot, list(keys), "left")
         .withColumn("_salt", F.pmod("_salt", slices))
     )
@@ -48,12 +55,17 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None
+    rows: DataFrame,
+    lookup: Stored,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join a stored table to ``rows``: by broadcast if its measured size allows, else with salt."""
     if lookup.small:
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    return salted_join(rows, lookup.frame, keys, how, hot)
+    return salted_join(rows, lookup.frame, keys, how, hot, spread_by)
 
 
 def thin_out(rows: DataFrame, wanted: Stored, keys: Sequence[str]) -> DataFrame:

@@ -51,6 +51,18 @@ def test_only_hot_keys_are_sliced(skewed):
     assert_rows(hot_keys(skewed, ["key"]), [(0, SHARES // 2)])
 
 
+def test_more_partitions_cut_hot_keys_finer(spark, skewed):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        hot = hot_keys(skewed, ["key"])
+    # A share is now three rows, which the five without a key exceed too.
+    assert_rows(hot, [(0, 1000), (None, 2)])
+
+
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(skewed, partners):
+    rows = skewed.withColumn("tags", F.create_map(F.lit("kind"), "key"))
+    assert salted_join(rows, partners, ["key"], spread_by=["key"]).where("tags.kind = key").count() == 6001
+
+
 def test_a_lookup_is_broadcast_only_if_it_was_measured_small(skewed, partners, join_strategy):
     joined = lookup_join(skewed, store(partners), ["key"])
     assert ("_salt" in plan_of(joined)) == (join_strategy == "salted")
