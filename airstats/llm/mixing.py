@@ -3,7 +3,8 @@
 Every document draws a fixed hash. A source contributes all its documents as often as its target allows, and
 once more those whose hash lies below a threshold. The threshold is read off a histogram of sizes by the leading
 bits of the hash. Only the bucket in which the target falls is then looked at in finer buckets, until it holds
-one document. Mixes with one seed are nested: a greater target only adds to a smaller one.
+one document. Taking the mix is then a filter on each row, so the texts stay where they are. Mixes with one seed
+are nested: a greater target only adds to a smaller one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -71,6 +72,39 @@ def _thresholds(sized: DataFrame, targets: Stored) -> Stored:
     return boundary.reduced_to(boundary.frame.select("source_key", threshold.alias("threshold")))
 
 
+def _drawn(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``hash``, and a ``source_key`` by which a join matches the null source too."""
+    source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 64 - _HASH_BITS)
+    return rows.withColumns({"source_key": source_key, "hash": draw})
+
+
+def _sizes(documents: DataFrame, size: Column | None) -> DataFrame:
+    """``doc_id, source, size``, set aside so that the histograms need not read the texts."""
+    size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
+    source = F.col("source").cast("string").alias("source")
+    return materialise(documents.select("doc_id", source, size.alias("size"))).frame
+
+
+def _rules(sized: DataFrame, weight: Column, share: float, max_copies: int) -> Stored:
+    """Per source, the whole ``passes`` that fit into its ``target``, and the ``threshold`` for one more."""
+    if share < 0 or max_copies < 1:
+        raise ValueError("share must not be negative and max_copies must be at least 1")
+    sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
+    wanted, divisor = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    targets = materialise(
+        source_targets(sources, weight, share, max_copies)
+        .withColumns({"passes": F.call_function("div", wanted, divisor), "rest": wanted % divisor})
+        .drop("source")
+    )
+    return targets.reduced_to(attach(targets.frame, _thresholds(sized, targets), ["source_key"], "left"))
+
+
+def _with_copies(drawn: DataFrame, rules: Stored) -> DataFrame:
+    copies = F.col("passes") + (F.col("hash") < F.coalesce("threshold", F.lit(0))).cast("long")
+    return lookup_join(drawn, rules, ["source_key"], spread_by=["hash"]).withColumn("copies", copies.cast("int"))
+
+
 def plan_mix(
     documents: DataFrame,
     weight: Column,
@@ -89,27 +123,9 @@ def plan_mix(
     positive weight gives nothing. Rows without a ``doc_id`` are left out, rows that share one count once, and
     equal texts are drawn independently. Other columns are ignored, and no rows give no rows.
     """
-    if share < 0 or max_copies < 1:
-        raise ValueError("share must not be negative and max_copies must be at least 1")
-    size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    measured = documents.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"))
-    # Joins match no nulls, so the null source gets a key that no named source can have.
-    source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 64 - _HASH_BITS)
-    sized = one_row_per_id(materialise(measured).frame).withColumns({"source_key": source_key, "hash": draw})
-
-    sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
-    wanted, divisor = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    targets = materialise(
-        source_targets(sources, weight, share, max_copies)
-        .withColumns({"passes": F.call_function("div", wanted, divisor), "rest": wanted % divisor})
-        .drop("source")
-    )
-    rules = targets.reduced_to(attach(targets.frame, _thresholds(sized, targets), ["source_key"], "left"))
-    copies = F.col("passes") + (F.col("hash") < F.coalesce("threshold", F.lit(0))).cast("long")
-    return lookup_join(sized, rules, ["source_key"]).select(
-        "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")
-    )
+    sized = _drawn(one_row_per_id(_sizes(documents, size)), seed)
+    planned = _with_copies(sized, _rules(sized, weight, share, max_copies))
+    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(
@@ -122,7 +138,6 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``documents``, with all their columns, each as often as :func:`plan_mix` takes it."""
     documents = one_row_per_id(documents)
-    plan = plan_mix(documents, weight, share, max_copies, size, seed)
-    taken = materialise(plan.where(F.col("copies") > 0).select("doc_id", "copies"))
-    rows = attach(documents.select("doc_id", F.struct("*").alias("row")), taken)
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rules = _rules(_drawn(_sizes(documents, size), seed), weight, share, max_copies)
+    rows = _with_copies(_drawn(documents.select("doc_id", "source", F.struct("*").alias("row")), seed), rules)
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstats.llm.mixing import mix_sources, plan_mix, weights_by_name, weights_in_turn
+from airstats.session import using_settings
+from airstats.workspace import BROADCAST_BYTES_SETTING, store
 from tests.llm.support import ODD_TEXTS, frame, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 DOCUMENTS_BY_SOURCE = {"Z": 40, "big": 6000, "": 30, "small": 3, "é": 900, "😀": 500, "￿": 200, None: 700}
 ROWS = [
@@ -66,5 +68,19 @@ def test_a_mix_takes_the_lowest_hashes_so_that_a_larger_one_contains_it(spark):
     assert {row.source for row in taken} == {"big", None} and all(row.doc_id in copies for row in taken)
 
 
+def test_the_mix_has_the_rows_of_its_plan_with_all_their_columns(spark, join_strategy):
+    untidy = documents(spark, [*ROWS, ROWS[0], (None, "big", "no id")])
+    tagged = untidy.withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    plan, mixed = (mix(tagged, weights_in_turn([3, 1, 2]), 1.5, 2) for mix in (plan_mix, mix_sources))
+    assert mixed.dtypes == tagged.dtypes
+    assert_rows(mixed.groupBy("tags.id").count(), plan.where("copies > 0").select("doc_id", "copies").collect())
+
+
+def test_texts_are_not_shuffled_even_if_their_ids_are_too_many_to_broadcast(spark):
+    stored = store(documents(spark, ROWS)).frame
+    with using_settings(spark, {BROADCAST_BYTES_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning" not in plan_of(mix_sources(stored, weights_in_turn([3, 1, 2]), 1.5, 2))
+
+
 def test_no_documents_give_no_rows(spark):
     assert_rows(mix_sources(documents(spark, []), weights_in_turn([1])), [])
