@@ -12,12 +12,12 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstats import filesystem
 from airstats.llm.batches import Batches, boundaries, text_slices
-from airstats.llm.corpus import attach, decodable, materialise, one_row_per_id, rows_outside, texts_of
+from airstats.llm.corpus import attach, decodable, materialise, one_row_per_id, texts_of
 from airstats.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
 from airstats.llm.terms import Words, marker_terms
 from airstats.llm.voters import Voters
@@ -29,6 +29,7 @@ _VOTER_PRECISION = 0.9
 _FEATURE_PRECISION = 0.8
 _PENALTY = 0.02
 _STEPS = 500
+_SAMPLE_MARGIN = 100
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,9 @@ def _balanced_sample(targets: Stored, max_rows: int) -> Stored:
 
     def draw(toxic: bool, rows: int) -> DataFrame:
         side = targets.frame.where((F.col("target") >= 0.5) == toxic)
-        return side.orderBy(F.xxhash64("doc_id")).limit(half).withColumn("weight", F.lit(max(1.0, rows / half)))
+        # The lowest hashes meet in one task, so those far too high to be among them stay behind.
+        near = side.where((F.xxhash64("doc_id") / 2.0**64 + 0.5) * rows <= 2 * half + _SAMPLE_MARGIN)
+        return near.orderBy(F.xxhash64("doc_id")).limit(half).withColumn("weight", F.lit(max(1.0, rows / half)))
 
     return materialise(draw(True, likely).union(draw(False, targets.rows - likely)))
 
@@ -184,6 +187,17 @@ def train_toxicity(
         return _fit_classifier(examples, terms, dict(voters.patterns))
 
 
+def toxicity_of(text: Column, classifier: ToxicityClassifier) -> Column:
+    """The probability that ``text`` is toxic; null counts as empty."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([np.empty(0), *(classifier.scores(batch["text"]) for batch in slices)]))
+
+    return score(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
+
+
 def score_toxicity(documents: DataFrame, classifier: ToxicityClassifier) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the whole text is toxic.
 
@@ -191,16 +205,13 @@ def score_toxicity(documents: DataFrame, classifier: ToxicityClassifier) -> Data
     length. A null or empty text scores like any text without features. Rows without a ``doc_id`` are left out and
     rows that share one count once. Other columns are ignored, and no rows give no rows.
     """
-
-    def score(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": classifier.scores(batch["text"])})
-
-    return materialise(decodable(texts_of(documents)).mapInArrow(score, "doc_id long, score double")).frame
+    score = toxicity_of(F.col("text"), classifier).alias("score")
+    return materialise(texts_of(documents).select("doc_id", score)).frame
 
 
 def drop_toxic(documents: DataFrame, classifier: ToxicityClassifier, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``documents``, with all their columns, that score below ``threshold``."""
-    documents = one_row_per_id(documents)
-    rejected = score_toxicity(documents, classifier).where(F.col("score") >= threshold)
-    return rows_outside(documents, materialise(rejected.select("doc_id")))
+    """The rows of ``documents``, with all their columns, that :func:`score_toxicity` puts below ``threshold``.
+
+    Rows are scored and dropped as they are read, so the texts are not shuffled.
+    """
+    return one_row_per_id(documents).where(toxicity_of(F.col("text"), classifier) < threshold)

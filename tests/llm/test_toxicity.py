@@ -12,8 +12,9 @@ from airstats.llm.label_model import UNKNOWN, fit_label_model
 from airstats.llm.terms import marker_terms
 from airstats.llm.toxicity import ToxicityClassifier, drop_toxic, score_toxicity, train_toxicity
 from airstats.llm.voters import Voters
+from airstats.workspace import store
 from tests.llm.support import ODD_TEXTS, corpus, frame, garbled, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 FOREIGN = ["zwyxa", "zwyxung", "zwyxchen", "kvjöq", "qqjyk"]
 
@@ -81,6 +82,13 @@ def test_labels_teach_insults_of_any_language_in_texts_of_any_length(spark, tmp_
     assert_rows(kept.select("doc_id"), [(n,) for n in [*range(600), *range(1000, 1010)] if n % 8 or n >= 1000])
 
 
+def test_toxic_rows_are_dropped_without_a_join(spark):
+    documents = store(corpus(spark, {1: "you qqjyk", 2: "good day", 3: None}, untidy=False)).frame
+    kept = drop_toxic(documents, ToxicityClassifier(["qqjyk"], {}, [8.0], -4.0))
+    assert "Exchange" not in plan_of(kept)
+    assert_rows(kept.select("doc_id", "text"), [(2, "good day"), (3, None)])
+
+
 def test_an_empty_corpus_trains_a_classifier_that_rejects_nothing(spark):
     classifier = train_toxicity(corpus(spark, {}))
     assert_rows(score_toxicity(corpus(spark, {}), classifier), [])
