@@ -31,6 +31,7 @@ _WORD_SHIFT = 18
 _CELL_BITS = 32
 _SEGMENT_WORDS = 1 << (_CELL_BITS - _WORD_SHIFT)
 _BATCHES_PER_SUMMARY = 200
+_CELLS_PER_STEP = 4096
 
 _LINES = "doc_id long, line int, key string"
 
@@ -75,8 +76,10 @@ def _cells_by_segment(batches: Batches) -> Batches:
 def _fill_segment(key: tuple[pa.Scalar, ...], additions: pa.Table) -> pa.Table:
     """Pass a segment's cells through both filters, and return the words of the second that are not zero."""
     once, twice = np.zeros((2, _SEGMENT_WORDS), np.int64)
-    for addition in additions["cells"]:
-        cells, counts = np.unique(addition.values.to_numpy().view(np.uint32), return_counts=True)
+    # In a large corpus each task adds only a cell or two, so the steps do not follow the additions.
+    added = pc.list_flatten(additions["cells"]).to_numpy().view(np.uint32)
+    for start in range(0, len(added), _CELLS_PER_STEP):
+        cells, counts = np.unique(added[start : start + _CELLS_PER_STEP], return_counts=True)
         words = cells >> _WORD_SHIFT
         masks = reduce(np.bitwise_or, (np.int64(1) << ((cells >> shift) & 63) for shift in _BIT_SHIFTS))
         again = (counts > 1) | ((once[words] & masks) == masks)
