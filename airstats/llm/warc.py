@@ -18,13 +18,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from airstats import filesystem
 from airstats.llm.batches import SLICE_BYTES, Batches
-from airstats.llm.corpus import attach, materialise, one_row_per_id
-from airstats.llm.warc_records import BLANK_LINE, Gap, Record, record_bytes, scan, sha1_label
+from airstats.llm.corpus import attach, materialise, one_row_per_id, rows_among
+from airstats.llm.warc_records import BLANK_LINE, Gap, Record, align_split, record_bytes, scan, sha1_label
 from airstats.operators.joins import lookup_join
 from airstats.task_files import new_folder, open_file, publish_file
+from airstats.workspace import Stored
 
 log = logging.getLogger(__name__)
 
+SPLIT_BYTES = 128 * 1024 * 1024
+
 _PAGE_URN = "urn:x-page:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -35,6 +38,7 @@ _SCANNED = pa.schema(
         "file": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
+        "overruns": pa.bool_(),
         "reason": pa.string(),
         "record_id": pa.string(),
         "record_type": pa.string(),
@@ -149,20 +153,49 @@ def _record_columns(record: Record) -> dict[str, Any]:
     }
 
 
-def _scan_files(batches: Batches) -> Batches:
+def _scan_splits(batches: Batches) -> Batches:
     rows, size = [], 0
-    for uri in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-        with open_file(uri) as file:
-            for item in scan(file):
+    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with open_file(split["file"]) as file:
+            start, end = align_split(file, split["start"], split["end"])
+            for item in scan(file, start, end):
+                place = {"file": split["file"], "offset": item.offset, "length": item.length}
                 columns = {"reason": item.reason} if isinstance(item, Gap) else _record_columns(item)
-                rows.append({"file": uri, "offset": item.offset, "length": item.length, **columns})
-                size += item.length + len(columns.get("payload", b""))
+                rows.append({**place, "overruns": item.offset + item.length > end, **columns})
+                size += sum(len(value) for value in rows[-1].values() if isinstance(value, (str, bytes)))
                 if size >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _SCANNED)
                     rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _SCANNED)
 
 
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Cut files into ranges. Spark has dealt the files by size, and every further range gets a task on top."""
+    starts = F.explode(F.sequence("start", F.greatest(F.col("end") - 1, "start"), F.lit(split_bytes).cast("long")))
+    splits = files.select("file", starts.alias("start")).withColumn("end", F.col("start") + split_bytes)
+    further = splits.where(F.col("start") > 0)
+    tasks = further.count()
+    return splits.where(F.col("start") == 0).union(further.repartition(tasks)) if tasks else splits
+
+
+def _scan_archives(files: DataFrame, payloads: bool, split_bytes: int) -> Stored:
+    """The records and gaps of ``files``, with the number of ``gaps`` and the bytes ``lost`` in them."""
+
+    def scanned(splits: DataFrame) -> DataFrame:
+        items = splits.mapInArrow(_scan_splits, from_arrow_schema(_SCANNED))
+        return items if payloads else items.drop("payload")
+
+    is_gap = F.isnotnull("reason")
+    damage = {"gaps": F.count_if(is_gap), "lost": F.sum(F.when(is_gap, F.col("length")))}
+    stored = materialise(scanned(_splits(files, split_bytes)), overruns=F.count_if("overruns"), **damage)
+    if not stored.metrics["overruns"]:
+        return stored
+    # These files were cut inside a record that holds other records. They are read again, each in one piece.
+    with stored, materialise(stored.frame.where("overruns").select("file").distinct()) as miscut:
+        sound = lookup_join(stored.frame, miscut, ["file"], "left_anti", spread_by=["offset"])
+        return materialise(sound.unionByName(scanned(rows_among(files, miscut, "file"))), **damage)
+
+
 @dataclass(frozen=True)
 class Salvage:
     """What a folder of archives holds: its sound ``records``, and ``gaps`` as ``file, offset, length, reason``."""
@@ -171,27 +204,22 @@ class Salvage:
     gaps: DataFrame
 
 
-def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Salvage:
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True, split_bytes: int = SPLIT_BYTES) -> Salvage:
     """Read the ``.warc`` and ``.warc.gz`` files below ``folder``, recovering every record that is sound.
 
-    Gzip checksums, headers, lengths and block digests are checked. Damage costs only the records that it touches:
-    their bytes are listed in ``gaps`` and counted in a warning. Tasks stream through whole files, in one pass.
+    Gzip checksums, headers, lengths and block digests are checked. Damage costs only the records or gzip members
+    that it touches: their bytes are listed in ``gaps`` and counted in a warning. Tasks share a large file in ranges
+    of ``split_bytes``, which does not change the result.
 
     ``payload_digest`` and ``payload_bytes`` are computed from the payload. A revisit has no payload, and gives
     them as it states them. Without ``payloads`` the column ``payload`` is left out. No files give no rows.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    files = filesystem.load(spark, reader, folder).select(F.col("_metadata.file_path").alias("file"))
-    scanned = files.mapInArrow(_scan_files, from_arrow_schema(_SCANNED))
-    is_gap = F.isnotnull("reason")
-    stored = materialise(
-        scanned if payloads else scanned.drop("payload"),
-        gaps=F.count_if(is_gap),
-        lost=F.sum(F.when(is_gap, F.col("length"))),
-    )
+    files = filesystem.load(spark, reader, folder).select("_metadata.file_path", F.lit(0).cast("long"), "length")
+    stored = _scan_archives(files.toDF("file", "start", "end"), payloads, split_bytes)
     if stored.metrics["gaps"]:
         log.warning("quarantined %d bytes in %d gaps of %s", stored.metrics["lost"], stored.metrics["gaps"], folder)
     return Salvage(
-        stored.frame.where(~is_gap).drop("reason"),
-        stored.frame.where(is_gap).select("file", "offset", "length", "reason"),
+        stored.frame.where(F.isnull("reason")).drop("overruns", "reason"),
+        stored.frame.where(F.isnotnull("reason")).select("file", "offset", "length", "reason"),
     )

@@ -5,8 +5,10 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain, islice
 from typing import BinaryIO
 
 # What starts a gzip member, and what starts a record.
@@ -18,6 +20,7 @@ _START_BYTES = len(_VERSION_LINES[0])
 BLANK_LINE = b"\r\n\r\n"
 _MANDATORY_FIELDS = {"warc-record-id", "warc-type", "warc-date", "content-length"}
 _CHUNK_BYTES = 16 * 1024
+_PAGE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -97,21 +100,65 @@ def _read_record(file: BinaryIO, offset: int, size: int) -> Record:
     return Record(offset, file.tell() - offset, fields, block)
 
 
-def _read_member(file: BinaryIO, offset: int) -> list[Record | Gap]:
-    file.seek(offset)
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
-    try:
-        while not inflater.eof and (chunk := file.read(_CHUNK_BYTES)):
-            content.write(inflater.decompress(chunk))
-    except zlib.error as error:
-        raise _Damage("corrupt gzip member") from error
-    if not inflater.eof:
-        raise _Damage("truncated gzip member")
-    found = list(scan(content, members=False))
-    if found and not any(isinstance(item, Record) for item in found):
-        raise _Damage(found[0].reason)
-    length = file.seek(-len(inflater.unused_data), io.SEEK_CUR) - offset
-    return [replace(item, offset=offset, length=length) for item in found]
+class _Member(io.RawIOBase):
+    """The checked content of the gzip member at ``offset``, which runs up to ``end``.
+
+    An archive that was compressed in one piece is a single huge member. So only one page of the content is held,
+    and for the others the state from which they can be inflated again.
+    """
+
+    def __init__(self, file: BinaryIO, offset: int):
+        self._file, self._position, self._starts, self._states = file, 0, [0], []
+        inflater = zlib.decompressobj(wbits=31)
+        file.seek(offset)
+        while not inflater.eof:
+            self._states.append((file.tell(), inflater.copy()))
+            self._page = self._inflate_page(inflater)
+            self._starts.append(self._starts[-1] + len(self._page))
+        self._held, self.end = len(self._states) - 1, file.tell() - len(inflater.unused_data)
+
+    def _inflate_page(self, inflater: "zlib._Decompress") -> bytearray:
+        page = bytearray()
+        while not inflater.eof and len(page) < _PAGE_BYTES:
+            if not (chunk := self._file.read(_CHUNK_BYTES)):
+                raise _Damage("truncated gzip member")
+            try:
+                page += inflater.decompress(chunk)
+            except zlib.error as error:
+                raise _Damage("corrupt gzip member") from error
+        return page
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._starts[-1])[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        number = bisect_right(self._starts, self._position, hi=len(self._states)) - 1
+        if number != self._held:
+            offset, inflater = self._states[number]
+            self._file.seek(offset)
+            self._held, self._page = number, self._inflate_page(inflater.copy())
+        data = memoryview(self._page)[self._position - self._starts[number] :][: len(buffer)]
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _read_member(file: BinaryIO, offset: int) -> tuple[Iterable[Record | Gap], int]:
+    """What the gzip member at ``offset`` holds, and where it ends."""
+    member = _Member(file, offset)
+    items = scan(io.BufferedReader(member), members=False)
+    # No gap follows another, so two items show whether there is any record.
+    leading = list(islice(items, 2))
+    if leading and not any(isinstance(item, Record) for item in leading):
+        raise _Damage(leading[0].reason)
+    return (replace(item, offset=offset, length=member.end - offset) for item in chain(leading, items)), member.end
 
 
 def _next_start(file: BinaryIO, position: int, size: int) -> int:
@@ -123,24 +170,42 @@ def _next_start(file: BinaryIO, position: int, size: int) -> int:
     return size
 
 
-def scan(file: BinaryIO, members: bool = True) -> Iterator[Record | Gap]:
-    """The sound records of a file and the gaps between them, in order. One record or member is held at a time.
+def scan(file: BinaryIO, start: int = 0, end: int | None = None, members: bool = True) -> Iterator[Record | Gap]:
+    """The sound records that begin from ``start`` on and before ``end``, and the gaps between them, in order.
 
     Where a check fails, the scan tries every later gzip magic and version line until one passes all checks.
+    Memory follows the size of a record, not that of the file or of a member.
     """
-    position, size, damaged = 0, file.seek(0, io.SEEK_END), None
-    while position < size:
+    position, size, damaged = start, file.seek(0, io.SEEK_END), None
+    end = size if end is None else min(end, size)
+    while position < end:
         file.seek(position)
         try:
-            is_member = members and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            found = _read_member(file, position) if is_member else [_read_record(file, position, size)]
+            if members and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+                found, following = _read_member(file, position)
+            else:
+                found, following = [_read_record(file, position, size)], file.tell()
         except _Damage as damage:
             damaged = damaged or Gap(position, 0, str(damage))
-            position = _next_start(file, position + 1, size)
+            position = _next_start(file, position + 1, end)
             continue
         if damaged:
             yield replace(damaged, length=position - damaged.offset)
-        position, damaged = file.tell(), None
+        position, damaged = following, None
         yield from found
     if damaged:
-        yield replace(damaged, length=size - damaged.offset)
+        yield replace(damaged, length=end - damaged.offset)
+
+
+def _first_record(file: BinaryIO, start: int, end: int) -> int:
+    return next((item.offset for item in scan(file, start, end) if isinstance(item, Record)), end)
+
+
+def align_split(file: BinaryIO, start: int, end: int) -> tuple[int, int]:
+    """Move the borders of a range of bytes forward to sound records. A range in which none begins becomes empty.
+
+    Scans of a file's aligned ranges together equal one scan of the file, unless a border has met a record that is
+    only another's payload. That shows, as the outer record then reaches beyond the end of its range.
+    """
+    first = _first_record(file, start, end) if start else 0
+    return first, _first_record(file, end, file.seek(0, io.SEEK_END)) if first < end else first

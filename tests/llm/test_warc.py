@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+import tracemalloc
 from datetime import datetime, timezone
 from itertools import accumulate
 
@@ -12,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from airstats.llm import warc_records
 from airstats.llm.warc import page_id_of, read_archives, write_archives
-from airstats.llm.warc_records import Gap, Record, record_bytes, scan, sha1_label
+from airstats.llm.warc_records import Gap, Record, align_split, record_bytes, scan, sha1_label
 from airstats.task_files import publish_file
 from tests.llm.support import frame, prose
 from tests.support import Stop, assert_rows, data_files, stop
@@ -76,6 +78,46 @@ def test_records_inside_a_sound_record_are_payload_and_one_member_may_hold_many(
     assert len(list(scan(io.BytesIO(gzip.compress(record(0) + record(1)))))) == 2
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    packs=st.lists(st.sampled_from([bytes, gzip.compress]), max_size=6),
+    place=st.floats(0, 1),
+    cut=st.integers(0, 500),
+    junk=st.sampled_from([*JUNK, bytes(1500)]),
+    split_bytes=st.integers(20, 3000),
+)
+def test_scans_of_aligned_ranges_add_up_to_one_scan(packs, place, cut, junk, split_bytes):
+    sound = b"".join(pack(record(number)) for number, pack in enumerate(packs))
+    data = sound[: int(place * len(sound))] + junk + sound[int(place * len(sound)) + cut :]
+    file = io.BytesIO(data)
+    splits = [align_split(file, start, start + split_bytes) for start in range(0, len(data), split_bytes)]
+    assert [item for split in splits for item in scan(file, *split)] == scanned(data)
+
+
+def test_an_archive_compressed_in_one_piece_is_not_held_in_memory(monkeypatch):
+    monkeypatch.setattr(warc_records, "_PAGE_BYTES", 500_000)
+    blocks = [random.Random(number).randbytes(10_000) for number in range(2000)]
+    units = [record(number, block) for number, block in enumerate(blocks)]
+    file = io.BytesIO(gzip.compress(b"".join([*units[:50], units[50][:-9], *units[51:]]), compresslevel=1))
+    tracemalloc.start()
+    found = [isinstance(item, Record) and item.block == block for item, block in zip(scan(file), blocks, strict=True)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [number != 50 for number in range(2000)]
+    assert peak < sum(map(len, blocks)) / 4
+
+
+def test_ranges_of_any_size_give_the_same_records_and_gaps(spark, tmp_path, join_strategy):
+    members, inner = [gzip.compress(record(number)) for number in range(9)], b"".join(map(record, range(20, 26)))
+    (tmp_path / "damaged.warc.gz").write_bytes(b"".join([*members[:3], members[3][:50], bytes(2500), *members[4:]]))
+    (tmp_path / "nested.warc").write_bytes(record(10) + record(11, inner) + record(12))
+    (tmp_path / "empty.warc").touch()
+    whole, split = (read_archives(spark, str(tmp_path), split_bytes=size) for size in (10**6, 900))
+    assert_rows(split.records.select("record_id"), [(f"<urn:x:{n}>",) for n in {*range(13)} - {3, 9}])
+    assert_rows(split.records, whole.records.collect())
+    assert_rows(split.gaps.select("offset", "length"), [(sum(map(len, members[:3])), 2550)])
+
+
 def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path, join_strategy):
     long, tricky = prose(0, 100_000), "é😀\r\n\r\nWARC/1.1\r\n\x00"
     rows = [(5, "http://a/", tricky), (-3, "http://b/ \r\nX: y", tricky), (7, None, None), (8, "", ""), (9, "u", long)]
