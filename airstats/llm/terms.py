@@ -6,6 +6,7 @@ let a model recognise inflections that it has not seen, in any language that sep
 
 import math
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstats.llm.batches import Batches, binary_column, bytes_and_offsets, distinct, text_slices
-from airstats.llm.corpus import materialise
+from airstats.llm.corpus import materialise, rows_among
 
 _STEM_LENGTHS = range(4, 9)
 _TYPOGRAPHY = "«»‹›‘’‚“”„…–—¡¿\xa0"
@@ -23,7 +24,6 @@ _SEPARATE_WORDS = bytes.maketrans(
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 _MIN_SUPPORT = 3
-_SUMS = ("holders", "marked", "support")
 
 
 class Words:
@@ -56,23 +56,23 @@ class Words:
         return np.divmod(distinct(np.concatenate(found)), max(len(vocabulary), 1))
 
 
-def _count_terms(batches: Batches) -> Batches:
+def _count_terms(batches: Batches, wanted: pa.Array | None) -> Batches:
     for batch in text_slices(batches):
         words = Words(batch["text"])
-        terms = words.terms()
+        terms = words.terms() if wanted is None else wanted.filter(pc.is_in(wanted, words.terms()))
         rows, places = words.find(terms)
-        weight, target = batch["weight"].to_numpy(), batch["target"].to_numpy()
-        shares = (weight, weight * target, weight * (target >= 0.5))
-        sums = (np.bincount(places, share[rows], len(terms)).astype(float) for share in shares)
-        yield pa.record_batch([terms, *sums], names=["term", *_SUMS])
+        weights = batch["weight"].to_numpy()[rows]
+        holders = np.bincount(places, weights, len(terms)).astype(float)
+        marked = np.bincount(places, weights * batch["target"].to_numpy()[rows], len(terms)).astype(float)
+        yield pa.record_batch({"term": terms, "holders": holders, "marked": marked})
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """Per term, the weight of its ``holders``, their ``marked`` share, and the ``support`` of the likely ones."""
-    schema = "term string, holders double, marked double, support double"
-    counts = examples.select("text", "target", "weight").mapInArrow(_count_terms, schema)
+def _term_counts(examples: DataFrame, wanted: pa.Array | None = None) -> DataFrame:
+    """For all terms or the ``wanted`` ones, the weight of their ``holders`` and the ``marked`` share of it."""
+    count, schema = partial(_count_terms, wanted=wanted), "term string, holders double, marked double"
+    counts = examples.select("text", "target", "weight").mapInArrow(count, schema)
     # Rounding hides the order in which tasks were added up, so that reruns choose the same terms.
-    return counts.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in _SUMS))
+    return counts.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("holders", "marked")))
 
 
 def _log_likelihood_ratio(rate: float) -> Column:
@@ -84,15 +84,20 @@ def _log_likelihood_ratio(rate: float) -> Column:
 def marker_terms(examples: DataFrame, min_precision: float, max_terms: int) -> list[str]:
     """The terms that are tied to a high ``target`` beyond chance, the surest first.
 
-    ``examples`` has ``text``, a ``target`` between 0 and 1 and a ``weight``. Every term is counted in all of them,
-    so a rare marker is found among any number of everyday words. A term passes if its holders' mean target reaches
-    ``min_precision``, and its evidence outweighs the number of terms tested. The surest ``max_terms`` are returned.
+    ``examples`` has ``text``, a ``target`` between 0 and 1 and a ``weight``. Every term of a few marked examples
+    is tested on all examples, so a rare marker is found among any number of everyday words. A term passes if its
+    holders' mean target reaches ``min_precision``, and its evidence outweighs the number of terms tested. The surest
+    ``max_terms`` are returned.
     """
     rate = examples.select(F.try_divide(F.sum(F.col("target") * F.col("weight")), F.sum("weight"))).first()[0]
     if not rate or rate >= 1:
         return []
     evidence = _log_likelihood_ratio(rate)
     precise = F.col("marked") >= F.col("holders") * max(min_precision, (1 + rate) / 2)
-    with materialise(_term_counts(examples).where(F.col("support") >= _MIN_SUPPORT)) as tested:
-        passing = tested.frame.where(precise & (evidence >= math.log(tested.rows + 1)))
+    supported = _term_counts(examples.where(F.col("target") >= 0.5)).where(F.col("holders") >= _MIN_SUPPORT)
+    with materialise(supported.select("term")) as tested:
+        # If their measured size allows, tasks get the tested terms and keep all others out of the shuffle.
+        wanted = tested.frame.toArrow()["term"].combine_chunks() if tested.small else None
+        counts = _term_counts(examples, wanted).where(precise & (evidence >= math.log(tested.rows + 1)))
+        passing = counts if tested.small else rows_among(counts, tested, "term")
         return [row.term for row in passing.orderBy(evidence.desc(), "term").limit(max_terms).collect()]

@@ -53,7 +53,7 @@ def test_voters_see_words_through_case_and_punctuation_but_not_inside_other_word
     assert voters.vote(pa.array(texts)).tolist() == [[1, 0, 0], [0, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
 
 
-def test_a_rare_marker_is_found_among_more_everyday_words_than_the_model_may_hold(spark):
+def test_a_rare_marker_is_found_among_more_everyday_words_than_the_model_may_hold(spark, join_strategy):
     everyday = prose(0, 200)
     rows = [(f"{everyday} {'qqj' * (n < 8)}", float(n < 20), 1.0) for n in range(200)]
     examples = frame(spark, rows, text=pa.string(), target=pa.float64(), weight=pa.float64())
