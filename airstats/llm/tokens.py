@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -88,7 +89,8 @@ class Encoder:
         self._tokenizer.encode_special_tokens = not form.match_special
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[bytes, bytes] = {}
+        # A worker keeps this beyond the job, and as Python objects it would take several times the memory.
+        self._memo = pa.record_batch({"chunk": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
         self._cuts_words = _splits_like_byte_level(json.loads(definition))
         # A byte-level vocabulary spells each byte as one character; an added token is spelled as it is.
         vocabulary = self._tokenizer.get_vocab()
@@ -103,7 +105,7 @@ class Encoder:
         ends = boundaries(np.fromiter(map(len, lists), np.int64))
         return np.fromiter(chain.from_iterable(lists), self._form.dtype, ends[-1]), ends
 
-    def _learn(self, chunks: pa.Array) -> list[bytes]:
+    def _learn(self, chunks: pa.Array) -> pa.Array:
         """The ids of new chunks. They are asked for in rows, as long as a safe cut lies between each two."""
         data, ends = bytes_and_offsets(chunks)
         breaks = ~_safe_cuts(data)[ends]
@@ -112,7 +114,21 @@ class Encoder:
         breaks[::_CHUNKS_PER_ROW] = True
         ids, _ = self._ask(binary_column(data, ends[breaks]).view(pa.string()))
         id_ends = np.searchsorted(boundaries(self._token_bytes[ids]), ends)
-        return binary_column(ids, id_ends).to_numpy(zero_copy_only=False).tolist()
+        return binary_column(ids, id_ends)
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of different ``chunks``. Short new ones are remembered while there is room."""
+        places = pc.index_in(self._memo["chunk"], chunks)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(chunks), bool)
+        is_new[known] = False
+        found = self._memo["ids"].filter(places.is_valid())
+        if len(new := chunks.filter(is_new)):
+            learned = pa.record_batch({"chunk": new, "ids": self._learn(new)})
+            found = pa.concat_arrays([found, learned["ids"]])
+            if len(self._memo) < _MEMO_ENTRIES:
+                short = learned.filter(pc.less_equal(pc.binary_length(new), _MEMO_CHUNK_BYTES))
+                self._memo = pa.concat_batches([self._memo, short])
+        return found.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
     def _recall(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`_ask`, by way of the texts' different chunks."""
@@ -121,14 +137,7 @@ class Encoder:
         cuts[text_ends] = True
         chunk_ends = np.flatnonzero(cuts)
         chunks = binary_column(data, chunk_ends).dictionary_encode()
-        spellings = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._memo.get, spellings))
-        if unknown := [index for index, ids in enumerate(found) if ids is None]:
-            for index, ids in zip(unknown, self._learn(chunks.dictionary.take(unknown))):
-                found[index] = ids
-                if len(self._memo) < _MEMO_ENTRIES and len(spellings[index]) <= _MEMO_CHUNK_BYTES:
-                    self._memo[spellings[index]] = ids
-        id_data, id_ends = bytes_and_offsets(pa.array(found, pa.binary()).take(chunks.indices))
+        id_data, id_ends = bytes_and_offsets(self._look_up(chunks.dictionary).take(chunks.indices))
         return id_data.view(self._form.dtype), id_ends[np.searchsorted(chunk_ends, text_ends)] // self._form.id_bytes
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -160,5 +169,6 @@ def tokenizing_step(spark: SparkSession, form: TokenFormat) -> Callable[[Batches
         for batch in text_slices(batches):
             ids = _worker_encoder(shared.value, form).encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        pa.default_memory_pool().release_unused()
 
     return tokenize
