@@ -128,6 +128,10 @@ class _Member(io.RawIOBase):
                 raise _Damage("corrupt gzip member") from error
         return page
 
+    def content(self) -> BinaryIO:
+        """The content as a file. Nearly every member has just one page, which is read directly."""
+        return io.BytesIO(self._page) if len(self._states) == 1 else io.BufferedReader(self)
+
     def readable(self) -> bool:
         return True
 
@@ -153,7 +157,7 @@ class _Member(io.RawIOBase):
 def _read_member(file: BinaryIO, offset: int) -> tuple[Iterable[Record | Gap], int]:
     """What the gzip member at ``offset`` holds, and where it ends."""
     member = _Member(file, offset)
-    items = scan(io.BufferedReader(member), members=False)
+    items = scan(member.content(), members=False)
     # No gap follows another, so two items show whether there is any record.
     leading = list(islice(items, 2))
     if leading and not any(isinstance(item, Record) for item in leading):
