missed_connections: shuffle each flight once, by airline and day

Symptom: missed_connections shuffled 540 MB, written and again read, for 0.07 GB of flights.
Evidence: The whole table moved three times: 133 MB to drop repeats, 181 MB to merge equal landings and departures (5.37 million rows in, 5.36 million out), and 225 MB to reach the counting tasks.
Fix: Send narrow flight rows once to the task of their airline and day, and drop repeats and count there, with as many partitions as the rows need. Only days with over 25,000 flights of one airline are still merged first and spread by airport.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 947 -> 783 s, shuffle 6.01 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.87 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 4321 -> 4431 s, shuffle 35.41 -> 15.76 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 7.24 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 940 -> 736 s, shuffle 5.97 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.87 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -1,12 +1,13 @@
 """Joins whose larger side may have a hot key, such as a hub airport or one huge file."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstats.session import shuffle_partitions
-from airstats.workspace import FIELD_BYTES, Stored, may_broadcast
+from airstats.workspace import FIELD_BYTES, Stored, may_broadcast, store
 
 # A key is hot if it holds more than one share of its table. There is a share per shuffle partition, or this many.
 SHARES = 256
@@ -78,3 +79,25 @@ def thin_out(rows: DataFrame, wanted: Stored, keys: Sequence[str]) -> DataFrame:
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hashes = F.broadcast(wanted.frame.select(key_hash))
     return rows.select("*", key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+
+
+class Split(NamedTuple):
+    """The rows of the usual keys, those of the crowded keys, and the number of both together."""
+
+    usual: DataFrame
+    crowded: DataFrame
+    rows: int
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str], most: int) -> Split:
+    """Set apart the keys that have over ``most`` rows, so that each other key may go to a task whole.
+
+    ``keys`` must not be null. Only they are read to find the crowded ones, and only their counts are shuffled.
+    """
+    too_many = F.col("count") > most
+    with store(rows.groupBy(*keys).count(), total=F.sum("count"), crowded=F.count_if(too_many)) as sizes:
+        total = sizes.metrics["total"] or 0
+        if not sizes.metrics["crowded"]:
+            return Split(rows, rows.limit(0), total)
+        crowded = store(sizes.frame.where(too_many).select(*keys))
+    return Split(lookup_join(rows, crowded, keys, "left_anti"), lookup_join(rows, crowded, keys, "left_semi"), total)

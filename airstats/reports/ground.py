@@ -1,5 +1,6 @@
 """What happens between two flights: aircraft making up their delay, and travellers missing their connections."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from airstats.functions.flags import is_cancelled, is_diverted
 from airstats.functions.times import epoch_micros, floor_divide, micros, month_of
 from airstats.operators.dominance import weight_below
+from airstats.operators.joins import split_crowded
 from airstats.operators.ranking import greatest_per_key
 from airstats.operators.records import known, without_repeats
 from airstats.operators.sequences import with_previous
@@ -22,6 +24,10 @@ _MINUTE = micros(timedelta(minutes=1))
 _DAY = micros(timedelta(days=1))
 _EVENTS_PER_TASK = 100_000
 _BLOCK = ("airport", "airline", "block")
+_AIRLINE_DAY = ("airline", "block")
+
+# At two events a flight, an airline's day that stays whole fills half a task at most.
+_FLIGHTS_PER_AIRLINE_DAY = _EVENTS_PER_TASK // 4
 
 
 def turnarounds(flights: DataFrame) -> DataFrame:
@@ -78,60 +84,108 @@ def _count_connections(events: pa.Table, shortest: int, longest: int, transfer:
     )
 
 
-def missed_connections(
-    flights: DataFrame,
-    shortest: timedelta = timedelta(minutes=45),
-    longest: timedelta = timedelta(minutes=180),
-    transfer: timedelta = timedelta(minutes=30),
-) -> DataFrame:
-    """Per airport and month, an airline's scheduled connections, and those that were lost or missed.
+def _timetable(flights: DataFrame) -> DataFrame:
+    """What connections need of each record, with its times as :func:`epoch_micros` and its delays in minutes."""
+
+    def timing(time: str, delay: str) -> list[Column]:
+        minutes = F.when(known(time), F.coalesce(F.col(delay).cast("long"), F.lit(0)))
+        return [epoch_micros(F.col(time)).alias(time), minutes.alias(delay)]
+
+    flown = ~is_cancelled(flights)
+    return flights.where(known("airline")).select(
+        *("record_id", "airline", "origin", "dest"),
+        flown.alias("flown"),
+        (flown & ~is_diverted(flights)).alias("landed"),
+        *timing("sched_dep", "dep_delay"),
+        *timing("sched_arr", "arr_delay"),
+    )
+
+
+def _month_at(time: str) -> Column:
+    """The first day of the month of a column of :func:`epoch_micros`."""
+    return month_of(F.date_from_unix_date(floor_divide(F.col(time), _DAY)))
+
+
+def _once(records: DataFrame) -> DataFrame:
+    return without_repeats(records, *records.drop("record_id").columns)
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle the rows of each key to one ``task``. Whatever groups by that column needs no further shuffle."""
+    task = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task")
 
-    A connection is scheduled from ``shortest`` to ``longest`` after a landing. It is lost to a cancellation or to
-    the first flight's diversion, and else missed if delays leave less than ``transfer``. The pairs are counted by
-    sorting and never listed. An airline's time at an airport is cut into days, so that a hub spreads over many tasks.
-    """
-    reach = [micros(span) for span in (shortest, longest, transfer)]
 
-    def event(airport: str, time: str, delay: str, operates: Column) -> Column:
-        scheduled = epoch_micros(F.col(time))
+def _events(records: DataFrame, keys: Sequence[str], lands: Column, leaves: Column) -> DataFrame:
+    """``keys`` with each record's landing if ``lands`` holds, and with its departure if ``leaves`` does."""
+
+    def event(airport: str, operates: str, time: str, delay: str) -> Column:
         return F.struct(
             F.lit(airport == "dest").alias("arrives"),
             F.col(airport).alias("airport"),
-            month_of(F.col(time).cast("date")).alias("month"),
-            scheduled.alias("scheduled"),
-            (scheduled + F.coalesce(F.col(delay).cast("long"), F.lit(0)) * _MINUTE).alias("actual"),
-            operates.alias("operates"),
+            F.col(operates).alias("operates"),
+            F.col(time).alias("scheduled"),
+            F.col(delay).alias("delay"),
         )
 
-    flown = ~is_cancelled(flights)
-    records = without_repeats(
-        flights.where(known("airline")),
-        "airline",
-        event("dest", "sched_arr", "arr_delay", flown & ~is_diverted(flights)).alias("landing"),
-        event("origin", "sched_dep", "dep_delay", flown).alias("leaving"),
-    )
-    first, last = (floor_divide(F.col("scheduled") + F.col("arrives").cast("long") * span, _DAY) for span in reach[:2])
-    events = records.select("airline", F.inline(F.array("landing", "leaving"))).where(known("airport", "scheduled"))
-    alike = store(events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("flights")))
-    task = F.pmod(F.xxhash64(*_BLOCK), F.lit(1 + alike.rows // _EVENTS_PER_TASK))
-    counted = (
-        alike.frame.withColumn("block", F.explode(F.sequence(first, last)))
-        .groupBy(task)
+    landing = F.when(lands, event("dest", "landed", "sched_arr", "arr_delay"))
+    leaving = F.when(leaves, event("origin", "flown", "sched_dep", "dep_delay"))
+    return records.select(*keys, F.inline(F.array(landing, leaving))).where(known("airport"))
+
+
+def _count_by_task(events: DataFrame, reach: Sequence[int]) -> DataFrame:
+    actual = F.col("scheduled") + F.col("delay") * _MINUTE
+    return (
+        events.withColumns({"month": _month_at("scheduled"), "actual": actual})
+        .drop("delay")
+        .groupBy("task")
         .applyInArrow(
             lambda group: _count_connections(group, *reach),
             "airport string, month date, connections long, operated long, missed long",
         )
     )
 
+
+def missed_connections(
+    flights: DataFrame,
+    shortest: timedelta = timedelta(minutes=45),
+    longest: timedelta = timedelta(minutes=180),
+    transfer: timedelta = timedelta(minutes=30),
+) -> DataFrame:
+    """Per airport and month, an airline's scheduled connections, and those that were lost or missed.
+
+    A connection is scheduled from ``shortest`` to ``longest`` after a landing. It is lost to a cancellation or to
+    the first flight's diversion, and else missed if delays leave less than ``transfer``. The pairs are counted by
+    sorting and never listed.
+
+    One shuffle brings an airline's day to a task, which drops the repeats and counts at all its airports. A day too
+    crowded for that is first reduced to its different landings and departures, and then spread by airport.
+    """
+    reach = [micros(span) for span in (shortest, longest, transfer)]
+    records, block = _timetable(flights), F.col("block")
+
+    # A flight is needed on the day that it leaves and on the days that its connections leave, mostly the same one.
+    leaves_on = floor_divide(F.col("sched_dep"), _DAY)
+    first, last = (floor_divide(F.col("sched_arr") + span, _DAY) for span in reach[:2])
+    days = F.array_union(F.array(leaves_on), F.coalesce(F.sequence(first, last), F.array()))
+    by_day = records.withColumn("block", F.explode(days)).where(known("block"))
+    lands, leaves = block.between(first, last), block == leaves_on
+
+    usual, crowded, rows = split_crowded(by_day, _AIRLINE_DAY, _FLIGHTS_PER_AIRLINE_DAY)
+    tasks = 1 + 2 * rows // _EVENTS_PER_TASK
+    usual_events = _events(_once(_dealt(usual, _AIRLINE_DAY, tasks)), ["task", *_AIRLINE_DAY], lands, leaves)
+    crowded_events = _events(_once(crowded), _AIRLINE_DAY, lands, leaves)
+    single = usual_events.withColumn("flights", F.lit(1).cast("long"))
+    alike = crowded_events.groupBy(*crowded_events.columns).agg(F.count(F.lit(1)).alias("flights"))
+    counted = _count_by_task(single, reach).union(_count_by_task(_dealt(alike, _BLOCK, tasks), reach))
+
     # A faulty record may land where and before it leaves. It was then counted as its own connection.
-    landing, leaving = F.col("landing"), F.col("leaving")
-    too_tight = leaving["actual"] < landing["actual"] + reach[2]
-    own = records.where(
-        (landing["airport"] == leaving["airport"]) & (leaving["scheduled"] - landing["scheduled"]).between(*reach[:2])
-    )
-    surplus = (-counts.cast("long") for counts in (F.lit(True), landing["operates"], landing["operates"] & too_tight))
+    gap, landed = F.col("sched_dep") - F.col("sched_arr"), F.col("landed")
+    too_tight = gap + (F.col("dep_delay") - F.col("arr_delay")) * _MINUTE < reach[2]
+    own = _once(records.where((F.col("dest") == F.col("origin")) & gap.between(*reach[:2])))
+    surplus = (-counts.cast("long") for counts in (F.lit(True), landed, landed & too_tight))
     return (
-        counted.union(own.select("landing.airport", "landing.month", *surplus))
+        counted.union(own.select("dest", _month_at("sched_arr"), *surplus))
         .groupBy("airport", "month")
         .agg(
             F.sum("connections").alias("connections"),

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airstats.schemas import COUNTS, PERCENTAGES, STATS_COLUMNS
+from airstats.session import using_settings
 from airstats.sources.snapshot import TABLES, table_path
 
 FLIGHT_HEADER = "FlightDate,Origin,Cancelled,Diverted,DepDel15"
@@ -168,6 +169,19 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def shuffled_rows(frame):
+    """Run a DataFrame, and return how many rows its shuffles wrote and how many were read from them."""
+
+    def total(node, metric):
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(n), metric) for n in range(node.children().size()))
+
+    with using_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+        plan = frame._jdf.queryExecution().executedPlan()
+    return total(plan, "shuffleRecordsWritten"), total(plan, "recordsRead")
+
+
 def write_snapshot(folder, **tables):
     """Write a snapshot with the given rows; tables that aren't given are empty."""
     for name in TABLES:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from airstats.operators.joins import SHARES, hot_keys, lookup_join, salted_join, thin_out
+from airstats.operators.joins import SHARES, hot_keys, lookup_join, salted_join, split_crowded, thin_out
 from airstats.operators.ranking import first_rows_per_group, greatest_per_key
 from airstats.operators.records import count_records
 from airstats.operators.sequences import least_later, sum_within
@@ -75,6 +75,17 @@ def test_thinning_out_keeps_every_wanted_row(skewed, partners, join_strategy):
     assert kept.count() == (3006 if join_strategy == "broadcast" else 6000)
 
 
+def test_only_keys_with_too_many_rows_are_set_apart(skewed, join_strategy):
+    rows = skewed.dropna()
+    usual, crowded, total = split_crowded(rows, ["key"], 2999)
+    assert_rows(usual, [(key,) for key in range(11, 6000, 2)])
+    assert_rows(crowded, [(0,)] * 3000)
+    assert total == 5995
+
+    usual, crowded, total = split_crowded(rows, ["key"], 3000)
+    assert usual.count() == total == 5995 and crowded.isEmpty() and "Join" not in plan_of(usual)
+
+
 def test_the_greatest_row_stays_whole_and_null_ranks_lowest(spark):
     rows = [("a", None, "z"), ("a", -5, None), (None, 1, "x"), (None, 2, "w"), ("b", None, None)]
     frame = spark.createDataFrame(rows, "key string, rank int, label string")
