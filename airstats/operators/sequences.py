aircraft_turnarounds: choose and pair legs after one shuffle by aircraft

Symptom: aircraft_turnarounds wrote 408 MB of shuffle and read 520 MB for 0.07 GB of flights.
Evidence: Choosing the legs shuffled 112 MB, which was read twice. Pairing them shuffled all legs twice more by day (127 and 112 MB), and then each day's first and last leg, nearly half of all, by aircraft (56 MB).
Fix: Send an aircraft's records to one task, which chooses and pairs its legs on one sort, with as many partitions as the rows need. Only tail numbers with over 50,000 records, found by a count on two columns, are still reduced first and cut into days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 417 s, shuffle 4.26 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.48 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 403 -> 76 MB; at 6 GB of input CPU 2612 -> 1294 s, shuffle 25.78 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.85 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 643 -> 442 s, shuffle 4.25 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.48 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 76 MB.

@@ -71,14 +71,20 @@ def least_later(
     )
 
 
-def with_previous(instants: DataFrame, keys: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
+def with_previous(
+    instants: DataFrame, keys: Sequence[str], time: str, value: Column, name: str, block: str | None = None
+) -> DataFrame:
     """Add the ``value`` of the key's row before, where ``instants`` has one row per key and time.
 
     Rows are ordered within their day. Only each day's first and last row are then ordered per key, to link the days.
+
+    ``block`` names a column that cuts the time lines in place of the day. A key for which it is null throughout stays
+    whole, and takes no shuffle here if ``instants`` is partitioned by ``keys`` and ``block``.
     """
-    in_day = Window.partitionBy(*keys, F.col(time).cast("date")).orderBy(time)
-    opens, closes = F.lag(time).over(in_day).isNull(), F.lead(time).over(in_day).isNull()
-    rows = instants.withColumns({name: F.lag(value).over(in_day), "_opens": opens, "_closes": closes})
-    borders = rows.where(F.col("_opens") | F.col("_closes"))
+    stretch = F.col(block) if block else F.col(time).cast("date")
+    in_block, is_cut = Window.partitionBy(*keys, stretch).orderBy(time), stretch.isNotNull()
+    opens, closes = F.lag(time).over(in_block).isNull(), F.lead(time).over(in_block).isNull()
+    rows = instants.withColumns({name: F.lag(value).over(in_block), "_opens": opens, "_closes": closes})
+    borders = rows.where(is_cut & (F.col("_opens") | F.col("_closes")))
     linked = borders.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(time)))
-    return rows.where(~F.col("_opens")).unionByName(linked.where("_opens")).drop("_opens", "_closes")
+    return rows.where(~(is_cut & F.col("_opens"))).unionByName(linked.where("_opens")).drop("_opens", "_closes")

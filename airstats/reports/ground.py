@@ -15,7 +15,7 @@ from airstats.operators.joins import split_crowded
 from airstats.operators.ranking import greatest_per_key
 from airstats.operators.records import known, without_repeats
 from airstats.operators.sequences import with_previous
-from airstats.workspace import store
+from airstats.session import shuffle_partitions
 
 LATE_MINUTES = 15
 GROUND_STEP_MINUTES = 15
@@ -29,18 +29,31 @@ _AIRLINE_DAY = ("airline", "block")
 # At two events a flight, an airline's day that stays whole fills half a task at most.
 _FLIGHTS_PER_AIRLINE_DAY = _EVENTS_PER_TASK // 4
 
+# An aircraft that stays whole fills a quarter of a task at most, which takes some fifteen busy years.
+_RECORDS_PER_TASK = 200_000
+_RECORDS_PER_AIRCRAFT = _RECORDS_PER_TASK // 4
+
 
 def turnarounds(flights: DataFrame) -> DataFrame:
-    """Per airport and scheduled ground time, how many late aircraft left on time and how much they made up."""
+    """Per airport and scheduled ground time, how many late aircraft left on time and how much they made up.
+
+    One shuffle brings an aircraft's records to a task, which chooses its legs and pairs them. A tail number too
+    crowded for that, such as a placeholder, is first reduced to its legs, and then spread by day.
+    """
     records = flights.where(known("tail_number", "sched_dep")).select(
         *("tail_number", "record_id", "flightdate", "origin", "dest"),
         *("sched_dep", "sched_arr", "dep_delay", "arr_delay"),
         (~is_cancelled(flights)).alias("flown"),
         (~is_cancelled(flights) & ~is_diverted(flights)).alias("landed"),
     )
-    legs = greatest_per_key(records, ["tail_number", "sched_dep"], ["record_id"])
+    usual, crowded, rows = split_crowded(records, ["tail_number"], _RECORDS_PER_AIRCRAFT)
+    tasks = max(shuffle_partitions(flights.sparkSession), 1 + rows // _RECORDS_PER_TASK)
+    crowded_legs = greatest_per_key(crowded, ["tail_number", "sched_dep"], ["record_id"])
+    by_day = crowded_legs.withColumn("day", F.col("sched_dep").cast("date"))
+    together = usual.unionByName(by_day, allowMissingColumns=True).repartition(tasks, "tail_number", "day")
+    legs = greatest_per_key(together, ["tail_number", "day", "sched_dep"], ["record_id"])
     landing = F.struct("flightdate", "dest", "sched_arr", "arr_delay", "landed")
-    paired = with_previous(legs, ["tail_number"], "sched_dep", landing, "inbound")
+    paired = with_previous(legs, ["tail_number"], "sched_dep", landing, "inbound", block="day")
 
     ground = epoch_micros(F.col("sched_dep")) - epoch_micros(F.col("inbound.sched_arr"))
     steps = floor_divide(ground, GROUND_STEP_MINUTES * _MINUTE)

@@ -82,3 +82,30 @@ def test_records_that_share_an_id_and_a_landing_but_not_their_origin_both_connec
 @pytest.mark.parametrize("rows", [[], [{}], [{"airline": None, "sched_dep": NOON, "sched_arr": NOON}]])
 def test_without_usable_flights_there_are_no_connections(spark, rows):
     assert_rows(ground.missed_connections(flights(spark, rows)), [])
+
+
+def test_turnarounds_shuffle_each_flight_once(spark, tmp_path):
+    rows = flight_rows(shuttles())
+    turnarounds = queries.aircraft_turnarounds(spark, write_snapshot(tmp_path, flights=rows))
+    written, read = shuffled_rows(turnarounds)
+    assert len(rows) <= written == read < 1.1 * len(rows)
+    assert_rows(turnarounds, [("A", 60, 500, 500, 500, 10.0), ("B", 60, 1000, 1000, 1000, 10.0)])
+
+
+def test_the_copies_of_a_crowded_aircrafts_legs_are_dropped_before_any_shuffle(spark):
+    copies = flights(spark, shuttles(1, 1)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    turnarounds = ground.turnarounds(copies)
+    assert max(shuffled_rows(turnarounds)) < 100
+    assert_rows(turnarounds, [("A", 60, 1, 1, 1, 10.0), ("B", 60, 2, 2, 2, 10.0)])
+
+
+@pytest.mark.parametrize("most", [0, 400, 10_000], ids=["all crowded", "some crowded", "none crowded"])
+def test_turnarounds_do_not_depend_on_which_aircraft_are_crowded(spark, untidy_snapshot, monkeypatch, most):
+    monkeypatch.setattr(ground, "_RECORDS_PER_AIRCRAFT", most)
+    turnarounds = queries.aircraft_turnarounds(spark, untidy_snapshot)
+    assert_matches_sql(turnarounds, sql.AIRCRAFT_TURNAROUNDS_SQL, untidy_snapshot)
+
+
+@pytest.mark.parametrize("rows", [[], [{"tail_number": "T"}] * 2, [{"sched_dep": NOON}, {"sched_dep": after(60)}]])
+def test_without_usable_flights_there_are_no_turnarounds(spark, rows):
+    assert_rows(ground.turnarounds(flights(spark, rows)), [])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airstats.operators.joins import SHARES, hot_keys, lookup_join, salted_join, split_crowded, thin_out
 from airstats.operators.ranking import first_rows_per_group, greatest_per_key
 from airstats.operators.records import count_records
-from airstats.operators.sequences import least_later, sum_within
+from airstats.operators.sequences import least_later, sum_within, with_previous
 from airstats.session import using_settings
 from airstats.workspace import store
 from tests.support import assert_rows, plan_of
@@ -138,3 +138,12 @@ def test_the_least_later_value_is_found_at_any_distance(spark):
     ]
     offer = F.when(~F.col("wanted"), F.col("time"))
     assert_rows(least_later(frame, ["key"], "time", offer, "wanted", "next"), expected)
+
+
+@pytest.mark.parametrize("block", [None, "block"])
+def test_the_previous_value_is_found_whether_or_not_a_time_line_is_cut(spark, block):
+    rows = instants(timedelta(hours=7), 120)
+    frame = spark.createDataFrame(rows, "key string, time timestamp_ntz, value long")
+    frame = frame.withColumn("block", F.when(F.col("key") == "a", F.year(F.col("time").cast("date"))))
+    expected = [(*row, before[2] if before[0] == row[0] else None) for before, row in zip([(None,), *rows], rows)]
+    assert_rows(with_previous(frame, ["key"], "time", F.col("value"), "previous", block).drop("block"), expected)
