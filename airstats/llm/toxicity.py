toxicity: shuffle only the training texts that may be copies

Symptom: The toxicity query shuffled 509 MB, written and again read, for 0.51 GB of documents.
Evidence: 293 MB of it were whole texts, grouped by text so that copies count once: 179 MB of labelled texts and 114 MB of the regression's. Only about one in twenty was a copy.
Fix: Store the training texts where they are read, count their hashes, and group only the texts that share one; texts are still compared in full. The shared hashes are broadcast only within the measured size limit, beyond which all texts are grouped as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 657 -> 546 s, shuffle 0.55 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 3.25 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 42 -> 51 MB; at 6 GB of input CPU 3610 -> 2872 s, shuffle 2.81 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 26.92 -> 29.84 GB, longest task 90 -> 53 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 0.6 GB of input CPU 373 -> 384 s, shuffle 0.21 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.99 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 42 -> 51 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airstats import filesystem
 from airstats.llm.batches import Batches, boundaries, text_slices
-from airstats.llm.corpus import attach, decodable, materialise, one_row_per_id, texts_of
+from airstats.llm.corpus import attach, decodable, materialise, one_row_per_id, rows_among, rows_outside, texts_of
 from airstats.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
 from airstats.llm.terms import Words, marker_terms
 from airstats.llm.voters import Voters
@@ -30,6 +30,7 @@ _FEATURE_PRECISION = 0.8
 _PENALTY = 0.02
 _STEPS = 500
 _SAMPLE_MARGIN = 100
+_TEXT_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -71,10 +72,26 @@ def _known_labels(labels: DataFrame) -> Stored:
     return materialise(usable.agg(F.max(label).alias("label")))
 
 
+def _merge_copies(examples: DataFrame) -> Stored:
+    return materialise(examples.groupBy("text").agg(F.max("target").alias("target"), F.max("weight").alias("weight")))
+
+
 def _examples(texts: DataFrame, targets: Stored) -> Stored:
-    """Texts with their ``target`` and ``weight``. A text counts once, or all words of a much copied one would."""
-    joined = attach(texts, targets).groupBy("text")
-    return materialise(joined.agg(F.max("target").alias("target"), F.max("weight").alias("weight")))
+    """Texts with their ``target`` and ``weight``. A text counts once, or all words of a much copied one would.
+
+    Only texts that share a hash are shuffled to be compared, unless those hashes are too many to send to the tasks.
+    """
+    joined = materialise(attach(texts, targets).select("text", "target", "weight", F.xxhash64("text").alias("hash")))
+    shared = materialise(joined.frame.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if not shared.small:
+        with joined:
+            return _merge_copies(joined.frame)
+    merged = _merge_copies(rows_among(joined.frame, shared, "hash"))
+    # A large corpus leaves its examples in many small files, and each task that reads some sends the common terms
+    # again. So the tasks follow the size of the texts, but a lone one would hold both halves of every aggregate.
+    joined_tasks, merged_tasks = (1 + part.size // _TEXT_BYTES_PER_TASK for part in (joined, merged))
+    unique = rows_outside(joined.frame.coalesce(max(2, joined_tasks)), shared, "hash").drop("hash")
+    return joined.reduced_to(unique.union(merged.frame.coalesce(merged_tasks)))
 
 
 def _unpack(ballots: np.ndarray, voters: int) -> np.ndarray:

@@ -1,20 +1,23 @@
 """The insults in these texts, and the words that stand for insults of another language, are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from airstats.llm import queries
+from airstats.llm import queries, toxicity
+from airstats.llm.corpus import materialise, texts_of
 from airstats.llm.label_model import UNKNOWN, fit_label_model
 from airstats.llm.terms import marker_terms
 from airstats.llm.toxicity import ToxicityClassifier, drop_toxic, score_toxicity, train_toxicity
 from airstats.llm.voters import Voters
 from airstats.workspace import store
 from tests.llm.support import ODD_TEXTS, corpus, frame, garbled, prose
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, shuffled_rows
 
 FOREIGN = ["zwyxa", "zwyxung", "zwyxchen", "kvjöq", "qqjyk"]
 
@@ -60,6 +63,36 @@ def test_a_rare_marker_is_found_among_more_everyday_words_than_the_model_may_hol
     assert marker_terms(examples, min_precision=0.9, max_terms=3) == ["qqj"]
 
 
+def examples_of(spark, texts):
+    """The training examples of ``texts``, where the target rises and the weight falls with a text's place."""
+    documents = store(texts_of(corpus(spark, dict(enumerate(texts)))))
+    targets = store(spark.range(len(texts)).selectExpr("id AS doc_id", "id / 1000 AS target", "1000D - id AS weight"))
+    return toxicity._examples(documents.frame, targets).frame
+
+
+def test_training_texts_without_a_copy_are_not_shuffled(spark, monkeypatch):
+    moved = []
+
+    def watched(rows):
+        if re.search(r"\) Exchange\nInput .*\btext#", plan_of(rows)):
+            moved.append(shuffled_rows(rows.select("*"))[0])
+        return materialise(rows)
+
+    monkeypatch.setattr(toxicity, "materialise", watched)
+    examples = examples_of(spark, [prose(n, 5) for n in [*range(300), 0, 0, 1]])
+    assert examples.count() == 300
+    assert 2 <= sum(moved) + shuffled_rows(examples)[0] <= 5
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_equal_texts_and_no_others_become_one_example(spark, monkeypatch, join_strategy, colliding):
+    if colliding:
+        monkeypatch.setattr(F, "xxhash64", F.length)
+    texts = [*ODD_TEXTS, "one", "One", "one ", "one", None]
+    places = {text or "": [n for n, other in enumerate(texts) if (other or "") == (text or "")] for text in texts}
+    assert_rows(examples_of(spark, texts), [(text, max(at) / 1000, 1000.0 - min(at)) for text, at in places.items()])
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     classifier = train_toxicity(corpus(spark, with_insults(["idiot", "pathetic", "scum", "bullshit", "qqjyk"], 1200)))
     unknown_word, known_word, clean = scores(spark, classifier, ["qqjyk idiot", "pathetic scum", prose(-1, 30)])
