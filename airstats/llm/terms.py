toxicity: rule out hopeless terms before counting on all examples

Symptom: The toxicity query still shuffled 261 MB, written and again read, for 0.51 GB of documents.
Evidence: 143 MB of it were the counts of 286,028 and 489,677 candidate terms, sent by every task that met them. Nearly all are everyday words that fail the precision test afterwards.
Fix: Drop a candidate once an exact bound shows that it must fail: it is too rare to reach the evidence needed, or the clean texts of every eighth partition already put its precision out of reach. All others are counted on all examples as before, against the same thresholds.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 657 -> 546 s, shuffle 0.55 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 3.25 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 42 -> 51 MB; at 6 GB of input CPU 3610 -> 2872 s, shuffle 2.81 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 26.92 -> 29.84 GB, longest task 90 -> 53 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 0.6 GB of input CPU 373 -> 384 s, shuffle 0.21 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.99 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 42 -> 51 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airstats.llm.batches import Batches, binary_column, bytes_and_offsets, distinct, text_slices
 from airstats.llm.corpus import materialise, rows_among
+from airstats.workspace import Stored
 
 _STEM_LENGTHS = range(4, 9)
 _TYPOGRAPHY = "«»‹›‘’‚“”„…–—¡¿\xa0"
@@ -24,6 +25,8 @@ _SEPARATE_WORDS = bytes.maketrans(
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 _MIN_SUPPORT = 3
+_SCREEN_ONE_IN = 8
+_ROUNDING_MARGIN = 1e-4
 
 
 class Words:
@@ -67,10 +70,19 @@ def _count_terms(batches: Batches, wanted: pa.Array | None) -> Batches:
         yield pa.record_batch({"term": terms, "holders": holders, "marked": marked})
 
 
+def _wanted(terms: Stored) -> pa.Array | None:
+    """If their measured size allows, tasks get the ``terms`` and keep all others out of the shuffle."""
+    return terms.frame.select("term").toArrow()["term"].combine_chunks() if terms.small else None
+
+
+def _slice_counts(examples: DataFrame, wanted: pa.Array | None) -> DataFrame:
+    count, schema = partial(_count_terms, wanted=wanted), "term string, holders double, marked double"
+    return examples.select("text", "target", "weight").mapInArrow(count, schema)
+
+
 def _term_counts(examples: DataFrame, wanted: pa.Array | None = None) -> DataFrame:
     """For all terms or the ``wanted`` ones, the weight of their ``holders`` and the ``marked`` share of it."""
-    count, schema = partial(_count_terms, wanted=wanted), "term string, holders double, marked double"
-    counts = examples.select("text", "target", "weight").mapInArrow(count, schema)
+    counts = _slice_counts(examples, wanted)
     # Rounding hides the order in which tasks were added up, so that reruns choose the same terms.
     return counts.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("holders", "marked")))
 
@@ -81,23 +93,41 @@ def _log_likelihood_ratio(rate: float) -> Column:
     return sum(F.when(n > 0, n * F.log(n / (F.col("holders") * share))).otherwise(0.0) for n, share in cells)
 
 
+def _may_pass(tested: Stored, examples: DataFrame, precision: float, min_marked: float) -> DataFrame:
+    """The ``tested`` terms, without those that provably can't reach ``min_marked`` at that ``precision``.
+
+    Their ``holders`` are those with a target of one half or more. Each other holder lowers a term's precision, so a
+    term that falls short with some of these falls short with all. A few partitions thus rule out the everyday words.
+    """
+    support = F.col("holders") * (1 + _ROUNDING_MARGIN)
+    # At best, as many holders as the precision allows add a target just below one half each.
+    # The marked weight then comes to support * precision / (2 * precision - 1).
+    frequent = tested.reduced_to(tested.frame.where(support * precision >= min_marked * (2 * precision - 1)))
+    unmarked = examples.where((F.col("target") < 0.5) & (F.spark_partition_id() % _SCREEN_ONE_IN == 0))
+    counts = frequent.frame.withColumn("marked", support).unionByName(_slice_counts(unmarked, _wanted(frequent)))
+    spare = F.sum(F.col("marked") - F.col("holders") * precision).alias("spare")
+    return counts.groupBy("term").agg(spare).where(F.col("spare") > 0).select("term")
+
+
 def marker_terms(examples: DataFrame, min_precision: float, max_terms: int) -> list[str]:
     """The terms that are tied to a high ``target`` beyond chance, the surest first.
 
     ``examples`` has ``text``, a ``target`` between 0 and 1 and a ``weight``. Every term of a few marked examples
-    is tested on all examples, so a rare marker is found among any number of everyday words. A term passes if its
-    holders' mean target reaches ``min_precision``, and its evidence outweighs the number of terms tested. The surest
-    ``max_terms`` are returned.
+    is tested, so a rare marker is found among any number of everyday words. A term passes if its holders' mean
+    target reaches ``min_precision``, and its evidence outweighs the number of terms tested. Unless a bound shows that
+    it fails, it is counted on all examples. The surest ``max_terms`` are returned.
     """
     rate = examples.select(F.try_divide(F.sum(F.col("target") * F.col("weight")), F.sum("weight"))).first()[0]
     if not rate or rate >= 1:
         return []
-    evidence = _log_likelihood_ratio(rate)
-    precise = F.col("marked") >= F.col("holders") * max(min_precision, (1 + rate) / 2)
+    evidence, precision = _log_likelihood_ratio(rate), max(min_precision, (1 + rate) / 2)
+    precise = F.col("marked") >= F.col("holders") * precision
     supported = _term_counts(examples.where(F.col("target") >= 0.5)).where(F.col("holders") >= _MIN_SUPPORT)
-    with materialise(supported.select("term")) as tested:
-        # If their measured size allows, tasks get the tested terms and keep all others out of the shuffle.
-        wanted = tested.frame.toArrow()["term"].combine_chunks() if tested.small else None
-        counts = _term_counts(examples, wanted).where(precise & (evidence >= math.log(tested.rows + 1)))
-        passing = counts if tested.small else rows_among(counts, tested, "term")
+    with materialise(supported.select("term", "holders")) as tested:
+        min_evidence = math.log(tested.rows + 1)
+        # Each unit of marked weight adds at most -log(rate) to the evidence for a precise term.
+        remaining = materialise(_may_pass(tested, examples, precision, min_evidence / -math.log(rate)))
+    with remaining:
+        counts = _term_counts(examples, _wanted(remaining)).where(precise & (evidence >= min_evidence))
+        passing = counts if remaining.small else rows_among(counts, remaining, "term")
         return [row.term for row in passing.orderBy(evidence.desc(), "term").limit(max_terms).collect()]

@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from airstats.llm import queries, toxicity
+from airstats.llm import queries, terms, toxicity
 from airstats.llm.corpus import materialise, texts_of
 from airstats.llm.label_model import UNKNOWN, fit_label_model
 from airstats.llm.terms import marker_terms
@@ -63,6 +64,32 @@ def test_a_rare_marker_is_found_among_more_everyday_words_than_the_model_may_hol
     assert marker_terms(examples, min_precision=0.9, max_terms=3) == ["qqj"]
 
 
+def test_terms_that_cannot_pass_are_not_counted_on_all_examples(spark, monkeypatch):
+    everyday, counted = prose(0, 200), Mock(wraps=terms._term_counts)
+    rows = [(f"{everyday} {'qqj' * (n < 8)} {'qqk' * (n < 3)}", float(n < 60), 1.0) for n in range(200)]
+    examples = frame(spark, rows, text=pa.string(), target=pa.float64(), weight=pa.float64())
+    monkeypatch.setattr(terms, "_term_counts", counted)
+    assert marker_terms(examples, min_precision=0.9, max_terms=3) == ["qqj"]
+    assert counted.call_args.args[1].to_pylist() == ["qqj"]
+
+
+@pytest.mark.parametrize("partitions", [1, 9])
+def test_terms_at_the_edge_of_the_bounds_pass_however_the_examples_are_dealt(spark, join_strategy, partitions):
+    just_precise, just_not = [("aa bb", 1.0, 1.0)] * 12 + [("aa bb", 0.0, 8.0)], [("bb", 0.0, 0.001)]
+    lifted_by_doubtful_texts, too_rare = [("cc", 1.0, 3.0), ("cc", 0.499, 11.0)], [("dd", 1.0, 3.0)]
+    everyday = " ".join(f"{n:03}" for n in range(996))
+    others = [(everyday, 1.0, 3.0), (everyday, 0.0, 100.0), ("", 0.0, 40.0)]
+    rows = [*just_precise, *just_not, *lifted_by_doubtful_texts, *too_rare, *others]
+    examples = frame(spark, rows, text=pa.string(), target=pa.float64(), weight=pa.float64()).repartition(partitions)
+    assert marker_terms(examples, min_precision=0.6, max_terms=9) == ["aa", "cc"]
+
+
+def test_examples_in_which_every_term_is_ruled_out_have_no_markers(spark):
+    rows = [(text, float(n < 4), 1.0) for n in range(40) for text in ("good day", "")]
+    examples = frame(spark, rows, text=pa.string(), target=pa.float64(), weight=pa.float64())
+    assert marker_terms(examples, min_precision=0.9, max_terms=3) == []
+
+
 def examples_of(spark, texts):
     """The training examples of ``texts``, where the target rises and the weight falls with a text's place."""
     documents = store(texts_of(corpus(spark, dict(enumerate(texts)))))
